@@ -1,5 +1,8 @@
 """Strict reading and complete writing of JSON objects."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +14,7 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 _UP_TO_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
-# A quote between a word character and a colon can only end a name, so a value follows it.
-_LONG_DECIMAL_VALUE = r'"(?<=\w")\s*+:\s*+(-?(?:[1-9]\d{7,}+\.|0\.000)\d++)(?![eE])'
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
 def utf8_text(payload: str) -> Column:
@@ -25,9 +27,13 @@ def nan_as_null(text: Column) -> Column:
     return F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")
 
 
-def quote_long_decimals(text: Column) -> Column:
-    """Quote values like 12345678.0, which Spark would read into a string as '1.2345678E7'."""
-    return F.regexp_replace(text, _LONG_DECIMAL_VALUE, '":"$1"')
+def quote_numbers(text: Column, names: Sequence[str]) -> Column:
+    """Quote the numbers of the named fields, so that they are read as they were written.
+
+    Spark would otherwise read 12345678.0 into a string as '1.2345678E7'.
+    """
+    any_name = "|".join(map(re.escape, names))
+    return F.regexp_replace(text, rf'("(?:{any_name})"\s*+:\s*+)({NUMBER})', '$1"$2"')
 
 
 def parse_framed(text: Column, object_type: str) -> Column:

@@ -4,8 +4,6 @@ Every repetition in the patterns is possessive, so lines of any length match in
 constant stack.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,10 +33,9 @@ def pair_value(pair: Column) -> Column:
     return unquote(F.substr(pair, F.instr(pair, "=") + 1))
 
 
-def last_pair(line: Column, key: str) -> Column:
-    """The last pair with this key in a valid line; null if there is none."""
-    pattern = rf"(?s)\A(?:(?:({re.escape(key)}={_VALUE})|{_PAIR}) ?)*+"
-    return F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
+def last_pair(pairs: Column, key: Column) -> Column:
+    """The last of the pairs that has this key; null if there is none."""
+    return F.try_element_at(F.filter(pairs, lambda pair: pair_key(pair) == key), F.lit(-1))
 
 
 def unquote(value: Column) -> Column:

@@ -5,10 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import trim_ascii
-
 _DECIMAL = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
 _PADDED_DECIMAL = rf"\A\s*+{_DECIMAL}\s*+\z"
+_ONLY_A_FRACTION = r"\A\s*+[+-]?\."
 _PADDED_AMOUNT = rf"\A\s*+(?:{_DECIMAL}(?:[eE][+-]?\d++)?|NaN|-?Infinity)\s*+\z"
 _INTEGER = r"\A[+-]?\d++\z"
 
@@ -19,9 +18,9 @@ def whole_number(text: Column, kind: str = "bigint") -> Column:
     Exporters write whole numbers as '7.0' once a column has a blank cell. Exponents, other text
     and values that don't fit `kind` give null.
     """
-    whole = F.substring_index(trim_ascii(text), ".", 1)
-    digits = F.when(whole.isin("", "+", "-"), "0").otherwise(whole)
-    return F.when(text.rlike(_PADDED_DECIMAL), digits.try_cast(kind))
+    whole = F.substring_index(text, ".", 1).try_cast(kind)
+    below_one = F.when(text.rlike(_ONLY_A_FRACTION), 0)
+    return F.when(text.rlike(_PADDED_DECIMAL), F.coalesce(whole, below_one))
 
 
 def strict_integer(text: Column) -> Column:

@@ -23,12 +23,12 @@ _DATE_ONLY = rf"\A\s*+{ISO_DATE}\s*+\z"
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO date, or date and time, as UTC unless it has an offset; else null."""
-    lacking = (
-        F.when(text.rlike(_WITH_OFFSET), "")
-        .when(text.rlike(_WITHOUT_OFFSET), "Z")
-        .when(text.rlike(_DATE_ONLY), "T00:00:00Z")
+    return (
+        F.when(text.rlike(_WITH_OFFSET), text)
+        .when(text.rlike(_WITHOUT_OFFSET), F.concat(trim_ascii(text), F.lit("Z")))
+        .when(text.rlike(_DATE_ONLY), F.concat(trim_ascii(text), F.lit("T00:00:00Z")))
+        .try_cast("timestamp")
     )
-    return F.concat(trim_ascii(text), lacking).try_cast("timestamp")
 
 
 def instant(micros: int) -> Column:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import links, responses
 from ordermill.plans.reuse import materialize
+from ordermill.schemas import SUBMISSION, VOTE
 from ordermill.sinks.tables import BatchTable
 from ordermill.sources.topics import Topic
 
-_REQUEST = "request_id bigint, received_at timestamp"
-REJECTED_POST = f"{_REQUEST}, url string, title string, reject_reason string"
-REJECTED_VOTE = f"{_REQUEST}, id_text string, reject_reason string"
+REJECTED_POST = f"{SUBMISSION}, reject_reason string"
+REJECTED_VOTE = f"{VOTE}, reject_reason string"
 UNUSABLE_LIST = "response_id bigint, received_at timestamp, backend string, status int, reason string"
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.access_logs import parse_access_logs
 from ordermill.operators.app_logs import parse_events
-from ordermill.schemas import LINE
+from ordermill.schemas import LINE, TIMED_LINE
 from ordermill.sinks.tables import ScreenedTable
 
 REQUEST = (
@@ -27,6 +27,6 @@ def ingest_access_logs(lines: DataFrame, path: str, batch_id: int = 0) -> Screen
 
 def ingest_app_logs(lines: DataFrame, path: str, batch_id: int = 0) -> ScreenedTable:
     """Write the board's key=value log lines, which carry a `logged_at`, to an event table."""
-    table = ScreenedTable(lines.sparkSession, path, EVENT, f"{LINE}, logged_at timestamp")
+    table = ScreenedTable(lines.sparkSession, path, EVENT, TIMED_LINE)
     table.append(parse_events(lines), F.col("is_valid"), batch_id)
     return table

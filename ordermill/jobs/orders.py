@@ -7,10 +7,11 @@ from ordermill.functions.numbers import sum_finite
 from ordermill.functions.times import month_label, utc_date
 from ordermill.operators.orders import has_order_id, type_orders, with_dead_letter_reason
 from ordermill.plans.reuse import cached
-from ordermill.schemas import ENVELOPE, MESSAGE, ORDER, ORDER_COLUMNS
+from ordermill.schemas import ENVELOPE, MESSAGE, ORDER, ORDER_COLUMNS, RECEIVED_ORDER
 from ordermill.sinks.order_store import OrderStore
 from ordermill.sinks.tables import BatchTable, ScreenedTable
 
+DEAD_LETTER = f"{ENVELOPE}, reason string, payload binary"
 UNDATED = "undated"
 
 
@@ -29,7 +30,7 @@ def keyless_messages(spark: SparkSession, path: str) -> BatchTable:
 
 def screen_messages(messages: DataFrame, path: str, batch_id: int = 0) -> ScreenedTable:
     """Write usable messages as typed orders, and the rest as dead letters with bytes and reason."""
-    table = ScreenedTable(messages.sparkSession, path, f"{ENVELOPE}, {ORDER}", f"{ENVELOPE}, reason string, payload binary")
+    table = ScreenedTable(messages.sparkSession, path, RECEIVED_ORDER, DEAD_LETTER)
     table.append(with_dead_letter_reason(type_orders(messages)), F.isnull("reason"), batch_id)
     return table
 

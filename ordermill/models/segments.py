@@ -31,13 +31,18 @@ def segment_customers(stored: DataFrame, as_of: date, segments: int = 5, seed: i
             F.sum("total").alias("sales_amount"),
         )
     )
+    in_one_segment = buyers.withColumn("segment", F.lit(0))
     if buyers.isEmpty():
-        return buyers.withColumn("segment", F.lit(0))
+        return in_one_segment
 
     logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
     measured = buyers.withColumn("logarithms", array_to_vector(logarithms))
-    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
-    points = scaler.fit(measured).transform(measured)
+    scaler = StandardScaler(inputCol="logarithms", outputCol="features").fit(measured)
+    if scaler.std.numNonzeros() == 0:
+        return in_one_segment
+
+    points = scaler.transform(measured)
     # Extra seeding steps find small, distant groups, such as a few house accounts.
-    k_means = KMeans(k=segments, seed=seed, initSteps=4, maxIter=40, tol=0.01, predictionCol="segment")
-    return k_means.fit(points).transform(points).select(*buyers.columns, "segment")
+    k_means = KMeans(k=segments, seed=seed, initSteps=4, maxIter=40, tol=0.01)
+    segmented = k_means.fit(points).transform(points)
+    return segmented.select(*buyers.columns, F.col("prediction").alias("segment"))

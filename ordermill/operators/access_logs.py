@@ -23,14 +23,15 @@ _ESTIMATE_ACCURACY = 2000
 def parse_access_logs(lines: DataFrame) -> DataFrame:
     """Add the fields of a request to each line, batch or streaming; `ts` is null if it is invalid."""
     words = F.when(F.col("line").rlike(_LINE_FORMAT), F.split("line", " "))
-    return with_columns_once(lines, words=words).selectExpr(
+    split = lines.withColumn("words", words)
+    return with_columns_once(split, ts=F.get("words", 0).try_cast("timestamp")).selectExpr(
         *lines.columns,
-        "try_cast(words[0] AS timestamp) AS ts",
+        "ts",
         "substr(words[1], length('level=') + 1) AS level",
         "substr(words[2], length('method=') + 1) AS method",
         "substr(words[3], length('url=') + 1) AS url",
         "cast(substr(words[4], length('status=') + 1) AS int) AS status",
-        "cast(btrim(words[5], 'duration=ms') AS bigint) AS duration_ms",
+        "cast(replace(substr(words[5], length('duration=') + 1), 'ms') AS bigint) AS duration_ms",
     )
 
 

@@ -97,7 +97,7 @@ def early_votes(posts: DataFrame, votes: DataFrame) -> DataFrame:
     is_vote = ~F.col("is_reading")
     timeline = (
         Sequences.of(
-            readings.unionByName(cast, allowMissingColumns=True),
+            materialize(readings.unionByName(cast, allowMissingColumns=True)),
             ["link_id"],
             ["age", "is_reading", "request_id"],
         )

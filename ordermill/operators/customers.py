@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import whole_number
 from ordermill.functions.times import parse_instant
 from ordermill.operators.csv_lines import parse_lines
+from ordermill.plans.reuse import with_columns_once
 from ordermill.schemas import CUSTOMER_DETAILS, CUSTOMER_FILE_FIELDS, LINE_POSITION, SALES_GROUP
 
 
 def with_customer_number(rows: DataFrame) -> DataFrame:
     """Add `customer_number`, on which '7', '7.0' and '007' agree; null for ids like 'guest'."""
-    return rows.withColumn("customer_number", whole_number(F.col("customer_id")))
+    return with_columns_once(rows, customer_number=whole_number(F.col("customer_id")))
 
 
 def numbered(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import exact
 from ordermill.operators.orders import has_order_id, parse_order_json
+from ordermill.plans.reuse import materialize
 from ordermill.plans.sequences import Sequences
 from ordermill.schemas import ARRIVAL, LINE_POSITION, ORDER_COLUMNS, WIRE_FIELDS
 
@@ -25,7 +26,7 @@ def version_history(orders: DataFrame) -> DataFrame:
     )
     is_change = ~F.col("content").eqNullSafe(F.col("previous"))
     versioned = (
-        Sequences.of(deliveries, ["order_id"], ARRIVAL)
+        Sequences.of(materialize(deliveries), ["order_id"], ARRIVAL)
         .with_previous("previous", F.col("content"))
         .with_running_sum("version_no", is_change.cast("int"))
         .rows

@@ -18,7 +18,7 @@ from ordermill.schemas import AMOUNT_FIELDS, WIRE_FIELDS
 # Nearly every message is the nine fields in their usual order, each with a number, a null or a
 # string without escapes and commas. Checking for that layout and cutting it at the commas takes a
 # third of the time of a JSON parser, which is left with the other messages.
-_PLAIN_VALUE = r'(?:"[^",\\\x00-\x1f]*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?+|null|NaN)'
+_PLAIN_VALUE = rf'(?:"[^",\\\x00-\x1f]*+"|{json_text.NUMBER}|null|NaN)'
 _PLAIN_LAYOUT = r"\A\{" + ", ?".join(f'"{name}": ?{_PLAIN_VALUE}' for name in WIRE_FIELDS) + r"\}\z"
 _WIRE_STRUCT = "struct<" + ", ".join(f"{name}: string" for name in WIRE_FIELDS) + ">"
 
@@ -34,19 +34,18 @@ def parse_order_json(messages: DataFrame) -> DataFrame:
     A payload that isn't one complete JSON object has only nulls. Missing fields, JSON null and
     bare NaN give null, unknown fields are ignored, and of a repeated field the last counts.
     """
-    plain = _with_plain_members(messages)
-    frame = json_text.parse_framed(_for_json_parser(F.col("text")), _WIRE_STRUCT)
     parsed = with_columns_once(
-        plain, members=F.col("plain_members"), frame=F.when(F.isnull("plain_members"), frame)
-    )
-    return _flatten_fields(
-        parsed.withColumn("object", json_text.framed_object(F.col("frame"))), messages.columns
+        _with_plain_members(messages),
+        members=F.col("plain_members"),
+        frame=F.when(F.isnull("plain_members"), _parse_payload(_WIRE_STRUCT)),
     )
+    parsed = parsed.withColumn("object", json_text.framed_object(F.col("frame")))
+    return _flatten_fields(parsed, messages.columns)
 
 
 def with_field_names(messages: DataFrame) -> DataFrame:
     """Add `field_names`: the distinct top-level names of an object payload, else null."""
-    frame = json_text.parse_framed(_for_json_parser(F.col("text")), "map<string, string>")
+    frame = _parse_payload("map<string, string>")
     is_plain = F.isnotnull("plain_members")
     parsed = with_columns_once(
         _with_plain_members(messages), is_plain=is_plain, frame=F.when(~is_plain, frame)
@@ -111,23 +110,25 @@ def encode_orders(orders: DataFrame) -> DataFrame:
 
 
 def _with_plain_members(messages: DataFrame) -> DataFrame:
-    members = F.when(F.col("text").rlike(_PLAIN_LAYOUT), F.split("text", ","))
-    return decode_messages(messages).withColumn("plain_members", members)
+    inside_braces = F.expr("string(substr(payload, 2, length(payload) - 2))")
+    is_plain = F.col("payload").cast("string").rlike(_PLAIN_LAYOUT)
+    return messages.withColumn("plain_members", F.when(is_plain, F.split(inside_braces, ",")))
 
 
-def _for_json_parser(text: Column) -> Column:
-    return json_text.quote_long_decimals(json_text.nan_as_null(text))
+def _parse_payload(object_type: str) -> Column:
+    text = json_text.nan_as_null(json_text.utf8_text("payload"))
+    return json_text.parse_framed(json_text.quote_numbers(text, WIRE_FIELDS), object_type)
 
 
 def _flatten_fields(parsed: DataFrame, passed_through: list[str]) -> DataFrame:
     """Lift the wire fields out of the plain `members`, or else out of the parsed `object`."""
     tokens = (
-        f"btrim(substr(btrim(members[{index}], '{{ }}'), {len(name) + 4})) AS {name}"
+        f"""ltrim(substr(ltrim(members[{index}]), length('"{name}":') + 1)) AS {name}"""
         for index, name in enumerate(WIRE_FIELDS)
     )
     values = (
         f"""CASE WHEN members IS NULL THEN object.{name}
-                 WHEN {name} NOT IN ('null', 'NaN') THEN btrim({name}, '"') END AS {name}"""
+                 WHEN {name} NOT IN ('null', 'NaN') THEN replace({name}, '"') END AS {name}"""
         for name in WIRE_FIELDS
     )
     is_object = "members IS NOT NULL OR object IS NOT NULL AS is_object"

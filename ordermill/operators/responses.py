@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.json_text import framed_object, parse_framed, utf8_text
 from ordermill.functions.times import utc_date
 from ordermill.operators.links import score_label
-from ordermill.plans.reuse import with_columns_once
+from ordermill.plans.reuse import materialize, with_columns_once
 from ordermill.plans.sequences import Sequences
 
 LIST_ROUTE = "/"
@@ -65,7 +65,7 @@ def rank_links(decoded: DataFrame) -> DataFrame:
 def rank_history(ranked: DataFrame) -> DataFrame:
     """Per URL, how it moved through the served lists. Twice in one list, its best place counts."""
     in_order = ["received_at", "response_id"]
-    appearances = (
+    appearances = materialize(
         ranked.where(F.col("url") != "")
         .groupBy("url", *in_order)
         .agg(F.min("link_rank").alias("rank"), F.min_by("points", "link_rank").alias("points"))

@@ -1,13 +1,16 @@
 """Connected components and PageRank over an edge table with `src` and `dst` columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.plans.joins import fits_broadcast
-from ordermill.plans.reuse import materialize
+from ordermill.plans.hot_keys import pieces_per_key
+from ordermill.plans.joins import SALT, copy_per_salt, deal, fits_broadcast, join_lookup
+from ordermill.plans.reuse import cached, materialize
 
-# A node with more outgoing edges than this has them dealt over several tasks.
-EDGES_PER_SHARD = 10_000
+# PageRank takes this many steps between two checkpoints.
+_STEPS_PER_CHECKPOINT = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,33 +38,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The `score` of each `node`, given edges whose `share` adds up to 1 for every `src`.
 
-    Nodes without outgoing edges spread their score evenly. Once no score moves by more than
-    `tolerance` times the teleport term, every score is within that relative tolerance of the
-    exact one: the error solves the same non-negative system as the scores, with the last move in
-    place of the teleport term.
+    Nodes without outgoing edges spread their score evenly, which only adds to the base score that
+    every node gets. Once no score moves by more than some fraction of that base, all are within
+    that relative fraction of their limit: the error solves the same non-negative system as the
+    scores, with the last move in place of the base. Scaling them to a sum of 1 can double it.
     """
     edges = materialize(edges)
-    nodes = materialize(_nodes_with_shards(edges))
-    count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("shards") == 0)).first()
-    scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
+    ends = edges.select(F.posexplode(F.array("dst", "src")).alias("outgoing", "node"))
+    nodes = ends.groupBy("node").agg((F.max("outgoing") == 0).alias("is_dead_end"))
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    count, stranded = nodes.agg(F.count("*"), F.count_if("is_dead_end")).first()
     if count == 0:
-        return scores.drop("shards")
-
-    strategy = "broadcast" if fits_broadcast(scores) else "merge"
-    sharded = edges.join(nodes.withColumnRenamed("node", "src").hint(strategy), "src")
-    sharded = materialize(
-        sharded.select("src", "dst", "share", F.pmod(F.hash("dst"), "shards").alias("shard"))
-    )
-    teleport = (1 - damping) / count
-    stranded, move = dead_ends / count, 1.0
-    while move > tolerance * teleport:
-        base = teleport + damping * stranded / count
-        scores = materialize(_pass_scores_on(scores, sharded, strategy, base, damping))
-        stranded, move = scores.agg(
-            F.sum(F.when(F.col("shards") == 0, F.col("score")).otherwise(0.0)),
-            F.max(F.abs(F.col("score") - F.col("earlier"))),
-        ).first()
-    return scores.select("node", "score")
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    scores, total = nodes.select("id", F.lit(1.0).alias("score")), count
+    links, to_links = _arrange(_numbered_links(edges, nodes), scores)
+    with cached(links):
+        while True:
+            base = ((1 - damping) * total + damping * stranded) / count
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                scores = _collect_inflow(to_links(scores), base, damping)
+            scores = materialize(scores)
+            total, stranded, move = scores.selectExpr(
+                "sum(score)", "sum(if(is_dead_end, score, 0))", "max(abs(score - earlier))"
+            ).first()
+            if move <= base * tolerance / (2 + tolerance):
+                return nodes.join(scores, "id").select("node", (F.col("score") / total).alias("score"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -84,30 +86,36 @@ def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:
     return graph.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _nodes_with_shards(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.posexplode(F.array("dst", "src")).alias("outgoing", "node"))
-    shards = F.ceil(F.sum("outgoing") / EDGES_PER_SHARD).cast("int")
-    return ends.groupBy("node").agg(shards.alias("shards"))
+def _numbered_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between node ids, and an empty loop per node that keeps it in every step."""
+    for end, other in (("src", "dst"), ("dst", "src")):
+        ids = nodes.select("node", "id").toDF(end, f"{end}_id")
+        edges = join_lookup(edges, ids, end, [other])
+    loops = nodes.selectExpr("id", "id AS dst_id", "0D AS share", "is_dead_end")
+    links = edges.selectExpr("src_id AS id", "dst_id", "share")
+    return links.unionByName(loops, allowMissingColumns=True)
 
 
-def _pass_scores_on(
-    scores: DataFrame, edges: DataFrame, strategy: str, base: float, damping: float
-) -> DataFrame:
-    senders = scores.where(F.col("shards") > 0).select(
-        F.col("node").alias("src"),
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-        "score",
-    )
-    flows = edges.join(senders.hint(strategy), ["src", "shard"]).select(
-        F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
-    )
-    current = scores.select("node", "shards", F.col("score").alias("earlier"), F.lit(0.0).alias("inflow"))
-    return (
-        current.unionByName(flows, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.max("shards").alias("shards"),
-            F.max("earlier").alias("earlier"),
-            (base + damping * F.sum("inflow")).alias("score"),
-        )
+def _arrange(links: DataFrame, scores: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Partition the links once, and say how each step brings the scores to them."""
+    if fits_broadcast(scores):
+        by_target = links.repartition("dst_id")
+        return by_target, lambda now: by_target.join(F.broadcast(now.select("id", "score")), "id")
+
+    salts = pieces_per_key(links, ["id"])
+    salts = F.lit(1) if salts is None else salts
+    by_source = deal(links, salts, ["dst_id"]).repartition("id", SALT)
+
+    def to_links(now: DataFrame) -> DataFrame:
+        copies = copy_per_salt(now.select("id", "score"), salts)
+        return by_source.join(copies.hint("shuffle_hash"), ["id", SALT])
+
+    return by_source, to_links
+
+
+def _collect_inflow(scored_links: DataFrame, base: float, damping: float) -> DataFrame:
+    return scored_links.groupBy(F.col("dst_id").alias("id")).agg(
+        (base + damping * F.expr("sum(score * share)")).alias("score"),
+        F.expr("max(score) FILTER (WHERE is_dead_end IS NOT NULL) AS earlier"),
+        F.expr("max(is_dead_end) AS is_dead_end"),
     )

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from ordermill.plans.hot_keys import pieces_per_key
 from ordermill.plans.reuse import materialize
 
 # A stream's hot keys aren't known in advance, so each of its keys is split this many ways.
 STREAM_SALTS = 16
+SALT = "_salt"
 
 _FIELD_BYTES = 8
 
@@ -33,16 +35,20 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    if rows.isStreaming:
-        salts = F.lit(STREAM_SALTS)
-    else:
-        hot = F.broadcast(_hot_keys(rows, keys))
-        rows = join_null_safe(rows, hot, keys, "left")
-        lookup = lookup.join(hot, keys, "left")
-        salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts)).drop("_salts")
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salts = F.lit(STREAM_SALTS) if rows.isStreaming else pieces_per_key(rows, keys)
+    if salts is not None:
+        rows, lookup, keys = deal(rows, salts, row_id), copy_per_salt(lookup, salts), [*keys, SALT]
+    return rows.join(lookup.hint("merge"), keys, how).drop(SALT)
+
+
+def deal(rows: DataFrame, salts: Column, row_id: Sequence[str]) -> DataFrame:
+    """Give each row one of its key's `salts` salt values."""
+    return rows.withColumn(SALT, F.pmod(F.hash(*row_id), salts))
+
+
+def copy_per_salt(lookup: DataFrame, salts: Column) -> DataFrame:
+    """Repeat each row with every one of its key's `salts` salt values."""
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -67,18 +73,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit > 0 and (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys with over half a task's fair share of the rows, and how many ways to split each.
-
-    By that definition there are fewer than two such keys per shuffle partition.
-    """
-    pieces = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    all_rows = counts.agg(F.sum("_rows")).first()[0] or 1
-    salts = F.ceil(F.col("_rows") / all_rows * pieces).cast("int")
-    return counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
-
-
 def _row_bytes(table: DataFrame) -> Column:
     """A fixed size per field, plus the length as text of those that vary in size."""
     lengths = (

@@ -18,9 +18,13 @@ def exact_percentiles(
     Percentile p is the value at position ceil(p * n / 100) in ascending order. Unlike Spark's
     `percentile`, this never holds a key's values in memory or in one task.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    ranked = Sequences.of(histogram, keys, [value])
-    ranked = ranked.with_running_sum("_position", F.col("_rows"), total=count).rows
+    histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    ranked = (
+        Sequences.of(histogram, keys, [value])
+        .with_total(count, F.col("_rows"))
+        .with_running_sum("_position", F.col("_rows"))
+        .rows
+    )
     picks = (
         F.min(F.when(F.col("_position") * 100 >= F.col(count) * percent, F.col(value))).alias(name)
         for name, percent in percents.items()

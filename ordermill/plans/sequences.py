@@ -1,16 +1,17 @@
 """Window functions for keys whose rows don't fit in one task.
 
-A plain window sends all rows of a key to one task. Here the table is sorted by key and order and
-cut into even slices, so a hot key runs across many of them. Windows work inside a slice, and
-what a key carries over from its other slices comes from a summary of at most two rows per slice.
+A plain window sends all rows of a key to one task. Here the rows of hot keys are first sorted and
+cut into even slices. Windows work inside a slice, and what a key carries over from its other
+slices comes from a summary with one row per slice and hot key. All other keys get a plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ordermill.plans.hot_keys import pieces_per_key
 from ordermill.plans.joins import join_null_safe
 from ordermill.plans.reuse import materialize
 
@@ -22,86 +23,112 @@ class Sequences:
     """The rows of each key in ascending `order`, which must have no ties within a key.
 
     Start with `Sequences.of`, add columns with the `with_` methods and take them from `rows`.
-    Without keys the whole table is one sequence.
+    Without keys the whole table is one hot sequence.
     """
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    # The first key of each slice. Only these keys can have rows in more than one slice.
-    leading_keys: DataFrame | None
+    ordinary: DataFrame | None
+    sliced: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
-        """Slice the rows. The cuts come from a sample, so they are frozen before any use."""
-        ranged = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        if not keys:
-            return cls(sliced, keys, order, None)
-        leading = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
-        return cls(sliced, keys, order, leading)
+        """Find and slice the hot keys. With keys, costly rows should be materialized first."""
+        ordinary = None
+        if keys:
+            pieces = pieces_per_key(rows, keys)
+            if pieces is None:
+                return cls(keys, order, rows, None)
+            ordinary, rows = rows.where(pieces == 1), rows.where(pieces > 1)
+        # Spark picks the cuts at random, so they are frozen before they are used twice.
+        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        return cls(keys, order, ordinary, materialize(sliced))
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with the added columns."""
-        return self.sliced.drop(_SLICE)
+        if self.sliced is None:
+            return self.ordinary
+        hot = self.sliced.drop(_SLICE)
+        return hot if self.ordinary is None else self.ordinary.unionByName(hot)
 
     def with_previous(self, name: str, value: Column) -> "Sequences":
         """Add the value of the row before, null for a key's first row."""
-        last = F.max_by(value, F.struct(*self.order))
-        joined = self._with_carried(last, _previous=F.lag("_summary").over(self._across))
-        previous = F.when(F.row_number().over(self._within) == 1, F.col("_previous"))
-        previous = previous.otherwise(F.lag(value).over(self._within))
-        return replace(self, sliced=joined.withColumn(name, previous).drop("_previous"))
-
-    def with_running_sum(self, name: str, value: Column, total: str | None = None) -> "Sequences":
-        """Add the sum of a non-null value up to this row and, if named, the key's `total`."""
-        joined = self._with_carried(
-            F.sum(value),
-            _earlier=F.sum("_summary").over(self._earlier_slices),
-            _total=F.sum("_summary").over(Window.partitionBy(*self.keys)),
+        is_first = F.row_number().over(self._window(_SLICE)) == 1
+        return self._with(
+            name,
+            within=lambda window: F.lag(value).over(window),
+            summary=F.max_by(value, F.struct(*self.order)),
+            carry=F.lag("_summary").over(self._slices),
+            combine=lambda own, carried: F.when(is_first, carried).otherwise(own),
+        )
+
+    def with_running_sum(self, name: str, value: Column) -> "Sequences":
+        """Add the sum of a non-null value up to this row."""
+        return self._with(
+            name,
+            within=lambda window: F.sum(value).over(_up_to(window, Window.currentRow)),
+            summary=F.sum(value),
+            carry=F.sum("_summary").over(_up_to(self._slices, -1)),
+            combine=lambda own, carried: own + F.zeroifnull(carried),
         )
-        added = {name: F.sum(value).over(self._so_far) + F.coalesce("_earlier", F.lit(0))}
-        if total:
-            whole_slice = self._within.rowsBetween(
-                Window.unboundedPreceding, Window.unboundedFollowing
-            )
-            added[total] = F.coalesce("_total", F.sum(value).over(whole_slice))
-        return replace(self, sliced=joined.withColumns(added).drop("_earlier", "_total"))
 
     def with_running_min(self, name: str, value: Column) -> "Sequences":
         """Add the least non-null value up to this row."""
-        earlier = F.min("_summary").over(self._earlier_slices)
-        joined = self._with_carried(F.min(value), _earlier=earlier)
-        least = F.least(F.min(value).over(self._so_far), "_earlier")
-        return replace(self, sliced=joined.withColumn(name, least).drop("_earlier"))
+        return self._with(
+            name,
+            within=lambda window: F.min(value).over(_up_to(window, Window.currentRow)),
+            summary=F.min(value),
+            carry=F.min("_summary").over(_up_to(self._slices, -1)),
+            combine=F.least,
+        )
+
+    def with_total(self, name: str, value: Column) -> "Sequences":
+        """Add the sum of a value over all rows of the key."""
+        return self._with(
+            name,
+            within=lambda window: F.sum(value).over(_up_to(window, Window.unboundedFollowing)),
+            summary=F.sum(value),
+            carry=F.sum("_summary").over(_up_to(self._slices, Window.unboundedFollowing)),
+            combine=lambda own, carried: carried,
+        )
 
     def with_row_number(self, name: str) -> "Sequences":
         """Add each row's position in its sequence, from 1."""
         return self.with_running_sum(name, F.lit(1))
 
-    @property
-    def _within(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
-
-    @property
-    def _so_far(self) -> WindowSpec:
-        return self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def _window(self, *finer: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
 
     @property
-    def _across(self) -> WindowSpec:
+    def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
-    @property
-    def _earlier_slices(self) -> WindowSpec:
-        return self._across.rowsBetween(Window.unboundedPreceding, -1)
-
-    def _with_carried(self, summary: Column, **carried: Column) -> DataFrame:
-        """Attach columns computed over the `_summary` of each slice that a key runs through."""
-        shared = self.sliced
-        if self.leading_keys is not None:
-            shared = join_null_safe(shared, F.broadcast(self.leading_keys), self.keys, "semi")
-        piece = [_SLICE, *self.keys]
-        summaries = shared.groupBy(*piece).agg(summary.alias("_summary"))
-        carries = summaries.withColumns(carried).drop("_summary")
-        return join_null_safe(self.sliced, F.broadcast(carries), piece, "left")
+    def _with(
+        self,
+        name: str,
+        within: Callable[[WindowSpec], Column],
+        summary: Column,
+        carry: Column,
+        combine: Callable[[Column, Column], Column],
+    ) -> "Sequences":
+        """Add a window function, given by what it is `within` a window.
+
+        For hot keys, each slice is reduced to its `summary`, the `carry` is a window function over
+        these, and `combine` makes the result from a row's value within its slice and that carry.
+        """
+        ordinary, sliced = self.ordinary, self.sliced
+        if ordinary is not None:
+            ordinary = ordinary.withColumn(name, within(self._window()))
+        if sliced is not None:
+            piece = [*self.keys, _SLICE]
+            summaries = sliced.groupBy(*piece).agg(summary.alias("_summary"))
+            carries = F.broadcast(summaries.select(*piece, carry.alias("_carried")))
+            result = combine(within(self._window(_SLICE)), F.col("_carried"))
+            joined = join_null_safe(sliced, carries, piece, "inner")
+            sliced = joined.withColumn(name, result).drop("_carried")
+        return replace(self, ordinary=ordinary, sliced=sliced)
+
+
+def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators.access_logs import valid_requests
 from ordermill.operators.orders import type_orders
 from ordermill.schemas import ARRIVAL, LINE_POSITION, POSITION
+from ordermill.sources.files import read_customers
 from ordermill.sources.replay import prepare_replay
 from ordermill.sources.tables import read_table, spread, table_path
 from ordermill.sources.topics import FolderTopic
@@ -50,7 +51,7 @@ class Inputs:
 
     def customers(self) -> DataFrame:
         """The customer records in use."""
-        return self.table("shop_customers")
+        return read_customers(self.spark, self.path("shop_customers"))
 
     def products(self) -> DataFrame:
         """The catalogue."""

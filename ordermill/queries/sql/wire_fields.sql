@@ -1,6 +1,8 @@
 -- uses: message_text
 WITH objects AS (
-    SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text END AS object
+    SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{')
+                   THEN regexp_replace(text, '(\w"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"', 'g')
+              END AS object
     FROM message_text
 ), picked AS (
     SELECT *, [

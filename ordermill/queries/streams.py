@@ -9,7 +9,14 @@ from ordermill.operators import sales
 from ordermill.operators.orders import is_on_time
 from ordermill.plans.reuse import new_work_folder
 from ordermill.queries.inputs import Inputs
-from ordermill.schemas import MESSAGE, ORDER_COLUMNS, POSITION, SALES_GROUP, SALES_TOTAL
+from ordermill.schemas import (
+    MESSAGE,
+    ORDER_COLUMNS,
+    POSITION,
+    RECEIVED_ORDER,
+    SALES_GROUP,
+    SALES_TOTAL,
+)
 from ordermill.sinks.keyed import KeyedTable
 from ordermill.sinks.order_store import ParquetOrderStore
 from ordermill.sinks.tables import BatchTable
@@ -20,7 +27,7 @@ from ordermill.streaming.hourly_sales import HourlySales
 from ordermill.streaming.lag import LagMonitor
 from ordermill.streaming.latest_sales import LatestOrderSales
 from ordermill.streaming.logs import ErrorCounts, FailureAlerts
-from ordermill.streaming.redeliveries import order_log, start_drop_redeliveries
+from ordermill.streaming.redeliveries import DistinctOrders
 from ordermill.streaming.runner import Schedule, start, supervise
 from ordermill.streaming.sessions import CustomerSessions
 from ordermill.streaming.votes import EarlyVotes, VoteTally
@@ -38,7 +45,7 @@ def source_order_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every streamed message to a log of typed orders; returns the log."""
     work, schedule = _new_run(spark, "stream_append_orders")
-    log = order_log(spark, f"{work}/orders")
+    log = BatchTable(spark, f"{work}/orders", RECEIVED_ORDER)
     orders = order_stream(Inputs(spark, data_dir).stream("order_messages"))
     supervise(start("append_orders", orders.select(*log.columns), log.append, schedule))
     return log.read().select(*POSITION, *ORDER_COLUMNS)
@@ -88,7 +95,7 @@ def stream_order_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole consumer; returns the changelog's totals beside the store's."""
     inputs = Inputs(spark, data_dir)
     work = new_work_folder(spark, "stream_order_consumer")
-    job = _catch_up_consumer(inputs, inputs.order_topic(), work)
+    job = OrderConsumer.in_folder(inputs.order_topic(), inputs.customers(), work, catch_up=True)
     job.run()
     return job.summary()
 
@@ -100,7 +107,7 @@ def order_files_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{work}/topic")
     lines_path = inputs.path("order_file_lines")
     publish_order_files(spark, lines_path, topic, f"{work}/malformed_lines", "parquet")
-    job = _catch_up_consumer(inputs, topic, work)
+    job = OrderConsumer.in_folder(topic, inputs.customers(), work, catch_up=True)
     job.run()
     return job.summary()
 
@@ -111,7 +118,7 @@ def stream_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "stream_consumer_lag")
     topic = inputs.order_topic()
     monitor = LagMonitor(spark, topic, f"{work}/lag")
-    _catch_up_consumer(inputs, topic, work).run(monitor)
+    OrderConsumer.in_folder(topic, inputs.customers(), work, catch_up=True).run(monitor)
     return monitor.records()
 
 
@@ -136,10 +143,9 @@ def stream_latest_order_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the order stream on without its exact redeliveries; returns what was passed on."""
     work, schedule = _new_run(spark, "stream_drop_redeliveries")
-    log = order_log(spark, f"{work}/orders")
-    messages = Inputs(spark, data_dir).stream("order_messages")
-    supervise(start_drop_redeliveries(messages, log, schedule))
-    return log.read().select(*POSITION, *ORDER_COLUMNS)
+    job = DistinctOrders(spark, f"{work}/orders")
+    supervise(job.start(Inputs(spark, data_dir).stream("order_messages"), schedule))
+    return job.orders().select(*POSITION, *ORDER_COLUMNS)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +192,3 @@ def stream_early_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _new_run(spark: SparkSession, purpose: str) -> tuple[str, Schedule]:
     work = new_work_folder(spark, purpose)
     return work, Schedule(f"{work}/checkpoints", catch_up=True)
-
-
-def _catch_up_consumer(inputs: Inputs, topic: FolderTopic, folder: str) -> OrderConsumer:
-    customers_path = inputs.path("shop_customers")
-    return OrderConsumer.in_folder(inputs.spark, topic, customers_path, folder, catch_up=True)

@@ -34,6 +34,7 @@ POSITION = ("msg_partition", "msg_offset")
 ARRIVAL = ("msg_time", *POSITION)
 ENVELOPE = "msg_partition bigint, msg_offset bigint, msg_time timestamp"
 MESSAGE = f"{ENVELOPE}, payload binary"
+RECEIVED_ORDER = f"{ENVELOPE}, {ORDER}"
 
 # Sales are reported by the customer's acquisition source and state.
 SALES_GROUP = ("source", "state")
@@ -53,3 +54,7 @@ PRODUCT = (
 # LINE_POSITION identifies a line of a text file.
 LINE_POSITION = ("file_name", "line_no")
 LINE = "file_name string, line_no bigint, line string"
+TIMED_LINE = f"{LINE}, logged_at timestamp"
+
+SUBMISSION = "request_id bigint, received_at timestamp, url string, title string"
+VOTE = "request_id bigint, received_at timestamp, id_text string"

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -16,15 +15,27 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For small inputs on one machine, where the fixed costs of a task outweigh its work.
+SMALL_DATA_SETTINGS = {
+    # Every sort and aggregation of every task clears a page, of 64 MB by default.
+    "spark.buffer.pageSize": "1m",
+    # One shuffle file per task instead of one per task and partition.
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
-def build_session(
-    app_name: str = "ordermill", master: str | None = None, settings: Mapping[str, str] = {}
-) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**RECOMMENDED_SETTINGS, **settings}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("ordermill").config(map=chosen).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 @contextmanager

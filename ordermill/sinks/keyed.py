@@ -39,13 +39,17 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, delete: Column | None = None) -> None:
         """Insert or replace whole rows; those for which `delete` holds remove their key instead."""
         marks = {
-            "is_deleted": F.lit(False) if delete is None else delete,
+            "is_deleted": F.lit(delete).eqNullSafe(True),
             "written_in": F.lit(batch_id).cast("bigint"),
         }
         self._changes.append(rows.withColumns(marks), batch_id)
         if batch_id > 0 and batch_id % COMPACTION_CHECK_INTERVAL == 0:
             self._compact_if_outgrown(before=batch_id)
 
+    def is_new(self) -> bool:
+        """Whether no batch has been written yet."""
+        return self._live_batches(before=None) == ([], [])
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
         return self.resolve(self.versions(before))

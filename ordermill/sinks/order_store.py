@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.schemas import ARRIVAL, ENVELOPE, ORDER, ORDER_COLUMNS
+from ordermill.schemas import ARRIVAL, ENVELOPE, ORDER_COLUMNS, RECEIVED_ORDER
 from ordermill.sinks.keyed import SEED_BATCH, KeyedTable
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
@@ -16,7 +16,7 @@ class ParquetOrderStore(KeyedTable):
     """Orders in a folder. Each keeps its message's arrival, so batches may come in any order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{ORDER}, {ENVELOPE}", ["order_id"], newest_by=ARRIVAL)
+        super().__init__(spark, path, RECEIVED_ORDER, ["order_id"], newest_by=ARRIVAL)
 
     def seed(self, orders: DataFrame) -> None:
         """Load existing orders. They have no arrival, so any message replaces them."""

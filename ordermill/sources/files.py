@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import parse_instant
 from ordermill.plans.joins import join_lookup
 from ordermill.plans.reuse import materialize
 
@@ -17,12 +18,22 @@ def read_lines(spark: SparkSession, path: str, file_format: str = "text") -> Dat
 def read_customers(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Customers from a table or from headed CSV files, whose columns may be in any order.
 
-    The id is returned as text, so that one odd id can't change how the others are matched.
+    Only `customer_id`, `source` and `state` must be there. The id is returned as text, so that one
+    odd id can't change how the others are matched.
     """
     reader = spark.read.format(file_format)
     if file_format == "csv":
         reader = reader.options(header=True, escape='"', enforceSchema=False)
-    return reader.load(path).withColumn("customer_id", F.col("customer_id").cast("string"))
+    records = reader.load(path)
+
+    kinds = dict(records.dtypes)
+    conformed = {"customer_id": F.col("customer_id").cast("string")}
+    for name, kind in (("full_name", "string"), ("created_at", "timestamp")):
+        if name not in kinds:
+            conformed[name] = F.lit(None).cast(kind)
+    if kinds.get("created_at") == "string":
+        conformed["created_at"] = parse_instant(F.col("created_at"))
+    return records.withColumns(conformed)
 
 
 def _number_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -34,6 +34,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def scheme(spark: SparkSession, location: str) -> str:
+    """The kind of file system that a path lies on, such as 'file' or 'hdfs'."""
+    file_system, _ = _locate(spark, location)
+    return file_system.getUri().getScheme()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below the folder."""
     file_system, path = _locate(spark, folder)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ordermill.schemas import MESSAGE
 from ordermill.sources import folders
 
+KAFKA_FORMAT = "kafka"
+
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
@@ -32,17 +34,17 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send each row's `payload`. A retried task sends its rows again."""
         records = messages.select(F.col("payload").cast("binary").alias("value"))
-        writer = records.write.format("kafka").options(**self._connection, topic=self.name)
+        writer = records.write.format(KAFKA_FORMAT).options(**self._connection, topic=self.name)
         writer.mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        reader = spark.read.format("kafka").options(**self._connection, subscribe=self.name)
+        reader = spark.read.format(KAFKA_FORMAT).options(**self._connection, subscribe=self.name)
         return self._as_messages(reader.load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
-        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        reader = spark.readStream.format(KAFKA_FORMAT).option("startingOffsets", "earliest")
         if self.batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
         return self._as_messages(reader.options(**self._connection, subscribe=self.name).load())

@@ -2,14 +2,13 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ordermill.jobs.changelog import Changelog, append_totals, parquet_changelog
 from ordermill.jobs.orders import store_orders
 from ordermill.operators.orders import type_orders
 from ordermill.operators.sales import compare_with_store, sales_by_source_state
 from ordermill.sinks.order_store import OrderStore, ParquetOrderStore
-from ordermill.sources.files import read_customers
 from ordermill.sources.topics import Topic
 from ordermill.streaming.lag import LagMonitor
 from ordermill.streaming.runner import Queries, Schedule, start, start_together, supervise
@@ -53,50 +52,42 @@ class OrderConsumer:
     """The whole consumer. Its two outputs read the topic on their own and recover on their own.
 
     The store follows `schedule`. The changelog takes its batches every `sales_interval`, by
-    default as fast as it can. Customers are loaded once, at the start.
+    default as fast as it can. The customers, from `read_customers`, are loaded once at the start.
     """
 
-    spark: SparkSession
     topic: Topic
-    customers_path: str
+    customers: DataFrame
     store: OrderStore
     rejects_path: str
     changelog: Changelog
     schedule: Schedule
-    customers_format: str = "parquet"
     sales_interval: str = "0 seconds"
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, topic: Topic, customers_path: str, folder: str, catch_up: bool = False
+        cls, topic: Topic, customers: DataFrame, folder: str, catch_up: bool = False
     ) -> "OrderConsumer":
         """A consumer that keeps all its outputs and checkpoints below one folder."""
         return cls(
-            spark,
             topic,
-            customers_path,
-            ParquetOrderStore(spark, f"{folder}/orders"),
+            customers,
+            ParquetOrderStore(customers.sparkSession, f"{folder}/orders"),
             f"{folder}/keyless_messages",
-            parquet_changelog(spark, f"{folder}/sales_changelog"),
+            parquet_changelog(customers.sparkSession, f"{folder}/sales_changelog"),
             Schedule(f"{folder}/checkpoints", catch_up=catch_up),
         )
 
     def run(self, monitor: LagMonitor | None = None) -> None:
         """Consume until stopped or caught up. If one output fails, stop both and raise."""
-        messages = self.topic.stream(self.spark)
+        messages = self.topic.stream(self.customers.sparkSession)
         orders = order_stream(monitor.measured(messages) if monitor else messages)
         sales_schedule = replace(self.schedule, interval=self.sales_interval)
-        customers = self.customers()
         queries = start_together(
             lambda: start_order_store(orders, self.store, self.rejects_path, self.schedule),
-            lambda: start_sales_changelog(orders, customers, self.changelog, sales_schedule),
+            lambda: start_sales_changelog(orders, self.customers, self.changelog, sales_schedule),
         )
         supervise(queries, monitor.record if monitor else None)
 
-    def customers(self) -> DataFrame:
-        """The customer records."""
-        return read_customers(self.spark, self.customers_path, self.customers_format)
-
     def summary(self) -> DataFrame:
         """Both outputs side by side, per source and state."""
-        return compare_with_store(self.changelog.read(), self.store.orders(), self.customers())
+        return compare_with_store(self.changelog.read(), self.store.orders(), self.customers)

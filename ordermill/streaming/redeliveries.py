@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.order_history import payload_digest
 from ordermill.operators.orders import has_order_id, type_orders
 from ordermill.plans.joins import STREAM_SALTS
-from ordermill.schemas import ENVELOPE, ORDER, POSITION
+from ordermill.schemas import POSITION, RECEIVED_ORDER
 from ordermill.sinks.tables import BatchTable
 from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
 
@@ -23,14 +23,22 @@ def first_deliveries(rows: DataFrame, identity: Sequence[str], spread_by: Column
     return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(list(identity))
 
 
-def order_log(spark: SparkSession, path: str) -> BatchTable:
-    """An append-only table of typed orders, each with its message's position and time."""
-    return BatchTable(spark, path, f"{ENVELOPE}, {ORDER}")
+class DistinctOrders:
+    """Each distinct payload with an order id, appended once to a table at `path`.
 
+    Payloads are compared byte for byte, so corrections pass.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = BatchTable(spark, path, RECEIVED_ORDER)
+
+    def start(self, messages: DataFrame, schedule: Schedule) -> Queries:
+        """Follow the messages."""
+        keyed = type_orders(messages).where(has_order_id())
+        orders = keyed.select(*self._table.columns, payload_digest().alias("digest"))
+        distinct = first_deliveries(orders, ["digest"], spread_by=F.hash(*POSITION))
+        return start("distinct_orders", distinct, self._table.append, schedule, LARGE_STATE)
 
-def start_drop_redeliveries(messages: DataFrame, output: BatchTable, schedule: Schedule) -> Queries:
-    """Append each distinct payload with an order id to an `order_log`, once. Corrections pass."""
-    keyed = type_orders(messages).where(has_order_id())
-    orders = keyed.select(*output.columns, payload_digest().alias("digest"))
-    distinct = first_deliveries(orders, ["digest"], spread_by=F.hash(*POSITION))
-    return start("drop_redeliveries", distinct, output.append, schedule, LARGE_STATE)
+    def orders(self) -> DataFrame:
+        """The typed orders, each with the position and time of the delivery that was passed on."""
+        return self._table.read()

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.session import session_settings
+from ordermill.session import is_single_machine, session_settings
+from ordermill.sources import folders
 
 Queries = dict[str, StreamingQuery]
 
@@ -23,6 +24,15 @@ _ALL_STREAMS = {
     # Lets a batch skip the files of earlier batches by their time statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# On a local disk Hadoop keeps checksums of its own, and the default way of writing checkpoint
+# files starts several shell commands for each, which takes longer than a small batch.
+_SINGLE_MACHINE = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_SECONDS = 1
 
 
@@ -43,7 +53,7 @@ def start(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
     schedule: Schedule,
-    settings: Mapping[str, str] = {},
+    settings: Mapping[str, str] | None = None,
 ) -> Queries:
     """Hand each batch's new or updated rows to `write_batch`, with a checkpoint under `name`."""
     checkpoint = f"{schedule.checkpoints}/{name}"
@@ -55,8 +65,11 @@ def start(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
+    spark = rows.sparkSession
+    on_local_disk = is_single_machine(spark) and folders.scheme(spark, checkpoint) == "file"
+    settings = {**_ALL_STREAMS, **(_SINGLE_MACHINE if on_local_disk else {}), **(settings or {})}
     # A query copies the session's settings as it starts.
-    with session_settings(rows.sparkSession, {**_ALL_STREAMS, **settings}):
+    with session_settings(spark, settings):
         return {name: writer.start()}
 
 
