@@ -1,4 +1,4 @@
-"""The jobs, wired to a deployment's settings. Each public method is a command of the command line."""
+"""The jobs, wired to a deployment's settings. Each public method is a command."""
 
 from dataclasses import dataclass
 

@@ -22,6 +22,11 @@ def _pair(ordinary: Column, outsized: Column) -> Column:
     return F.struct(ordinary.cast(_DECIMAL).alias("ordinary"), outsized.alias("outsized"))
 
 
+def zero() -> Column:
+    """The exact amount 0."""
+    return _pair(F.lit(0), F.lit(0.0))
+
+
 def from_double(amount: str) -> Column:
     """The named double as an exact amount; zero unless it is finite."""
     value = finite_or_zero(amount)

@@ -46,4 +46,5 @@ def unquote(value: Column) -> Column:
         up_to_escape = rf"\G((?:[^\\]++|\\[^{letter}])*+)\\{letter}"
         unescaped = F.regexp_replace(unescaped, up_to_escape, f"$1{control}")
     unescaped = F.regexp_replace(unescaped, r"(?s)\\(.)", "$1")
-    return F.when(~value.startswith('"'), value).when(value.contains("\\"), unescaped).otherwise(inner)
+    quoted_text = F.when(value.contains("\\"), unescaped).otherwise(inner)
+    return F.when(value.startswith('"'), quoted_text).otherwise(value)

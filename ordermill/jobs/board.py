@@ -11,16 +11,21 @@ from ordermill.sources.topics import Topic
 
 REJECTED_POST = f"{SUBMISSION}, reject_reason string"
 REJECTED_VOTE = f"{VOTE}, reject_reason string"
-UNUSABLE_LIST = "response_id bigint, received_at timestamp, backend string, status int, reason string"
+UNUSABLE_LIST = (
+    "response_id bigint, received_at timestamp, backend string, status int, reason string"
+)
 
 
-def post_links(submissions: DataFrame, topic: Topic, rejects_path: str, batch_id: int = 0) -> DataFrame:
+def post_links(
+    submissions: DataFrame, topic: Topic, rejects_path: str, batch_id: int = 0
+) -> DataFrame:
     """Publish a message per accepted submission and record the rejected ones as they were typed.
 
     Returns every request once, with its `reject_reason` or what was published for it.
     """
     judged = links.encode_posts(links.validate_links(submissions.distinct()))
-    return _route(judged, topic, BatchTable(judged.sparkSession, rejects_path, REJECTED_POST), batch_id)
+    rejects = BatchTable(judged.sparkSession, rejects_path, REJECTED_POST)
+    return _route(judged, topic, rejects, batch_id)
 
 
 def post_votes(votes: DataFrame, topic: Topic, rejects_path: str, batch_id: int = 0) -> DataFrame:
@@ -29,11 +34,12 @@ def post_votes(votes: DataFrame, topic: Topic, rejects_path: str, batch_id: int
     Returns every request once, with its `reject_reason` or what was published for it.
     """
     judged = links.encode_votes(links.validate_votes(votes.distinct()))
-    return _route(judged, topic, BatchTable(judged.sparkSession, rejects_path, REJECTED_VOTE), batch_id)
+    rejects = BatchTable(judged.sparkSession, rejects_path, REJECTED_VOTE)
+    return _route(judged, topic, rejects, batch_id)
 
 
 def rank_link_lists(answers: DataFrame, rejects_path: str, batch_id: int = 0) -> DataFrame:
-    """The ranked links of every readable list. The other list requests are recorded with a reason."""
+    """The ranked links of every readable list. Other list answers are recorded with a reason."""
     lists = answers.where(F.col("route") == responses.LIST_ROUTE)
     decoded = materialize(responses.decode_responses(lists).drop("body"))
     unusable = decoded.where(F.col("condition") != "ok").withColumnRenamed("condition", "reason")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import customers
 from ordermill.operators.csv_lines import malformed_lines
-from ordermill.schemas import CUSTOMER, CUSTOMER_FILE_FIELDS, LINE
+from ordermill.schemas import CUSTOMER, CUSTOMER_DETAILS, CUSTOMER_FILE_FIELDS, LINE
 from ordermill.sinks.keyed import SEED_BATCH, KeyedTable
 from ordermill.sinks.tables import BatchTable
 
@@ -33,8 +33,8 @@ class CustomerTable(KeyedTable):
     def seed(self, records: DataFrame) -> None:
         """Load the customer file in use, choosing one record of a customer who is listed twice."""
         self.upsert(customers.best_records(records), SEED_BATCH)
-        no_position = records.selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
-        self._set_aside(customers.with_customer_number(no_position), SEED_BATCH)
+        unplaced = records.selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
+        self._set_aside(customers.with_customer_number(unplaced), SEED_BATCH)
 
     def refresh(self, export_lines: DataFrame, batch_id: int = 0) -> None:
         """Insert or replace each exported customer by their last line."""
@@ -42,5 +42,9 @@ class CustomerTable(KeyedTable):
         self.upsert(customers.latest_exports(exports), batch_id)
         self._set_aside(exports, batch_id)
 
+    def records(self) -> DataFrame:
+        """The customers in the form that the sales jobs take them."""
+        return self.read().selectExpr("string(customer_number) AS customer_id", *CUSTOMER_DETAILS)
+
     def _set_aside(self, records: DataFrame, batch_id: int) -> None:
         self.unnumbered.append(records.where(F.isnull("customer_number")), batch_id)

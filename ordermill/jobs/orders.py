@@ -15,12 +15,15 @@ DEAD_LETTER = f"{ENVELOPE}, reason string, payload binary"
 UNDATED = "undated"
 
 
-def store_orders(orders: DataFrame, store: OrderStore, rejects_path: str, batch_id: int = 0) -> None:
+def store_orders(
+    orders: DataFrame, store: OrderStore, rejects_path: str, batch_id: int = 0
+) -> None:
     """Upsert typed messages into the store, and set those without an order id aside as sent."""
+    rejects = keyless_messages(orders.sparkSession, rejects_path)
     lean = orders.withColumn("payload", F.when(~has_order_id(), F.col("payload")))
     with cached(lean):
         store.upsert(lean.where(has_order_id()), batch_id)
-        keyless_messages(orders.sparkSession, rejects_path).append(lean.where(~has_order_id()), batch_id)
+        rejects.append(lean.where(~has_order_id()), batch_id)
 
 
 def keyless_messages(spark: SparkSession, path: str) -> BatchTable:

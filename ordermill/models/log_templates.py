@@ -54,7 +54,8 @@ def _masked_lines(lines: DataFrame) -> DataFrame:
     is_valid, line = F.col("is_valid"), F.col("line")
     text = F.when(is_valid, F.concat_ws(" | ", "msg", F.nullif("err", F.lit("")))).otherwise(line)
     masked = F.regexp_replace(text, _MASKED_WORD, VARIABLE)
-    other_keys = F.array_except(F.transform(split_pairs(line), pair_key), F.lit(list(_TEMPLATE_KEYS)))
+    keys = F.transform(split_pairs(line), pair_key)
+    other_keys = F.array_except(keys, F.lit(list(_TEMPLATE_KEYS)))
     return events.select(
         F.when(is_valid, F.lower("level")).alias("level"),
         F.when(is_valid, F.array_join(F.sort_array(other_keys), " ")).alias("parameters"),
@@ -79,7 +80,8 @@ def _merge_equal(shapes: DataFrame) -> DataFrame:
 
 def _mask_variable_words(shapes: DataFrame, anchor: Column, least_variants: int) -> DataFrame:
     """Mask the positions that vary among messages of equal length that agree in `anchor`."""
-    grouped = shapes.withColumn("family", F.xxhash64("level", "parameters", F.size("words"), anchor))
+    family = F.xxhash64("level", "parameters", F.size("words"), anchor)
+    grouped = shapes.withColumn("family", family)
     variables = (
         grouped.where(F.size("words") > 1)
         .select("family", F.posexplode("words"))
@@ -91,6 +93,7 @@ def _mask_variable_words(shapes: DataFrame, anchor: Column, least_variants: int)
         .agg(F.collect_list("pos").alias("positions"))
     )
     masked = F.transform(
-        "words", lambda word, pos: F.when(F.array_contains("positions", pos), VARIABLE).otherwise(word)
+        "words",
+        lambda word, pos: F.when(F.array_contains("positions", pos), VARIABLE).otherwise(word),
     )
     return join_lookup(grouped, variables, "family", ["words"], "left").withColumn("words", masked)

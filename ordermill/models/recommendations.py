@@ -2,8 +2,8 @@
 
 A product's affinity to another is its share of the buyers who ordered the two one after the
 other. A candidate scores the summed affinities of what the customer already has, and equal scores
-go by the number of buyers. Shares below a threshold are chance and count as zero, which also keeps
-the work linear in the orders: no customer is ever paired with the whole catalogue.
+go by the number of buyers. A tiny share, or that of a single buyer, is chance and counts as zero.
+That keeps the work linear in the orders: no customer is ever paired with the whole catalogue.
 """
 
 from datetime import date
@@ -20,17 +20,17 @@ from ordermill.plans.sequences import Sequences
 _OWNED = ["customer_number", "product_id"]
 # Affinities are whole millionths, so that their sums don't depend on the order of addition.
 _AFFINITY_UNIT = 1_000_000
+_BLOCK = 1000
 
 
 def recommend_products(stored: DataFrame, cutoff: date, picks: int = 5) -> DataFrame:
-    """The best new products for everyone who bought before `cutoff`, and if they `ordered_later`."""
+    """New products for everyone who bought before `cutoff`, and whether they `ordered_later`."""
     bought = purchases(stored)
     is_early = utc_date("created_at") < cutoff
     later = bought.where(~is_early).select(*_OWNED).distinct().withColumn("later", F.lit(True))
-    return (
-        recommend(bought.where(is_early), picks)
-        .join(later, _OWNED, "left")
-        .select("customer_number", "pick_no", "product_id", F.isnotnull("later").alias("ordered_later"))
+    judged = recommend(bought.where(is_early), picks).join(later, _OWNED, "left")
+    return judged.select(
+        "customer_number", "pick_no", "product_id", F.isnotnull("later").alias("ordered_later")
     )
 
 
@@ -59,31 +59,45 @@ def recommend(bought: DataFrame, picks: int) -> DataFrame:
     )
 
 
-def fit_affinities(bought: DataFrame, least_share: float = 0.02) -> DataFrame:
-    """The `affinity` of each `product_id` to a `related_id`; at most 1 / `least_share` of them."""
+def fit_affinities(
+    bought: DataFrame, least_share: float = 0.02, least_movers: int = 2
+) -> DataFrame:
+    """The `affinity` of each `product_id` to a `related_id`, where it isn't zero."""
     pairs = materialize(
         product_steps(bought)
         .groupBy(F.least(*PAIR).alias("one"), F.greatest(*PAIR).alias("other"))
         .agg(F.count_distinct("customer_number").alias("movers"))
     )
-    both_ways = pairs.selectExpr("stack(2, one, other, other, one) AS (product_id, related_id)", "movers")
+    both_ways = pairs.selectExpr(
+        "stack(2, one, other, other, one) AS (product_id, related_id)", "movers"
+    )
     totals = both_ways.groupBy("product_id").agg(F.sum("movers").alias("all_movers"))
+    repeated = both_ways.where(F.col("movers") >= least_movers)
     share = F.col("movers") / F.col("all_movers")
     return (
-        join_lookup(both_ways, totals, "product_id", ["related_id"])
+        join_lookup(repeated, totals, "product_id", ["related_id"])
         .where(share >= least_share)
-        .select("product_id", "related_id", (share * _AFFINITY_UNIT).cast("bigint").alias("affinity"))
+        .select("product_id", "related_id", F.floor(share * _AFFINITY_UNIT).alias("affinity"))
     )
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's `place`, from 1, by its number of buyers."""
     counted = owned.groupBy("product_id").agg((-F.count("*")).alias("behind"))
-    return Sequences.of(counted, [], ["behind", "product_id"]).with_row_number("place").rows.drop("behind")
+    placed = Sequences.of(counted, [], ["behind", "product_id"]).with_row_number("place")
+    return placed.rows.drop("behind")
 
 
 def _popular_offers(owned: DataFrame, popularity: DataFrame, picks: int) -> DataFrame:
-    """Someone who owns n products finds `picks` new ones among the n + `picks` most popular."""
-    per_customer = owned.groupBy("customer_number").agg((F.count("*") + picks).alias("places"))
-    places = per_customer.selectExpr("customer_number", "explode(sequence(1L, places)) AS place")
+    """Someone who owns n products finds `picks` new ones among the n + `picks` most popular.
+
+    The places are listed in blocks, so that those of a house account are spread over tasks.
+    """
+    places = (
+        owned.groupBy("customer_number")
+        .agg((F.count("*") + picks).alias("last"))
+        .selectExpr("*", f"explode(sequence(1L, last, {_BLOCK})) AS first")
+        .repartition("customer_number", "first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_BLOCK} - 1, last))) AS place")
+    )
     return join_lookup(places, popularity, "place", ["customer_number"]).select(*_OWNED)

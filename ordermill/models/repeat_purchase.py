@@ -37,7 +37,8 @@ def _fit_chance(examples: DataFrame) -> Column:
         F.col("ordered_again").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
-    terms = (F.get("features", index) * weight for index, weight in enumerate(model.coefficients.tolist()))
+    weights = model.coefficients.tolist()
+    terms = (F.get("features", index) * weight for index, weight in enumerate(weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

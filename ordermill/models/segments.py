@@ -16,7 +16,9 @@ from ordermill.plans.reuse import materialize
 _MEASURES = ("recency_days", "order_count", "sales_amount")
 
 
-def segment_customers(stored: DataFrame, as_of: date, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_customers(
+    stored: DataFrame, as_of: date, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Each buyer's three measures before `as_of`, and their k-means `segment`, numbered from 0.
 
     The measures are heavily skewed, so their standardised logarithms are clustered.

@@ -1 +1 @@
-"""The business logic, as functions from DataFrames to DataFrames. No inputs or outputs are named."""
+"""The business logic, as functions from DataFrames to DataFrames. They name no paths."""

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import HOUR, ISO_DATE, MINUTE, SECOND, floor_to, micros_between, shift
+from ordermill.functions.times import (
+    HOUR,
+    ISO_DATE,
+    MINUTE,
+    SECOND,
+    floor_to,
+    micros_between,
+    shift,
+)
 from ordermill.plans.ranking import exact_percentiles
 from ordermill.plans.reuse import materialize, with_columns_once
 from ordermill.schemas import LINE_POSITION
@@ -21,7 +29,7 @@ _ESTIMATE_ACCURACY = 2000
 
 
 def parse_access_logs(lines: DataFrame) -> DataFrame:
-    """Add the fields of a request to each line, batch or streaming; `ts` is null if it is invalid."""
+    """Add a request's fields to each line, batch or streaming; `ts` is null if it is invalid."""
     words = F.when(F.col("line").rlike(_LINE_FORMAT), F.split("line", " "))
     split = lines.withColumn("words", words)
     return with_columns_once(split, ts=F.get("words", 0).try_cast("timestamp")).selectExpr(
@@ -51,7 +59,7 @@ def failure_share() -> Column:
 
 
 def method_profile(requests: DataFrame) -> DataFrame:
-    """Per method, its share of the traffic, failure share, durations and rate over the whole log."""
+    """Per method, its share of requests, failure share, durations and rate over the whole log."""
     per_method = materialize(
         requests.groupBy("method").agg(
             *request_counts(),

@@ -20,15 +20,16 @@ def tally_votes(accepted: DataFrame) -> DataFrame:
 
 def leaderboard(submissions: DataFrame, votes: DataFrame) -> DataFrame:
     """All posted links, ranked by points and then by age. An id belongs to its earliest post."""
-    earliest = F.min(F.struct(F.col("received_at").alias("posted_at"), "request_id", "url", "title"))
-    owners = links.accepted_posts(submissions).groupBy("link_id").agg(earliest.alias("post"))
+    post = F.struct(F.col("received_at").alias("posted_at"), "request_id", "url", "title")
+    owners = links.accepted_posts(submissions).groupBy("link_id").agg(F.min(post).alias("post"))
     points = F.zeroifnull("points")
     scored = owners.join(_points(votes), "link_id", "left").select(
         "link_id", "post.*", points.alias("points"), (-points).alias("behind")
     )
-    ranked = Sequences.of(scored, [], ["behind", "posted_at", "link_id"]).with_row_number("link_rank")
+    best_first = Sequences.of(scored, [], ["behind", "posted_at", "link_id"])
+    ranked = best_first.with_row_number("link_rank").rows
     label = links.score_label(F.col("points")).alias("score_label")
-    return ranked.rows.select("link_id", "link_rank", "url", "title", "posted_at", "points", label)
+    return ranked.select("link_id", "link_rank", "url", "title", "posted_at", "points", label)
 
 
 def id_collisions(submissions: DataFrame, votes: DataFrame) -> DataFrame:
@@ -108,7 +109,10 @@ def early_votes(posts: DataFrame, votes: DataFrame) -> DataFrame:
     return (
         timeline.rows.where("is_reading")
         .groupBy("request_id", "link_id", F.col("received_at").alias("posted_at"))
-        .agg(count.alias("early_votes"), F.when(count > 0, F.min("next_vote_at")).alias("first_vote_at"))
+        .agg(
+            count.alias("early_votes"),
+            F.when(count > 0, F.min("next_vote_at")).alias("first_vote_at"),
+        )
     )
 
 

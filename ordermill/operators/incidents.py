@@ -46,7 +46,8 @@ def silences(requests: DataFrame, longer_than: int = 5 * MINUTE) -> DataFrame:
     # The silent server has no request inside its gap, so all requests in there are the others'.
     is_start = F.col("ts") == F.col("silence_start")
     inside = F.when(is_start, -F.col("through")).otherwise(F.col("through") - F.col("requests"))
-    return ends.join(timeline, "ts").groupBy(*gaps.columns).agg(F.sum(inside).alias("other_requests"))
+    per_gap = ends.join(timeline, "ts").groupBy(*gaps.columns)
+    return per_gap.agg(F.sum(inside).alias("other_requests"))
 
 
 def _gaps(instants: DataFrame, longer_than: int) -> DataFrame:
@@ -54,9 +55,10 @@ def _gaps(instants: DataFrame, longer_than: int) -> DataFrame:
     buckets = instants.groupBy("file_name", "bucket").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
+    in_order = Window.partitionBy("file_name").orderBy("bucket")
     neighbours = buckets.select(
         "file_name",
-        F.lag("last_ts").over(Window.partitionBy("file_name").orderBy("bucket")).alias("silence_start"),
+        F.lag("last_ts").over(in_order).alias("silence_start"),
         F.col("first_ts").alias("silence_end"),
     )
     length = micros_between("silence_start", "silence_end")

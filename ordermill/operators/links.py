@@ -15,7 +15,8 @@ def normalize_urls(submissions: DataFrame) -> DataFrame:
     url, parts = F.col("trimmed_url"), F.col("url_parts")
     trimmed = submissions.withColumn("trimmed_url", trim_unicode(F.col("url")))
     split = with_columns_once(trimmed, url_parts=urls.split_url(url))
-    problem = F.when(is_missing(url), "empty url").when(urls.is_invalid_url(url, parts), "invalid url")
+    is_invalid = urls.is_invalid_url(url, parts)
+    problem = F.when(is_missing(url), "empty url").when(is_invalid, "invalid url")
     normal = F.when(F.isnull("problem"), urls.normal_url(parts)).alias("normal_url")
     return with_columns_once(split, problem=problem).select(*submissions.columns, normal, "problem")
 
@@ -30,7 +31,9 @@ def validate_links(submissions: DataFrame) -> DataFrame:
         "normal_url": F.col("normal_url"),
         "clean_title": title,
     }
-    return judged.withColumns({name: F.when(is_accepted(), value) for name, value in accepted.items()})
+    return judged.withColumns(
+        {name: F.when(is_accepted(), value) for name, value in accepted.items()}
+    )
 
 
 def validate_votes(votes: DataFrame) -> DataFrame:

@@ -67,8 +67,11 @@ def redeliveries(orders: DataFrame) -> DataFrame:
         )
     )
     excess = exact.subtract(F.col("received"), exact.from_double("last_total"))
-    repeated = per_order.where(F.col("message_count") > 1)
-    return repeated.withColumn("excess_amount", exact.to_double(excess)).drop("received", "last_total")
+    return (
+        per_order.where(F.col("message_count") > 1)
+        .withColumn("excess_amount", exact.to_double(excess))
+        .drop("received", "last_total")
+    )
 
 
 def undelivered_orders(file_orders: DataFrame, messages: DataFrame) -> DataFrame:

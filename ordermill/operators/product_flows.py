@@ -23,7 +23,9 @@ def product_steps(bought: DataFrame) -> DataFrame:
     in_order = Sequences.of(bought, ["customer_number"], ["created_at", "order_id"])
     steps = in_order.with_previous("previous", F.col("product_id")).rows
     changes = steps.where(F.col("previous") != F.col("product_id"))
-    return changes.select("customer_number", "previous", "product_id").toDF("customer_number", *PAIR)
+    return changes.selectExpr(
+        "customer_number", "previous AS product_id", "product_id AS next_product_id"
+    )
 
 
 def next_product_pairs(stored: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def next_product_pairs(stored: DataFrame) -> DataFrame:
     return _with_step_share(materialize(pairs.agg(F.count("*").alias("step_count"), buyers)))
 
 
-def product_families(stored: DataFrame, least_weight: int = 2, traffic_parts: int = 20) -> DataFrame:
+def product_families(
+    stored: DataFrame, least_weight: int = 2, traffic_parts: int = 20
+) -> DataFrame:
     """Each product's family, named by its smallest product id, and the family's size.
 
     Two products are linked if the steps between them number at least `least_weight` and make up
@@ -65,7 +69,9 @@ def product_families(stored: DataFrame, least_weight: int = 2, traffic_parts: in
     return join_lookup(members, families, "component", ["product_id"]).drop("component")
 
 
-def product_flow_rank(stored: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def product_flow_rank(
+    stored: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
+) -> DataFrame:
     """Each product's PageRank in the graph of steps, and the number of steps that lead to it."""
     steps = product_steps(purchases(stored))
     pairs = materialize(steps.groupBy(*PAIR).agg(F.count("*").alias("step_count")))

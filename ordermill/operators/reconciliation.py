@@ -1,6 +1,6 @@
 """Why the amounts on the topic, in the sales totals and in the order store disagree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import exact
@@ -28,13 +28,13 @@ def reconcile_days(orders: DataFrame, customers: DataFrame) -> DataFrame:
             utc_date("msg_time").alias("msg_date"), *ARRIVAL, "order_id", "customer_number", "total"
         )
     )
-    per_day = _reported_per_day(messages, customers).join(_stored_per_day(messages), "msg_date", "left")
-    stored = F.col("stored")
-    superseded = F.when(stored.isNull(), F.col("keyed")).otherwise(exact.subtract(F.col("keyed"), stored))
+    reported = _reported_per_day(messages, customers)
+    per_day = reported.join(_stored_per_day(messages), "msg_date", "left")
+    stored = F.coalesce("stored", exact.zero())
     return per_day.withColumns(
         {
-            "superseded_amount": exact.to_double(superseded),
-            "stored_amount": F.coalesce(exact.to_double(stored), F.lit(0.0)),
+            "superseded_amount": exact.to_double(exact.subtract(F.col("keyed"), stored)),
+            "stored_amount": exact.to_double(stored),
         }
     ).drop("keyed", "stored")
 
@@ -107,7 +107,7 @@ def audit_amounts(stored: DataFrame) -> DataFrame:
 
 
 def total_outliers(stored: DataFrame, spreads: int = 3, least_orders: int = 20) -> DataFrame:
-    """The orders whose total lies over `spreads` quartile spreads outside their product's quartiles.
+    """The orders with a total over `spreads` quartile spreads beyond their product's quartiles.
 
     Totals are compared in whole cents. Products with too few orders for quartiles are left out.
     """
@@ -121,7 +121,7 @@ def total_outliers(stored: DataFrame, spreads: int = 3, least_orders: int = 20)
         orders, quartiles.where(F.col("orders") >= least_orders), "product_id", ["order_id"]
     )
 
-    def beyond(kind: str):
+    def beyond(kind: str) -> Column:
         value, lower, upper = (
             F.col(name).try_cast(kind) for name in ("rounded", "lower_quartile", "upper_quartile")
         )
@@ -137,7 +137,8 @@ def total_outliers(stored: DataFrame, spreads: int = 3, least_orders: int = 20)
 
 def _reported_per_day(messages: DataFrame, customers: DataFrame) -> DataFrame:
     listed = numbered(customers).groupBy("customer_number").agg(F.count("*").alias("listings"))
-    per_customer = messages.groupBy("msg_date", "customer_number", has_order_id().alias("has_id")).agg(
+    has_id = has_order_id().alias("has_id")
+    per_customer = messages.groupBy("msg_date", "customer_number", has_id).agg(
         F.count("*").alias("messages"), exact.total(exact.from_double("total")).alias("exact")
     )
     amount, listings = exact.to_double(F.col("exact")), F.coalesce("listings", F.lit(0))

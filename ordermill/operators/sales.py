@@ -20,14 +20,9 @@ def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return join_lookup(numbered(orders), records, "customer_number", POSITION)
 
 
-def with_sales_groups(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Like `enrich_orders`, but with equal records folded into one row and their `listings`."""
-    return join_lookup(numbered(orders), customer_groups(customers), "customer_number", POSITION)
-
-
-def sum_over_listings(value: Column | str) -> Column:
+def sum_over_listings(value: str) -> Column:
     """Aggregate: the sum of a value that counts once per listing of its customer."""
-    return F.sum((F.col(value) if isinstance(value, str) else value) * F.col("listings"))
+    return F.sum(F.col(value) * F.col("listings"))
 
 
 def orders_by_group(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -56,7 +51,9 @@ def sales_by_source_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     A stream can aggregate only once, so there the join comes first and is salted if need be.
     """
     if orders.isStreaming:
-        per_group = with_sales_groups(orders, customers).groupBy(*SALES_GROUP)
+        members = customer_groups(customers)
+        joined = join_lookup(numbered(orders), members, "customer_number", POSITION)
+        per_group = joined.groupBy(*SALES_GROUP)
         return per_group.agg(sum_over_listings("total").alias("total_sum_amount"))
     totals = orders_by_group(orders, customers)
     return totals.select(*SALES_GROUP, F.col("amount").alias("total_sum_amount"))
@@ -103,7 +100,9 @@ def compact_changelog(changelog: DataFrame) -> DataFrame:
     """Each group's newest row, with its `batch_count` and the `retried_rows` written twice."""
     batches = F.count_distinct("batch_id")
     per_group = changelog.groupBy(*SALES_GROUP).agg(
-        _newest_entry(), batches.alias("batch_count"), (F.count("*") - batches).alias("retried_rows")
+        _newest_entry(),
+        batches.alias("batch_count"),
+        (F.count("*") - batches).alias("retried_rows"),
     )
     return per_group.select(*SALES_GROUP, "newest.*", "batch_count", "retried_rows")
 

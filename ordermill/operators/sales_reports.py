@@ -47,11 +47,15 @@ def sales_cube(stored: DataFrame, customers: DataFrame) -> DataFrame:
 def daily_sales(stored: DataFrame, customers: DataFrame) -> DataFrame:
     """The `order_count` and `sales_amount` per source and UTC `order_date` that has orders."""
     orders = numbered(stored.where(F.isnotnull("created_at") & is_finite("total")))
-    sources = numbered(customers).groupBy("customer_number", "source").agg(F.count("*").alias("listings"))
+    listed = numbered(customers).groupBy("customer_number", "source")
+    sources = listed.agg(F.count("*").alias("listings"))
     return (
         join_lookup(orders, sources, "customer_number", ["order_id"])
         .groupBy("source", utc_date("created_at").alias("order_date"))
-        .agg(F.sum("listings").alias("order_count"), sum_over_listings("total").alias("sales_amount"))
+        .agg(
+            F.sum("listings").alias("order_count"),
+            sum_over_listings("total").alias("sales_amount"),
+        )
     )
 
 
@@ -77,11 +81,15 @@ def top_products(stored: DataFrame, products: DataFrame, places: int = 10) -> Da
             F.sum("total").alias("sales_amount"),
         )
     )
-    sold = materialize(per_product.join(products.select("product_id", "category", "title"), "product_id"))
+    catalogue = products.select("product_id", "category", "title")
+    sold = materialize(per_product.join(catalogue, "product_id"))
     per_category = sold.groupBy("category").agg(F.sum("sales_amount").alias("category_amount"))
+
     # Spark keeps only each task's best rows before the shuffle, so a large category stays cheap.
-    by_sales = Window.partitionBy("category").orderBy(F.round("sales_amount", 2).desc(), "product_id")
-    best = sold.withColumn("sales_rank", F.row_number().over(by_sales)).where(F.col("sales_rank") <= places)
+    in_cents = F.round("sales_amount", 2)
+    by_sales = Window.partitionBy("category").orderBy(in_cents.desc(), "product_id")
+    ranked = sold.withColumn("sales_rank", F.row_number().over(by_sales))
+    best = ranked.where(F.col("sales_rank") <= places)
     return join_null_safe(best, per_category, ["category"], "inner").select(
         "category",
         "sales_rank",

@@ -128,11 +128,14 @@ def hot_keys(messages: DataFrame, least_share: float = 0.0075) -> DataFrame:
         F.count("*").alias("messages"),
         *(F.expr(f"approx_top_k_accumulate({kind}, {_TRACKED_KEYS}) AS {kind}") for kind in kinds),
     )
-    merged = sketches.agg(
-        F.sum("messages").alias("messages"),
-        *(F.expr(f"approx_top_k_combine({kind}, {_TRACKED_KEYS}) AS {kind}") for kind in kinds),
+    per_kind = (
+        sketches.unpivot("messages", list(kinds), "key_kind", "sketch")
+        .groupBy("key_kind")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS}) AS sketch"),
+        )
     )
-    per_kind = merged.unpivot("messages", list(kinds), "key_kind", "sketch")
     estimates = per_kind.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_TRACKED_KEYS}))")
     is_hot = F.isnotnull("item") & (F.col("count") >= F.col("messages") * least_share)
     return estimates.where(is_hot).select(

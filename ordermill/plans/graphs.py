@@ -10,7 +10,7 @@ from ordermill.plans.joins import SALT, copy_per_salt, deal, fits_broadcast, joi
 from ordermill.plans.reuse import cached, materialize
 
 # PageRank takes this many steps between two checkpoints.
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
                 "sum(score)", "sum(if(is_dead_end, score, 0))", "max(abs(score - earlier))"
             ).first()
             if move <= base * tolerance / (2 + tolerance):
-                return nodes.join(scores, "id").select("node", (F.col("score") / total).alias("score"))
+                break
+    return nodes.join(scores, "id").select("node", (F.col("score") / total).alias("score"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def _least_neighbours(graph: DataFrame, seed: int) -> DataFrame:
 
 def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
-        graph = graph.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+        joined = graph.join(merge.toDF(end, "merged"), end)
+        graph = joined.drop(end).withColumnRenamed("merged", end)
     return graph.where(F.col("src") != F.col("dst")).distinct()
 
 
@@ -96,7 +98,9 @@ def _numbered_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return links.unionByName(loops, allowMissingColumns=True)
 
 
-def _arrange(links: DataFrame, scores: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+def _arrange(
+    links: DataFrame, scores: DataFrame
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """Partition the links once, and say how each step brings the scores to them."""
     if fits_broadcast(scores):
         by_target = links.repartition("dst_id")

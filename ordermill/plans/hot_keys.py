@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Beyond the hottest thousand, a key has less than a thousandth of the rows.
@@ -11,6 +11,7 @@ _MOST_HOT_KEYS = 1000
 _PROBED_SHARE = 0.1
 # Pieces are placed by hash, so it takes many small ones to load the tasks evenly.
 _PIECES_PER_FAIR_SHARE = 16
+_MOST_STREAM_SALTS = 16
 
 
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -24,8 +25,7 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     counted = probed.rollup("key_hash").count().orderBy(F.desc("count"))
     counts = dict(counted.take(_MOST_HOT_KEYS + 1))
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = max(counts.pop(None, 0) / tasks, 2)
+    fair_share = max(counts.pop(None, 0) / _tasks(rows.sparkSession), 2)
     hot = {
         key: math.ceil(count / fair_share * _PIECES_PER_FAIR_SHARE)
         for key, count in counts.items()
@@ -35,3 +35,12 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     pieces = F.expr("map(" + ", ".join(f"{key}L, {count}" for key, count in hot.items()) + ")")
     return F.when(key_hash.isin(*hot), F.try_element_at(pieces, key_hash)).otherwise(1)
+
+
+def stream_salts(spark: SparkSession) -> int:
+    """A stream's hot keys aren't known in advance, so all its keys are split this many ways."""
+    return min(_tasks(spark), _MOST_STREAM_SALTS)
+
+
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ordermill.plans.hot_keys import pieces_per_key
+from ordermill.plans.hot_keys import pieces_per_key, stream_salts
 from ordermill.plans.reuse import materialize
+from ordermill.session import session_settings
 
-# A stream's hot keys aren't known in advance, so each of its keys is split this many ways.
-STREAM_SALTS = 16
 SALT = "_salt"
 
 _FIELD_BYTES = 8
@@ -34,8 +33,10 @@ def join_lookup(
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming:
+        return _join_stream(rows, lookup, keys, row_id, how)
 
-    salts = F.lit(STREAM_SALTS) if rows.isStreaming else pieces_per_key(rows, keys)
+    salts = pieces_per_key(rows, keys)
     if salts is not None:
         rows, lookup, keys = deal(rows, salts, row_id), copy_per_salt(lookup, salts), [*keys, SALT]
     return rows.join(lookup.hint("merge"), keys, how).drop(SALT)
@@ -73,6 +74,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit > 0 and (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= limit
 
 
+def _join_stream(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: Sequence[str], how: str
+) -> DataFrame:
+    """The lookup is salted, partitioned and sorted once, so only the batches are shuffled."""
+    salts, keys = F.lit(stream_salts(rows.sparkSession)), [*keys, SALT]
+    # A checkpoint remembers its partitioning only if its plan isn't adaptive.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        copies = copy_per_salt(lookup, salts).repartition(*keys)
+        arranged = materialize(copies.sortWithinPartitions(*keys))
+    return deal(rows, salts, row_id).join(arranged.hint("merge"), keys, how).drop(SALT)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """A fixed size per field, plus the length as text of those that vary in size."""
     lengths = (

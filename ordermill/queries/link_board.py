@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.jobs import board
 from ordermill.operators import board_reports, links, responses
@@ -48,7 +47,7 @@ def encode_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         ("vote", "request_id", votes.where(links.is_accepted())),
     )
     messages = (
-        rows.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("record_id"), "payload")
+        rows.selectExpr(f"'{kind}' AS kind", f"string({key}) AS record_id", "payload")
         for kind, key, rows in kinds
     )
     return reduce(DataFrame.unionByName, messages)
@@ -59,9 +58,8 @@ def post_links(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "post_links")
     submissions = Inputs(spark, data_dir).submissions()
     judged = board.post_links(submissions, FolderTopic(f"{work}/posts"), f"{work}/rejected")
-    return judged.selectExpr(
-        "request_id", "reject_reason", "link_id", "normal_url AS url", "clean_title AS title", "payload"
-    )
+    post = ("link_id", "normal_url AS url", "clean_title AS title", "payload")
+    return judged.selectExpr("request_id", "reject_reason", *post)
 
 
 def post_votes(spark: SparkSession, data_dir: str) -> DataFrame:

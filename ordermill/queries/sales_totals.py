@@ -36,7 +36,7 @@ def backfill_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the changelog from the topic with one batch per day; returns the changelog."""
     inputs = Inputs(spark, data_dir)
     work = new_work_folder(spark, "backfill_sales_changelog")
-    return changelog.backfill_changelog(inputs.messages(), inputs.customers(), work).read()
+    return changelog.backfill_changelog(inputs.messages(), inputs.customers(), work)
 
 
 def sink_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:

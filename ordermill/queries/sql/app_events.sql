@@ -1,6 +1,7 @@
 WITH pairs AS (
     SELECT file_name, line_no, logged_at,
-           regexp_extract_all(line || ' ', '(?s)([^ ="]+=(?:"(?:[^"\\]|\\.)*"|[^ "]*)) ', 1) AS found
+           regexp_extract_all(line || ' ',
+                              '(?s)([^ ="]+=(?:"(?:[^"\\]|\\.)*"|[^ "]*)) ', 1) AS found
     FROM app_log_lines
     WHERE regexp_full_match(line || ' ', '(?s)([^ ="]+=("([^"\\]|\\.)*"|[^ "]*) )+')
 ), unescaped AS (

@@ -1,6 +1,7 @@
 WITH trimmed AS (
     SELECT DISTINCT request_id,
-           regexp_replace(coalesce(url, ''), '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS url
+           regexp_replace(coalesce(url, ''),
+                          '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS url
     FROM link_submissions
 ), split AS (
     SELECT request_id, url,
@@ -21,7 +22,7 @@ WITH trimmed AS (
                   OR scheme = '' AND contains(split_part(rest, '/', 1), ':')
                   OR regexp_matches(host, '[ %]')
                   OR regexp_matches(regexp_extract(host, ':([^:@\]]*)$', 1), '\D')
-                  OR contains(regexp_replace(path || '#' || fragment, '%[[:xdigit:]]{2}', '', 'g'), '%')
+                  OR '%' IN regexp_replace(path || '#' || fragment, '%[[:xdigit:]]{2}', '', 'g')
                 THEN 'invalid url'
            END AS problem,
            [array_to_string([

@@ -1,6 +1,7 @@
 -- uses: typed_messages
 WITH marked AS (
-    SELECT *, (created_at, product_id, quantity, subtotal, discount, total, tax, customer_id) AS content,
+    SELECT *, (created_at, product_id, quantity,
+               subtotal, discount, total, tax, customer_id) AS content,
            content IS DISTINCT FROM lag(content) OVER in_order AS is_change
     FROM typed_messages
     WHERE order_id <> ''

@@ -54,7 +54,8 @@ def stream_append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the on-time and other orders that pass the watermark, to show that it drops none."""
     work, schedule = _new_run(spark, "stream_watermark")
-    counts = KeyedTable(spark, f"{work}/counts", "on_time boolean, message_count bigint", ["on_time"])
+    schema = "on_time boolean, message_count bigint"
+    counts = KeyedTable(spark, f"{work}/counts", schema, ["on_time"])
     orders = order_stream(Inputs(spark, data_dir).stream("order_messages"))
     passed = orders.groupBy(is_on_time().alias("on_time")).agg(F.count("*").alias("message_count"))
     supervise(start("watermark", passed, counts.upsert, schedule))

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.jobs.changelog import Changelog, jdbc_changelog, parquet_changelog
+from ordermill.jobs.customers import CustomerTable
 from ordermill.schemas import LINE, SUBMISSION, TIMED_LINE, VOTE
 from ordermill.sinks.order_store import CassandraOrderStore, OrderStore, ParquetOrderStore
 from ordermill.sources.files import read_customers
@@ -20,7 +21,12 @@ from ordermill.sources.topics import FolderTopic, KafkaTopic, Topic
 from ordermill.streaming.consumer import OrderConsumer
 from ordermill.streaming.runner import Schedule
 
-FEED_SCHEMAS = {"submissions": SUBMISSION, "votes": VOTE, "access_logs": LINE, "app_logs": TIMED_LINE}
+FEED_SCHEMAS = {
+    "submissions": SUBMISSION,
+    "votes": VOTE,
+    "access_logs": LINE,
+    "app_logs": TIMED_LINE,
+}
 
 
 class SettingsError(ValueError):
@@ -59,8 +65,12 @@ class Settings:
         return stream_parquet(spark, schema=FEED_SCHEMAS[name], **self._get(f"feeds.{name}"))
 
     def customers(self, spark: SparkSession) -> DataFrame:
-        """The customer records."""
-        return read_customers(spark, **self._get("customers"))
+        """The customer records, from files or from a refreshed customer table."""
+        return self._build(
+            "customers",
+            files=partial(read_customers, spark),
+            table=lambda path: CustomerTable(spark, path).records(),
+        )
 
     def store(self, spark: SparkSession) -> OrderStore:
         """The order store."""
@@ -73,7 +83,9 @@ class Settings:
     def changelog(self, spark: SparkSession) -> Changelog:
         """The sales changelog."""
         return self._build(
-            "changelog", folder=partial(parquet_changelog, spark), jdbc=partial(jdbc_changelog, spark)
+            "changelog",
+            folder=partial(parquet_changelog, spark),
+            jdbc=partial(jdbc_changelog, spark),
         )
 
     def consumer(self, spark: SparkSession, catch_up: bool = False) -> OrderConsumer:

@@ -68,6 +68,17 @@ class KeyedTable:
         """Reduce versions to the current row of each key."""
         return self._newest(versions).select(*self.columns)
 
+    def combine(self, increments: DataFrame, stored: DataFrame, **aggregates: Column) -> DataFrame:
+        """The rows to upsert for the keys that have increments: `aggregates` over both inputs."""
+        marked = increments.withColumn("is_touched", F.lit(True))
+        figures = (column.alias(name) for name, column in aggregates.items())
+        return (
+            marked.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(F.bool_or("is_touched").alias("is_touched"), *figures)
+            .where("is_touched")
+        )
+
     def read_outcomes(self, batch_id: int) -> DataFrame:
         """The rows after a batch, with its `outcome` for each: inserted, updated or kept."""
         versions = self.versions(before=batch_id).unionByName(self._changes.read([batch_id]))

@@ -20,7 +20,8 @@ class ParquetOrderStore(KeyedTable):
 
     def seed(self, orders: DataFrame) -> None:
         """Load existing orders. They have no arrival, so any message replaces them."""
-        no_arrival = {item.name: F.lit(None).cast(item.dataType) for item in StructType.fromDDL(ENVELOPE)}
+        envelope = StructType.fromDDL(ENVELOPE)
+        no_arrival = {item.name: F.lit(None).cast(item.dataType) for item in envelope}
         self.upsert(orders.withColumns(no_arrival), SEED_BATCH)
 
     def orders(self) -> DataFrame:

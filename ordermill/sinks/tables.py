@@ -16,15 +16,21 @@ from ordermill.sources import folders
 
 
 class BatchTable:
-    """An append-only table. Rows read back carry the `batch_id` that wrote them."""
+    """An append-only table. Rows read back carry the number of their batch as `id_column`."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        id_column: str = "batch_id",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
-        self._read_schema = StructType.fromDDL(f"{schema}, batch_id bigint")
+        self.id_column = id_column
+        self._read_schema = StructType.fromDDL(f"{schema}, {id_column} bigint")
         self.columns = self._read_schema.names[:-1]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -34,17 +40,9 @@ class BatchTable:
         writer = writer.option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._folder(batch_id))
 
-    def append_all(self, rows: DataFrame) -> None:
-        """Add or replace many batches in one write, going by each row's own `batch_id`."""
-        by_batch = rows.select(*self.columns, "batch_id").hint("rebalance", "batch_id")
-        writer = by_batch.write.partitionBy("batch_id", *self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-        for folder in folders.matching(self.spark, f"{self.path}/batch_id=*"):
-            folders.touch(self.spark, f"{folder}/_SUCCESS")
-
     def batch_ids(self) -> list[int]:
         """The complete batches, in rising order."""
-        markers = folders.matching(self.spark, f"{self.path}/batch_id=*/_SUCCESS")
+        markers = folders.matching(self.spark, f"{self.path}/{self.id_column}=*/_SUCCESS")
         return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
@@ -62,7 +60,7 @@ class BatchTable:
         return sum(folders.size_in_bytes(self.spark, self._folder(each)) for each in batch_ids)
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+        return f"{self.path}/{self.id_column}={batch_id}"
 
 
 class ScreenedTable:

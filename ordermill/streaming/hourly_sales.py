@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import finite_or_zero
-from ordermill.functions.times import HOUR, floor_to
+from ordermill.functions.numbers import sum_finite
+from ordermill.functions.times import HOUR, floor_to, instant
+from ordermill.operators.customers import customer_groups, with_customer_number
 from ordermill.operators.orders import is_on_time, type_orders
-from ordermill.operators.sales import sum_over_listings, with_sales_groups
-from ordermill.schemas import MESSAGE, SALES_GROUP
+from ordermill.plans.reuse import cached, materialize
+from ordermill.schemas import ARRIVAL, MESSAGE, SALES_GROUP
 from ordermill.sinks.keyed import KeyedTable
 from ordermill.sinks.tables import BatchTable
-from ordermill.streaming.runner import Queries, Schedule, start, start_together
+from ordermill.streaming.runner import Queries, Schedule, start
 
-HOURLY_TOTAL = (
+_TOTAL = (
     "hour_start timestamp, source string, state string, order_count bigint, sales_amount double"
 )
 
@@ -20,30 +21,28 @@ HOURLY_TOTAL = (
 class HourlySales:
     """The hourly totals and the diverted messages, kept in tables below `path`.
 
-    The state has a row per hour and group, so it grows with the calendar and not with the orders.
+    No hour is ever closed, so the totals live in their table and not in state that only grows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._totals = KeyedTable(spark, f"{path}/totals", HOURLY_TOTAL, ["hour_start", *SALES_GROUP])
+        self._totals = KeyedTable(spark, f"{path}/totals", _TOTAL, ["hour_start", *SALES_GROUP])
         self._late = BatchTable(spark, f"{path}/late_messages", f"{MESSAGE}, created_at timestamp")
 
     def start(self, messages: DataFrame, customers: DataFrame, schedule: Schedule) -> Queries:
-        """Follow the messages."""
-        orders = type_orders(messages)
-        per_hour = (
-            with_sales_groups(orders.where(is_on_time()), customers)
-            .groupBy(floor_to("created_at", HOUR).alias("hour_start"), *SALES_GROUP)
-            .agg(
-                F.sum("listings").alias("order_count"),
-                sum_over_listings(finite_or_zero("total")).alias("sales_amount"),
-            )
-        )
-        diverted = orders.where(~is_on_time()).select(*self._late.columns)
-        return start_together(
-            lambda: start("hourly_sales", per_hour, self._totals.upsert, schedule),
-            lambda: start("late_messages", diverted, self._late.append, schedule),
+        """Follow the messages. The customers are loaded once, at the start."""
+        members = materialize(customer_groups(customers))
+        late_payload = F.when(~is_on_time(), F.col("payload")).alias("payload")
+        orders = with_customer_number(type_orders(messages)).select(
+            *ARRIVAL, "created_at", "customer_number", "total", late_payload
         )
 
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                self._late.append(batch.where(~is_on_time()), batch_id)
+                self._add(batch.where(is_on_time()), members, batch_id)
+
+        return start("hourly_sales", orders, write, schedule)
+
     def totals(self) -> DataFrame:
         """The `order_count` and `sales_amount` per hour of ordering, source and state."""
         return self._totals.read()
@@ -51,3 +50,21 @@ class HourlySales:
     def late_messages(self) -> DataFrame:
         """The late and undated messages, as they were sent."""
         return self._late.read()
+
+    def _add(self, orders: DataFrame, members: DataFrame, batch_id: int) -> None:
+        hour = floor_to("created_at", HOUR).alias("hour_start")
+        increments = (
+            orders.groupBy("customer_number", hour)
+            .agg(F.count("*").alias("orders"), sum_finite("total").alias("amount"))
+            .join(members, "customer_number")
+            .select(
+                *self._totals.key,
+                (F.col("orders") * F.col("listings")).alias("order_count"),
+                (F.col("amount") * F.col("listings")).alias("sales_amount"),
+            )
+        )
+        # On-time orders are recent, so this filter lets Spark skip the files of older batches.
+        earliest = orders.agg(F.min(F.unix_micros(hour))).first()[0] or 0
+        recent = self._totals.read(before=batch_id).where(F.col("hour_start") >= instant(earliest))
+        sums = {name: F.sum(name) for name in ("order_count", "sales_amount")}
+        self._totals.upsert(self._totals.combine(increments, recent, **sums), batch_id)

@@ -1,9 +1,4 @@
-"""Running sales totals in which each order counts once, with its latest version.
-
-A ledger remembers the version of each order that is counted. A batch looks its own orders up
-there, withdraws what their old versions contributed and adds the new ones. The ledger is scanned
-for that but not shuffled, and the totals are adjusted and never recomputed.
-"""
+"""Running sales totals in which each order counts once, with its latest version."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +6,22 @@ from pyspark.sql import functions as F
 from ordermill.functions import exact
 from ordermill.operators.customers import customer_groups, with_customer_number
 from ordermill.operators.orders import has_order_id, type_orders
-from ordermill.plans.joins import rows_with_keys
-from ordermill.plans.reuse import cached
-from ordermill.schemas import ARRIVAL, ENVELOPE, SALES_GROUP
+from ordermill.schemas import SALES_GROUP
 from ordermill.sinks.keyed import SEED_BATCH, KeyedTable
 from ordermill.sinks.tables import BatchTable
-from ordermill.streaming.runner import Queries, Schedule, start
+from ordermill.streaming.corrections import order_changes
+from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
 
-_GROUP = "source string, state string"
-_VERSION = (*ARRIVAL, "customer_number", "total")
+_TOTAL = f"source string, state string, order_count bigint, amount {exact.EXACT_AMOUNT}"
+_MEMBER = "customer_number bigint, source string, state string, listings bigint"
 
 
 class LatestOrderSales:
-    """The totals and their ledger, kept below `path`."""
+    """Totals kept below `path`. A redelivery adds nothing, and a correction replaces its order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        entry = f"order_id string, {ENVELOPE}, customer_number bigint, total double"
-        total = f"{_GROUP}, order_count bigint, amount {exact.EXACT_AMOUNT}"
-        member = f"customer_number bigint, {_GROUP}, listings bigint"
-        self._ledger = KeyedTable(spark, f"{path}/ledger", entry, ["order_id"], ARRIVAL)
-        self._totals = KeyedTable(spark, f"{path}/totals", total, SALES_GROUP)
-        self._members = BatchTable(spark, f"{path}/customers", member)
+        self._totals = KeyedTable(spark, f"{path}/totals", _TOTAL, SALES_GROUP)
+        self._members = BatchTable(spark, f"{path}/customers", _MEMBER)
 
     def start(self, messages: DataFrame, customers: DataFrame, schedule: Schedule) -> Queries:
         """Follow the messages.
@@ -42,48 +32,27 @@ class LatestOrderSales:
         if not self._members.batch_ids():
             self._members.append(customer_groups(customers), SEED_BATCH)
         orders = with_customer_number(type_orders(messages).where(has_order_id()))
-        return start("latest_sales", orders.select("order_id", *_VERSION), self.apply, schedule)
-
-    def apply(self, orders: DataFrame, batch_id: int) -> None:
-        """Bring ledger and totals up to date with one batch."""
-        last_arrival = F.max(F.struct(*_VERSION)).alias("new")
-        with cached(orders.groupBy("order_id").agg(last_arrival)) as arrived:
-            known = rows_with_keys(self._ledger.versions(before=batch_id), arrived.select("order_id"))
-            counted = self._ledger.resolve(known).select("order_id", F.struct(*_VERSION).alias("old"))
-            is_newer = F.isnull("old") | (F.col("new") > F.col("old"))
-            with cached(arrived.join(counted, "order_id", "left").where(is_newer)) as changes:
-                self._ledger.upsert(changes.select("order_id", "new.*"), batch_id)
-                self._adjust_totals(changes, batch_id)
+        return start("latest_sales", order_changes(orders), self._adjust, schedule, LARGE_STATE)
 
     def totals(self) -> DataFrame:
         """The `order_count` and `sales_amount` of every source and state that has orders."""
         amount = exact.to_double(F.col("amount")).alias("sales_amount")
         return self._totals.read().select(*SALES_GROUP, "order_count", amount)
 
-    def _adjust_totals(self, changes: DataFrame, batch_id: int) -> None:
-        signed = changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
-        per_customer = (
-            signed.select("sign", "version.customer_number", "version.total")
-            .groupBy("customer_number")
-            .agg(
-                F.sum("sign").alias("orders"),
-                exact.total(exact.times(exact.from_double("total"), F.col("sign"))).alias("amount"),
-            )
+    def _adjust(self, changes: DataFrame, batch_id: int) -> None:
+        per_customer = changes.groupBy("customer_number").agg(
+            F.sum("sign").alias("orders"),
+            exact.total(exact.times(exact.from_double("total"), F.col("sign"))).alias("amount"),
         )
         adjustments = per_customer.join(self._members.read(), "customer_number").select(
             *SALES_GROUP,
             (F.col("orders") * F.col("listings")).alias("order_count"),
             exact.times(F.col("amount"), F.col("listings")).alias("amount"),
-            F.lit(True).alias("is_adjusted"),
         )
-        adjusted = (
-            adjustments.unionByName(self._totals.read(before=batch_id), allowMissingColumns=True)
-            .groupBy(*SALES_GROUP)
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                exact.total(F.col("amount")).alias("amount"),
-                F.bool_or("is_adjusted").alias("is_adjusted"),
-            )
-            .where("is_adjusted")
+        adjusted = self._totals.combine(
+            adjustments,
+            self._totals.read(before=batch_id),
+            order_count=F.sum("order_count"),
+            amount=exact.total(F.col("amount")),
         )
         self._totals.upsert(adjusted, batch_id, delete=F.col("order_count") == 0)

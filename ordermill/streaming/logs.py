@@ -78,7 +78,7 @@ class ErrorCounts:
         return start("error_counts", per_server, self._table.upsert, schedule)
 
     def counts(self) -> DataFrame:
-        """Per hour and message, the errors, the servers that logged them, and the first and last."""
+        """Per hour and message, the errors, how many servers logged them, and when."""
         return (
             self._table.read()
             .groupBy("hour_start", "msg")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.order_history import payload_digest
 from ordermill.operators.orders import has_order_id, type_orders
-from ordermill.plans.joins import STREAM_SALTS
+from ordermill.plans.hot_keys import stream_salts
 from ordermill.schemas import POSITION, RECEIVED_ORDER
 from ordermill.sinks.tables import BatchTable
 from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
@@ -19,7 +19,7 @@ def first_deliveries(rows: DataFrame, identity: Sequence[str], spread_by: Column
     Streaming deduplication combines nothing before its shuffle, so a storm of copies would land
     on one task. A first pass therefore thins them out in several parts, chosen by `spread_by`.
     """
-    salted = rows.withColumn("_salt", F.pmod(spread_by, F.lit(STREAM_SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(spread_by, F.lit(stream_salts(rows.sparkSession))))
     return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(list(identity))
 
 

@@ -85,4 +85,5 @@ class CustomerSessions:
             "message_count": F.sum("message_count").over(session),
             "sales_amount": F.sum("sales_amount").over(session),
         }
-        return pieces.withColumn("opens", opens).withColumn("opened_at", opened_at).withColumns(figures)
+        marked = pieces.withColumn("opens", opens).withColumn("opened_at", opened_at)
+        return marked.withColumns(figures)

@@ -52,10 +52,8 @@ class EarlyVotes:
 
     def start(self, submissions: DataFrame, votes: DataFrame, schedule: Schedule) -> Queries:
         """Follow both streams. Either may run ahead of the other."""
-        posted, cast = (
-            rows.withColumn("is_post", F.lit(is_post)).select(*self._requests.columns)
-            for rows, is_post in ((accepted_posts(submissions), True), (accepted_votes(votes), False))
-        )
+        posted = accepted_posts(submissions).drop("url", "title").withColumn("is_post", F.lit(True))
+        cast = accepted_votes(votes).withColumn("is_post", F.lit(False))
         return start("early_votes", posted.unionByName(cast), self.apply, schedule)
 
     def apply(self, requests: DataFrame, batch_id: int) -> None:
@@ -68,7 +66,8 @@ class EarlyVotes:
             return
 
         # The time filter lets Spark skip the files of older batches.
-        is_near = F.col("received_at").between(instant(earliest - 2 * HOUR), instant(latest + 2 * HOUR))
+        since, until = instant(earliest - 2 * HOUR), instant(latest + 2 * HOUR)
+        is_near = F.col("received_at").between(since, until)
         logged = self._requests.read().where(is_near).withColumn("hour", _hour()).drop("batch_id")
         needed = join_lookup(logged, _touched_hours(arrived), ["link_id", "hour"], ["request_id"])
         posts = needed.where("is_post AND recount").distinct()

@@ -18,7 +18,7 @@ EXAMPLE = str(Path(__file__).parents[1] / "settings.example.toml")
 SETTINGS = """
 output_folder = "${SHOP}/tables"
 schedule = { checkpoints = "${SHOP}/checkpoints" }
-customers = { path = "${SHOP}/customers.csv", file_format = "csv" }
+customers = { kind = "files", path = "${SHOP}/customers.csv", file_format = "csv" }
 store = { kind = "folder", path = "${SHOP}/store" }
 changelog = { kind = "folder", path = "${SHOP}/changelog" }
 topics.orders = { kind = "folder", path = "${SHOP}/topics/orders" }
@@ -60,7 +60,7 @@ def test_orders_from_a_csv_file_to_all_outputs(spark, run, tmp_path):
         ("screen-orders", "tables/screened_orders", 3),
         ("archive-orders", "tables/order_archive", 2),
         ("compact-changelog", "tables/current_totals", 1),
-        ("backfill-changelog", "tables/rebuilt_changelog/batch_id=0", 1),
+        ("backfill-changelog", "tables/rebuilt_changelog", 1),
     ]:
         run(*command)
         assert spark.read.parquet(f"{tmp_path}/{output}").count() == rows
@@ -82,6 +82,8 @@ def test_deliveries_of_customers_requests_and_logs(spark, run, tmp_path):
         run(command, tmp_path / source, "--batch-id", 0)
         assert spark.read.parquet(f"{tmp_path}/{output}").count() == rows
 
+    refreshed = Settings({"customers": {"kind": "table", "path": f"{tmp_path}/tables/customers"}})
+    assert_rows(refreshed.customers(spark).select("customer_id"), [("7",), ("8",)])
     run("follow", "vote_tally", "--catch-up")
     assert_rows(VoteTally(spark, f"{tmp_path}/tables/vote_tally").points(), [(5, 1, at(), at())])
 

@@ -103,7 +103,7 @@ def test_backfilling_again_adds_no_rows(spark, tmp_path):
         rebuilt = changelog.backfill_changelog(
             messages(spark, [order_payload()] * 2), customers(spark, ("7", "A", None)), str(tmp_path)
         )
-        assert_rows(rebuilt.read(), [("A", None, 85.0, at(days=1), 0)])
+        assert_rows(rebuilt, [("A", None, 85.0, at(days=1), 0)])
 
 
 def test_compaction_takes_the_newest_row_even_if_it_is_smaller_or_null(spark, tmp_path):
