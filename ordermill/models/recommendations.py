@@ -15,7 +15,7 @@ from ordermill.functions.times import utc_date
 from ordermill.operators.product_flows import PAIR, product_steps, purchases
 from ordermill.plans.joins import join_lookup
 from ordermill.plans.reuse import materialize
-from ordermill.plans.sequences import Sequences
+from ordermill.plans.sequences import Sequences, row_number
 
 _OWNED = ["customer_number", "product_id"]
 # Affinities are whole millionths, so that their sums don't depend on the order of addition.
@@ -84,7 +84,7 @@ def fit_affinities(
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's `place`, from 1, by its number of buyers."""
     counted = owned.groupBy("product_id").agg((-F.count("*")).alias("behind"))
-    placed = Sequences.of(counted, [], ["behind", "product_id"]).with_row_number("place")
+    placed = Sequences.of(counted, [], ["behind", "product_id"]).with_columns(place=row_number())
     return placed.rows.drop("behind")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import HOUR, utc_date
 from ordermill.operators import links
 from ordermill.plans.reuse import materialize
-from ordermill.plans.sequences import Sequences
+from ordermill.plans.sequences import Sequences, row_number, running_min, running_sum
 
 
 def tally_votes(accepted: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def leaderboard(submissions: DataFrame, votes: DataFrame) -> DataFrame:
         "link_id", "post.*", points.alias("points"), (-points).alias("behind")
     )
     best_first = Sequences.of(scored, [], ["behind", "posted_at", "link_id"])
-    ranked = best_first.with_row_number("link_rank").rows
+    ranked = best_first.with_columns(link_rank=row_number()).rows
     label = links.score_label(F.col("points")).alias("score_label")
     return ranked.select("link_id", "link_rank", "url", "title", "posted_at", "points", label)
 
@@ -96,14 +96,10 @@ def early_votes(posts: DataFrame, votes: DataFrame) -> DataFrame:
         "link_id", F.inline(hour_ends), F.lit(True).alias("is_reading"), "request_id", "received_at"
     )
     is_vote = ~F.col("is_reading")
-    timeline = (
-        Sequences.of(
-            materialize(readings.unionByName(cast, allowMissingColumns=True)),
-            ["link_id"],
-            ["age", "is_reading", "request_id"],
-        )
-        .with_running_sum("later_votes", is_vote.cast("int"))
-        .with_running_min("next_vote_at", F.when(is_vote, F.col("received_at")))
+    events = materialize(readings.unionByName(cast, allowMissingColumns=True))
+    timeline = Sequences.of(events, ["link_id"], ["age", "is_reading", "request_id"]).with_columns(
+        later_votes=running_sum(is_vote.cast("int")),
+        next_vote_at=running_min(F.when(is_vote, F.col("received_at"))),
     )
     count = F.sum(F.col("sign") * F.col("later_votes"))
     return (

@@ -7,7 +7,7 @@ from ordermill.functions.times import MINUTE, SECOND, floor_to, micros_between,
 from ordermill.operators.access_logs import failure_share, request_counts
 from ordermill.plans.joins import join_lookup
 from ordermill.plans.reuse import materialize
-from ordermill.plans.sequences import Sequences
+from ordermill.plans.sequences import Sequences, row_number, running_sum
 from ordermill.schemas import LINE_POSITION
 
 
@@ -18,7 +18,7 @@ def outage_periods(requests: DataFrame, bad_share: float = 0.25) -> DataFrame:
         .agg(*request_counts())
         .where(failure_share() > bad_share)
     )
-    counted = Sequences.of(bad_minutes, [], ["minute"]).with_row_number("position").rows
+    counted = Sequences.of(bad_minutes, [], ["minute"]).with_columns(position=row_number()).rows
     # Along a run, time and position advance together, so their difference names the run.
     run = shift("minute", -F.col("position") * MINUTE)
     return (
@@ -71,4 +71,4 @@ def _running_counts(instants: DataFrame, exact_in: DataFrame) -> DataFrame:
     marked = join_lookup(instants, marks, "bucket", LINE_POSITION, "left")
     instant = F.when(F.col("is_exact"), F.col("ts")).otherwise(F.col("bucket"))
     counts = marked.groupBy(instant.alias("ts")).agg(F.count("*").alias("requests"))
-    return Sequences.of(counts, [], ["ts"]).with_running_sum("through", F.col("requests")).rows
+    return Sequences.of(counts, [], ["ts"]).with_columns(through=running_sum("requests")).rows

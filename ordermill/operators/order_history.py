@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import exact
 from ordermill.operators.orders import has_order_id, parse_order_json
 from ordermill.plans.reuse import materialize
-from ordermill.plans.sequences import Sequences
+from ordermill.plans.sequences import Sequences, previous, running_sum
 from ordermill.schemas import ARRIVAL, LINE_POSITION, ORDER_COLUMNS, WIRE_FIELDS
 
 
@@ -24,11 +24,11 @@ def version_history(orders: DataFrame) -> DataFrame:
     deliveries = orders.where(has_order_id()).select(
         "order_id", *ARRIVAL, F.struct(*ORDER_COLUMNS[1:]).alias("content")
     )
-    is_change = ~F.col("content").eqNullSafe(F.col("previous"))
+    is_change = ~F.col("content").eqNullSafe(F.col("previous.content"))
     versioned = (
         Sequences.of(materialize(deliveries), ["order_id"], ARRIVAL)
-        .with_previous("previous", F.col("content"))
-        .with_running_sum("version_no", is_change.cast("int"))
+        .with_columns(previous=previous("content"))
+        .with_columns(version_no=running_sum(is_change.cast("int")))
         .rows
     )
     # A change also ends the version before it, so it is filed under that one as well.

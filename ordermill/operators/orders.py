@@ -96,7 +96,7 @@ def with_dead_letter_reason(orders: DataFrame) -> DataFrame:
         .when(F.isnull("total") | ~is_finite("total"), "bad total")
         .when(whole_number(F.col("customer_id")).isNull(), "bad customer_id")
     )
-    return orders.withColumn("reason", reason)
+    return with_columns_once(orders, reason=reason)
 
 
 def encode_orders(orders: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from ordermill.operators.customers import numbered
 from ordermill.plans.graphs import connected_components, page_rank
 from ordermill.plans.joins import join_lookup
 from ordermill.plans.reuse import materialize
-from ordermill.plans.sequences import Sequences
+from ordermill.plans.sequences import Sequences, previous
 
 PAIR = ("product_id", "next_product_id")
 
@@ -21,10 +21,10 @@ def purchases(stored: DataFrame) -> DataFrame:
 def product_steps(bought: DataFrame) -> DataFrame:
     """One row for each two consecutive purchases of a customer that differ in their product."""
     in_order = Sequences.of(bought, ["customer_number"], ["created_at", "order_id"])
-    steps = in_order.with_previous("previous", F.col("product_id")).rows
-    changes = steps.where(F.col("previous") != F.col("product_id"))
+    steps = in_order.with_columns(previous=previous("product_id")).rows
+    changes = steps.where(F.col("previous.product_id") != F.col("product_id"))
     return changes.selectExpr(
-        "customer_number", "previous AS product_id", "product_id AS next_product_id"
+        "customer_number", "previous.product_id", "product_id AS next_product_id"
     )
 
 

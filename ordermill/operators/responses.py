@@ -7,7 +7,7 @@ from ordermill.functions.json_text import framed_object, parse_framed, utf8_text
 from ordermill.functions.times import utc_date
 from ordermill.operators.links import score_label
 from ordermill.plans.reuse import materialize, with_columns_once
-from ordermill.plans.sequences import Sequences
+from ordermill.plans.sequences import Sequences, previous
 
 LIST_ROUTE = "/"
 # How much of a failed answer's body the board reports.
@@ -70,7 +70,7 @@ def rank_history(ranked: DataFrame) -> DataFrame:
         .groupBy("url", *in_order)
         .agg(F.min("link_rank").alias("rank"), F.min_by("points", "link_rank").alias("points"))
     )
-    moves = Sequences.of(appearances, ["url"], in_order).with_previous("previous", F.col("rank"))
+    moves = Sequences.of(appearances, ["url"], in_order).with_columns(previous=previous("rank"))
     return moves.rows.groupBy("url").agg(
         F.count("*").alias("list_count"),
         F.min("rank").alias("best_rank"),
@@ -78,7 +78,7 @@ def rank_history(ranked: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_seen"),
         F.max_by("rank", F.struct(*in_order)).alias("last_rank"),
         F.max_by("points", F.struct(*in_order)).alias("last_points"),
-        F.count_if(F.col("rank") != F.col("previous")).alias("rank_changes"),
+        F.count_if(F.col("rank") != F.col("previous.rank")).alias("rank_changes"),
     )
 
 

@@ -25,7 +25,7 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     counted = probed.rollup("key_hash").count().orderBy(F.desc("count"))
     counts = dict(counted.take(_MOST_HOT_KEYS + 1))
 
-    fair_share = max(counts.pop(None, 0) / _tasks(rows.sparkSession), 2)
+    fair_share = max(counts.pop(None, 0) / shuffle_tasks(rows.sparkSession), 2)
     hot = {
         key: math.ceil(count / fair_share * _PIECES_PER_FAIR_SHARE)
         for key, count in counts.items()
@@ -39,8 +39,9 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def stream_salts(spark: SparkSession) -> int:
     """A stream's hot keys aren't known in advance, so all its keys are split this many ways."""
-    return min(_tasks(spark), _MOST_STREAM_SALTS)
+    return min(shuffle_tasks(spark), _MOST_STREAM_SALTS)
 
 
-def _tasks(spark: SparkSession) -> int:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -53,7 +53,7 @@ def copy_per_salt(lookup: DataFrame, salts: Column) -> DataFrame:
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of `keys`, which should be cached as it is measured first.
+    """The rows that match a row of `keys`, which must be cheap to read as it is measured first.
 
     If the keys can be broadcast, the rows are filtered where they are read.
     """

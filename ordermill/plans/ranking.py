@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.plans.joins import join_lookup
 from ordermill.plans.reuse import materialize
-from ordermill.plans.sequences import Sequences
+from ordermill.plans.sequences import Sequences, running_sum, total
 
 
 def exact_percentiles(
@@ -19,12 +19,8 @@ def exact_percentiles(
     `percentile`, this never holds a key's values in memory or in one task.
     """
     histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
-    ranked = (
-        Sequences.of(histogram, keys, [value])
-        .with_total(count, F.col("_rows"))
-        .with_running_sum("_position", F.col("_rows"))
-        .rows
-    )
+    positions = {"_position": running_sum("_rows"), count: total("_rows")}
+    ranked = Sequences.of(histogram, keys, [value]).with_columns(**positions).rows
     picks = (
         F.min(F.when(F.col("_position") * 100 >= F.col(count) * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
@@ -38,6 +34,6 @@ def with_descending_rank(
     """Add 1 plus the number of rows with a greater score, which must not be null."""
     scored = materialize(rows.withColumn("_level", -score))
     levels = scored.groupBy("_level").agg(F.count("*").alias("_tied"))
-    counted = Sequences.of(levels, [], ["_level"]).with_running_sum("_through", F.col("_tied")).rows
+    counted = Sequences.of(levels, [], ["_level"]).with_columns(_through=running_sum("_tied")).rows
     ranks = counted.select("_level", (F.col("_through") - F.col("_tied") + 1).alias(name))
     return join_lookup(scored, ranks, "_level", row_id).drop("_level")

@@ -11,19 +11,78 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordermill.plans.hot_keys import pieces_per_key
+from ordermill.plans.hot_keys import pieces_per_key, shuffle_tasks
 from ordermill.plans.joins import join_null_safe
 from ordermill.plans.reuse import materialize
 
 _SLICE = "_slice"
 
 
+@dataclass(frozen=True)
+class SequenceFunction:
+    """A window function that can be put together from slices."""
+
+    # Its value within a window.
+    within: Callable[[WindowSpec], Column]
+    # The aggregate by which a slice is known to the others.
+    summary: Column
+    # What a slice receives, given the summaries and a window over its key's slices.
+    carry: Callable[[Column, WindowSpec], Column]
+    # The result, given the value within the slice and the carry.
+    combine: Callable[[Column, Column], Column]
+
+
+def previous(*columns: str) -> SequenceFunction:
+    """A struct of the columns in the row before; null for a key's first row."""
+    return SequenceFunction(
+        within=lambda window: F.lag(F.struct(*columns)).over(window),
+        summary=F.max_by(F.struct(*columns), "_order"),
+        carry=lambda summary, slices: F.lag(summary).over(slices),
+        combine=F.coalesce,
+    )
+
+
+def running_sum(value: Column | str) -> SequenceFunction:
+    """The sum of a non-null value up to this row."""
+    return SequenceFunction(
+        within=lambda window: F.sum(value).over(_up_to(window, Window.currentRow)),
+        summary=F.sum(value),
+        carry=lambda summary, slices: F.sum(summary).over(_up_to(slices, -1)),
+        combine=lambda own, carried: own + F.zeroifnull(carried),
+    )
+
+
+def running_min(value: Column | str) -> SequenceFunction:
+    """The least non-null value up to this row."""
+    return SequenceFunction(
+        within=lambda window: F.min(value).over(_up_to(window, Window.currentRow)),
+        summary=F.min(value),
+        carry=lambda summary, slices: F.min(summary).over(_up_to(slices, -1)),
+        combine=F.least,
+    )
+
+
+def total(value: Column | str) -> SequenceFunction:
+    """The sum of a value over all rows of the key."""
+    return SequenceFunction(
+        within=lambda window: F.sum(value).over(_up_to(window)),
+        summary=F.sum(value),
+        carry=lambda summary, slices: F.sum(summary).over(_up_to(slices)),
+        combine=lambda own, carried: carried,
+    )
+
+
+def row_number() -> SequenceFunction:
+    """The row's position in its sequence, from 1."""
+    return running_sum(F.lit(1))
+
+
 @dataclass(frozen=True)
 class Sequences:
     """The rows of each key in ascending `order`, which must have no ties within a key.
 
-    Start with `Sequences.of`, add columns with the `with_` methods and take them from `rows`.
-    Without keys the whole table is one hot sequence.
+    Start with `Sequences.of`, add columns with `with_columns` and take them from `rows`. Without
+    keys the whole table is one hot sequence.
     """
 
     keys: Sequence[str]
@@ -52,83 +111,38 @@ class Sequences:
         hot = self.sliced.drop(_SLICE)
         return hot if self.ordinary is None else self.ordinary.unionByName(hot)
 
-    def with_previous(self, name: str, value: Column) -> "Sequences":
-        """Add the value of the row before, null for a key's first row."""
-        is_first = F.row_number().over(self._window(_SLICE)) == 1
-        return self._with(
-            name,
-            within=lambda window: F.lag(value).over(window),
-            summary=F.max_by(value, F.struct(*self.order)),
-            carry=F.lag("_summary").over(self._slices),
-            combine=lambda own, carried: F.when(is_first, carried).otherwise(own),
-        )
-
-    def with_running_sum(self, name: str, value: Column) -> "Sequences":
-        """Add the sum of a non-null value up to this row."""
-        return self._with(
-            name,
-            within=lambda window: F.sum(value).over(_up_to(window, Window.currentRow)),
-            summary=F.sum(value),
-            carry=F.sum("_summary").over(_up_to(self._slices, -1)),
-            combine=lambda own, carried: own + F.zeroifnull(carried),
-        )
-
-    def with_running_min(self, name: str, value: Column) -> "Sequences":
-        """Add the least non-null value up to this row."""
-        return self._with(
-            name,
-            within=lambda window: F.min(value).over(_up_to(window, Window.currentRow)),
-            summary=F.min(value),
-            carry=F.min("_summary").over(_up_to(self._slices, -1)),
-            combine=F.least,
-        )
-
-    def with_total(self, name: str, value: Column) -> "Sequences":
-        """Add the sum of a value over all rows of the key."""
-        return self._with(
-            name,
-            within=lambda window: F.sum(value).over(_up_to(window, Window.unboundedFollowing)),
-            summary=F.sum(value),
-            carry=F.sum("_summary").over(_up_to(self._slices, Window.unboundedFollowing)),
-            combine=lambda own, carried: carried,
-        )
-
-    def with_row_number(self, name: str) -> "Sequences":
-        """Add each row's position in its sequence, from 1."""
-        return self.with_running_sum(name, F.lit(1))
-
-    def _window(self, *finer: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
-
-    @property
-    def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _with(
-        self,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        summary: Column,
-        carry: Column,
-        combine: Callable[[Column, Column], Column],
-    ) -> "Sequences":
-        """Add a window function, given by what it is `within` a window.
-
-        For hot keys, each slice is reduced to its `summary`, the `carry` is a window function over
-        these, and `combine` makes the result from a row's value within its slice and that carry.
-        """
+    def with_columns(self, **functions: SequenceFunction) -> "Sequences":
+        """Add a column for each function."""
         ordinary, sliced = self.ordinary, self.sliced
         if ordinary is not None:
-            ordinary = ordinary.withColumn(name, within(self._window()))
+            window = Window.partitionBy(*self.keys).orderBy(*self.order)
+            results = {name: f.within(window) for name, f in functions.items()}
+            ordinary = ordinary.withColumns(results)
         if sliced is not None:
-            piece = [*self.keys, _SLICE]
-            summaries = sliced.groupBy(*piece).agg(summary.alias("_summary"))
-            carries = F.broadcast(summaries.select(*piece, carry.alias("_carried")))
-            result = combine(within(self._window(_SLICE)), F.col("_carried"))
-            joined = join_null_safe(sliced, carries, piece, "inner")
-            sliced = joined.withColumn(name, result).drop("_carried")
+            sliced = self._across_slices(functions)
         return replace(self, ordinary=ordinary, sliced=sliced)
 
-
-def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
+    def _across_slices(self, functions: dict[str, SequenceFunction]) -> DataFrame:
+        piece = [*self.keys, _SLICE]
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = (f.carry(F.col(name), slices).alias(name) for name, f in functions.items())
+        carries = (
+            self.sliced.withColumn("_order", F.struct(*self.order))
+            .groupBy(*piece)
+            .agg(*(f.summary.alias(name) for name, f in functions.items()))
+            .select(*piece, F.struct(*carried).alias("_carried"))
+        )
+        window = Window.partitionBy(*piece).orderBy(*self.order)
+        results = {
+            name: f.combine(f.within(window), F.col("_carried")[name])
+            for name, f in functions.items()
+        }
+        tasks = shuffle_tasks(self.sliced.sparkSession)
+        task_per_slice = self.sliced.repartitionById(tasks, _SLICE)
+        # The carries number at most the slices plus the hot keys.
+        joined = join_null_safe(task_per_slice, F.broadcast(carries), piece, "inner")
+        return joined.withColumns(results).drop("_carried")
+
+
+def _up_to(window: WindowSpec, last_row: int = Window.unboundedFollowing) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)

@@ -1,78 +1,67 @@
-"""Turning a stream of order versions into a stream of additions and withdrawals.
+"""Turning a stream of order versions into additions and withdrawals.
 
-A streaming aggregate can keep each order's latest version, but it can't say which version that
-replaced. So the versions are kept as custom state, and a batch costs as much as its own messages
-however many orders came before.
+A streaming aggregate keeps each order's latest version, but it can't say which version that one
+replaced. So it also keeps the version that the order's first batch ended with, and a ledger holds
+the few orders that have been corrected since. No batch ever reads all earlier orders.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
-
-from ordermill.functions.numbers import finite_or_zero
 
-# Orders whose ids differ only in this many last characters share a state entry. Ids mostly count
-# upwards, so one call into Python then serves a hundred orders.
-_SHARED_ID_CHARACTERS = 2
+from ordermill.plans.joins import rows_with_keys
+from ordermill.plans.reuse import materialize
+from ordermill.schemas import ARRIVAL
+from ordermill.sinks.keyed import KeyedTable
 
-# Versions of one order sort by arrival. The customer number travels as text, because pandas would
-# turn a column of integers with nulls into floats.
-_VERSION = (
-    "order_id string, sent bigint, msg_partition bigint, msg_offset bigint, "
-    "customer string, total double"
-)
+_CORRECTION = "order_id string, latest struct<customer_number: bigint, total: double>"
 
 
-def order_changes(orders: DataFrame) -> DataFrame:
-    """Rows of `customer_number`, `total` and `sign` that add up to each order's last arrival.
+def changed_orders(orders: DataFrame) -> DataFrame:
+    """A stream of the orders that got a new `latest` version, with their `original` unless new.
 
-    A later version gives a row with sign 1, and one with sign -1 for the version that it replaces.
+    In a stream `current_timestamp` is the start of the batch, the same on a retry, so it tells the
+    batches apart as long as the clock doesn't run backwards.
     """
+    version, batch = F.struct("customer_number", "total"), F.col("batch")
+    tracked = (
+        orders.withColumn("batch", F.unix_micros(F.current_timestamp()))
+        .groupBy("order_id")
+        .agg(
+            F.max(F.struct(*ARRIVAL, batch, version.alias("version"))).alias("latest"),
+            F.max_by(version, F.struct(-batch, *ARRIVAL)).alias("original"),
+            F.min(batch).alias("first_batch"),
+            F.max(batch).alias("this_batch"),
+        )
+    )
+    return tracked.where("latest.batch = this_batch").selectExpr(
+        "order_id",
+        "latest.version AS latest",
+        "if(first_batch < this_batch, original, NULL) AS original",
+    )
 
-    # Both functions are nested so that they reach the executors by value.
-    def last_arrivals(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Runs before the shuffle, so a storm of messages for one order arrives thinned out."""
-        for chunk in chunks:
-            in_order = chunk.sort_values(["sent", "msg_partition", "msg_offset"])
-            yield in_order.drop_duplicates("order_id", keep="last")
 
-    def replace_versions(
-        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        before = {version[0]: tuple(version) for version in state.get[0]} if state.exists else {}
-        after = dict(before)
-        for chunk in chunks:
-            for _, order_id, *rest in chunk.to_numpy().tolist():
-                after[order_id] = max(after.get(order_id, ()), (order_id, *rest))
-        state.update((list(after.values()),))
+class CorrectionLedger:
+    """The counted version of every order that was corrected in a later batch than its first."""
 
-        old, new = set(before.values()), set(after.values())
-        changes = [(*each[-2:], 1) for each in new - old] + [(*each[-2:], -1) for each in old - new]
-        if changes:
-            yield pd.DataFrame(changes, columns=["customer", "total", "sign"])
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, _CORRECTION, ["order_id"])
 
-    versions = orders.select(
-        "order_id",
-        F.unix_micros("msg_time").alias("sent"),
-        "msg_partition",
-        "msg_offset",
-        F.col("customer_number").cast("string").alias("customer"),
-        finite_or_zero("total").alias("total"),
-    )
-    block = F.left("order_id", F.length("order_id") - _SHARED_ID_CHARACTERS)
-    return (
-        versions.mapInPandas(last_arrivals, _VERSION)
-        .select(block.alias("block"), "*")
-        .groupBy("block")
-        .applyInPandasWithState(
-            replace_versions,
-            outputStructType="customer string, total double, sign int",
-            stateStructType=f"versions array<struct<{_VERSION}>>",
-            outputMode="update",
-            timeoutConf="NoTimeout",
+    def book(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch of `changed_orders`.
+
+        Returns `customer_number`, `total` and a `sign`: 1 for each new version, and -1 for each
+        version that it replaces.
+        """
+        changed = materialize(changed)
+        corrected = changed.where(F.isnotnull("original"))
+        self._table.upsert(corrected, batch_id)
+
+        versions = self._table.versions(before=batch_id)
+        earlier = rows_with_keys(versions, corrected.select("order_id"))
+        booked = self._table.resolve(earlier).withColumnRenamed("latest", "booked")
+        replaced = corrected.join(booked, "order_id", "left")
+        return (
+            changed.selectExpr("latest AS version", "1 AS sign")
+            .union(replaced.selectExpr("coalesce(booked, original)", "-1"))
+            .select("version.*", "sign")
         )
-        .select(F.col("customer").cast("bigint").alias("customer_number"), "total", "sign")
-    )

@@ -9,7 +9,7 @@ from ordermill.operators.orders import has_order_id, type_orders
 from ordermill.schemas import SALES_GROUP
 from ordermill.sinks.keyed import SEED_BATCH, KeyedTable
 from ordermill.sinks.tables import BatchTable
-from ordermill.streaming.corrections import order_changes
+from ordermill.streaming.corrections import CorrectionLedger, changed_orders
 from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
 
 _TOTAL = f"source string, state string, order_count bigint, amount {exact.EXACT_AMOUNT}"
@@ -21,6 +21,7 @@ class LatestOrderSales:
 
     def __init__(self, spark: SparkSession, path: str):
         self._totals = KeyedTable(spark, f"{path}/totals", _TOTAL, SALES_GROUP)
+        self._ledger = CorrectionLedger(spark, f"{path}/corrections")
         self._members = BatchTable(spark, f"{path}/customers", _MEMBER)
 
     def start(self, messages: DataFrame, customers: DataFrame, schedule: Schedule) -> Queries:
@@ -32,14 +33,15 @@ class LatestOrderSales:
         if not self._members.batch_ids():
             self._members.append(customer_groups(customers), SEED_BATCH)
         orders = with_customer_number(type_orders(messages).where(has_order_id()))
-        return start("latest_sales", order_changes(orders), self._adjust, schedule, LARGE_STATE)
+        return start("latest_sales", changed_orders(orders), self._adjust, schedule, LARGE_STATE)
 
     def totals(self) -> DataFrame:
         """The `order_count` and `sales_amount` of every source and state that has orders."""
         amount = exact.to_double(F.col("amount")).alias("sales_amount")
         return self._totals.read().select(*SALES_GROUP, "order_count", amount)
 
-    def _adjust(self, changes: DataFrame, batch_id: int) -> None:
+    def _adjust(self, changed: DataFrame, batch_id: int) -> None:
+        changes = self._ledger.book(changed, batch_id)
         per_customer = changes.groupBy("customer_number").agg(
             F.sum("sign").alias("orders"),
             exact.total(exact.times(exact.from_double("total"), F.col("sign"))).alias("amount"),

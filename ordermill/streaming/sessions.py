@@ -13,7 +13,7 @@ from ordermill.functions.times import MINUTE, floor_to, instant, micros_between
 from ordermill.operators.customers import numbered
 from ordermill.operators.orders import is_on_time, type_orders
 from ordermill.plans.joins import rows_with_keys
-from ordermill.plans.reuse import cached
+from ordermill.plans.reuse import cached, with_columns_once
 from ordermill.sinks.keyed import KeyedTable
 from ordermill.streaming.runner import Queries, Schedule, start
 
@@ -32,8 +32,8 @@ class CustomerSessions:
 
     def start(self, messages: DataFrame, schedule: Schedule) -> Queries:
         """Follow the messages."""
-        on_time = numbered(type_orders(messages).where(is_on_time()))
-        orders = on_time.select("customer_number", "created_at", "total")
+        judged = with_columns_once(type_orders(messages), on_time=is_on_time())
+        orders = numbered(judged.where("on_time")).select("customer_number", "created_at", "total")
         return start("customer_sessions", orders, self.apply, schedule)
 
     def apply(self, orders: DataFrame, batch_id: int) -> None:

@@ -144,10 +144,11 @@ def _products(rng):
 def _csv_files(rng, header, make_cells):
     rows = []
     for name in ("b.csv", "a.csv", "É.csv"):
-        rows.append((name, 1, "﻿" + header))
+        rows.append((name, 1, "\ufeff" + header))
         for line_no in range(2, 50):
             line = ",".join(make_cells())
-            rows.append((name, line_no, _sometimes(rng, line, "", " ", f"{line},", f'{line[:9]},"x')))
+            damaged = ("", " ", f"{line},", f'{line[:9]},"x')
+            rows.append((name, line_no, _sometimes(rng, line, *damaged)))
     return rows
 
 
@@ -182,9 +183,9 @@ def _request_time(rng):
 
 def _link_submissions(rng):
     colliding = ["http://example.com/11", "ftp://example.com/430"]
-    odd = [None, "  ", "a b:c", "http://h:x/", "x/%zz", "mailto:é", "\xa0//é.test/a b?c d#e f"]
+    odd = [None, " \u2003", "a b:c", "http://h:x/", "x/%zz", "mailto:é", "\xa0//é.test/a b?c d#e f"]
     urls = [*colliding, *odd, *(f"HTTPS://site.test/{number}" for number in range(8))]
-    titles = ["A", ' "B" \\ 新\n', "C", "D", "　", None]
+    titles = ["A", ' "B" \\ 新\n', "C", "D", "\u3000", None]
     rows = [
         (number, _request_time(rng), _hot(rng, "example.com", urls), rng.choice(titles))
         for number in range(120)

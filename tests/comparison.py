@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -46,6 +47,17 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(found, rows_of(wanted))
 
 
+def exact_page_rank(edges, damping=0.85):
+    """Solve the linear system directly, for (src, dst, share) edges."""
+    nodes = {node: place for place, node in enumerate({end for edge in edges for end in edge[:2]})}
+    moves = np.zeros((len(nodes), len(nodes)))
+    for src, dst, share in edges:
+        moves[nodes[dst], nodes[src]] = share
+    moves[:, moves.sum(axis=0) == 0] = 1 / len(nodes)
+    teleport = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * moves, teleport)))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(item.name, str(item.type).split(", tz=")[0]) for item in table.schema]
 
@@ -64,5 +76,5 @@ def _same(left, right) -> bool:
 def _sort_key(row: tuple) -> tuple:
     """Doubles come last, so that rounding can't reorder rows that differ elsewhere."""
     exact = ["" if isinstance(value, float) else repr(value) for value in row]
-    doubles = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
-    return exact, doubles
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact, [math.inf if math.isnan(value) else value for value in doubles]

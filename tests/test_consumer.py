@@ -9,9 +9,14 @@ from ordermill.jobs.changelog import jdbc_changelog
 from ordermill.schemas import MESSAGE
 from ordermill.sinks.jdbc import embedded_database_url
 from ordermill.sources.topics import FolderTopic
-from ordermill.streaming.consumer import OrderConsumer, order_stream, start_order_store
+from ordermill.streaming.consumer import (
+    OrderConsumer,
+    order_stream,
+    start_order_store,
+    start_sales_changelog,
+)
 from ordermill.streaming.lag import LagMonitor
-from ordermill.streaming.runner import Schedule, stop
+from ordermill.streaming.runner import Schedule, stop, supervise
 from tests.builders import customers, deliver, message_rows, order_payload
 from tests.comparison import assert_rows
 
@@ -79,7 +84,8 @@ def test_a_crash_stops_both_outputs_and_a_restart_doubles_nothing(
     spark, consumer, monkeypatch, failing
 ):
     if failing == "sql changelog":
-        consumer = replace(consumer, changelog=jdbc_changelog(spark, embedded_database_url(spark), "t"))
+        table = jdbc_changelog(spark, embedded_database_url(spark), "totals")
+        consumer = replace(consumer, changelog=table)
     send(consumer, range(3))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         if failing == "store":
@@ -115,7 +121,12 @@ def test_lag_is_recorded_per_batch_and_output_across_a_restart(spark, consumer,
         monitor = LagMonitor(spark, consumer.topic, f"{tmp_path}/lag")
         consumer.run(monitor)
 
-    lags = [(0, 2, 4, 400.0, True), (1, 4, 2, 200.0, False), (2, 6, 0, 0.0, False), (3, 7, 0, 0.0, False)]
+    lags = [
+        (0, 2, 4, 400.0, True),
+        (1, 4, 2, 200.0, False),
+        (2, 6, 0, 0.0, False),
+        (3, 7, 0, 0.0, False),
+    ]
     assert_rows(
         monitor.records().select(
             "output", "batch_id", "consumed_messages", "lag_messages", "lag_seconds", "is_behind"
@@ -123,3 +134,17 @@ def test_lag_is_recorded_per_batch_and_output_across_a_restart(spark, consumer,
         [(output, *lag) for output in ("order_store", "sales_changelog") for lag in lags],
     )
     assert caplog.text.count("4 messages and 400 s behind") == 2
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_large_customer_table_is_not_shuffled_with_every_batch(spark, consumer, capsys):
+    send(consumer, [0])
+    orders = order_stream(consumer.topic.stream(spark))
+    queries = start_sales_changelog(
+        orders, consumer.customers, consumer.changelog, consumer.schedule
+    )
+    supervise(queries)
+    queries["sales_changelog"].explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange") == 2

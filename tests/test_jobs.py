@@ -57,7 +57,8 @@ def test_merging_the_same_messages_again_changes_no_order(spark, tmp_path):
     typed = type_orders(messages(spark, corrections + keyless))
     for batch_id in (0, 1):
         orders.store_orders(typed, store, f"{tmp_path}/rejects", batch_id)
-        assert_rows(store.orders().select("order_id", "total"), [("1", None), ("2", 2.0), ("3", 42.5)])
+        totals = store.orders().select("order_id", "total")
+        assert_rows(totals, [("1", None), ("2", 2.0), ("3", 42.5)])
     rejects = orders.keyless_messages(spark, f"{tmp_path}/rejects").read([0])
     assert_rows(rejects.select("msg_offset", "payload"), enumerate(keyless, 3))
 
@@ -87,22 +88,24 @@ def test_refreshing_customers_again_changes_none_and_keeps_what_it_cannot_use(sp
     table = CustomerTable(spark, str(tmp_path))
     records = [(key, "Old", "A", "TX", at()) for key in ("7", "8.0", "guest")]
     table.seed(frame(spark, records, CUSTOMER_RECORD))
-    exports = csv_lines(spark, "007,First,A,TX,", "7,Last,,CA,x", "9,New,B,NY,", "x,None,B,NY,", "1,2")
+    exports = csv_lines(
+        spark, "007,First,A,TX,", "7,Last,,CA,x", "9,New,B,NY,", "x,None,B,NY,", "1,2"
+    )
     for _ in range(2):
         table.refresh(exports)
         assert_rows(
             table.read_outcomes(0).select("customer_number", "full_name", "source", "outcome"),
             [(7, "Last", None, "updated"), (8, "Old", "A", "kept"), (9, "New", "B", "inserted")],
         )
-    assert_rows(table.unnumbered.read().select("customer_id", "line_no"), [("guest", None), ("x", 5)])
+    unnumbered = table.unnumbered.read().select("customer_id", "line_no")
+    assert_rows(unnumbered, [("guest", None), ("x", 5)])
     assert_rows(table.malformed.read().select("line_no", "line"), [(6, "1,2")])
 
 
 def test_backfilling_again_adds_no_rows(spark, tmp_path):
+    topic, known = messages(spark, [order_payload()] * 2), customers(spark, ("7", "A", None))
     for _ in range(2):
-        rebuilt = changelog.backfill_changelog(
-            messages(spark, [order_payload()] * 2), customers(spark, ("7", "A", None)), str(tmp_path)
-        )
+        rebuilt = changelog.backfill_changelog(topic, known, str(tmp_path))
         assert_rows(rebuilt, [("A", None, 85.0, at(days=1), 0)])
 
 

@@ -37,14 +37,16 @@ def test_normal_urls(spark):
         "https:": "https:",
         "?a": "http://?a",
         "a.test/a b+c%20?d e%é#f g": "http://a.test/a%20b+c%20?d e%é#f%20g",
-        '//é.test/"<>\\^`{|}[~*]🚀': "http://%C3%A9.test/%22%3C%3E%5C%5E%60%7B%7C%7D[~*]%F0%9F%9A%80",
+        '//é.test/"<>\\^`{|}[~*]': "http://%C3%A9.test/%22%3C%3E%5C%5E%60%7B%7C%7D[~*]",
+        "a.test/🚀": "http://a.test/%F0%9F%9A%80",
         "a.test/%e9%25?": "http://a.test/%e9%25?",
         "a.test#": "http://a.test",
         "a.test#b?c#d\te": "http://a.test#b?c#d\te",
         "\u200ba": "http://%E2%80%8Ba",
     }
     found = links.normalize_urls(submissions(spark, [(url, "T") for url in cases]))
-    assert_rows(found.select("url", "normal_url", "problem"), [(*case, None) for case in cases.items()])
+    expected = [(*case, None) for case in cases.items()]
+    assert_rows(found.select("url", "normal_url", "problem"), expected)
 
 
 def test_unusable_urls(spark):
@@ -61,9 +63,11 @@ def test_unusable_urls(spark):
         "a.test/%2?0",
         "a.test#100%",
     ]
-    cases = dict.fromkeys([None, "", " \u2003\x85"], "empty url") | dict.fromkeys(invalid, "invalid url")
+    cases = dict.fromkeys([None, "", " \u2003\x85"], "empty url")
+    cases |= dict.fromkeys(invalid, "invalid url")
     found = links.normalize_urls(submissions(spark, [(url, "T") for url in cases]))
-    assert_rows(found.select("url", "problem", "normal_url"), [(*case, None) for case in cases.items()])
+    expected = [(*case, None) for case in cases.items()]
+    assert_rows(found.select("url", "problem", "normal_url"), expected)
 
 
 def test_posting_publishes_accepted_links_once_and_keeps_rejected_ones_as_typed(spark, tmp_path):
@@ -94,17 +98,19 @@ def test_posting_publishes_accepted_links_once_and_keeps_rejected_ones_as_typed(
 def test_voting_accepts_only_a_bare_integer(spark, tmp_path):
     accepted = {"12": 12, "+12": 12, "0012": 12, "-3": -3, "-0": 0, str(2**63 - 1): 2**63 - 1}
     rejected = [None, "", " 12", "12\n", "1.0", "1_0", "１２", "+", str(2**63)]
-    votes = frame(spark, [(n, at(), text) for n, text in enumerate([*accepted, *rejected])] * 2, VOTE)
+    requests = [(number, at(), text) for number, text in enumerate([*accepted, *rejected])]
+    votes = frame(spark, requests * 2, VOTE)
     topic = FolderTopic(f"{tmp_path}/votes")
     board.post_votes(votes, topic, f"{tmp_path}/rejected")
 
-    assert_rows(topic.read(spark).select("payload"), [(b'{"ID":%d}' % n,) for n in accepted.values()])
+    sent = topic.read(spark).select("payload")
+    assert_rows(sent, [(b'{"ID":%d}' % n,) for n in accepted.values()])
     recorded = BatchTable(spark, f"{tmp_path}/rejected", board.REJECTED_VOTE).read()
     assert_rows(recorded.select("id_text", "reject_reason"), [(t, "invalid id") for t in rejected])
 
 
 def test_which_link_lists_can_be_decoded(spark):
-    decodable = [b"{}", b'{"Links": null}', b'{"Links": []}', b'{"links": 5}', b'{"Links": [null]} ']
+    decodable = [b"{} ", b'{"Links":null}', b'{"Links":[]}', b'{"links":5}', b'{"Links":[null]}']
     undecodable = [
         None,
         b"",
@@ -124,19 +130,25 @@ def test_which_link_lists_can_be_decoded(spark):
         b'{"Links": [{"Title": ["a"]}]}',
     ]
     decoded = responses.decode_responses(list_answers(spark, decodable + undecodable))
-    expected = [(body, "ok") for body in decodable] + [(body, "undecodable") for body in undecodable]
+    expected = [(body, "ok") for body in decodable]
+    expected += [(body, "undecodable") for body in undecodable]
     assert_rows(decoded.select("body", "condition"), expected)
 
 
 def test_links_are_ranked_by_position_and_unusable_lists_are_recorded(spark, tmp_path):
-    sent = [{"ID": 5, "Rank": 9, "Points": 1, "URL": "a", "Title": "É"}, {"Points": 8, "URL": None}, None]
+    complete = {"ID": 5, "Rank": 9, "Points": 1, "URL": "a", "Title": "É"}
+    sent = [complete, {"Points": 8, "URL": None}, None]
     answers = list_answers(spark, [json.dumps({"Links": sent}).encode(), b"<html>"])
     others = [(2, at(), "db", "/", 500, b"{}"), (3, at(), "db", "/vote", 500, b"")]
 
     ranked = board.rank_link_lists(answers.union(frame(spark, others, RESPONSE)), str(tmp_path))
     assert_rows(
         ranked.drop("response_id", "received_at"),
-        [(1, 5, 1, "a", "É", "1 point"), (2, 0, 8, "", "", "8 points"), (3, 0, 0, "", "", "0 points")],
+        [
+            (1, 5, 1, "a", "É", "1 point"),
+            (2, 0, 8, "", "", "8 points"),
+            (3, 0, 0, "", "", "0 points"),
+        ],
     )
     recorded = BatchTable(spark, str(tmp_path), board.UNUSABLE_LIST).read()
     assert_rows(recorded.select("response_id", "reason"), [(1, "undecodable"), (2, "failed")])

@@ -25,7 +25,7 @@ DAILY = "source string, order_date date, sales_amount double"
 
 def dated_orders(data_dir):
     orders = records_of(run_sql(sql.statement("numbered_orders"), data_dir))
-    return [order for order in orders if order["created_at"] and order["customer_number"] is not None]
+    return [each for each in orders if None not in (each["created_at"], each["customer_number"])]
 
 
 def products_by_customer(orders):
@@ -65,7 +65,8 @@ def test_segments_are_tighter_than_spending_quintiles(spark, request, tables):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(rows[:, 4]) == set(range(5))
     segments = [rows[:, 4] == segment for segment in range(5)]
-    distances = [np.linalg.norm(points - points[members].mean(axis=0), axis=1) for members in segments]
+    means = [points[members].mean(axis=0) for members in segments]
+    distances = [np.linalg.norm(points - mean, axis=1) for mean in means]
     assert np.mean(np.argmin(distances, axis=0) == rows[:, 4]) >= 0.95
     quintiles = np.array_split(np.arange(len(points)), 5)
     assert squared_error(points, segments) <= squared_error(points, quintiles)

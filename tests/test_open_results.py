@@ -6,11 +6,25 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ordermill.queries import link_board, order_audits, order_feed, sales_reports, sales_totals
-from ordermill.queries import server_logs, sql, streams
+from ordermill.queries import (
+    link_board,
+    order_audits,
+    order_feed,
+    sales_reports,
+    sales_totals,
+    server_logs,
+    sql,
+    streams,
+)
 from ordermill.schemas import ORDER_COLUMNS, POSITION, WIRE_FIELDS
-from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of, run_sql
-from tests.test_plans import exact_page_rank
+from tests.comparison import (
+    assert_matches_sql,
+    assert_rows,
+    exact_page_rank,
+    records_of,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -34,7 +48,8 @@ def test_republished_messages_hold_the_stored_orders(spark, data_dir):
     def sendable(value):
         return None if isinstance(value, float) and not math.isfinite(value) else value
 
-    expected = [tuple(map(sendable, row)) for row in rows_of(run_sql("FROM stored_orders", data_dir))]
+    stored = rows_of(run_sql("FROM stored_orders", data_dir))
+    expected = [tuple(map(sendable, row)) for row in stored]
     assert_rows(order_feed.republish_stored_orders(spark, data_dir).drop("payload"), expected)
 
 
@@ -95,7 +110,8 @@ def test_the_sql_table_gets_the_totals_once_per_run(spark, data_dir):
 
 def test_files_reach_both_outputs_of_the_consumer(spark, sample_dir):
     published = """
-        SELECT 0::BIGINT AS msg_partition, row_number() OVER (ORDER BY file_name, line_no) AS msg_offset,
+        SELECT 0::BIGINT AS msg_partition,
+               row_number() OVER (ORDER BY file_name, line_no) AS msg_offset,
                TIMESTAMPTZ '2025-03-15' AS msg_time, encode(to_json(line)::VARCHAR) AS payload
         FROM ({lines}) AS line
     """.format(lines=sql.statement("file_orders"))
@@ -113,7 +129,7 @@ def test_one_delivery_of_each_payload_is_passed_on(spark, sample_dir):
 
 
 def test_estimated_buyers_are_close(spark, data_dir):
-    categories = {product["product_id"]: product["category"] for product in stated("catalogue", data_dir)}
+    categories = dict(rows_of(run_sql("SELECT product_id, category FROM products", data_dir)))
     buyers = defaultdict(list)
     for order in stated("numbered_orders", data_dir):
         number = order["customer_number"]
@@ -121,7 +137,8 @@ def test_estimated_buyers_are_close(spark, data_dir):
             for period in (f"{order['order_month']:%Y-%m}", "all"):
                 buyers[categories[order["product_id"]], period].append(number)
 
-    for *group, order_count, estimate in rows_of(sales_reports.approx_distinct_buyers(spark, data_dir)):
+    result = sales_reports.approx_distinct_buyers(spark, data_dir)
+    for *group, order_count, estimate in rows_of(result):
         numbers = buyers.pop(tuple(group))
         assert order_count == len(numbers)
         assert estimate == pytest.approx(len(set(numbers)), rel=0.05, abs=2)
@@ -134,7 +151,8 @@ def test_estimated_percentiles_are_within_half_a_percent_of_the_requests(spark,
         hour = request["ts"].replace(minute=0, second=0, microsecond=0)
         durations[hour, request["method"]].append(request["duration_ms"])
 
-    for hour, method, count, *estimates in rows_of(server_logs.approx_latency_quantiles(spark, data_dir)):
+    result = server_logs.approx_latency_quantiles(spark, data_dir)
+    for hour, method, count, *estimates in rows_of(result):
         values = sorted(durations.pop((hour, method)))
         assert count == len(values)
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):

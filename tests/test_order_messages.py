@@ -110,7 +110,8 @@ def read_with_python(payload):
 @st.composite
 def damaged_payloads(draw):
     value = st.none() | st.integers() | st.floats() | st.text('aN0 ,:"\\{}é', max_size=5)
-    payload = order_payload(**draw(st.dictionaries(st.sampled_from(WIRE_FIELDS), value, max_size=2)))
+    changes = draw(st.dictionaries(st.sampled_from(WIRE_FIELDS), value, max_size=2))
+    payload = order_payload(**changes)
     place = draw(st.integers(0, len(payload)))
     inserted = draw(st.sampled_from([b"", b"", b" ", b'"', b",", b"}", b"0", b"\\", b"\xff"]))
     return payload[:place] + inserted + payload[place + draw(st.integers(0, 1)) :]
@@ -119,14 +120,16 @@ def damaged_payloads(draw):
 @settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(payloads=st.lists(damaged_payloads(), min_size=80, max_size=80))
 def test_parsing_agrees_with_pythons_json_module(spark, payloads):
-    assert parsed(spark, payloads, "is_object", *WIRE_FIELDS) == list(map(read_with_python, payloads))
+    expected = list(map(read_with_python, payloads))
+    assert parsed(spark, payloads, "is_object", *WIRE_FIELDS) == expected
 
 
 def test_whole_numbers(spark):
     cases = {
         **dict.fromkeys(["7", "7.0", "007", "7.9", "7.", "+7", "\t\v 7 \r\n"], 7),
         **dict.fromkeys([".5", "-.5", " +.9", "-0"], 0),
-        **dict.fromkeys(["", ".", "-", "1e2", "7 7", "7..", "\xa07", "\x017", "７", "x", None], None),
+        **dict.fromkeys(["", ".", "-", "1e2", "7 7", "7.."], None),
+        **dict.fromkeys(["\xa07", "\x017", "７", "x", None], None),
         "-2.9": -2,
         "0" * 30 + "1": 1,
         f"{2**63 - 1}.9": 2**63 - 1,

@@ -45,7 +45,8 @@ def test_log_lines_are_matched_once(spark, sample_dir, plan_of):
 
 
 def test_reports_read_only_the_columns_that_they_use(spark, sample_dir, plan_of):
-    assert set(re.findall(r"ReadSchema: (.*)", plan_of(sales_reports.sales_cube(spark, sample_dir)))) == {
+    plan = plan_of(sales_reports.sales_cube(spark, sample_dir))
+    assert set(re.findall(r"ReadSchema: (.*)", plan)) == {
         "struct<total:double,customer_id:string>",
         "struct<customer_id:string,source:string,state:string>",
     }

@@ -4,18 +4,18 @@ import random
 from collections import defaultdict
 from types import SimpleNamespace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions import exact
+from ordermill.plans import sequences
 from ordermill.plans.graphs import connected_components, page_rank
 from ordermill.plans.joins import fits_broadcast, join_lookup
 from ordermill.plans.reuse import new_work_folder, shared_folder
 from ordermill.plans.sequences import Sequences
 from ordermill.session import session_settings
 from tests.builders import frame
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, exact_page_rank, rows_of
 
 
 def largest_task_share(rows):
@@ -23,53 +23,37 @@ def largest_task_share(rows):
     return max(counts) / sum(counts)
 
 
-def exact_page_rank(edges, damping=0.85):
-    """Solve the linear system directly, for (src, dst, share) edges."""
-    nodes = {node: place for place, node in enumerate({end for edge in edges for end in edge[:2]})}
-    moves = np.zeros((len(nodes), len(nodes)))
-    for src, dst, share in edges:
-        moves[nodes[dst], nodes[src]] = share
-    moves[:, moves.sum(axis=0) == 0] = 1 / len(nodes)
-    teleport = np.full(len(nodes), (1 - damping) / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * moves, teleport)))
-
-
 @pytest.mark.usefixtures("large_data_plans")
 @pytest.mark.parametrize("hot_keys", [[], ["hot", None]])
 def test_sequences_agree_with_a_loop(spark, hot_keys):
     rng = random.Random(1)
     keys = hot_keys * 300 + [f"key {number}" for number in range(300)]
     rows = [(rng.choice(keys), place, rng.choice([None, *range(900)])) for place in range(2000)]
-    sequences = Sequences.of(frame(spark, rows, "key string, place int, value int"), ["key"], ["place"])
-    value, weight = F.col("value"), F.zeroifnull("value")
-
-    seen = defaultdict(list)
-    expected = {}
-    for key, place, each in rows:
-        previous = seen[key][-1] if seen[key] else None
-        seen[key].append(each)
+    table = frame(spark, rows, "key string, place int, value int")
+    result = Sequences.of(table, ["key"], ["place"]).with_columns(
+        previous=sequences.previous("value"),
+        running_sum=sequences.running_sum(F.zeroifnull("value")),
+        running_min=sequences.running_min("value"),
+        row_number=sequences.row_number(),
+        total=sequences.total(F.zeroifnull("value")),
+    )
+
+    seen, expected = defaultdict(list), []
+    for key, place, value in rows:
+        previous = {"value": seen[key][-1]} if seen[key] else None
+        seen[key].append(value)
         numbers = [number for number in seen[key] if number is not None]
-        expected[place] = [previous, sum(numbers), min(numbers, default=None), len(seen[key])]
-    for key, place, _ in rows:
-        expected[place].append(sum(filter(None, seen[key])))
-
-    results = [
-        sequences.with_previous("result", value),
-        sequences.with_running_sum("result", weight),
-        sequences.with_running_min("result", value),
-        sequences.with_row_number("result"),
-        sequences.with_total("result", weight),
-    ]
-    for index, result in enumerate(results):
-        wanted = [(place, figures[index]) for place, figures in expected.items()]
-        assert_rows(result.rows.select("place", "result"), wanted)
+        so_far = (sum(numbers), min(numbers, default=None), len(seen[key]))
+        expected.append((key, place, value, previous, *so_far))
+    assert (result.sliced is not None) == bool(hot_keys)
+    assert_rows(result.rows, [(*row, sum(filter(None, seen[row[0]]))) for row in expected])
 
 
 @pytest.mark.usefixtures("large_data_plans")
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_one_sequence_is_spread_over_tasks(spark, keys):
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
-    numbered = Sequences.of(rows, keys, ["id"]).with_row_number("position").rows
+    numbered = Sequences.of(rows, keys, ["id"]).with_columns(position=sequences.row_number()).rows
     assert numbered.where(F.col("position") != F.col("id") + 1).isEmpty()
     assert largest_task_share(numbered.where(F.col("position") > 0)) < 0.5
 
@@ -79,7 +63,8 @@ def test_one_sequence_is_spread_over_tasks(spark, keys):
 def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, how):
     key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 3 == 1, F.col("id") % 500)
     rows = spark.range(30_000).withColumn("key", key)
-    lookup = frame(spark, [(n, "a") for n in range(400)] + [(1, "b"), (None, "c")], "key int, tag string")
+    tags = [(number, "a") for number in range(400)] + [(1, "b"), (None, "c")]
+    lookup = frame(spark, tags, "key int, tag string")
     joined = join_lookup(rows, lookup, "key", ["id"], how)
     assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
     assert largest_task_share(joined) < 0.3
@@ -104,7 +89,8 @@ def test_components_of_a_long_path_a_star_and_a_pair(spark):
 @pytest.mark.usefixtures("large_data_plans")
 def test_page_rank_with_a_hub_dead_ends_and_a_cycle(spark):
     hub = [("hub", f"leaf {number}", 0.01) for number in range(100)]
-    edges = [*hub, ("leaf 1", "a", 1.0), ("a", "leaf 1", 0.5), ("a", "hub", 0.5), ("start", "a", 1.0)]
+    cycle = [("leaf 1", "a", 1.0), ("a", "leaf 1", 0.5), ("a", "hub", 0.5)]
+    edges = [*hub, *cycle, ("start", "a", 1.0)]
     scores = page_rank(frame(spark, edges, "src string, dst string, share double"), 0.85, 1e-4)
     assert dict(rows_of(scores)) == pytest.approx(exact_page_rank(edges), rel=1e-4)
 

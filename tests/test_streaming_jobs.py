@@ -81,17 +81,20 @@ def test_result_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, monk
 
 def test_an_order_between_two_sessions_joins_them(spark, tmp_path):
     job = CustomerSessions(spark, str(tmp_path))
+    schema = "customer_number bigint, created_at timestamp, total double"
     batches = [[0, 60, 90.001], [], [30], [60, 200]]
     for batch_id, minutes in enumerate(batches):
         orders = [(7, at(minutes=minute), 1.0) for minute in minutes]
-        job.apply(frame(spark, orders, "customer_number bigint, created_at timestamp, total double"), batch_id)
+        job.apply(frame(spark, orders, schema), batch_id)
     spans = [(0, 60, 4), (90.001, 90.001, 1), (200, 200, 1)]
     expected = [(7, at(minutes=a), at(minutes=b), count, float(count)) for a, b, count in spans]
     assert_rows(job.sessions(), expected)
 
 
 @pytest.mark.parametrize(("lateness", "standing"), [(None, 0), ("1 hour", 5)])
-def test_late_lines_withdraw_an_alert_unless_its_window_is_closed(spark, tmp_path, lateness, standing):
+def test_late_lines_withdraw_an_alert_unless_its_window_is_closed(
+    spark, tmp_path, lateness, standing
+):
     def requests(count, time, status):
         line = f"{time.isoformat()} level=info method=GET url=/ status={status} duration=1ms"
         return [("a.log", number, line) for number in range(count)]
