@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import customers
 from ordermill.operators.csv_lines import malformed_lines
-from ordermill.schemas import CUSTOMER, CUSTOMER_DETAILS, CUSTOMER_FILE_FIELDS, LINE
+from ordermill.schemas import (
+    CUSTOMER,
+    CUSTOMER_DETAILS,
+    CUSTOMER_FILE_FIELDS,
+    CUSTOMER_RECORD,
+    LINE,
+)
 from ordermill.sinks.keyed import SEED_BATCH, KeyedTable
 from ordermill.sinks.tables import BatchTable
 
-UNNUMBERED_RECORD = (
-    "file_name string, line_no bigint, customer_id string, "
-    "full_name string, source string, state string, created_at timestamp"
-)
+UNNUMBERED_RECORD = f"file_name string, line_no bigint, {CUSTOMER_RECORD}"
 
 
 def load_exports(lines: DataFrame, rejects_path: str, batch_id: int = 0) -> DataFrame:

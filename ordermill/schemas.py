@@ -42,9 +42,10 @@ SALES_TOTAL = "source string, state string, total_sum_amount double"
 
 CUSTOMER_FILE_FIELDS = ("customer_id", "full_name", "source", "state", "created_at")
 CUSTOMER_DETAILS = ("full_name", "source", "state", "created_at")
-CUSTOMER = (
-    "customer_number bigint, full_name string, source string, state string, created_at timestamp"
-)
+_DETAILS = "full_name string, source string, state string, created_at timestamp"
+# A record is a customer as some file has them. Several records can share a customer number.
+CUSTOMER_RECORD = f"customer_id string, {_DETAILS}"
+CUSTOMER = f"customer_number bigint, {_DETAILS}"
 
 PRODUCT = (
     "product_id string, category string, created_at timestamp, ean string, "
@@ -58,3 +59,21 @@ TIMED_LINE = f"{LINE}, logged_at timestamp"
 
 SUBMISSION = "request_id bigint, received_at timestamp, url string, title string"
 VOTE = "request_id bigint, received_at timestamp, id_text string"
+RESPONSE = (
+    "response_id bigint, received_at timestamp, backend string, route string, status int, "
+    "body binary"
+)
+
+INPUT_TABLES = {
+    "order_messages": MESSAGE,
+    "order_file_lines": LINE,
+    "stored_orders": ORDER,
+    "shop_customers": CUSTOMER_RECORD,
+    "customer_file_lines": LINE,
+    "products": PRODUCT,
+    "link_submissions": SUBMISSION,
+    "link_votes": VOTE,
+    "backend_responses": RESPONSE,
+    "access_log_lines": LINE,
+    "app_log_lines": TIMED_LINE,
+}

@@ -15,17 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# For small inputs on one machine, where the fixed costs of a task outweigh its work.
-SMALL_DATA_SETTINGS = {
-    # Every sort and aggregation of every task clears a page, of 64 MB by default.
-    "spark.buffer.pageSize": "1m",
-    # One shuffle file per task instead of one per task and partition.
-    "spark.shuffle.sort.bypassMergeThreshold": "0",
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.ui.explainMode": "simple",
-}
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.sinks.tables import BatchTable
+from ordermill.sinks.tables import BatchTable, StreamTable
 
 # Streams and jobs number their batches from 0, so existing rows are loaded under this id.
 SEED_BATCH = -1
@@ -28,10 +28,11 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         versions = f"{schema}, is_deleted boolean, written_in bigint"
-        self._changes = BatchTable(spark, f"{path}/changes", versions)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", versions)
+        self._changes = StreamTable(spark, f"{path}/changes", versions, sort_by=sort_by)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", versions, sort_by=sort_by)
         self.columns = self._changes.columns[:-2]
         self.key = key
         self.newest_by = (*newest_by, "written_in")

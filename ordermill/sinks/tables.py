@@ -1,8 +1,7 @@
 """Parquet tables that are written in numbered batches, one folder per batch.
 
 A retried micro-batch or a rerun job writes its own folder again, so it doubles nothing. Readers
-see only folders that Spark has marked complete. A table has one writer; since a stream numbers
-its batches from 0 with every new checkpoint, a table and its checkpoint belong together.
+see only folders that Spark has marked complete. A table has one writer at a time.
 """
 
 import re
@@ -15,8 +14,18 @@ from pyspark.sql.types import StructType
 from ordermill.sources import folders
 
 
+class BatchOrderError(RuntimeError):
+    """A batch was offered to a table that has already moved past it."""
+
+    def __init__(self, table: str, batch_id: int):
+        super().__init__(f"{table} is past batch {batch_id}; a new checkpoint needs a new table")
+
+
 class BatchTable:
-    """An append-only table. Rows read back carry the number of their batch as `id_column`."""
+    """An append-only table. Rows read back carry the number of their batch as `id_column`.
+
+    Files are sorted by `sort_by`, so that a filter on it skips most of a file despite outliers.
+    """
 
     def __init__(
         self,
@@ -24,18 +33,23 @@ class BatchTable:
         path: str,
         schema: str,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         id_column: str = "batch_id",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self.id_column = id_column
         self._read_schema = StructType.fromDDL(f"{schema}, {id_column} bigint")
         self.columns = self._read_schema.names[:-1]
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, or replace the earlier attempt at it."""
-        writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
+        rows = rows.select(*self.columns)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        writer = rows.write.partitionBy(*self.partition_by)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._folder(batch_id))
@@ -63,6 +77,19 @@ class BatchTable:
         return f"{self.path}/{self.id_column}={batch_id}"
 
 
+class StreamTable(BatchTable):
+    """A table whose batches come in order, so that only the newest may be written again.
+
+    A stream with a new checkpoint starts at batch 0, and would otherwise replace old batches.
+    """
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the next batch, or replace the newest."""
+        if folders.matching(self.spark, self._folder(batch_id + 1)):
+            raise BatchOrderError(self.path, batch_id)
+        super().append(rows, batch_id)
+
+
 class ScreenedTable:
     """A table of accepted rows together with the quarantine for the rest.
 

@@ -22,12 +22,6 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def touch(spark: SparkSession, file: str) -> None:
-    """Make an empty file unless it exists."""
-    file_system, path = _locate(spark, file)
-    file_system.createNewFile(path)
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, path = _locate(spark, pattern)

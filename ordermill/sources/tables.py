@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.schemas import INPUT_TABLES
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies; it may be a single file or a folder of files."""
@@ -9,8 +11,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read the named table by its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def spread(rows: DataFrame, *row_id: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ordermill.operators.orders import is_on_time, type_orders
 from ordermill.plans.reuse import cached, materialize
 from ordermill.schemas import ARRIVAL, MESSAGE, SALES_GROUP
 from ordermill.sinks.keyed import KeyedTable
-from ordermill.sinks.tables import BatchTable
+from ordermill.sinks.tables import StreamTable
 from ordermill.streaming.runner import Queries, Schedule, start
 
 _TOTAL = (
@@ -25,8 +25,9 @@ class HourlySales:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._totals = KeyedTable(spark, f"{path}/totals", _TOTAL, ["hour_start", *SALES_GROUP])
-        self._late = BatchTable(spark, f"{path}/late_messages", f"{MESSAGE}, created_at timestamp")
+        key = ["hour_start", *SALES_GROUP]
+        self._totals = KeyedTable(spark, f"{path}/totals", _TOTAL, key, sort_by=["hour_start"])
+        self._late = StreamTable(spark, f"{path}/late_messages", f"{MESSAGE}, created_at timestamp")
 
     def start(self, messages: DataFrame, customers: DataFrame, schedule: Schedule) -> Queries:
         """Follow the messages. The customers are loaded once, at the start."""

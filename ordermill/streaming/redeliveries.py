@@ -9,7 +9,7 @@ from ordermill.operators.order_history import payload_digest
 from ordermill.operators.orders import has_order_id, type_orders
 from ordermill.plans.hot_keys import stream_salts
 from ordermill.schemas import POSITION, RECEIVED_ORDER
-from ordermill.sinks.tables import BatchTable
+from ordermill.sinks.tables import StreamTable
 from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
 
 
@@ -30,7 +30,7 @@ class DistinctOrders:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, RECEIVED_ORDER)
+        self._table = StreamTable(spark, path, RECEIVED_ORDER)
 
     def start(self, messages: DataFrame, schedule: Schedule) -> Queries:
         """Follow the messages."""

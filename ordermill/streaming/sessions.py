@@ -28,7 +28,8 @@ class CustomerSessions:
 
     def __init__(self, spark: SparkSession, path: str, gap: int = 30 * MINUTE):
         self.gap = gap
-        self._table = KeyedTable(spark, path, SESSION, ["customer_number", "session_start"])
+        key = ["customer_number", "session_start"]
+        self._table = KeyedTable(spark, path, SESSION, key, sort_by=["session_end"])
 
     def start(self, messages: DataFrame, schedule: Schedule) -> Queries:
         """Follow the messages."""

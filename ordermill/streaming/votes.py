@@ -8,7 +8,7 @@ from ordermill.operators.board_reports import early_votes, tally_votes
 from ordermill.operators.links import accepted_posts, accepted_votes
 from ordermill.plans.joins import join_lookup
 from ordermill.sinks.keyed import KeyedTable
-from ordermill.sinks.tables import BatchTable
+from ordermill.sinks.tables import StreamTable
 from ordermill.streaming.redeliveries import first_deliveries
 from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
 
@@ -47,7 +47,7 @@ class EarlyVotes:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._requests = BatchTable(spark, f"{path}/requests", _REQUEST)
+        self._requests = StreamTable(spark, f"{path}/requests", _REQUEST, sort_by=["received_at"])
         self._counts = KeyedTable(spark, f"{path}/counts", EARLY_VOTES, ["request_id"])
 
     def start(self, submissions: DataFrame, votes: DataFrame, schedule: Schedule) -> Queries:

@@ -10,26 +10,22 @@ from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 
-from ordermill.schemas import LINE, MESSAGE, ORDER, PRODUCT, SUBMISSION, TIMED_LINE, VOTE
-from tests.builders import CUSTOMER_RECORD, arrow_table, at, order_payload
+from ordermill.schemas import INPUT_TABLES
+from tests.builders import arrow_table, at, order_payload
 
-RESPONSE = (
-    "response_id bigint, received_at timestamp, backend string, route string, status int, "
-    "body binary"
-)
 MICROSECOND = timedelta(microseconds=1)
 # The link id of http://example.com.
 HOT_LINK = "35292"
 
 
 def write_awkward_tables(folder, seed=7):
-    for name, (schema, build) in TABLES.items():
-        rows = build(random.Random(f"{seed} {name}"))
+    for name, schema in INPUT_TABLES.items():
+        rows = _BUILDERS[name](random.Random(f"{seed} {name}"))
         pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
 
 
 def write_empty_tables(folder):
-    for name, (schema, _) in TABLES.items():
+    for name, schema in INPUT_TABLES.items():
         pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
 
 
@@ -258,16 +254,16 @@ def _app_log_lines(rng):
     ]
 
 
-TABLES = {
-    "order_messages": (MESSAGE, _order_messages),
-    "order_file_lines": (LINE, _order_file_lines),
-    "stored_orders": (ORDER, _stored_orders),
-    "shop_customers": (CUSTOMER_RECORD, _shop_customers),
-    "customer_file_lines": (LINE, _customer_file_lines),
-    "products": (PRODUCT, _products),
-    "link_submissions": (SUBMISSION, _link_submissions),
-    "link_votes": (VOTE, _link_votes),
-    "backend_responses": (RESPONSE, _backend_responses),
-    "access_log_lines": (LINE, _access_log_lines),
-    "app_log_lines": (TIMED_LINE, _app_log_lines),
+_BUILDERS = {
+    "order_messages": _order_messages,
+    "order_file_lines": _order_file_lines,
+    "stored_orders": _stored_orders,
+    "shop_customers": _shop_customers,
+    "customer_file_lines": _customer_file_lines,
+    "products": _products,
+    "link_submissions": _link_submissions,
+    "link_votes": _link_votes,
+    "backend_responses": _backend_responses,
+    "access_log_lines": _access_log_lines,
+    "app_log_lines": _app_log_lines,
 }

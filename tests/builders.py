@@ -11,9 +11,6 @@ import pyarrow.parquet as pq
 from ordermill.schemas import MESSAGE
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
-CUSTOMER_RECORD = (
-    "customer_id string, full_name string, source string, state string, created_at timestamp"
-)
 
 _ARROW_TYPES = {
     "string": pa.string(),

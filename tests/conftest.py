@@ -1,22 +1,13 @@
 """Fixtures for all tests. TEST_DATA_DIR names the folder that holds the sample tables."""
 
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-from ordermill.session import SMALL_DATA_SETTINGS, build_session, session_settings
+from ordermill.session import build_session, session_settings
 from tests.awkward_tables import write_awkward_tables
-
-# The tests run many small plans, so starting quickly matters more than running fast.
-JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-XX:+UseParallelGC",
-    "-XX:MetaspaceSize=512m",
-    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
-)
+from tests.local_session import SMALL_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -26,11 +17,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.ui.showConsoleProgress": "false",
             # A zone off the full hour shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
-            "spark.driver.memory": "4g",
             **SMALL_DATA_SETTINGS,
         }
     )

@@ -5,11 +5,11 @@ import json
 from ordermill.jobs import changelog, orders, publish
 from ordermill.jobs.customers import CustomerTable
 from ordermill.operators.orders import type_orders
-from ordermill.schemas import LINE, ORDER, SALES_TOTAL, WIRE_FIELDS
+from ordermill.schemas import CUSTOMER_RECORD, LINE, ORDER, SALES_TOTAL, WIRE_FIELDS
 from ordermill.sinks.order_store import ParquetOrderStore
 from ordermill.sinks.tables import BatchTable
 from ordermill.sources.topics import FolderTopic
-from tests.builders import CUSTOMER_RECORD, at, customers, frame, messages, order_payload
+from tests.builders import at, customers, frame, messages, order_payload
 from tests.comparison import assert_rows, rows_of
 
 

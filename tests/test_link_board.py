@@ -4,10 +4,9 @@ import json
 
 from ordermill.jobs import board
 from ordermill.operators import links, responses
-from ordermill.schemas import SUBMISSION, VOTE
+from ordermill.schemas import RESPONSE, SUBMISSION, VOTE
 from ordermill.sinks.tables import BatchTable
 from ordermill.sources.topics import FolderTopic
-from tests.awkward_tables import RESPONSE
 from tests.builders import at, frame
 from tests.comparison import assert_rows, rows_of
 

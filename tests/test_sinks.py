@@ -5,11 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.jobs.changelog import append_totals, jdbc_changelog
+from ordermill.jobs.changelog import append_totals, jdbc_changelog, parquet_changelog
 from ordermill.schemas import SALES_TOTAL
 from ordermill.sinks.jdbc import embedded_database_url
 from ordermill.sinks.keyed import COMPACTION_CHECK_INTERVAL, KeyedTable
-from ordermill.sinks.tables import BatchTable
+from ordermill.sinks.tables import BatchOrderError, BatchTable
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -64,3 +64,13 @@ def test_a_sql_table_completes_a_half_written_batch(spark):
 
     expected = [(*row, 0) for row in totals[:3]] + [("A", "", None, 0), (*totals[1], 2)]
     assert_rows(changelog.read().drop("processed_at"), expected)
+
+
+def test_a_changelog_refuses_a_stream_that_starts_over(spark, tmp_path):
+    totals = frame(spark, [("A", "TX", 1.0)], SALES_TOTAL)
+    in_database = jdbc_changelog(spark, embedded_database_url(spark), "totals")
+    for changelog in (parquet_changelog(spark, str(tmp_path)), in_database):
+        append_totals(totals, changelog, 0)
+        append_totals(totals, changelog, 1)
+        with pytest.raises(BatchOrderError):
+            append_totals(totals, changelog, 0)

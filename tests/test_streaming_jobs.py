@@ -9,13 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.commands import STREAMING_JOBS
 from ordermill.queries import sql
-from ordermill.schemas import LINE
+from ordermill.schemas import INPUT_TABLES, LINE
 from ordermill.sources.folders import stream_parquet
 from ordermill.sources.tables import read_table
 from ordermill.streaming.logs import FailureAlerts
 from ordermill.streaming.runner import Schedule, supervise
 from ordermill.streaming.sessions import CustomerSessions
-from tests.awkward_tables import TABLES
 from tests.builders import at, deliver, frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
@@ -51,8 +50,8 @@ def test_result_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, monk
         rows = rows_of(pq.read_table(f"{awkward_dir}/{table}.parquet"))
         random.Random(3).shuffle(rows)
         for part in range(3):
-            deliver(tmp_path / table, rows[part::3], TABLES[table][0])
-        return stream_parquet(spark, str(tmp_path / table), TABLES[table][0], files_per_batch=1)
+            deliver(tmp_path / table, rows[part::3], INPUT_TABLES[table])
+        return stream_parquet(spark, str(tmp_path / table), INPUT_TABLES[table], files_per_batch=1)
 
     inputs = list(map(open_input, input_names))
     schedule = Schedule(f"{tmp_path}/checkpoints", catch_up=True)
