@@ -3,8 +3,6 @@
 import sys
 
 _JVM_OPTIONS = (
-    # Many small plans run once each, so compiling quickly matters more than compiling well.
-    "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     "-XX:MetaspaceSize=512m",
