@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         settings = Settings.load(settings_path) if settings_path else Settings({})
-        spark = build_session(settings.spark_settings())
+        spark = build_session(settings.optional("spark"))
         if command != "query":
             getattr(Commands(spark, settings), command.replace("-", "_"))(**options)
             return

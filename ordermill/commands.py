@@ -57,8 +57,11 @@ class Commands:
     def consume(self, catch_up: bool = False, record_lag: bool = False) -> None:
         """Feed the order store and the sales changelog from the order topic."""
         consumer = self.settings.consumer(self.spark, catch_up)
-        lag_path = self.settings.output("consumer_lag")
-        consumer.run(LagMonitor(self.spark, consumer.topic, lag_path) if record_lag else None)
+        monitor = None
+        if record_lag:
+            path, limits = self.settings.output("consumer_lag"), self.settings.optional("lag")
+            monitor = LagMonitor(self.spark, consumer.topic, path, **limits)
+        consumer.run(monitor)
 
     def follow(self, job: str, catch_up: bool = False) -> None:
         """Run one of the other streaming jobs."""

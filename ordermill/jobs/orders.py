@@ -41,12 +41,12 @@ def screen_messages(messages: DataFrame, path: str, batch_id: int = 0) -> Screen
 def archive_orders(stored: DataFrame, path: str) -> None:
     """Write the orders to one folder per UTC month. Months without given orders stay as they are.
 
-    Rebalancing splits a large month over many tasks and gathers a small one into one file.
+    Cutting by range splits a large month over many tasks and gathers a small one into one file.
     """
     month = F.coalesce(month_label(utc_date("created_at")), F.lit(UNDATED))
     by_month = stored.select(*ORDER_COLUMNS, month.alias("archive_month"))
-    writer = by_month.hint("rebalance", "archive_month").write.partitionBy("archive_month")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    writer = by_month.repartitionByRange("archive_month", "order_id").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("archive_month").parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

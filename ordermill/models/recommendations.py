@@ -38,7 +38,7 @@ def recommend(bought: DataFrame, picks: int) -> DataFrame:
     """Each customer's best `picks` products among those that only others have bought."""
     owned = materialize(bought.select(*_OWNED).distinct())
     popularity = materialize(_popularity(owned))
-    related = join_lookup(owned, fit_affinities(bought), "product_id", ["customer_number"])
+    related = join_lookup(owned, fit_affinities(bought), "product_id", _OWNED)
 
     offers = (
         related.selectExpr("customer_number", "related_id AS product_id", "affinity")
@@ -53,7 +53,7 @@ def recommend(bought: DataFrame, picks: int) -> DataFrame:
     )
     best_first = Window.partitionBy("customer_number").orderBy(F.desc("score"), "place")
     return (
-        join_lookup(candidates, popularity, "product_id", ["customer_number"])
+        join_lookup(candidates, popularity, "product_id", _OWNED)
         .select(*_OWNED, F.row_number().over(best_first).alias("pick_no"))
         .where(F.col("pick_no") <= picks)
     )
@@ -75,7 +75,7 @@ def fit_affinities(
     repeated = both_ways.where(F.col("movers") >= least_movers)
     share = F.col("movers") / F.col("all_movers")
     return (
-        join_lookup(repeated, totals, "product_id", ["related_id"])
+        join_lookup(repeated, totals, "product_id", ["product_id", "related_id"])
         .where(share >= least_share)
         .select("product_id", "related_id", F.floor(share * _AFFINITY_UNIT).alias("affinity"))
     )
@@ -100,4 +100,4 @@ def _popular_offers(owned: DataFrame, popularity: DataFrame, picks: int) -> Data
         .repartition("customer_number", "first")
         .selectExpr("*", f"explode(sequence(first, least(first + {_BLOCK} - 1, last))) AS place")
     )
-    return join_lookup(places, popularity, "place", ["customer_number"]).select(*_OWNED)
+    return join_lookup(places, popularity, "place", ["customer_number", "place"]).select(*_OWNED)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import exact
 from ordermill.operators.orders import has_order_id, parse_order_json
-from ordermill.plans.reuse import materialize
+from ordermill.plans.reuse import materialize, with_columns_once
 from ordermill.plans.sequences import Sequences, previous, running_sum
 from ordermill.schemas import ARRIVAL, LINE_POSITION, ORDER_COLUMNS, WIRE_FIELDS
 
@@ -55,11 +55,11 @@ def redeliveries(orders: DataFrame) -> DataFrame:
     """
     amount = exact.from_double("total")
     per_order = (
-        orders.where(has_order_id())
+        with_columns_once(orders.where(has_order_id()), digest=payload_digest())
         .groupBy("order_id")
         .agg(
             F.count("*").alias("message_count"),
-            F.count_distinct(payload_digest()).alias("distinct_payloads"),
+            F.count_distinct("digest").alias("distinct_payloads"),
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
             exact.total(amount).alias("received"),

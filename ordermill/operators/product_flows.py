@@ -85,5 +85,5 @@ def product_flow_rank(
 
 def _with_step_share(pairs: DataFrame) -> DataFrame:
     leaving = pairs.groupBy("product_id").agg(F.sum("step_count").alias("leaving"))
-    joined = join_lookup(pairs, leaving, "product_id", ["next_product_id"])
+    joined = join_lookup(pairs, leaving, "product_id", PAIR)
     return joined.withColumn("step_share", F.col("step_count") / F.col("leaving")).drop("leaving")

@@ -90,9 +90,9 @@ def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:
 
 def _numbered_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges between node ids, and an empty loop per node that keeps it in every step."""
-    for end, other in (("src", "dst"), ("dst", "src")):
+    for end in ("src", "dst"):
         ids = nodes.select("node", "id").toDF(end, f"{end}_id")
-        edges = join_lookup(edges, ids, end, [other])
+        edges = join_lookup(edges, ids, end, ["src", "dst"])
     loops = nodes.selectExpr("id", "id AS dst_id", "0D AS share", "is_dead_end")
     links = edges.selectExpr("src_id AS id", "dst_id", "share")
     return links.unionByName(loops, allowMissingColumns=True)
@@ -106,7 +106,7 @@ def _arrange(
         by_target = links.repartition("dst_id")
         return by_target, lambda now: by_target.join(F.broadcast(now.select("id", "score")), "id")
 
-    salts = pieces_per_key(links, ["id"])
+    salts = pieces_per_key(links, ["id"], ["id", "dst_id"])
     salts = F.lit(1) if salts is None else salts
     by_source = deal(links, salts, ["dst_id"]).repartition("id", SALT)
 

@@ -14,14 +14,16 @@ _PIECES_PER_FAIR_SHARE = 16
 _MOST_STREAM_SALTS = 16
 
 
-def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def pieces_per_key(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Column | None:
     """An expression for the number of pieces to split a row's key into; None if no key is hot.
 
     A key is hot if it has over half a task's fair share of the rows. The counts are estimates. They
     only steer how work is divided, and no result depends on them.
     """
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    probed = rows.sample(_PROBED_SHARE, seed=0).select(key_hash.alias("key_hash"))
+    # Unlike `sample`, a filter on the row's id is applied before the row is parsed.
+    is_probed = F.hash(*row_id) < 2**32 * (_PROBED_SHARE - 0.5)
+    probed = rows.where(is_probed).select(key_hash.alias("key_hash"))
     counted = probed.rollup("key_hash").count().orderBy(F.desc("count"))
     counts = dict(counted.take(_MOST_HOT_KEYS + 1))
 

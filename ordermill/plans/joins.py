@@ -36,7 +36,7 @@ def join_lookup(
     if rows.isStreaming:
         return _join_stream(rows, lookup, keys, row_id, how)
 
-    salts = pieces_per_key(rows, keys)
+    salts = pieces_per_key(rows, keys, row_id)
     if salts is not None:
         rows, lookup, keys = deal(rows, salts, row_id), copy_per_salt(lookup, salts), [*keys, SALT]
     return rows.join(lookup.hint("merge"), keys, how).drop(SALT)

@@ -95,7 +95,7 @@ class Sequences:
         """Find and slice the hot keys. With keys, costly rows should be materialized first."""
         ordinary = None
         if keys:
-            pieces = pieces_per_key(rows, keys)
+            pieces = pieces_per_key(rows, keys, [*keys, *order])
             if pieces is None:
                 return cls(keys, order, rows, None)
             ordinary, rows = rows.where(pieces == 1), rows.where(pieces > 1)

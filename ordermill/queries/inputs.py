@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.access_logs import valid_requests
 from ordermill.operators.orders import type_orders
-from ordermill.schemas import ARRIVAL, LINE_POSITION, POSITION
+from ordermill.schemas import ARRIVAL, LINE_POSITION
 from ordermill.sources.replay import prepare_replay
 from ordermill.sources.tables import read_table, spread, table_path
 from ordermill.sources.topics import FolderTopic
@@ -38,7 +38,7 @@ class Inputs:
 
     def messages(self) -> DataFrame:
         """The captured order topic."""
-        return spread(self.table("order_messages"), *POSITION)
+        return spread(self.table("order_messages"))
 
     def orders(self) -> DataFrame:
         """The captured order topic with every message typed."""
@@ -58,7 +58,7 @@ class Inputs:
 
     def submissions(self) -> DataFrame:
         """The link forms posted to the board."""
-        return spread(self.table("link_submissions"), "request_id")
+        return spread(self.table("link_submissions"))
 
     def votes(self) -> DataFrame:
         """The vote requests."""
@@ -66,11 +66,11 @@ class Inputs:
 
     def responses(self) -> DataFrame:
         """The answers of the board's backends."""
-        return spread(self.table("backend_responses"), "response_id")
+        return spread(self.table("backend_responses"))
 
     def lines(self, name: str) -> DataFrame:
         """A table of the numbered lines of CSV or log files."""
-        return spread(self.table(name), *LINE_POSITION)
+        return spread(self.table(name))
 
     def requests(self) -> DataFrame:
         """The valid requests in the access logs."""

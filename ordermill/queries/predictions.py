@@ -1,4 +1,4 @@
-"""Models of the order store. Each learns before a cutoff day, so later orders can judge it."""
+"""Models of the order store. Each learns before a cutoff day, so later orders can test it."""
 
 from datetime import date
 

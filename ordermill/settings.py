@@ -44,9 +44,9 @@ class Settings:
         """Read a settings file. `${NAME}` in a value stands for an environment variable."""
         return cls(tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
-    def spark_settings(self) -> dict[str, str]:
-        """The settings for the Spark session, if there are any."""
-        return _with_environment(self.values.get("spark", {}))
+    def optional(self, section: str) -> dict[str, Any]:
+        """A section that may be left out."""
+        return _with_environment(self.values.get(section, {}))
 
     def output(self, name: str) -> str:
         """The folder of one of the tables that the jobs keep."""
@@ -97,6 +97,7 @@ class Settings:
             self.output("keyless_messages"),
             self.changelog(spark),
             self.schedule(catch_up),
+            **self.optional("consumer"),
         )
 
     def _get(self, dotted_name: str) -> Any:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.plans.reuse import new_work_folder
@@ -40,7 +41,8 @@ def prepare_replay(
     folder = new_work_folder(spark, "replay")
     splits_per_batch = math.ceil(table.rdd.getNumPartitions() / batches)
     files_per_batch = max(splits_per_batch, spark.sparkContext.defaultParallelism // 2)
-    table.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
+    # The random number lets a cut fall between the copies of a row.
+    table.repartitionByRange(batches * files_per_batch, *order, F.rand(0)).write.parquet(folder)
     written = folders.matching(spark, f"{folder}/part-*")
     folders.date_in_order(spark, written)
     return Replay(folder, table.schema, math.ceil(len(written) / batches))

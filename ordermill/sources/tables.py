@@ -15,10 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def spread(rows: DataFrame, *row_id: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a table that is about to be parsed.
 
     Only a table too small to have a split per core is shuffled; a larger one is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *row_id) if rows.rdd.getNumPartitions() < cores / 2 else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows

@@ -2,24 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.order_history import payload_digest
 from ordermill.operators.orders import has_order_id, type_orders
 from ordermill.plans.hot_keys import stream_salts
-from ordermill.schemas import POSITION, RECEIVED_ORDER
+from ordermill.schemas import RECEIVED_ORDER
 from ordermill.sinks.tables import StreamTable
 from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
 
 
-def first_deliveries(rows: DataFrame, identity: Sequence[str], spread_by: Column) -> DataFrame:
+def first_deliveries(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row per `identity`, however far apart its copies come; the state never expires.
 
     Streaming deduplication combines nothing before its shuffle, so a storm of copies would land
-    on one task. A first pass therefore thins them out in several parts, chosen by `spread_by`.
+    on one task. A first pass therefore thins them out in several random parts.
     """
-    salted = rows.withColumn("_salt", F.pmod(spread_by, F.lit(stream_salts(rows.sparkSession))))
+    salted = rows.withColumn("_salt", F.floor(F.rand(0) * stream_salts(rows.sparkSession)))
     return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(list(identity))
 
 
@@ -36,7 +36,7 @@ class DistinctOrders:
         """Follow the messages."""
         keyed = type_orders(messages).where(has_order_id())
         orders = keyed.select(*self._table.columns, payload_digest().alias("digest"))
-        distinct = first_deliveries(orders, ["digest"], spread_by=F.hash(*POSITION))
+        distinct = first_deliveries(orders, ["digest"])
         return start("distinct_orders", distinct, self._table.append, schedule, LARGE_STATE)
 
     def orders(self) -> DataFrame:

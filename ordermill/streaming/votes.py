@@ -28,9 +28,7 @@ class VoteTally:
 
     def start(self, votes: DataFrame, schedule: Schedule) -> Queries:
         """Follow the vote requests."""
-        # Copies of a request are equal in every column, so only their place can tell them apart.
-        place = F.spark_partition_id()
-        distinct = first_deliveries(accepted_votes(votes), ["request_id"], spread_by=place)
+        distinct = first_deliveries(accepted_votes(votes), ["request_id"])
         return start("vote_tally", tally_votes(distinct), self._table.upsert, schedule, LARGE_STATE)
 
     def points(self) -> DataFrame:
