@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.jobs import board, changelog, logs, orders, publish
 from ordermill.jobs.customers import CustomerTable
-from ordermill.settings import Settings
+from ordermill.settings import Settings, SettingsError
+from ordermill.sinks.order_store import ParquetOrderStore
 from ordermill.sources.files import read_lines
 from ordermill.streaming.hourly_sales import HourlySales
 from ordermill.streaming.lag import LagMonitor
@@ -73,6 +74,13 @@ class Commands:
         """Split the order topic into usable orders and dead letters."""
         orders.screen_messages(self._messages(), self.settings.output("screened_orders"))
 
+    def compact_store(self) -> None:
+        """Write a snapshot of an order store in a folder, which speeds up its readers."""
+        store = self.settings.store(self.spark)
+        if not isinstance(store, ParquetOrderStore):
+            raise SettingsError("only a store of kind folder needs compacting")
+        store.compact()
+
     def archive_orders(self) -> None:
         """Export the order store to one folder per month."""
         orders.archive_orders(self._stored_orders(), self.settings.output("order_archive"))

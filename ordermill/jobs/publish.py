@@ -33,11 +33,15 @@ def publish_order_files(
     rejects_path: str,
     file_format: str = "text",
     batch_id: int = 0,
+    keep_line_order: bool = True,
 ) -> PublishReport:
     """Publish each well-formed line of the order files at `path` as one message.
 
     Cells are sent as they stand, since judging them is the consumer's task. Malformed lines go to
     the table at `rejects_path` with their file name and line number.
+
+    With `keep_line_order` the lines of an order are sent in the order of file name and line number,
+    so that a correction arrives after its original. That costs the job's only shuffle.
     """
     lines = read_lines(spark, path, file_format)
     counts, is_well_formed = Observation(), F.col("is_well_formed")
@@ -47,7 +51,11 @@ def publish_order_files(
         F.count_if(~is_well_formed).alias("set_aside"),
     )
     BatchTable(spark, rejects_path, LINE).append(checked.where(~is_well_formed), batch_id)
-    topic.publish(encode_orders(parse_lines(lines, WIRE_FIELDS)))
+
+    orders = parse_lines(lines, WIRE_FIELDS)
+    if keep_line_order:
+        orders = orders.orderBy("order_id", *LINE_POSITION)
+    topic.publish(encode_orders(orders))
 
     report = PublishReport(**counts.get)
     log.info("published %d orders and set %d lines aside", report.published, report.set_aside)

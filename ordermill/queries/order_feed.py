@@ -24,7 +24,9 @@ def publish_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "publish_order_files")
     topic = FolderTopic(f"{work}/topic")
     lines_path = Inputs(spark, data_dir).path("order_file_lines")
-    publish.publish_order_files(spark, lines_path, topic, f"{work}/malformed_lines", "parquet")
+    publish.publish_order_files(
+        spark, lines_path, topic, f"{work}/malformed_lines", "parquet", keep_line_order=False
+    )
     published = orders.parse_order_json(topic.read(spark))
     return published.select(*WIRE_FIELDS, F.col("payload").cast("string"))
 

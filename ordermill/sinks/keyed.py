@@ -65,6 +65,10 @@ class KeyedTable:
         versions = self._changes.read(changes)
         return versions.unionByName(self._snapshots.read(snapshot)) if snapshot else versions
 
+    def changes(self, batch_id: int) -> DataFrame:
+        """The versions that one batch wrote."""
+        return self._changes.read([batch_id])
+
     def resolve(self, versions: DataFrame) -> DataFrame:
         """Reduce versions to the current row of each key."""
         return self._newest(versions).select(*self.columns)
@@ -82,7 +86,7 @@ class KeyedTable:
 
     def read_outcomes(self, batch_id: int) -> DataFrame:
         """The rows after a batch, with its `outcome` for each: inserted, updated or kept."""
-        versions = self.versions(before=batch_id).unionByName(self._changes.read([batch_id]))
+        versions = self.versions(before=batch_id).unionByName(self.changes(batch_id))
         outcome = (
             F.when(F.min("written_in") == batch_id, "inserted")
             .when(F.max("written_in") == batch_id, "updated")

@@ -26,7 +26,7 @@ _ALL_STREAMS = {
 }
 # On a local disk Hadoop keeps checksums of its own, and the default way of writing checkpoint
 # files starts several shell commands for each, which takes longer than a small batch.
-_SINGLE_MACHINE = {
+_LOCAL_DISK = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -66,8 +66,7 @@ def start(
         .foreachBatch(write_batch)
     )
     spark = rows.sparkSession
-    on_local_disk = is_single_machine(spark) and folders.scheme(spark, checkpoint) == "file"
-    settings = {**_ALL_STREAMS, **(_SINGLE_MACHINE if on_local_disk else {}), **(settings or {})}
+    settings = {**_ALL_STREAMS, **_single_machine_settings(spark, checkpoint), **(settings or {})}
     # A query copies the session's settings as it starts.
     with session_settings(spark, settings):
         return {name: writer.start()}
@@ -110,6 +109,14 @@ def stop(queries: Queries) -> None:
         query.stop()
 
 
+def _single_machine_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Also one state partition per core instead of Spark's 200, unless a number has been set."""
+    if not is_single_machine(spark) or folders.scheme(spark, checkpoint) != "file":
+        return {}
+    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    return {**_LOCAL_DISK, partitions: spark.conf.get(partitions, str(cores))}
+
+
 def _raise_failure(queries: Queries) -> None:
     for query in queries.values():
         if failure := query.exception():

@@ -8,7 +8,6 @@ from ordermill.operators.board_reports import early_votes, tally_votes
 from ordermill.operators.links import accepted_posts, accepted_votes
 from ordermill.plans.joins import join_lookup
 from ordermill.sinks.keyed import KeyedTable
-from ordermill.sinks.tables import StreamTable
 from ordermill.streaming.redeliveries import first_deliveries
 from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
 
@@ -45,7 +44,9 @@ class EarlyVotes:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._requests = StreamTable(spark, f"{path}/requests", _REQUEST, sort_by=["received_at"])
+        self._requests = KeyedTable(
+            spark, f"{path}/requests", _REQUEST, ["is_post", "request_id"], sort_by=["received_at"]
+        )
         self._counts = KeyedTable(spark, f"{path}/counts", EARLY_VOTES, ["request_id"])
 
     def start(self, submissions: DataFrame, votes: DataFrame, schedule: Schedule) -> Queries:
@@ -56,8 +57,8 @@ class EarlyVotes:
 
     def apply(self, requests: DataFrame, batch_id: int) -> None:
         """Log one batch of accepted requests and count again for the posts that they affect."""
-        self._requests.append(requests.distinct(), batch_id)
-        arrived = self._requests.read([batch_id])
+        self._requests.upsert(requests.distinct(), batch_id)
+        arrived = self._requests.changes(batch_id)
         time = F.unix_micros("received_at")
         earliest, latest = arrived.agg(F.min(time), F.max(time)).first()
         if earliest is None:
@@ -66,7 +67,8 @@ class EarlyVotes:
         # The time filter lets Spark skip the files of older batches.
         since, until = instant(earliest - 2 * HOUR), instant(latest + 2 * HOUR)
         is_near = F.col("received_at").between(since, until)
-        logged = self._requests.read().where(is_near).withColumn("hour", _hour()).drop("batch_id")
+        near = self._requests.versions().where(is_near)
+        logged = near.select(*self._requests.columns, _hour().alias("hour"))
         needed = join_lookup(logged, _touched_hours(arrived), ["link_id", "hour"], ["request_id"])
         posts = needed.where("is_post AND recount").distinct()
         self._counts.upsert(early_votes(posts, needed.where("NOT is_post").distinct()), batch_id)

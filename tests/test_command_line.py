@@ -58,6 +58,7 @@ def test_orders_from_a_csv_file_to_all_outputs(spark, run, tmp_path):
     for *command, output, rows in [
         ("republish", "replay", "topics/replay", 2),
         ("screen-orders", "tables/screened_orders", 3),
+        ("compact-store", "store/snapshots", 2),
         ("archive-orders", "tables/order_archive", 2),
         ("compact-changelog", "tables/current_totals", 1),
         ("backfill-changelog", "tables/rebuilt_changelog", 1),

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from ordermill.jobs import changelog, orders, publish
 from ordermill.jobs.customers import CustomerTable
 from ordermill.operators.orders import type_orders
@@ -38,6 +40,20 @@ def test_publishing_files_reports_and_keeps_the_malformed_lines(spark, tmp_path)
     assert_rows(rejects.select("line_no", "line"), enumerate(malformed, 5))
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_an_orders_last_line_arrives_last_although_files_are_read_in_parallel(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    for day in range(1, 4):
+        lines = [f"{number % 5},,,,,,,{day}.{number}," for number in range(day * 10)]
+        (tmp_path / "drop" / f"day-{day}.csv").write_text("\n".join(["header", *lines]))
+    topic, store = FolderTopic(f"{tmp_path}/topic"), ParquetOrderStore(spark, f"{tmp_path}/store")
+    publish.publish_order_files(spark, f"{tmp_path}/drop", topic, f"{tmp_path}/rejects")
+
+    store.upsert(type_orders(topic.read(spark)), 0)
+    last_lines = zip("01234", (3.25, 3.26, 3.27, 3.28, 3.29))
+    assert_rows(store.orders().select("order_id", "total"), last_lines)
+
+
 def test_resending_sends_each_missing_order_once(spark, tmp_path):
     lines = csv_lines(spark, "1,,,,,,,1,", "2,,,,,,,1,", "2,,,,,,,2,", ",,,,,,,3,")
     topic = FolderTopic(str(tmp_path))

@@ -18,7 +18,7 @@ from ordermill.streaming.sessions import CustomerSessions
 from tests.builders import at, deliver, frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
-INPUT_TABLES = {
+TABLE_OF_INPUT = {
     "orders": "order_messages",
     "submissions": "link_submissions",
     "votes": "link_votes",
@@ -46,7 +46,7 @@ def test_result_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, monk
     def open_input(input_name):
         if input_name == "customers":
             return read_table(spark, awkward_dir, "shop_customers")
-        table = INPUT_TABLES[input_name]
+        table = TABLE_OF_INPUT[input_name]
         rows = rows_of(pq.read_table(f"{awkward_dir}/{table}.parquet"))
         random.Random(3).shuffle(rows)
         for part in range(3):
