@@ -4,20 +4,23 @@ Every message counts here, also a redelivery, and it counts once for each listin
 A changelog row holds its group's whole total so far, so changelog rows are never added up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import end_of_day, utc_date
 from ordermill.operators.customers import customer_groups, numbered
 from ordermill.operators.orders import type_orders
-from ordermill.plans.joins import join_lookup, join_null_safe
+from ordermill.plans.joins import join_lookup, join_null_safe, join_stream
 from ordermill.schemas import POSITION, SALES_GROUP
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Pair typed messages, batch or streaming, with every record of their customer."""
     records = numbered(customers).select("customer_number", *SALES_GROUP)
-    return join_lookup(numbered(orders), records, "customer_number", POSITION)
+    join = join_stream if orders.isStreaming else join_lookup
+    return join(numbered(orders), records, "customer_number", POSITION)
 
 
 def sum_over_listings(value: str) -> Column:
@@ -46,19 +49,23 @@ def orders_by_group(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def sales_by_source_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The `total_sum_amount` per source and state; on a stream, the running total.
-
-    A stream can aggregate only once, so there the join comes first and is salted if need be.
-    """
-    if orders.isStreaming:
-        members = customer_groups(customers)
-        joined = join_lookup(numbered(orders), members, "customer_number", POSITION)
-        per_group = joined.groupBy(*SALES_GROUP)
-        return per_group.agg(sum_over_listings("total").alias("total_sum_amount"))
+    """The `total_sum_amount` per source and state."""
     totals = orders_by_group(orders, customers)
     return totals.select(*SALES_GROUP, F.col("amount").alias("total_sum_amount"))
 
 
+def running_sales(
+    orders: DataFrame, customers: DataFrame, hot_customers: Sequence[int] | None = None
+) -> DataFrame:
+    """`sales_by_source_state` for a stream, which can aggregate only once and so must join first.
+
+    Naming the `hot_customers` makes that join cheaper if the customers are too many to broadcast.
+    """
+    members = customer_groups(customers)
+    joined = join_stream(numbered(orders), members, "customer_number", POSITION, hot_customers)
+    return joined.groupBy(*SALES_GROUP).agg(sum_over_listings("total").alias("total_sum_amount"))
+
+
 def stamp_batch(totals: DataFrame, batch_id: int, processed_at: Column | None = None) -> DataFrame:
     """Add the changelog's `processed_at`, by default the time of writing, and `batch_id`."""
     stamp = F.current_timestamp() if processed_at is None else processed_at

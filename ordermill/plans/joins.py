@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ordermill.plans.hot_keys import pieces_per_key, stream_salts
-from ordermill.plans.reuse import materialize
-from ordermill.session import session_settings
+from ordermill.plans.hot_keys import pieces_per_key, shuffle_tasks, stream_salts
+from ordermill.plans.reuse import materialize, materialize_for_joins
 
 SALT = "_salt"
 
@@ -23,7 +22,7 @@ def join_lookup(
     row_id: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Inner or left join of many rows, batch or streaming, to a static table with few per key.
+    """Inner or left join of many rows to a table with few rows per key.
 
     The lookup table is frozen and measured. Within `spark.sql.autoBroadcastJoinThreshold` it is
     broadcast. Beyond that, the rows of a hot key are dealt over several tasks by the hash of their
@@ -33,8 +32,6 @@ def join_lookup(
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        return _join_stream(rows, lookup, keys, row_id, how)
 
     salts = pieces_per_key(rows, keys, row_id)
     if salts is not None:
@@ -42,6 +39,31 @@ def join_lookup(
     return rows.join(lookup.hint("merge"), keys, how).drop(SALT)
 
 
+def join_stream(
+    stream: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    row_id: Sequence[str],
+    hot_values: Sequence[int | str] | None = None,
+) -> DataFrame:
+    """Like an inner `join_lookup`, with a large lookup arranged once for all batches.
+
+    A stream can't be probed in advance. Unless its `hot_values` of the key are named, every key is
+    salted, which makes the lookup several times as large.
+    """
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return stream.join(F.broadcast(lookup), key)
+
+    if hot_values is None:
+        salts = F.lit(stream_salts(stream.sparkSession))
+    else:
+        is_hot = F.col(key).isin(*hot_values)
+        salts = F.when(is_hot, shuffle_tasks(stream.sparkSession)).otherwise(1)
+    arranged = materialize_for_joins(copy_per_salt(lookup, salts), key, SALT)
+    return deal(stream, salts, row_id).join(arranged.hint("merge"), [key, SALT]).drop(SALT)
+
+
 def deal(rows: DataFrame, salts: Column, row_id: Sequence[str]) -> DataFrame:
     """Give each row one of its key's `salts` salt values."""
     return rows.withColumn(SALT, F.pmod(F.hash(*row_id), salts))
@@ -74,18 +96,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit > 0 and (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= limit
 
 
-def _join_stream(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: Sequence[str], how: str
-) -> DataFrame:
-    """The lookup is salted, partitioned and sorted once, so only the batches are shuffled."""
-    salts, keys = F.lit(stream_salts(rows.sparkSession)), [*keys, SALT]
-    # A checkpoint remembers its partitioning only if its plan isn't adaptive.
-    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        copies = copy_per_salt(lookup, salts).repartition(*keys)
-        arranged = materialize(copies.sortWithinPartitions(*keys))
-    return deal(rows, salts, row_id).join(arranged.hint("merge"), keys, how).drop(SALT)
-
-
 def _row_bytes(table: DataFrame) -> Column:
     """A fixed size per field, plus the length as text of those that vary in size."""
     lengths = (

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.session import is_single_machine
+from ordermill.session import is_single_machine, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_for_joins(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like `materialize`, but partitioned and sorted so that joins on `keys` don't shuffle it."""
+    # A checkpoint remembers its partitioning only if its plan isn't adaptive.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(rows.repartition(*keys).sortWithinPartitions(*keys))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during a `with` block; lost parts are computed again."""

@@ -68,7 +68,7 @@ def stream_running_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     work, schedule = _new_run(spark, "stream_running_sales")
     totals = KeyedTable(spark, f"{work}/totals", SALES_TOTAL, SALES_GROUP)
     orders = order_stream(inputs.stream("order_messages"))
-    running = sales.sales_by_source_state(orders, inputs.customers())
+    running = sales.running_sales(orders, inputs.customers())
     supervise(start("running_sales", running, totals.upsert, schedule))
     return totals.read()
 

@@ -39,10 +39,16 @@ def prepare_replay(
         return Replay(path, table.schema, math.ceil(files / batches))
 
     folder = new_work_folder(spark, "replay")
-    splits_per_batch = math.ceil(table.rdd.getNumPartitions() / batches)
-    files_per_batch = max(splits_per_batch, spark.sparkContext.defaultParallelism // 2)
+    files_per_batch = batch_width(table, batches)
     # The random number lets a cut fall between the copies of a row.
     table.repartitionByRange(batches * files_per_batch, *order, F.rand(0)).write.parquet(folder)
     written = folders.matching(spark, f"{folder}/part-*")
     folders.date_in_order(spark, written)
     return Replay(folder, table.schema, math.ceil(len(written) / batches))
+
+
+def batch_width(table: DataFrame, batches: int) -> int:
+    """How many files a batch needs to occupy all cores; fewer for a table of a single split."""
+    splits = max(table.rdd.getNumPartitions(), 1)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(splits / batches), min(cores, 4 * splits))

@@ -1,5 +1,6 @@
 """The order consumer: one stream of orders feeds the order store and the sales changelog."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from ordermill.jobs.changelog import Changelog, append_totals, parquet_changelog
 from ordermill.jobs.orders import store_orders
 from ordermill.operators.orders import type_orders
-from ordermill.operators.sales import compare_with_store, sales_by_source_state
+from ordermill.operators.sales import compare_with_store, running_sales
 from ordermill.sinks.order_store import OrderStore, ParquetOrderStore
 from ordermill.sources.topics import Topic
 from ordermill.streaming.lag import LagMonitor
@@ -37,14 +38,19 @@ def start_order_store(
 
 
 def start_sales_changelog(
-    orders: DataFrame, customers: DataFrame, changelog: Changelog, schedule: Schedule
+    orders: DataFrame,
+    customers: DataFrame,
+    changelog: Changelog,
+    schedule: Schedule,
+    hot_customers: Sequence[int] | None = None,
 ) -> Queries:
     """Append the all-time total of every group that a batch touches to the changelog."""
 
     def write(totals: DataFrame, batch_id: int) -> None:
         append_totals(totals, changelog, batch_id)
 
-    return start("sales_changelog", sales_by_source_state(orders, customers), write, schedule)
+    running = running_sales(orders, customers, hot_customers)
+    return start("sales_changelog", running, write, schedule)
 
 
 @dataclass(frozen=True)
@@ -62,6 +68,7 @@ class OrderConsumer:
     changelog: Changelog
     schedule: Schedule
     sales_interval: str = "0 seconds"
+    hot_customers: Sequence[int] | None = None
 
     @classmethod
     def in_folder(
@@ -84,7 +91,9 @@ class OrderConsumer:
         sales_schedule = replace(self.schedule, interval=self.sales_interval)
         queries = start_together(
             lambda: start_order_store(orders, self.store, self.rejects_path, self.schedule),
-            lambda: start_sales_changelog(orders, self.customers, self.changelog, sales_schedule),
+            lambda: start_sales_changelog(
+                orders, self.customers, self.changelog, sales_schedule, self.hot_customers
+            ),
         )
         supervise(queries, monitor.record if monitor else None)
 

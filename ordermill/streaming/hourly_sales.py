@@ -7,7 +7,7 @@ from ordermill.functions.numbers import sum_finite
 from ordermill.functions.times import HOUR, floor_to, instant
 from ordermill.operators.customers import customer_groups, with_customer_number
 from ordermill.operators.orders import is_on_time, type_orders
-from ordermill.plans.reuse import cached, materialize
+from ordermill.plans.reuse import cached, materialize_for_joins
 from ordermill.schemas import ARRIVAL, MESSAGE, SALES_GROUP
 from ordermill.sinks.keyed import KeyedTable
 from ordermill.sinks.tables import StreamTable
@@ -31,7 +31,7 @@ class HourlySales:
 
     def start(self, messages: DataFrame, customers: DataFrame, schedule: Schedule) -> Queries:
         """Follow the messages. The customers are loaded once, at the start."""
-        members = materialize(customer_groups(customers))
+        members = materialize_for_joins(customer_groups(customers), "customer_number")
         late_payload = F.when(~is_on_time(), F.col("payload")).alias("payload")
         orders = with_customer_number(type_orders(messages)).select(
             *ARRIVAL, "created_at", "customer_number", "total", late_payload

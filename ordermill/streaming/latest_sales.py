@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import exact
 from ordermill.operators.customers import customer_groups, with_customer_number
 from ordermill.operators.orders import has_order_id, type_orders
+from ordermill.plans.reuse import materialize_for_joins
 from ordermill.schemas import SALES_GROUP
 from ordermill.sinks.keyed import SEED_BATCH, KeyedTable
 from ordermill.sinks.tables import BatchTable
@@ -32,21 +33,25 @@ class LatestOrderSales:
         """
         if not self._members.batch_ids():
             self._members.append(customer_groups(customers), SEED_BATCH)
+        members = materialize_for_joins(self._members.read(), "customer_number")
         orders = with_customer_number(type_orders(messages).where(has_order_id()))
-        return start("latest_sales", changed_orders(orders), self._adjust, schedule, LARGE_STATE)
+
+        def write(changed: DataFrame, batch_id: int) -> None:
+            self._adjust(self._ledger.book(changed, batch_id), members, batch_id)
+
+        return start("latest_sales", changed_orders(orders), write, schedule, LARGE_STATE)
 
     def totals(self) -> DataFrame:
         """The `order_count` and `sales_amount` of every source and state that has orders."""
         amount = exact.to_double(F.col("amount")).alias("sales_amount")
         return self._totals.read().select(*SALES_GROUP, "order_count", amount)
 
-    def _adjust(self, changed: DataFrame, batch_id: int) -> None:
-        changes = self._ledger.book(changed, batch_id)
+    def _adjust(self, changes: DataFrame, members: DataFrame, batch_id: int) -> None:
         per_customer = changes.groupBy("customer_number").agg(
             F.sum("sign").alias("orders"),
             exact.total(exact.times(exact.from_double("total"), F.col("sign"))).alias("amount"),
         )
-        adjustments = per_customer.join(self._members.read(), "customer_number").select(
+        adjustments = per_customer.join(members, "customer_number").select(
             *SALES_GROUP,
             (F.col("orders") * F.col("listings")).alias("order_count"),
             exact.times(F.col("amount"), F.col("listings")).alias("amount"),

@@ -137,14 +137,18 @@ def test_lag_is_recorded_per_batch_and_output_across_a_restart(spark, consumer,
 
 
 @pytest.mark.usefixtures("large_data_plans")
-def test_a_large_customer_table_is_not_shuffled_with_every_batch(spark, consumer, capsys):
+@pytest.mark.parametrize("hot_customers", [None, [], [7]])
+def test_a_large_customer_table_is_not_shuffled_with_every_batch(
+    spark, consumer, capsys, hot_customers
+):
     send(consumer, [0])
     orders = order_stream(consumer.topic.stream(spark))
     queries = start_sales_changelog(
-        orders, consumer.customers, consumer.changelog, consumer.schedule
+        orders, consumer.customers, consumer.changelog, consumer.schedule, hot_customers
     )
     supervise(queries)
     queries["sales_changelog"].explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange") == 2
+    assert_rows(consumer.changelog.read().drop("processed_at"), CHANGELOG[:2])

@@ -1,4 +1,7 @@
-"""The batch jobs: what they write, what they set aside, and that a rerun changes nothing."""
+"""The batch jobs: what they write, what they set aside, and that a rerun changes nothing.
+
+All names and damaged lines are made up.
+"""
 
 import json
 
