@@ -16,8 +16,8 @@ from ordermill.plans.reuse import with_columns_once
 from ordermill.schemas import AMOUNT_FIELDS, WIRE_FIELDS
 
 # Nearly every message is the nine fields in their usual order, each with a number, a null or a
-# string without escapes and commas. Checking for that layout and cutting it at the commas takes a
-# third of the time of a JSON parser, which is left with the other messages.
+# string without escapes and commas. Checking for that layout and cutting it at the commas takes
+# half the time of a JSON parser, which is left with the other messages.
 _PLAIN_VALUE = rf'(?:"[^",\\\x00-\x1f]*+"|{json_text.NUMBER}|null|NaN)'
 _PLAIN_LAYOUT = r"\A\{" + ", ?".join(f'"{name}": ?{_PLAIN_VALUE}' for name in WIRE_FIELDS) + r"\}\z"
 _WIRE_STRUCT = "struct<" + ", ".join(f"{name}: string" for name in WIRE_FIELDS) + ">"

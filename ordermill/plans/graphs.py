@@ -53,8 +53,9 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
     scores, total = nodes.select("id", F.lit(1.0).alias("score")), count
     links, to_links = _arrange(_numbered_links(edges, nodes), scores)
+    base = move = 1.0
     with cached(links):
-        while True:
+        while move > base * tolerance / (2 + tolerance):
             base = ((1 - damping) * total + damping * stranded) / count
             for _ in range(_STEPS_PER_CHECKPOINT):
                 scores = _collect_inflow(to_links(scores), base, damping)
@@ -62,8 +63,6 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
             total, stranded, move = scores.selectExpr(
                 "sum(score)", "sum(if(is_dead_end, score, 0))", "max(abs(score - earlier))"
             ).first()
-            if move <= base * tolerance / (2 + tolerance):
-                break
     return nodes.join(scores, "id").select("node", (F.col("score") / total).alias("score"))
 
 

@@ -83,11 +83,14 @@ class StreamTable(BatchTable):
     A stream with a new checkpoint starts at batch 0, and would otherwise replace old batches.
     """
 
+    _next_batch: int | None = None
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the next batch, or replace the newest."""
-        if folders.matching(self.spark, self._folder(batch_id + 1)):
+        if batch_id != self._next_batch and batch_id < max(self.batch_ids(), default=batch_id):
             raise BatchOrderError(self.path, batch_id)
         super().append(rows, batch_id)
+        self._next_batch = batch_id + 1
 
 
 class ScreenedTable:

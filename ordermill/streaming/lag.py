@@ -121,12 +121,12 @@ class LagMonitor:
             {
                 "output": F.lit(output),
                 "recorded_at": F.current_timestamp(),
-                "batch_messages": _count(batch.messages),
-                "consumed_messages": _count(consumed.messages),
-                "consumed_through": F.timestamp_micros(_count(consumed.newest)),
-                "topic_messages": _count(topic.messages),
-                "topic_through": F.timestamp_micros(_count(topic.newest)),
-                "lag_messages": _count(messages),
+                "batch_messages": _bigint(batch.messages),
+                "consumed_messages": _bigint(consumed.messages),
+                "consumed_through": F.timestamp_micros(_bigint(consumed.newest)),
+                "topic_messages": _bigint(topic.messages),
+                "topic_through": F.timestamp_micros(_bigint(topic.newest)),
+                "lag_messages": _bigint(messages),
                 "lag_seconds": F.lit(seconds),
                 "is_behind": F.lit(is_behind),
             }
@@ -138,5 +138,5 @@ def _extent_columns() -> list[Column]:
     return [F.count("*").alias("messages"), F.max(F.unix_micros("msg_time")).alias("newest")]
 
 
-def _count(value: int | None) -> Column:
+def _bigint(value: int | None) -> Column:
     return F.lit(value).cast("bigint")

@@ -1,5 +1,6 @@
 """The command line and its settings file. All addresses and credentials are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,8 @@ from ordermill.streaming.votes import VoteTally
 from tests.builders import at, deliver
 from tests.comparison import assert_rows
 
-EXAMPLE = str(Path(__file__).parents[1] / "settings.example.toml")
+ROOT = Path(__file__).parents[1]
+EXAMPLE = str(ROOT / "settings.example.toml")
 SETTINGS = """
 output_folder = "${SHOP}/tables"
 schedule = { checkpoints = "${SHOP}/checkpoints" }
@@ -96,6 +98,11 @@ def test_queries_are_listed_shown_and_written(spark, run, sample_dir, tmp_path):
     assert not spark.read.parquet(f"{tmp_path}/result").isEmpty()
 
 
+def test_the_documentation_lists_every_query():
+    documented = re.findall(r"^\| `(\w+)`", (ROOT / "docs/queries.md").read_text(), re.MULTILINE)
+    assert documented == list(all_queries())
+
+
 def test_the_example_settings_take_their_password_from_the_environment(spark, monkeypatch):
     settings = Settings.load(EXAMPLE)
     assert settings.topic() == KafkaTopic("broker.example:9092", "orders", 50_000_000)

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.commands import STREAMING_JOBS
 from ordermill.queries import sql
-from ordermill.schemas import INPUT_TABLES, LINE
+from ordermill.schemas import INPUT_TABLES, LINE, MESSAGE
 from ordermill.sources.folders import stream_parquet
 from ordermill.sources.tables import read_table
+from ordermill.streaming.latest_sales import LatestOrderSales
 from ordermill.streaming.logs import FailureAlerts
 from ordermill.streaming.runner import Schedule, supervise
 from ordermill.streaming.sessions import CustomerSessions
-from tests.builders import at, deliver, frame
+from tests.builders import at, customers, deliver, frame, message_rows, order_payload
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
 TABLE_OF_INPUT = {
@@ -78,7 +79,27 @@ def test_result_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, monk
         assert job.late_messages().count() == on_time[False]
 
 
-def test_an_order_between_two_sessions_joins_them(spark, tmp_path):
+def test_a_chain_of_corrections_leaves_only_the_last_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermill.sinks.keyed.COMPACTION_CHECK_INTERVAL", 2)
+    # One message per batch, as (offset, order id, customer, total). The last is stale.
+    for offset, order_id, customer, total in [
+        (0, 2, 7, 0.1),
+        (1, 1, 7, 1e20),
+        (2, 1, 8, 5),
+        (4, 1, 7, 0.2),
+        (3, 1, 8, 9),
+    ]:
+        payload = order_payload(order_id=order_id, customer_id=customer, total=total)
+        deliver(tmp_path / "topic", message_rows([payload], offset), MESSAGE)
+    job = LatestOrderSales(spark, f"{tmp_path}/sales")
+    messages = stream_parquet(spark, f"{tmp_path}/topic", MESSAGE, files_per_batch=1)
+    known = customers(spark, ("7", "A", None), ("8", "B", None))
+    supervise(job.start(messages, known, Schedule(str(tmp_path), catch_up=True)))
+    assert rows_of(job.totals()) == [("A", None, 2, 0.3)]
+
+
+def test_an_order_between_two_sessions_joins_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermill.sinks.keyed.COMPACTION_CHECK_INTERVAL", 2)
     job = CustomerSessions(spark, str(tmp_path))
     schema = "customer_number bigint, created_at timestamp, total double"
     batches = [[0, 60, 90.001], [], [30], [60, 200]]
