@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _KEY = r'[^ ="]++'
 _VALUE = r'(?:"(?:[^"\\]++|\\.)*+"|[^ "]*+)'
 _PAIR = f"{_KEY}={_VALUE}"
+_NEXT_PAIR = rf"(?s)\G({_KEY})=({_VALUE}) ?"
 _CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 
 
@@ -18,24 +19,20 @@ def is_pairs(line: Column) -> Column:
     return line.rlike(rf"(?s)\A{_PAIR}(?: {_PAIR})*+\z")
 
 
-def split_pairs(line: Column) -> Column:
-    """The pairs of a valid line as written, in their order."""
-    return F.regexp_extract_all(line, F.lit(rf"(?s)\G({_PAIR}) ?"), 1)
+def keys_of(line: Column) -> Column:
+    """The keys of a valid line, in their order."""
+    return F.regexp_extract_all(line, F.lit(_NEXT_PAIR), 1)
 
 
-def pair_key(pair: Column) -> Column:
-    """The key of a pair."""
-    return F.substring_index(pair, "=", 1)
+def values_of(line: Column) -> Column:
+    """The values of a valid line as they are written, in their order."""
+    return F.regexp_extract_all(line, F.lit(_NEXT_PAIR), 2)
 
 
-def pair_value(pair: Column) -> Column:
-    """The value of a pair, unquoted and unescaped."""
-    return unquote(F.substr(pair, F.instr(pair, "=") + 1))
-
-
-def last_pair(pairs: Column, key: Column) -> Column:
-    """The last of the pairs that has this key; null if there is none."""
-    return F.try_element_at(F.filter(pairs, lambda pair: pair_key(pair) == key), F.lit(-1))
+def last_value(keys: Column, values: Column, key: str) -> Column:
+    """The written value of the last pair with this key; null if there is none."""
+    from_end = F.array_position(F.reverse(keys), key).cast("int")
+    return F.get(values, F.size(values) - from_end)
 
 
 def unquote(value: Column) -> Column:

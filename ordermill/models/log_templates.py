@@ -9,7 +9,7 @@ pass over those that agree in all other words finds variable first words.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.key_values import pair_key, split_pairs
+from ordermill.functions.key_values import keys_of
 from ordermill.functions.times import DAY, micros_between
 from ordermill.operators.app_logs import parse_app_logs
 from ordermill.plans.joins import join_lookup
@@ -54,8 +54,7 @@ def _masked_lines(lines: DataFrame) -> DataFrame:
     is_valid, line = F.col("is_valid"), F.col("line")
     text = F.when(is_valid, F.concat_ws(" | ", "msg", F.nullif("err", F.lit("")))).otherwise(line)
     masked = F.regexp_replace(text, _MASKED_WORD, VARIABLE)
-    keys = F.transform(split_pairs(line), pair_key)
-    other_keys = F.array_except(keys, F.lit(list(_TEMPLATE_KEYS)))
+    other_keys = F.array_except(keys_of(line), F.lit(list(_TEMPLATE_KEYS)))
     return events.select(
         F.when(is_valid, F.lower("level")).alias("level"),
         F.when(is_valid, F.array_join(F.sort_array(other_keys), " ")).alias("parameters"),

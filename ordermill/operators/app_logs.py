@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.key_values import is_pairs, last_pair, pair_value, split_pairs
+from ordermill.functions.key_values import is_pairs, keys_of, last_value, unquote, values_of
 from ordermill.plans.reuse import with_columns_once
 
 EVENT_KEYS = ("level", "msg", "status", "url", "err", "body")
@@ -15,9 +15,13 @@ def parse_app_logs(lines: DataFrame, keys: tuple[str, ...] = EVENT_KEYS) -> Data
     A key that is absent is null, and of a repeated key the last counts.
     """
     line = F.col("line")
-    split = lines.withColumn("pairs", split_pairs(line))
-    wanted = F.transform(F.lit(list(keys)), lambda key: last_pair(F.col("pairs"), key))
-    found = with_columns_once(split, is_valid=is_pairs(line), texts=F.transform(wanted, pair_value))
+    split = lines.withColumns({"keys": keys_of(line), "values": values_of(line)})
+    wanted = F.array(*(last_value(F.col("keys"), F.col("values"), key) for key in keys))
+    found = with_columns_once(
+        split.withColumn("wanted", wanted),
+        is_valid=is_pairs(line),
+        texts=F.transform("wanted", unquote),
+    )
     values = (F.get("texts", index).alias(key) for index, key in enumerate(keys))
     return found.select(*lines.columns, "is_valid", *values)
 

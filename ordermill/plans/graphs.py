@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.plans.hot_keys import pieces_per_key
 from ordermill.plans.joins import SALT, copy_per_salt, deal, fits_broadcast, join_lookup
-from ordermill.plans.reuse import cached, materialize
+from ordermill.plans.reuse import cached, materialize, materialize_as_table
 
 # PageRank takes this many steps between two checkpoints.
 _STEPS_PER_CHECKPOINT = 5
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not graph.isEmpty():
         merges.append(materialize(_least_neighbours(graph, seed=len(merges))))
-        graph = materialize(_contract(graph, merges[-1]))
+        graph = materialize_as_table(_contract(graph, merges[-1]), "contracted_graph")
 
     components = merges.pop()
     for merge in reversed(merges):

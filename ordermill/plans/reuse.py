@@ -40,6 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as Parquet files, whose real size Spark then knows.
+
+    A checkpoint keeps the size that Spark estimated for its plan. In a loop of self-joins these
+    estimates multiply until merely computing them stalls the job.
+    """
+    folder = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_for_joins(rows: DataFrame, *keys: str) -> DataFrame:
     """Like `materialize`, but partitioned and sorted so that joins on `keys` don't shuffle it."""
     # A checkpoint remembers its partitioning only if its plan isn't adaptive.

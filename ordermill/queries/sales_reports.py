@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import buyers, product_flows, sales_reports
-from ordermill.plans.reuse import new_work_folder
+from ordermill.plans.reuse import materialize_as_table
 from ordermill.queries.inputs import Inputs
 
 
@@ -51,10 +51,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of buyers per category and month; returns the estimates drawn from them."""
     inputs = Inputs(spark, data_dir)
-    folder = new_work_folder(spark, "approx_distinct_buyers")
     sketches = buyers.buyer_sketches(inputs.stored_orders(), inputs.products())
-    sketches.write.parquet(folder)
-    return buyers.estimate_buyers(spark.read.schema(sketches.schema).parquet(folder))
+    return buyers.estimate_buyers(materialize_as_table(sketches, "buyer_sketches"))
 
 
 def next_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

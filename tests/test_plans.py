@@ -78,12 +78,12 @@ def test_broadcasting_goes_by_measured_size(spark):
 
 
 def test_components_of_a_long_path_a_star_and_a_pair(spark):
-    path = random.Random(1).sample(range(200), 200)
-    edges = [*zip(path, path[1:]), *((200, leaf) for leaf in range(201, 230)), (301, 300)]
+    path = random.Random(1).sample(range(100_000), 100_000)
+    edges = [*zip(path, path[1:]), *((-1, leaf) for leaf in range(-30, -1)), (-50, -51)]
     members = defaultdict(set)
     for node, component in rows_of(connected_components(frame(spark, edges, "src int, dst int"))):
         members[component].add(node)
-    assert sorted(members.values(), key=min) == [set(path), set(range(200, 230)), {300, 301}]
+    assert sorted(members.values(), key=min) == [{-50, -51}, set(range(-30, 0)), set(path)]
 
 
 @pytest.mark.usefixtures("large_data_plans")
