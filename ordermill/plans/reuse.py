@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.session import is_single_machine, session_settings
+from ordermill.sources.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,6 +35,18 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it when the `with` block ends."""
+    folder = new_work_folder(spark, purpose)
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)

@@ -18,25 +18,25 @@ def stream_parquet(
 
 def create(spark: SparkSession, folder: str) -> None:
     """Make the folder unless it exists."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def scheme(spark: SparkSession, location: str) -> str:
     """The kind of file system that a path lies on, such as 'file' or 'hdfs'."""
-    file_system, _ = _locate(spark, location)
+    file_system, _ = locate(spark, location)
     return file_system.getUri().getScheme()
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below the folder."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
 
 
@@ -44,11 +44,11 @@ def date_in_order(spark: SparkSession, files: list[str]) -> None:
     """Give the files rising modification times, by which a stream picks them up."""
     start = int(time.time()) - len(files)
     for second, file in enumerate(files, start):
-        file_system, path = _locate(spark, file)
+        file_system, path = locate(spark, file)
         file_system.setTimes(path, second * 1000, -1)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects; PySpark has no API of its own for them."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
