@@ -62,7 +62,8 @@ class _TreeBuilder(HTMLParser):
         self._open_tags = Counter()
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self._open_tags["table"]):
+        is_stray = tag in _TABLE_PARTS and not self._open_tags["table"]
+        if is_stray or tag in ("html", "head", "body"):
             self.handle_data(" ")
             return
         if tag in BLOCKS and self._open_tags["p"]:

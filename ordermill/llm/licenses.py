@@ -131,7 +131,8 @@ def _best_matches(
     wording = F.col("product") * F.col("similarity")
     best = F.max_by(match, F.struct(grants, wording, listed_first, "similarity")).alias("match")
     name = F.lit([template.license for template in templates])[F.col("match.template")]
-    return stated.groupBy("file").agg(best).select("file", name.alias("license"), "match.similarity")
+    per_file = stated.groupBy("file").agg(best)
+    return per_file.select("file", name.alias("license"), "match.similarity")
 
 
 def _with_inherited(own: DataFrame) -> DataFrame:

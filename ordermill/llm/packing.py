@@ -64,7 +64,7 @@ def pack_documents(
     if most_copies == 1:
         numbered = texts.withColumn("copy", F.lit(0).cast("long"))
     else:
-        counted = texts.groupBy("doc").agg(F.any_value("text").alias("text"), F.count("*").alias("n"))
+        counted = texts.groupBy("doc").agg(F.expr("any_value(text) text"), F.expr("count(*) n"))
         numbered = counted.selectExpr("doc", "text", "explode(sequence(0, n - 1)) AS copy")
     lot = F.xxhash64(F.lit(seed), "doc", "copy")
     dealt = numbered.select(
@@ -80,7 +80,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, padding_id: int) -> DataFrame:
-    """Per `sequence_id`, its `ids` padded to `capacity`, its `n_tokens` and its pieces' `offsets`."""
+    """Per `sequence_id`, its `ids` padded to `capacity`, `n_tokens` and its pieces' `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
         in_order.alias("pieces"), F.sum("length").alias("n_tokens")

@@ -56,7 +56,7 @@ PROSE_RULES = (
     ),
     QualityRule("line_ends", "n_ended_lines > 0.7 * n_lines", "n_ended_lines < 0.3 * n_lines - 1"),
     QualityRule("repeated_lines", "n_dup_lines < 0.1 * n_lines", "n_dup_lines > 0.3 * n_lines"),
-    QualityRule("repeated_runs", "n_repeat_words < 0.1 * n_words", "n_repeat_words > 0.2 * n_words"),
+    QualityRule("repeats", "n_repeat_words < 0.1 * n_words", "n_repeat_words > 0.2 * n_words"),
     QualityRule(
         "vocabulary", "n_distinct_words > 4 * sqrt(n_words)", "n_distinct_words < 2 * sqrt(n_words)"
     ),

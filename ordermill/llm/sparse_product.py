@@ -43,7 +43,8 @@ class _ByColumn:
         order = np.argsort(values)
         rows = np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order]
         starts = np.flatnonzero(changes(values[order]))
-        return cls(len(sets), values[order[starts]], starts, np.diff(starts, append=len(rows)), rows)
+        counts = np.diff(starts, append=len(rows))
+        return cls(len(sets), values[order[starts]], starts, counts, rows)
 
     def rows_in(self, columns: np.ndarray) -> np.ndarray:
         return self.rows[ranges(self.starts[columns], self.counts[columns])]

@@ -113,7 +113,8 @@ class ColumnarVectors:
         return self._ids[alive], scores
 
     def _products(self, query: np.ndarray, dimensions: slice, alive: np.ndarray) -> np.ndarray:
-        return np.einsum("d,dn->n", query[dimensions], self._columns[dimensions].take(alive, axis=1))
+        columns = self._columns[dimensions].take(alive, axis=1)
+        return np.einsum("d,dn->n", query[dimensions], columns)
 
     def _remaining_norms(self, values: np.ndarray) -> list[np.ndarray]:
         return [np.linalg.norm(values[start:], axis=0) for start in self._edges[:-1]]
@@ -125,8 +126,9 @@ def _in_blocks(
     """The usable rows as `id`, `vector` and `block`, and the number of blocks."""
     named = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>"))
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
-    usable = named.toDF("id", "vector").where(F.isnotnull("id") & (squared_norm < _MOST_SQUARED_NORM))
-    once = materialize_as_table(usable.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
+    is_usable = F.isnotnull("id") & (squared_norm < _MOST_SQUARED_NORM)
+    by_id = named.toDF("id", "vector").where(is_usable).groupBy("id")
+    once = materialize_as_table(by_id.agg(F.min("vector").alias("vector")), "vectors")
 
     count, width = once.agg(F.count("*"), F.max(F.size("vector"))).first()
     blocks = max(1, math.ceil(count * (width or 1) / block_values))
@@ -136,7 +138,8 @@ def _in_blocks(
 def _search_tile(rows: pa.Table, k: int) -> dict:
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
     vectors = np.zeros((len(lengths), lengths.max()), np.int64)
-    vectors[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+    is_given = np.arange(lengths.max()) < lengths[:, None]
+    vectors[is_given] = pc.list_flatten(rows["vector"]).to_numpy()
     ids, is_query = rows["id"].to_numpy(), rows["is_query"].to_numpy()
 
     candidates = ColumnarVectors(ids[~is_query], vectors[~is_query])

@@ -78,9 +78,11 @@ def linked_groups(docs, percent=75, width=5):
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
 
-    overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
+    pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
     links = [
-        (a, b) for a, b in overlapping if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in pairs
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     least = {doc_id: doc_id for doc_id in sets}
     while any(least[a] != least[b] for a, b in links):

@@ -72,7 +72,7 @@ def test_the_sample_pages_keep_every_visible_word(spark, sample_dir):
 
 def test_odd_rows_and_no_rows(spark):
     long = "word " * 200_000
-    rows = [(None, None, "old"), (1, "", "old"), (2, "<p>a", "old"), (2, "<p>a", "old"), (3, long, "")]
+    rows = [(None, None, "old"), (1, "", "old"), *[(2, "<p>a", "old")] * 2, (3, long, "")]
     columns = "page_id long, html string, text string"
     expected = [(None, None), (1, ""), (2, "a"), (2, "a"), (3, long.strip())]
     assert_rows(with_visible_text(frame(spark, rows, columns)).drop("html"), expected)

@@ -47,7 +47,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other, third = prose(1, 100), prose(2, 100), prose(3, 100)
     rows = [(5, text), (5, text), (6, edited(text, 1, 1)), (None, other), (1, other), (5, third)]
     rows += [(8, None), (9, None)]
-    docs = frame(spark, [(*row, "d", "r", "c") for row in rows], f"{TEXTS}, doc string, row string, copy string")
+    columns = f"{TEXTS}, doc string, row string, copy string"
+    docs = frame(spark, [(*row, "d", "r", "c") for row in rows], columns)
     kept = [(5, text), (None, other), (5, third), (8, None), (9, None)]
     assert_rows(JaccardJoin().drop_near_duplicates(docs), [(*row, "d", "r", "c") for row in kept])
 

@@ -66,13 +66,13 @@ def test_every_prefix_follows_the_weights_and_reruns_agree(spark, large_data_pla
 
 def test_odd_rows_clashing_columns_and_a_budget_beyond_the_supply(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", 10**12), (2, "a", None), (3, "a", 0)]
-    rows += [(4, "unweighted", 5), (5, "zero", 5), (6, "no weight", 5)]
+    rows += [(4, "unweighted", 5), (5, "zero", 5), (6, "unset", 5)]
     docs = frame(spark, [(*row, "u", "s") for row in rows], f"{SIZED}, unit string, size string")
-    weights = frame(spark, [("a", 1.0), ("zero", 0.0), ("no weight", None), ("absent", 9.0)], WEIGHTS)
+    weights = frame(spark, [("a", 1.0), ("zero", 0.0), ("unset", None), ("absent", 9.0)], WEIGHTS)
     mixture, size = Mixture(weights, budget=1e15, most_epochs=3), F.col("tokens")
     mixed = mixture.with_targets(mixture.with_offsets(docs, size), size)
     expected = [
-        (doc_id, 3 * bool(source == "a" and tokens), 3.0 * (10**12 + 10) * (source == "a"), "u", "s")
+        (doc_id, 3 * bool(source == "a" and tokens), (3e12 + 30) * (source == "a"), "u", "s")
         for doc_id, source, tokens in rows
     ]
     assert_rows(mixed.select("doc_id", F.size("mix_offsets"), "target", "unit", "size"), expected)

@@ -10,7 +10,7 @@ from ordermill.llm.text_measures import measure_text
 from tests.comparison import assert_rows, records_of, rows_of
 from tests.llm.corpus import TEXTS, frame, prose, sample_rows, words_of
 
-FRAGMENTS = ["a b c d e ", "a ", "é#", "😀", "\n", "x y\n", "\r", "\v", "\xa0", "\x1c", "\x85", "<|>"]
+FRAGMENTS = ["a b c d e ", "a ", "é#", "😀", "x y\n", "<|>", *"\n\r\v\xa0\x1c\x85"]
 
 
 def base_measures(text):
@@ -33,7 +33,8 @@ def test_base_measures(text):
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_sees(spark, sample_dir):
-    kept = dict(rows_of(queries.quality_verdicts(spark, sample_dir).where("n_words >= 10").select("doc_id", "kept")))
+    verdicts = queries.quality_verdicts(spark, sample_dir)
+    kept = dict(rows_of(verdicts.where("n_words >= 10").select("doc_id", "kept")))
     labels = sample_rows(sample_dir, "labels", "doc_id", "quality")
     good, poor = (
         [kept[doc_id] for doc_id, quality in labels if quality == wanted and doc_id in kept]
@@ -70,10 +71,12 @@ def test_junk_goes_and_one_objection_does_not_reject(spark, large_data_plans):
 
 def test_odd_rows_and_clashing_columns(spark):
     text = prose(1, 80)
-    rows = [(1, None), (2, ""), (3, "too short"), (4, "a b c d e " * 9), (None, text), (5, text), (5, text)]
+    rows = [(1, None), (2, ""), (3, "too short"), (4, "a b c d e " * 9)]
+    rows += [(None, text), (5, text), (5, text)]
     docs = frame(spark, [(*row, "old", "d") for row in rows], f"{TEXTS}, kept string, doc string")
     expected = [(doc_id, body != text, body == text, "d") for doc_id, body in rows]
-    assert_rows(QualityFilter().with_verdicts(docs).select("doc_id", "base_failed", "kept", "doc"), expected)
+    judged = QualityFilter().with_verdicts(docs)
+    assert_rows(judged.select("doc_id", "base_failed", "kept", "doc"), expected)
     assert_rows(QualityFilter().drop_poor(docs), [(*row, "old", "d") for row in rows[4:]])
 
 

@@ -17,7 +17,7 @@ from ordermill.llm.tokens import id_bytes, text_encoder, tokenizer_path
 from tests.comparison import assert_rows, records_of
 from tests.llm.corpus import TEXTS, frame, prose, sample_rows
 
-FRAGMENTS = [" ", "\n", "\v", "\xa0", "\x1c", "\u0301", "'s", "it", "ΟΣ", "İ", "12", "<|endoftext|>"]
+FRAGMENTS = [*" \n\v\xa0\x1c", "\u0301", "'s", "it", "ΟΣ", "İ", "12", "<|endoftext|>"]
 ODD_DOCS = [
     *((1, None), (2, ""), (None, " \n"), (3, "twice"), (3, "twice"), (4, prose(4, 20_000))),
     *((seed, prose(seed, seed % 90 + 1)) for seed in range(10, 300)),
@@ -79,7 +79,8 @@ def test_the_length_profile_of_the_sample_documents(spark, sample_dir, vocabular
 
 
 def test_profile_and_quantiles_of_odd_rows(spark, vocabulary, large_data_plans):
-    docs = frame(spark, [(*doc, "x", "y") for doc in ODD_DOCS], f"{TEXTS}, length string, n_docs string")
+    columns = f"{TEXTS}, length string, n_docs string"
+    docs = frame(spark, [(*doc, "x", "y") for doc in ODD_DOCS], columns)
     histogram = length_histogram(docs, vocabulary)
     lengths = sorted(map(len, encoded(vocabulary, ODD_DOCS)))
     assert_rows(length_profile(histogram, [0, 7, 10**6]), profile_of(lengths, [0, 7, 10**6]))

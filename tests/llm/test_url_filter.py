@@ -68,7 +68,8 @@ def test_scores_equal_a_plain_witten_bell_model(spark):
     allowed = [made_up_url(seed, ALLOW, "good.test") for seed in range(12)]
     blocked = [made_up_url(seed, BLOCK, "bad.test") for seed in range(9)]
     urls = [*allowed, *blocked, "http://casino.other.test/ü", ""]
-    judged = judge_urls(frame(spark, list(enumerate(urls)), PAGES), BY_SUFFIX, 4, held_out_percent=0)
+    pages = frame(spark, enumerate(urls), PAGES)
+    judged = judge_urls(pages, BY_SUFFIX, order=4, held_out_percent=0)
     for row in records_of(judged):
         expected = log_likelihood(row["url"], allowed, 4) - log_likelihood(row["url"], blocked, 4)
         assert math.isclose(row["score"], expected, abs_tol=1e-6)
