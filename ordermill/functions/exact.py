@@ -1,55 +1,39 @@
 """Amounts that can be added to a sum and taken out again without leaving a residue.
 
 Withdrawing a double from a sum of doubles doesn't restore the earlier sum, and one mistyped
-total of 1e20 wipes out all the cents for good. An exact amount is a whole number of tiny units
-instead. Values too large for that travel beside it as a double, where they can't disturb the rest.
+total of 1e20 wipes out all the cents for good. So every double, from the least to the greatest,
+falls into a `band` of magnitudes, where its decimal digits make a whole number of `units`. Units
+add up exactly within a band. Only the final sums of the bands become doubles again.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import finite_or_zero
 
-_DECIMAL = "decimal(38,0)"
-_UNITS_PER_ONE = 1e10
-# Leaves the decimal room for the sum of 1e13 amounts.
-_LARGEST_ORDINARY = 1e15
+UNITS = "decimal(38,0)"
 
-EXACT_AMOUNT = f"struct<ordinary: {_DECIMAL}, outsized: double>"
+# An amount is at most 26 digits of units, which leaves room for the sum of 1e12 of them.
+_DIGITS_PER_BAND = 8
+_DIGITS_OF_A_DOUBLE = 18
+# Band 0 starts at a cent, so that it holds all usual amounts.
+_FIRST_EXPONENT = -2
 
 
-def _pair(ordinary: Column, outsized: Column) -> Column:
-    return F.struct(ordinary.cast(_DECIMAL).alias("ordinary"), outsized.alias("outsized"))
-
-
-def zero() -> Column:
-    """The exact amount 0."""
-    return _pair(F.lit(0), F.lit(0.0))
-
-
-def from_double(amount: str) -> Column:
-    """The named double as an exact amount; zero unless it is finite."""
+def with_units(rows: DataFrame, amount: str) -> DataFrame:
+    """Add the `band` and `units` of the named double, which counts as zero unless it is finite."""
     value = finite_or_zero(amount)
-    fits = F.abs(value) < _LARGEST_ORDINARY
-    units = F.when(fits, value * _UNITS_PER_ONE).otherwise(0.0)
-    return _pair(units, F.when(fits, 0.0).otherwise(value))
-
-
-def to_double(amount: Column) -> Column:
-    """The double nearest to an exact amount."""
-    return amount["ordinary"].cast("double") / _UNITS_PER_ONE + amount["outsized"]
-
-
-def times(amount: Column, count: Column) -> Column:
-    """An exact amount taken a whole number of times; a negative count withdraws it."""
-    return _pair(amount["ordinary"] * count, amount["outsized"] * count)
+    band = F.zeroifnull(F.floor((F.log10(F.abs(value)) - _FIRST_EXPONENT) / _DIGITS_PER_BAND))
+    digits, exponent = (F.split_part(value.cast("string"), F.lit("E"), F.lit(n)) for n in (1, 2))
+    shift = F.zeroifnull(F.nullif(exponent, F.lit("")).cast("int")) - _unit_exponent()
+    units = F.concat_ws("E", digits, shift).cast(UNITS)
+    return rows.withColumn("band", band.cast("int")).withColumn("units", units)
 
 
-def subtract(left: Column, right: Column) -> Column:
-    """The difference of two exact amounts."""
-    return _pair(left["ordinary"] - right["ordinary"], left["outsized"] - right["outsized"])
+def to_double(units: Column | str) -> Column:
+    """The double nearest to so many units of the row's `band`."""
+    return F.concat_ws("E", units, _unit_exponent()).cast("double")
 
 
-def total(amount: Column) -> Column:
-    """Aggregate: the sum of exact amounts, zero if there are none."""
-    return _pair(F.zeroifnull(F.sum(amount["ordinary"])), F.zeroifnull(F.sum(amount["outsized"])))
+def _unit_exponent() -> Column:
+    return F.col("band") * _DIGITS_PER_BAND + (_FIRST_EXPONENT - _DIGITS_OF_A_DOUBLE)

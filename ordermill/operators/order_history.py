@@ -1,6 +1,6 @@
 """Orders that arrive more than once, or not at all."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import exact
@@ -53,24 +53,33 @@ def redeliveries(orders: DataFrame) -> DataFrame:
 
     One distinct payload means pure redelivery; more mean that the order was corrected.
     """
-    amount = exact.from_double("total")
-    per_order = (
-        with_columns_once(orders.where(has_order_id()), digest=payload_digest())
-        .groupBy("order_id")
+    messages = with_columns_once(
+        orders.where(has_order_id()), digest=payload_digest(), amount=F.col("total")
+    )
+    per_band = (
+        exact.with_units(messages, "amount")
+        .groupBy("order_id", "band")
         .agg(
-            F.count("*").alias("message_count"),
-            F.count_distinct("digest").alias("distinct_payloads"),
+            F.count("*").alias("messages"),
+            F.count_distinct("digest").alias("payloads"),
             F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
-            exact.total(amount).alias("received"),
-            F.max_by("total", F.struct(*ARRIVAL)).alias("last_total"),
+            F.sum("units").alias("units"),
+            F.max(F.struct(*ARRIVAL, "units")).alias("last"),
         )
     )
-    excess = exact.subtract(F.col("received"), exact.from_double("last_total"))
+    has_last = F.col("last") == F.max("last").over(Window.partitionBy("order_id"))
+    excess = F.col("units") - F.when(has_last, F.col("last.units")).otherwise(0)
     return (
-        per_order.where(F.col("message_count") > 1)
-        .withColumn("excess_amount", exact.to_double(excess))
-        .drop("received", "last_total")
+        per_band.withColumn("excess", excess)
+        .groupBy("order_id")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.sum("payloads").alias("distinct_payloads"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last.msg_time").alias("last_seen"),
+            F.sum(exact.to_double("excess")).alias("excess_amount"),
+        )
+        .where(F.col("message_count") > 1)
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions import exact
 from ordermill.functions.numbers import finite, is_finite, sum_finite
 from ordermill.functions.times import utc_date
 from ordermill.operators.customers import customer_groups, numbered, with_customer_number
@@ -12,7 +11,7 @@ from ordermill.operators.sales_reports import sales_per_customer
 from ordermill.plans.joins import join_lookup
 from ordermill.plans.ranking import exact_percentiles
 from ordermill.plans.reuse import materialize
-from ordermill.schemas import ARRIVAL, SALES_GROUP
+from ordermill.schemas import ARRIVAL, POSITION, SALES_GROUP
 
 # A total may be off by a cent through rounding.
 AMOUNT_TOLERANCE = 0.015
@@ -30,13 +29,8 @@ def reconcile_days(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
     reported = _reported_per_day(messages, customers)
     per_day = reported.join(_stored_per_day(messages), "msg_date", "left")
-    stored = F.coalesce("stored", exact.zero())
-    return per_day.withColumns(
-        {
-            "superseded_amount": exact.to_double(exact.subtract(F.col("keyed"), stored)),
-            "stored_amount": exact.to_double(stored),
-        }
-    ).drop("keyed", "stored")
+    amounts = ("superseded_amount", "stored_amount")
+    return per_day.withColumns({name: F.zeroifnull(name) for name in amounts})
 
 
 def unmatched_sales(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -139,9 +133,9 @@ def _reported_per_day(messages: DataFrame, customers: DataFrame) -> DataFrame:
     listed = numbered(customers).groupBy("customer_number").agg(F.count("*").alias("listings"))
     has_id = has_order_id().alias("has_id")
     per_customer = messages.groupBy("msg_date", "customer_number", has_id).agg(
-        F.count("*").alias("messages"), exact.total(exact.from_double("total")).alias("exact")
+        F.count("*").alias("messages"), sum_finite("total").alias("amount")
     )
-    amount, listings = exact.to_double(F.col("exact")), F.coalesce("listings", F.lit(0))
+    amount, listings = F.col("amount"), F.coalesce("listings", F.lit(0))
     return (
         per_customer.join(listed, "customer_number", "left")
         .groupBy("msg_date")
@@ -152,13 +146,17 @@ def _reported_per_day(messages: DataFrame, customers: DataFrame) -> DataFrame:
             F.sum(amount * F.greatest(listings - 1, F.lit(0))).alias("multiplied_amount"),
             F.sum(amount * listings).alias("reported_amount"),
             F.sum(F.when(~F.col("has_id"), amount).otherwise(0.0)).alias("keyless_amount"),
-            exact.total(F.when(F.col("has_id"), F.col("exact"))).alias("keyed"),
         )
     )
 
 
 def _stored_per_day(messages: DataFrame) -> DataFrame:
-    last_arrival = F.max_by(F.struct("msg_date", "total"), F.struct(*ARRIVAL))
-    stored = messages.where(has_order_id()).groupBy("order_id").agg(last_arrival.alias("last"))
-    per_day = stored.select("last.*").groupBy("msg_date")
-    return per_day.agg(exact.total(exact.from_double("total")).alias("stored"))
+    """Messages meet the last arrivals by their position, so a hot order id skews nothing."""
+    keyed = messages.where(has_order_id())
+    last = keyed.groupBy("order_id").agg(F.max(F.struct(*ARRIVAL)).alias("last")).select("last.*")
+    marked = keyed.join(last.select(*POSITION, F.lit(True).alias("is_last")), [*POSITION], "left")
+    amount = finite("total")
+    return marked.groupBy("msg_date").agg(
+        F.sum(F.when(F.isnull("is_last"), amount)).alias("superseded_amount"),
+        F.sum(F.when(F.col("is_last"), amount)).alias("stored_amount"),
+    )

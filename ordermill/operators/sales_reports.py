@@ -6,6 +6,7 @@ They use the orders with a finite total. Returns have negative totals and subtra
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions import exact
 from ordermill.functions.numbers import is_finite, sum_finite
 from ordermill.functions.times import utc_date, utc_month
 from ordermill.operators.customers import customer_groups, numbered
@@ -72,18 +73,26 @@ def with_trend(daily: DataFrame) -> DataFrame:
 
 def top_products(stored: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
     """The best-selling products of each category, with their share of the whole category."""
-    per_product = (
-        stored.where(is_finite("total"))
-        .groupBy("product_id")
+    # Summed exactly, sales and returns that cancel out give 0 and not a rounding error.
+    per_band = (
+        exact.with_units(stored.where(is_finite("total")), "total")
+        .groupBy("product_id", "band")
         .agg(
-            F.count("*").alias("order_count"),
-            F.sum(F.zeroifnull("quantity")).alias("units"),
-            F.sum("total").alias("sales_amount"),
+            F.count("*").alias("orders"),
+            F.sum(F.zeroifnull("quantity")).alias("quantity"),
+            F.sum("units").alias("amount"),
         )
     )
     catalogue = products.select("product_id", "category", "title")
-    sold = materialize(per_product.join(catalogue, "product_id"))
-    per_category = sold.groupBy("category").agg(F.sum("sales_amount").alias("category_amount"))
+    listed = materialize(per_band.join(catalogue, "product_id"))
+    amount = F.sum(exact.to_double("amount"))
+    sold = listed.groupBy(*catalogue.columns).agg(
+        F.sum("orders").alias("order_count"),
+        F.sum("quantity").alias("units"),
+        amount.alias("sales_amount"),
+    )
+    category_bands = listed.groupBy("category", "band").agg(F.sum("amount").alias("amount"))
+    per_category = category_bands.groupBy("category").agg(amount.alias("category_amount"))
 
     # Spark keeps only each task's best rows before the shuffle, so a large category stays cheap.
     in_cents = F.round("sales_amount", 2)

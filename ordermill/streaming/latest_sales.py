@@ -13,7 +13,7 @@ from ordermill.sinks.tables import BatchTable
 from ordermill.streaming.corrections import CorrectionLedger, changed_orders
 from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
 
-_TOTAL = f"source string, state string, order_count bigint, amount {exact.EXACT_AMOUNT}"
+_TOTAL = f"source string, state string, band int, order_count bigint, units {exact.UNITS}"
 _MEMBER = "customer_number bigint, source string, state string, listings bigint"
 
 
@@ -21,7 +21,7 @@ class LatestOrderSales:
     """Totals kept below `path`. A redelivery adds nothing, and a correction replaces its order."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._totals = KeyedTable(spark, f"{path}/totals", _TOTAL, SALES_GROUP)
+        self._totals = KeyedTable(spark, f"{path}/totals", _TOTAL, [*SALES_GROUP, "band"])
         self._ledger = CorrectionLedger(spark, f"{path}/corrections")
         self._members = BatchTable(spark, f"{path}/customers", _MEMBER)
 
@@ -43,23 +43,21 @@ class LatestOrderSales:
 
     def totals(self) -> DataFrame:
         """The `order_count` and `sales_amount` of every source and state that has orders."""
-        amount = exact.to_double(F.col("amount")).alias("sales_amount")
-        return self._totals.read().select(*SALES_GROUP, "order_count", amount)
+        per_group = self._totals.read().groupBy(*SALES_GROUP)
+        return per_group.agg(
+            F.sum("order_count").alias("order_count"),
+            F.sum(exact.to_double("units")).alias("sales_amount"),
+        )
 
     def _adjust(self, changes: DataFrame, members: DataFrame, batch_id: int) -> None:
-        per_customer = changes.groupBy("customer_number").agg(
-            F.sum("sign").alias("orders"),
-            exact.total(exact.times(exact.from_double("total"), F.col("sign"))).alias("amount"),
-        )
-        adjustments = per_customer.join(members, "customer_number").select(
-            *SALES_GROUP,
-            (F.col("orders") * F.col("listings")).alias("order_count"),
-            exact.times(F.col("amount"), F.col("listings")).alias("amount"),
+        per_customer = (
+            exact.with_units(changes, "total")
+            .groupBy("customer_number", "band")
+            .agg(F.sum("sign").alias("orders"), F.expr("sum(units * sign) AS units"))
         )
-        adjusted = self._totals.combine(
-            adjustments,
-            self._totals.read(before=batch_id),
-            order_count=F.sum("order_count"),
-            amount=exact.total(F.col("amount")),
+        adjustments = per_customer.join(members, "customer_number").selectExpr(
+            *self._totals.key, "orders * listings AS order_count", "units * listings AS units"
         )
+        sums = {name: F.sum(name) for name in ("order_count", "units")}
+        adjusted = self._totals.combine(adjustments, self._totals.read(before=batch_id), **sums)
         self._totals.upsert(adjusted, batch_id, delete=F.col("order_count") == 0)
