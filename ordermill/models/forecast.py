@@ -1,4 +1,7 @@
-"""A forecast of daily sales per source: a straight trend times a factor for the weekday."""
+"""A forecast of daily sales per source: a straight trend times a factor for the weekday.
+
+Every day before the cutoff is learned from, with a weight that fades week by week.
+"""
 
 from datetime import date
 
@@ -10,10 +13,12 @@ from ordermill.plans.reuse import materialize
 
 # The baseline is the mean of the same weekday in this many weeks before the cutoff.
 BASELINE_WEEKS = 4
+# A slope over a few weeks is mostly noise. It counts in full once a source is this many days old.
+_DAYS_TO_TRUST_A_SLOPE = 182
 
 
 def forecast_sales(
-    daily: DataFrame, cutoff: date, horizon_days: int = 28, history_weeks: int = 26
+    daily: DataFrame, cutoff: date, horizon_days: int = 28, half_life_weeks: float = 13
 ) -> DataFrame:
     """The forecast for each source and day from `cutoff` on, beside the actual and a baseline.
 
@@ -30,7 +35,7 @@ def forecast_sales(
         .agg((F.sum("sales_amount") / BASELINE_WEEKS).alias("baseline"))
     )
     future = (
-        _fit_trends(past, 7 * history_weeks)
+        _fit_trends(past, half_life_weeks)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
         .withColumn("weekday", _weekday())
     )
@@ -38,7 +43,7 @@ def forecast_sales(
     future = join_null_safe(future, days.drop("weekday"), ["source", "day"], "left")
 
     trend = F.col("intercept") + F.col("slope") * F.col("day")
-    factor = F.get(_fit_weekday_factors(past, 7 * history_weeks), "weekday")
+    factor = F.get(_fit_weekday_factors(past, half_life_weeks), "weekday")
     return future.select(
         "source",
         F.date_add(F.lit(cutoff), "day").alias("forecast_date"),
@@ -52,30 +57,52 @@ def _weekday() -> Column:
     return F.pmod("day", F.lit(7))
 
 
-def _fit_trends(past: DataFrame, history_days: int) -> DataFrame:
-    """A least-squares line per source. Days without sales add nothing to its sums but count.
+def _weight(day: Column, half_life_weeks: float) -> Column:
+    return F.pow(2.0, F.floor(day / 7) / half_life_weeks)
+
 
-    A source younger than the history is fitted over the whole weeks since its first sale.
+def _fit_trends(past: DataFrame, half_life_weeks: float) -> DataFrame:
+    """A weighted least-squares line per source, over all days since its first sale.
+
+    Days without sales count as 0, and a source is taken to be at least a week old.
     """
-    amount = F.when(F.col("day") >= -history_days, F.col("sales_amount")).otherwise(0.0)
-    age = F.ceil(-F.min("day") / 7) * 7
+    weighted = F.col("sales_amount") * _weight(F.col("day"), half_life_weeks)
     sums = past.groupBy("source").agg(
-        F.least(age, F.lit(history_days)).alias("days"),
-        F.sum(amount).alias("amount"),
-        F.sum(amount * F.col("day")).alias("moment"),
+        F.least(F.min("day"), F.lit(-7)).alias("first_day"),
+        F.sum(weighted).alias("amount"),
+        F.sum(weighted * F.col("day")).alias("moment"),
     )
-    days = F.col("days")
-    middle = -(days + 1) / 2
-    slope = (F.col("moment") - middle * F.col("amount")) / (days * (days * days - 1) / 12)
-    # A slope over a few weeks is mostly noise, so it counts in proportion to its history.
-    return sums.withColumn("slope", slope * days / history_days).select(
-        "source", "slope", (F.col("amount") / days - F.col("slope") * middle).alias("intercept")
+
+    def over_all_days(power: int) -> Column:
+        return F.aggregate(
+            F.sequence("first_day", F.lit(-1)),
+            F.lit(0.0),
+            lambda so_far, day: so_far + _weight(day, half_life_weeks) * F.pow(day, power),
+        )
+
+    sums = sums.withColumns({f"days_{power}": over_all_days(power) for power in range(3)})
+    slope = F.expr("(days_0 * moment - days_1 * amount) / (days_0 * days_2 - days_1 * days_1)")
+    trust = F.least(-F.col("first_day") / _DAYS_TO_TRUST_A_SLOPE, F.lit(1))
+    return sums.withColumn("slope", slope * trust).selectExpr(
+        "source", "slope", "(amount - slope * days_1) / days_0 AS intercept"
     )
 
 
-def _fit_weekday_factors(past: DataFrame, history_days: int) -> Column:
+def _fit_weekday_factors(past: DataFrame, half_life_weeks: float) -> Column:
     """Seven factors with mean 1, shared by all sources because small ones are too noisy alone."""
-    amount = F.greatest("sales_amount", F.lit(0.0))
-    on_weekday = (F.sum(F.when(F.col("weekday") == day, amount).otherwise(0.0)) for day in range(7))
-    factors = (F.coalesce(F.try_divide(7 * each, F.sum(amount)), F.lit(1.0)) for each in on_weekday)
-    return past.where(F.col("day") >= -history_days).agg(F.array(*factors)).scalar()
+    amount = F.greatest("sales_amount", F.lit(0.0)) * _weight(F.col("day"), half_life_weeks)
+
+    def coverage(weekday: int) -> Column:
+        weeks = F.greatest(F.floor((weekday - F.min("day")) / 7), F.lit(1))
+        return 1 - _weight(-7 * weeks, half_life_weeks)
+
+    def level(weekday: int) -> Column:
+        """A source can start in mid-week, which leaves some weekdays a day short."""
+        sold = F.sum(F.when(F.col("weekday") == weekday, amount).otherwise(0.0))
+        return (sold * coverage(6) / coverage(weekday)).alias(f"level_{weekday}")
+
+    per_source = past.groupBy("source").agg(*map(level, range(7))).drop("source")
+    levels = per_source.agg(F.array(*map(F.sum, per_source.columns)).alias("levels"))
+    mean = F.aggregate("levels", F.lit(0.0), lambda so_far, each: so_far + each / 7)
+    factors = F.transform("levels", lambda each: F.coalesce(F.try_divide(each, mean), F.lit(1.0)))
+    return levels.select(factors).scalar()

@@ -1,9 +1,10 @@
 """Products to suggest to each buyer, learned from how all buyers move between products.
 
 A product's affinity to another is its share of the buyers who ordered the two one after the
-other. A candidate scores the summed affinities of what the customer already has, and equal scores
-go by the number of buyers. A tiny share, or that of a single buyer, is chance and counts as zero.
-That keeps the work linear in the orders: no customer is ever paired with the whole catalogue.
+other. A candidate scores its best affinity to anything that the customer already has, and equal
+scores go by the number of buyers. Someone who owns n products then finds their best k candidates
+among the first n + k neighbours of each. So every learned pair counts, and yet no customer is
+paired with the whole catalogue.
 """
 
 from datetime import date
@@ -18,8 +19,8 @@ from ordermill.plans.reuse import materialize
 from ordermill.plans.sequences import Sequences, row_number
 
 _OWNED = ["customer_number", "product_id"]
-# Affinities are whole millionths, so that their sums don't depend on the order of addition.
-_AFFINITY_UNIT = 1_000_000
+# Shares are taken of this many more buyers than were seen, so that one of one isn't certainty.
+_UNSEEN_MOVERS = 10
 _BLOCK = 1000
 
 
@@ -38,17 +39,17 @@ def recommend(bought: DataFrame, picks: int) -> DataFrame:
     """Each customer's best `picks` products among those that only others have bought."""
     owned = materialize(bought.select(*_OWNED).distinct())
     popularity = materialize(_popularity(owned))
-    related = join_lookup(owned, fit_affinities(bought), "product_id", _OWNED)
+    depths = owned.groupBy("customer_number").agg((F.count("*") + picks).alias("last"))
 
     offers = (
-        related.selectExpr("customer_number", "related_id AS product_id", "affinity")
-        .unionByName(_popular_offers(owned, popularity, picks).withColumn("affinity", F.lit(0)))
+        _related_offers(owned, depths, _neighbours(fit_affinities(bought), popularity))
+        .unionByName(_popular_offers(depths, popularity).withColumn("affinity", F.lit(0.0)))
         .unionByName(owned, allowMissingColumns=True)
     )
     # An owned product is the only kind of offer without an affinity, and rules itself out.
     candidates = (
         offers.groupBy(*_OWNED)
-        .agg(F.sum("affinity").alias("score"), F.every(F.isnotnull("affinity")).alias("is_new"))
+        .agg(F.max("affinity").alias("score"), F.every(F.isnotnull("affinity")).alias("is_new"))
         .where("is_new")
     )
     best_first = Window.partitionBy("customer_number").orderBy(F.desc("score"), "place")
@@ -59,9 +60,7 @@ def recommend(bought: DataFrame, picks: int) -> DataFrame:
     )
 
 
-def fit_affinities(
-    bought: DataFrame, least_share: float = 0.02, least_movers: int = 2
-) -> DataFrame:
+def fit_affinities(bought: DataFrame) -> DataFrame:
     """The `affinity` of each `product_id` to a `related_id`, where it isn't zero."""
     pairs = materialize(
         product_steps(bought)
@@ -72,13 +71,30 @@ def fit_affinities(
         "stack(2, one, other, other, one) AS (product_id, related_id)", "movers"
     )
     totals = both_ways.groupBy("product_id").agg(F.sum("movers").alias("all_movers"))
-    repeated = both_ways.where(F.col("movers") >= least_movers)
-    share = F.col("movers") / F.col("all_movers")
-    return (
-        join_lookup(repeated, totals, "product_id", ["product_id", "related_id"])
-        .where(share >= least_share)
-        .select("product_id", "related_id", F.floor(share * _AFFINITY_UNIT).alias("affinity"))
-    )
+    share = F.col("movers") / (F.col("all_movers") + _UNSEEN_MOVERS)
+    joined = join_lookup(both_ways, totals, "product_id", ["product_id", "related_id"])
+    return joined.select("product_id", "related_id", share.alias("affinity"))
+
+
+def _neighbours(affinities: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The affinities with each related product's `nearness` to the product, from 1."""
+    places = popularity.withColumnRenamed("product_id", "related_id")
+    placed = join_lookup(affinities, places, "related_id", ["product_id", "related_id"])
+    placed = materialize(placed.withColumn("distance", -F.col("affinity")))
+    in_order = Sequences.of(placed, ["product_id"], ["distance", "place"])
+    return in_order.with_columns(nearness=row_number()).rows.drop("distance", "place")
+
+
+def _related_offers(owned: DataFrame, depths: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The neighbours of each owned product, down to its customer's `last`.
+
+    Joining by tiers that double in size makes fewer than twice the rows that are needed.
+    """
+    tiers = F.explode(F.sequence(F.lit(0), F.floor(F.log2("last"))))
+    asked = join_lookup(owned, depths, "customer_number", _OWNED).withColumn("tier", tiers)
+    tiered = neighbours.withColumn("tier", F.floor(F.log2("nearness")))
+    related = join_lookup(asked, tiered, ["product_id", "tier"], _OWNED).where("nearness <= last")
+    return related.selectExpr("customer_number", "related_id AS product_id", "affinity")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -88,15 +104,13 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return placed.rows.drop("behind")
 
 
-def _popular_offers(owned: DataFrame, popularity: DataFrame, picks: int) -> DataFrame:
-    """Someone who owns n products finds `picks` new ones among the n + `picks` most popular.
+def _popular_offers(depths: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The most popular products, down to each customer's `last`.
 
     The places are listed in blocks, so that those of a house account are spread over tasks.
     """
     places = (
-        owned.groupBy("customer_number")
-        .agg((F.count("*") + picks).alias("last"))
-        .selectExpr("*", f"explode(sequence(1L, last, {_BLOCK})) AS first")
+        depths.selectExpr("*", f"explode(sequence(1L, last, {_BLOCK})) AS first")
         .repartition("customer_number", "first")
         .selectExpr("*", f"explode(sequence(first, least(first + {_BLOCK} - 1, last))) AS place")
     )

@@ -13,9 +13,9 @@ PAIR = ("product_id", "next_product_id")
 
 
 def purchases(stored: DataFrame) -> DataFrame:
-    """The orders that say who bought which product when."""
+    """The orders that say who bought which product when, read from the store only once."""
     complete = numbered(stored.where(F.isnotnull("created_at") & F.isnotnull("product_id")))
-    return complete.select("customer_number", "created_at", "order_id", "product_id")
+    return materialize(complete.select("customer_number", "created_at", "order_id", "product_id"))
 
 
 def product_steps(bought: DataFrame) -> DataFrame:

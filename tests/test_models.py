@@ -3,6 +3,8 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -111,6 +113,14 @@ def test_the_forecast_continues_a_trend_and_ignores_later_days(spark):
     assert amounts == {"Rising": rising, None: [0] * 28, "Returns": [0] * 28}
 
 
+def test_a_day_more_than_a_year_back_still_moves_the_forecast(spark):
+    steady = [(name, CUTOFF + timedelta(day), 100.0) for name in "AB" for day in range(-400, 0)]
+    first_days = [("A", CUTOFF - timedelta(401), 100.0), ("B", CUTOFF - timedelta(401), 5000.0)]
+    forecast = forecast_sales(frame(spark, steady + first_days, DAILY), CUTOFF, horizon_days=1)
+    amounts = dict(rows_of(forecast.select("source", "forecast_amount")))
+    assert 0.1 < abs(amounts["A"] - amounts["B"]) < 20
+
+
 def test_repeat_chances_beat_recency_and_the_overall_rate(spark, sample_dir):
     days = defaultdict(list)
     for order in dated_orders(sample_dir):
@@ -146,6 +156,28 @@ def test_recommendations_beat_the_bestsellers(spark, sample_dir):
     assert sum(pick[3] for pick in picks) > bestseller_hits
 
 
+def test_recommendations_equal_scoring_every_product_with_every_pair(spark, sample_dir):
+    histories, movers = defaultdict(list), defaultdict(Counter)
+    for order in sorted(dated_orders(sample_dir), key=itemgetter("created_at", "order_id")):
+        if order["product_id"] is not None and order["order_date"] < CUTOFF:
+            histories[order["customer_number"]].append(order["product_id"])
+    for history in histories.values():
+        steps = {step for step in pairwise(history) if step[0] != step[1]}
+        for one, other in steps | {step[::-1] for step in steps}:
+            movers[one][other] += 1
+    buyers = Counter(product for history in histories.values() for product in set(history))
+
+    expected = []
+    for number, history in histories.items():
+        scores = Counter()
+        for related in (movers[owned] for owned in set(history)):
+            everyone = related.total() + 10
+            scores |= Counter({product: count / everyone for product, count in related.items()})
+        ranked = sorted(buyers.keys() - history, key=lambda new: (-scores[new], -buyers[new], new))
+        expected += [(number, *pick) for pick in enumerate(ranked[:5], 1)]
+    assert_rows(predictions.recommend_products(spark, sample_dir).drop("ordered_later"), expected)
+
+
 @pytest.mark.usefixtures("large_data_plans")
 def test_everyone_gets_five_new_products_or_all_that_are_left(spark, awkward_dir):
     earlier, _ = products_by_customer(dated_orders(awkward_dir))
