@@ -1,9 +1,9 @@
 """Message templates learned from the board's logs.
 
 Words with a digit or a slash (ids, timings, URLs) are masked outright. Other variable words are
-learned: among messages that are alike, a position where many different words occur is a variable.
-As in Drain (He et al., 2017), messages are alike if they agree in length and first word; a second
-pass over those that agree in all other words finds variable first words.
+learned: where many messages agree in all words but one, that one is a variable. A second pass finds
+a second such word. A template always keeps more fixed words than it has learned variables, so
+different errors that merely look alike stay apart.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,10 @@ from ordermill.functions.key_values import keys_of
 from ordermill.functions.times import DAY, micros_between
 from ordermill.operators.app_logs import parse_app_logs
 from ordermill.plans.joins import join_lookup
-from ordermill.plans.reuse import materialize
+from ordermill.plans.reuse import materialize, with_columns_once
 
 VARIABLE = "<*>"
+_BEFORE_ERROR = "|"
 
 # These keys make up the template. The values of all others are parameters.
 _TEMPLATE_KEYS = ("level", "msg", "err")
@@ -30,13 +31,12 @@ def mine_templates(lines: DataFrame, least_variants: int = 5, new_within: int =
     """
     words = F.col("words")
     shapes = _merge_equal(_masked_lines(lines))
-    for anchor in (F.get(words, 0), F.slice(words, 2, F.size(words))):
-        shapes = _merge_equal(_mask_variable_words(shapes, anchor, least_variants))
+    for least_fixed in (2, 3):
+        shapes = _merge_equal(_mask_one_word(shapes, least_variants, least_fixed))
 
     logs_end = shapes.agg(F.max("last_seen")).scalar()
-    identity = F.to_json(F.struct("level", "parameters", "words"))
     return shapes.select(
-        F.substring(F.sha2(identity, 256), 1, 16).alias("template_id"),
+        F.substring(_identity(), 1, 16).alias("template_id"),
         "level",
         F.array_join(words, " ").alias("template"),
         "parameters",
@@ -52,7 +52,8 @@ def _masked_lines(lines: DataFrame) -> DataFrame:
     """A line that isn't pairs, such as part of a stack trace, is its own message."""
     events = parse_app_logs(lines.where(F.col("line") != ""), _TEMPLATE_KEYS)
     is_valid, line = F.col("is_valid"), F.col("line")
-    text = F.when(is_valid, F.concat_ws(" | ", "msg", F.nullif("err", F.lit("")))).otherwise(line)
+    message = F.concat_ws(f" {_BEFORE_ERROR} ", "msg", F.nullif("err", F.lit("")))
+    text = F.when(is_valid, message).otherwise(line)
     masked = F.regexp_replace(text, _MASKED_WORD, VARIABLE)
     other_keys = F.array_except(keys_of(line), F.lit(list(_TEMPLATE_KEYS)))
     return events.select(
@@ -77,22 +78,28 @@ def _merge_equal(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _mask_variable_words(shapes: DataFrame, anchor: Column, least_variants: int) -> DataFrame:
-    """Mask the positions that vary among messages of equal length that agree in `anchor`."""
-    family = F.xxhash64("level", "parameters", F.size("words"), anchor)
-    grouped = shapes.withColumn("family", family)
-    variables = (
-        grouped.where(F.size("words") > 1)
-        .select("family", F.posexplode("words"))
-        .groupBy("family", "pos")
-        .agg(F.count_distinct("col").alias("variants"))
-        .where(F.col("variants") >= least_variants)
-        .groupBy("family")
-        # No longer than one message.
-        .agg(F.collect_list("pos").alias("positions"))
+def _mask_one_word(shapes: DataFrame, least_variants: int, least_fixed: int) -> DataFrame:
+    """Mask each message's most varied word, if `least_fixed` other words stay as they are."""
+    shapes = shapes.withColumn("shape", _identity())
+    # Hashes are combined by xor, so that any one word can be taken out of a message's hash again.
+    placed = F.transform("words", lambda word, pos: F.xxhash64(pos, word))
+    kind = F.xxhash64("level", "parameters", F.size("words"))
+    whole = F.aggregate(placed, kind, lambda so_far, word: so_far.bitwiseXOR(word))
+    fixed = F.size(F.filter("words", lambda word: ~word.isin(VARIABLE, _BEFORE_ERROR)))
+    slots = (
+        with_columns_once(shapes, whole=whole, fixed=fixed)
+        .select("shape", "whole", "fixed", F.posexplode("words"))
+        .where(F.col("fixed") - (F.col("col") != VARIABLE).cast("int") >= least_fixed)
+        .select("shape", "pos", F.expr("whole ^ xxhash64(pos, col) AS family"))
     )
+    families = slots.groupBy("family").count().where(F.col("count") >= least_variants)
+    varied = join_lookup(slots, families, "family", ["shape"]).groupBy("shape")
+    variables = varied.agg(F.max_by("pos", F.struct("count", "pos")).alias("variable"))
     masked = F.transform(
-        "words",
-        lambda word, pos: F.when(F.array_contains("positions", pos), VARIABLE).otherwise(word),
+        "words", lambda word, pos: F.when(pos == F.col("variable"), VARIABLE).otherwise(word)
     )
-    return join_lookup(grouped, variables, "family", ["words"], "left").withColumn("words", masked)
+    return shapes.join(variables, "shape", "left").withColumn("words", masked)
+
+
+def _identity() -> Column:
+    return F.sha2(F.to_json(F.struct("level", "parameters", "words")), 256)
