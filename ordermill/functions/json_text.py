@@ -15,6 +15,8 @@ _STRICT = {
 }
 _UP_TO_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_MARK = "frame_mark"
+MARK_FIELD = f"{_MARK}: string"
 
 
 def utf8_text(payload: str) -> Column:
@@ -30,27 +32,36 @@ def nan_as_null(text: Column) -> Column:
 def quote_numbers(text: Column, names: Sequence[str]) -> Column:
     """Quote the numbers of the named fields, so that they are read as they were written.
 
-    Spark would otherwise read 12345678.0 into a string as '1.2345678E7'.
+    Spark would otherwise read 12345678.0 into a string as '1.2345678E7'. Fields of these names
+    inside nested objects are quoted too.
     """
     any_name = "|".join(map(re.escape, names))
     return F.regexp_replace(text, rf'("(?:{any_name})"\s*+:\s*+)({NUMBER})', '$1"$2"')
 
 
-def parse_framed(text: Column, object_type: str) -> Column:
-    """Parse JSON text as a struct or map type; `framed_object` takes the result apart.
+def parse_framed(payload: str, texts: Sequence[Column], object_type: str) -> Column:
+    """Parse spellings of the named payload as objects; `framed_object` takes the result apart.
 
-    `from_json` stops after the first value and ignores whatever follows it. Parsing the text
-    inside a frame, whose end must be reached, shows whether it is one value and no more.
+    `from_json` stops after the first value and ignores whatever follows it. So the texts are parsed
+    as one array, between marks that hold the payload's hash. No payload can contain its own hash,
+    so the marks come back in place only if each text is one value and no more. The `object_type`
+    is a map, or a struct that includes the `MARK_FIELD`.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
-    return F.from_json(framed, f"items array<{object_type}>, closed boolean, fault string", _STRICT)
-
-
-def framed_object(frame: Column) -> Column:
-    """The object found by `parse_framed`; null unless it was complete, alone and well typed."""
-    items = frame["items"]
-    alone = (F.size(items) == 2) & F.get(items, 1).isNull()
-    return F.when(frame["fault"].isNull() & frame["closed"] & alone, F.get(items, 0))
+    digest = F.md5(payload)
+    mark = F.concat(F.lit(f'{{"{_MARK}":"'), digest, F.lit('"}'))
+    items = (F.concat(F.lit(","), text, F.lit(",")) for text in texts)
+    framed = F.call_function("concat_ws", mark, F.lit('{"items":['), *items, F.lit("]}"))
+    parsed = F.from_json(framed, f"items array<{object_type}>, fault string", _STRICT)
+    return F.struct(parsed.alias("parsed"), digest.alias("digest"))
+
+
+def framed_object(frame: Column, texts: int = 1, number: int = 0) -> Column:
+    """One of the objects in a frame; null unless all were complete, alone and well typed."""
+    items = frame["parsed"]["items"]
+    is_intact = frame["parsed"]["fault"].isNull() & (F.size(items) == 2 * texts + 1)
+    for place in range(0, 2 * texts + 1, 2):
+        is_intact &= F.get(items, place)[_MARK] == frame["digest"]
+    return F.when(is_intact, F.get(items, 2 * number + 1))
 
 
 def json_object(*fields: Column | str) -> Column:

@@ -12,7 +12,8 @@ _PART_NAMES = ("scheme", "opaque", "host", "path", "query", "fragment")
 
 _CONTROL_BEFORE_FRAGMENT = r"\A[^#\x00-\x1f\x7f]*+[\x00-\x1f\x7f]"
 # The port follows the last colon that is outside the user name and an IPv6 address.
-_BAD_HOST = r"[ %]|:\d*+[^:@\]]++\z"
+_IPV6_ADDRESS = r"(?<=//|@)\[[^\]@]*+\]"
+_BAD_PORT = r":\d*+[^:@]++\z"
 _BAD_ESCAPE = r"%(?!\p{XDigit}{2})"
 
 _NEEDS_ESCAPE = r'[ "<>\\^`{|}]|[^\x00-\x7f]'
@@ -35,7 +36,8 @@ def is_invalid_url(url: Column, parts: Column) -> Column:
     return (
         url.rlike(_CONTROL_BEFORE_FRAGMENT)
         | ((parts["scheme"] == "") & parts["path"].rlike(r"\A[^/:]*+:"))
-        | parts["host"].rlike(_BAD_HOST)
+        | parts["host"].rlike("[ %]")
+        | F.regexp_replace(parts["host"], _IPV6_ADDRESS, "").rlike(_BAD_PORT)
         | parts["path"].rlike(_BAD_ESCAPE)
         | parts["fragment"].rlike(_BAD_ESCAPE)
     )

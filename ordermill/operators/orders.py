@@ -20,7 +20,8 @@ from ordermill.schemas import AMOUNT_FIELDS, WIRE_FIELDS
 # half the time of a JSON parser, which is left with the other messages.
 _PLAIN_VALUE = rf'(?:"[^",\\\x00-\x1f]*+"|{json_text.NUMBER}|null|NaN)'
 _PLAIN_LAYOUT = r"\A\{" + ", ?".join(f'"{name}": ?{_PLAIN_VALUE}' for name in WIRE_FIELDS) + r"\}\z"
-_WIRE_STRUCT = "struct<" + ", ".join(f"{name}: string" for name in WIRE_FIELDS) + ">"
+_WIRE_TEXTS = ", ".join(f"{name}: string" for name in WIRE_FIELDS)
+_WIRE_STRUCT = f"struct<{_WIRE_TEXTS}, {json_text.MARK_FIELD}>"
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def parse_order_json(messages: DataFrame) -> DataFrame:
         members=F.col("plain_members"),
         frame=F.when(F.isnull("plain_members"), _parse_payload(_WIRE_STRUCT)),
     )
-    parsed = parsed.withColumn("object", json_text.framed_object(F.col("frame")))
+    quoted, as_sent = (json_text.framed_object(F.col("frame"), 2, number) for number in (0, 1))
+    parsed = parsed.withColumns({"object": quoted, "sent": as_sent})
     return _flatten_fields(parsed, messages.columns)
 
 
@@ -50,7 +52,7 @@ def with_field_names(messages: DataFrame) -> DataFrame:
     parsed = with_columns_once(
         _with_plain_members(messages), is_plain=is_plain, frame=F.when(~is_plain, frame)
     )
-    found = F.array_distinct(F.map_keys(json_text.framed_object(F.col("frame"))))
+    found = F.array_distinct(F.map_keys(json_text.framed_object(F.col("frame"), 2)))
     names = F.when(F.col("is_plain"), F.lit(list(WIRE_FIELDS))).otherwise(found)
     return parsed.select(*messages.columns, names.alias("field_names"))
 
@@ -85,6 +87,11 @@ def is_on_time() -> Column:
     return F.coalesce(micros_between("created_at", "msg_time") <= HOUR, F.lit(False))
 
 
+def message_extent() -> list[Column]:
+    """Aggregates: the number of `messages`, and the `newest` of their times in microseconds."""
+    return [F.count("*").alias("messages"), F.max(F.unix_micros("msg_time")).alias("newest")]
+
+
 def with_dead_letter_reason(orders: DataFrame) -> DataFrame:
     """Add `reason` to typed messages: the first thing that makes one unusable, else null."""
     reason = (
@@ -116,8 +123,11 @@ def _with_plain_members(messages: DataFrame) -> DataFrame:
 
 
 def _parse_payload(object_type: str) -> Column:
+    """The payload with its numbers quoted and, if it may hold a nested object, also as sent."""
     text = json_text.nan_as_null(json_text.utf8_text("payload"))
-    return json_text.parse_framed(json_text.quote_numbers(text, WIRE_FIELDS), object_type)
+    may_nest = F.locate("{", json_text.utf8_text("payload"), 2) > 0
+    texts = [json_text.quote_numbers(text, WIRE_FIELDS), F.when(may_nest, text).otherwise("null")]
+    return json_text.parse_framed("payload", texts, object_type)
 
 
 def _flatten_fields(parsed: DataFrame, passed_through: list[str]) -> DataFrame:
@@ -127,7 +137,8 @@ def _flatten_fields(parsed: DataFrame, passed_through: list[str]) -> DataFrame:
         for index, name in enumerate(WIRE_FIELDS)
     )
     values = (
-        f"""CASE WHEN members IS NULL THEN object.{name}
+        f"""CASE WHEN substr(sent.{name}, 1, 1) IN ('{{', '[') THEN sent.{name}
+                 WHEN members IS NULL THEN object.{name}
                  WHEN {name} NOT IN ('null', 'NaN') THEN replace({name}, '"') END AS {name}"""
         for name in WIRE_FIELDS
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.json_text import framed_object, parse_framed, utf8_text
+from ordermill.functions.json_text import MARK_FIELD, framed_object, parse_framed, utf8_text
 from ordermill.functions.times import utc_date
 from ordermill.operators.links import score_label
 from ordermill.plans.reuse import materialize, with_columns_once
@@ -16,7 +16,7 @@ BODY_HEAD_BYTES = 1024
 # A string field would accept any JSON value, so texts are read as variants and their type checked.
 _LINK_LIST = (
     "struct<Links: array<struct<"
-    "ID: bigint, Rank: bigint, Points: bigint, URL: variant, Title: variant>>>"
+    f"ID: bigint, Rank: bigint, Points: bigint, URL: variant, Title: variant>>, {MARK_FIELD}>"
 )
 
 
@@ -33,7 +33,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     `links` is null unless the answer is a readable list. Missing values become 0 or empty text.
     """
     is_list = (F.col("route") == LIST_ROUTE) & _is_success()
-    frame = F.when(is_list, parse_framed(utf8_text("body"), _LINK_LIST))
+    frame = F.when(is_list, parse_framed("body", [utf8_text("body")], _LINK_LIST))
     parsed = with_columns_once(responses, frame=frame)
     parsed = parsed.withColumn("document", framed_object(F.col("frame")))
 

@@ -21,7 +21,9 @@ WITH trimmed AS (
                 WHEN regexp_matches(before_fragment, '[\x00-\x1f\x7f]')
                   OR scheme = '' AND contains(split_part(rest, '/', 1), ':')
                   OR regexp_matches(host, '[ %]')
-                  OR regexp_matches(regexp_extract(host, ':([^:@\]]*)$', 1), '\D')
+                  OR regexp_matches(regexp_extract(
+                         regexp_replace(host, '(^|@)\[[^\]@]*\]', '\1', 'g'), ':([^:@]*)$', 1
+                     ), '\D')
                   OR '%' IN regexp_replace(path || '#' || fragment, '%[[:xdigit:]]{2}', '', 'g')
                 THEN 'invalid url'
            END AS problem,

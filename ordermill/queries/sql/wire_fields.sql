@@ -6,7 +6,8 @@ WITH objects AS (
     FROM message_text
 ), picked AS (
     SELECT *, [
-        CASE WHEN (object -> name)::VARCHAR <> 'NaN' THEN object ->> name END
+        CASE WHEN json_type(object -> name) IN ('OBJECT', 'ARRAY') THEN text ->> name
+             WHEN (object -> name)::VARCHAR <> 'NaN' THEN object ->> name END
         FOR name IN ['order_id', 'created_at', 'discount', 'product_id', 'quantity', 'subtotal',
                      'tax', 'total', 'customer_id']
     ] AS field

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import parse_amount, whole_number
 from ordermill.functions.times import parse_instant
 from ordermill.operators import orders
+from ordermill.operators.order_history import redeliveries
+from ordermill.operators.reconciliation import reconcile_days
+from ordermill.operators.sales_reports import top_products
 from ordermill.schemas import ORDER, ORDER_COLUMNS, WIRE_FIELDS
-from tests.builders import at, evaluate, frame, messages, order_payload
+from tests.builders import at, customers, evaluate, frame, messages, order_payload
 from tests.comparison import assert_rows, rows_of
 
 
@@ -37,6 +40,9 @@ def test_only_one_complete_object_is_an_object(spark):
         b'{"order_id": 1} x',
         b'{"order_id": 1}}',
         b'{"order_id": 1}]}',
+        b'{"order_id":1,"total":5},null],"x":[1',
+        b'{}],"items":[{"frame_mark":"x"},{"order_id":1}',
+        b'{},{":1}',
         b'{"order_id": 1}{"order_id": 2}',
         b'{"order_id": 1},{"order_id": 2}',
         b"{'order_id': 1}",
@@ -46,7 +52,7 @@ def test_only_one_complete_object_is_an_object(spark):
         order_payload() + b"x",
     ]
     assert set(parsed(spark, not_objects, "is_object", *WIRE_FIELDS)) == {(False, *[None] * 9)}
-    objects = [b"{}", b' \n{"a": [NaN]}\r\n', b'{"fault": "x", "closed": 1}', order_payload()]
+    objects = [b"{}", b' \n{"a": [NaN]}\r\n', b'{"fault": "x", "frame_mark": 1}', order_payload()]
     assert set(parsed(spark, objects, "is_object")) == {(True,)}
 
 
@@ -70,6 +76,8 @@ def test_field_text_is_the_same_in_the_usual_layout_and_in_any_other(spark):
         rb'"\u00e9\n"': "é\n",
         b'"a\xffb"': "a\ufffdb",
         b'{"a": [1, 2]}': '{"a":[1,2]}',
+        b'{"total": 2, "k": 3}': '{"total":2,"k":3}',
+        b'[{"tax": 1.5}]': '[{"tax":1.5}]',
     }
     template = order_payload(order_id="?", customer_id="?")
     other_layout = b'{ "customer_id" :"?" ,"order_id":\n"?"}'
@@ -198,3 +206,17 @@ def test_encoding_and_typing_restore_an_order_but_for_amounts_that_json_lacks(sp
     typed = orders.type_orders(encoded.select(F.col("payload").cast("binary")))
     restored = ("3", None, None, 0, None, None, None, 1.0, None)
     assert_rows(typed.select(*ORDER_COLUMNS), [plain, awkward, restored])
+
+
+def test_an_outsized_correction_hides_none_of_the_amount_that_it_replaces(spark):
+    typed = orders.type_orders(messages(spark, [order_payload(total=n) for n in (2e15, 1e40)]))
+    assert rows_of(redeliveries(typed).select("excess_amount")) == [(2e15,)]
+    days = reconcile_days(typed, customers(spark, ("7", "A", None)))
+    assert rows_of(days.select("superseded_amount", "stored_amount")) == [(2e15, 1e40)]
+
+
+def test_a_category_whose_sales_cancel_out_has_no_shares(spark):
+    sold = list(zip("abc", (0.1, 0.2, -0.3), (1, 1, -1)))
+    stored = frame(spark, sold, "product_id string, total double, quantity int")
+    products = stored.selectExpr("product_id", "'toys' AS category", "'' AS title")
+    assert rows_of(top_products(stored, products).select("category_share")) == [(None,)] * 3
