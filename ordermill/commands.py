@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.jobs import board, changelog, logs, orders, publish
 from ordermill.jobs.customers import CustomerTable
+from ordermill.operators.orders import type_orders
 from ordermill.settings import Settings, SettingsError
 from ordermill.sinks.order_store import ParquetOrderStore
 from ordermill.sources.files import read_lines
+from ordermill.streaming.held_orders import HeldOrderSales
 from ordermill.streaming.hourly_sales import HourlySales
 from ordermill.streaming.lag import LagMonitor
 from ordermill.streaming.latest_sales import LatestOrderSales
@@ -16,12 +18,14 @@ from ordermill.streaming.logs import ErrorCounts, FailureAlerts
 from ordermill.streaming.redeliveries import DistinctOrders
 from ordermill.streaming.runner import supervise
 from ordermill.streaming.sessions import CustomerSessions
+from ordermill.streaming.text_logs import TextLogs
 from ordermill.streaming.votes import EarlyVotes, VoteTally
 
 # The jobs of the `follow` command, each with the inputs that it takes.
 STREAMING_JOBS = {
     "hourly_sales": (HourlySales, "orders", "customers"),
     "latest_order_sales": (LatestOrderSales, "orders", "customers"),
+    "held_order_sales": (HeldOrderSales, "orders", "customers"),
     "distinct_orders": (DistinctOrders, "orders"),
     "customer_sessions": (CustomerSessions, "orders"),
     "failure_alerts": (FailureAlerts, "access_logs"),
@@ -55,6 +59,15 @@ class Commands:
         """Publish the whole order store to the named topic, for a new consumer to replay."""
         publish.republish_orders(self._stored_orders(), self.settings.topic(topic))
 
+    def seed_store(self, source: str) -> None:
+        """Load a Parquet table of existing orders into the order store."""
+        orders.seed_store(self.spark.read.parquet(source), self.settings.store(self.spark))
+
+    def merge_store(self, source: str, batch_id: int) -> None:
+        """Merge a Parquet table of order messages into the store, while no consumer is running."""
+        store, rejects = self.settings.store(self.spark), self.settings.output("keyless_messages")
+        orders.store_orders(type_orders(self.spark.read.parquet(source)), store, rejects, batch_id)
+
     def consume(self, catch_up: bool = False, record_lag: bool = False) -> None:
         """Feed the order store and the sales changelog from the order topic."""
         consumer = self.settings.consumer(self.spark, catch_up)
@@ -70,6 +83,12 @@ class Commands:
         table = job_class(self.spark, self.settings.output(job))
         supervise(table.start(*map(self._input, inputs), self.settings.schedule(catch_up)))
 
+    def follow_text_logs(self, catch_up: bool = False) -> None:
+        """Number and ingest the lines of plain text access and board logs as their files arrive."""
+        job = TextLogs(self.spark, self.settings.output("text_logs"))
+        folders = self.settings.required("text_logs")
+        supervise(job.start(schedule=self.settings.schedule(catch_up), **folders))
+
     def screen_orders(self) -> None:
         """Split the order topic into usable orders and dead letters."""
         orders.screen_messages(self._messages(), self.settings.output("screened_orders"))

@@ -1,5 +1,6 @@
 """Batch jobs: they apply the operators and write the results to topics and tables.
 
 A job that writes a table takes a `batch_id`. Give each delivery of input its own number; running
-a job again with the same number replaces what it wrote.
+a job again with the same number replaces what it wrote to tables and leaves a folder topic as it
+is. A Kafka topic gets the messages again.
 """

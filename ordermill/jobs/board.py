@@ -25,7 +25,7 @@ def post_links(
     """
     judged = links.encode_posts(links.validate_links(submissions.distinct()))
     rejects = BatchTable(judged.sparkSession, rejects_path, REJECTED_POST)
-    return _route(judged, topic, rejects, batch_id)
+    return _route(judged, "posts", topic, rejects, batch_id)
 
 
 def post_votes(votes: DataFrame, topic: Topic, rejects_path: str, batch_id: int = 0) -> DataFrame:
@@ -35,7 +35,7 @@ def post_votes(votes: DataFrame, topic: Topic, rejects_path: str, batch_id: int
     """
     judged = links.encode_votes(links.validate_votes(votes.distinct()))
     rejects = BatchTable(judged.sparkSession, rejects_path, REJECTED_VOTE)
-    return _route(judged, topic, rejects, batch_id)
+    return _route(judged, "votes", topic, rejects, batch_id)
 
 
 def rank_link_lists(answers: DataFrame, rejects_path: str, batch_id: int = 0) -> DataFrame:
@@ -47,8 +47,10 @@ def rank_link_lists(answers: DataFrame, rejects_path: str, batch_id: int = 0) ->
     return responses.rank_links(decoded)
 
 
-def _route(judged: DataFrame, topic: Topic, rejects: BatchTable, batch_id: int) -> DataFrame:
+def _route(
+    judged: DataFrame, kind: str, topic: Topic, rejects: BatchTable, batch_id: int
+) -> DataFrame:
     judged = materialize(judged)
     rejects.append(judged.where(~links.is_accepted()), batch_id)
-    topic.publish(judged.where(links.is_accepted()))
+    topic.publish(judged.where(links.is_accepted()), delivery=f"{kind}-{batch_id}")
     return judged

@@ -35,7 +35,7 @@ class CustomerTable(KeyedTable):
 
     def seed(self, records: DataFrame) -> None:
         """Load the customer file in use, choosing one record of a customer who is listed twice."""
-        self.upsert(customers.best_records(records), SEED_BATCH)
+        self.load(customers.best_records(records))
         unplaced = records.selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS line_no")
         self._set_aside(customers.with_customer_number(unplaced), SEED_BATCH)
 

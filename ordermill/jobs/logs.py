@@ -1,6 +1,6 @@
 """Turning raw log lines into typed tables, with a quarantine for lines that don't fit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.access_logs import parse_access_logs
@@ -18,15 +18,25 @@ EVENT = (
 )
 
 
+def request_table(spark: SparkSession, path: str) -> ScreenedTable:
+    """The web servers' requests, and the lines that are none."""
+    return ScreenedTable(spark, path, REQUEST, LINE)
+
+
+def event_table(spark: SparkSession, path: str) -> ScreenedTable:
+    """The board's events, and the lines that are none."""
+    return ScreenedTable(spark, path, EVENT, TIMED_LINE)
+
+
 def ingest_access_logs(lines: DataFrame, path: str, batch_id: int = 0) -> ScreenedTable:
     """Write web server log lines to a request table."""
-    table = ScreenedTable(lines.sparkSession, path, REQUEST, LINE)
+    table = request_table(lines.sparkSession, path)
     table.append(parse_access_logs(lines), F.isnotnull("ts"), batch_id)
     return table
 
 
 def ingest_app_logs(lines: DataFrame, path: str, batch_id: int = 0) -> ScreenedTable:
     """Write the board's key=value log lines, which carry a `logged_at`, to an event table."""
-    table = ScreenedTable(lines.sparkSession, path, EVENT, TIMED_LINE)
+    table = event_table(lines.sparkSession, path)
     table.append(parse_events(lines), F.col("is_valid"), batch_id)
     return table

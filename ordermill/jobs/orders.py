@@ -1,34 +1,52 @@
 """Keeping the order store: merging messages into it, screening them, and archiving it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import sum_finite
 from ordermill.functions.times import month_label, utc_date
-from ordermill.operators.orders import has_order_id, type_orders, with_dead_letter_reason
+from ordermill.operators.orders import (
+    has_order_id,
+    message_extent,
+    type_orders,
+    with_dead_letter_reason,
+)
 from ordermill.plans.reuse import cached
 from ordermill.schemas import ENVELOPE, MESSAGE, ORDER, ORDER_COLUMNS, RECEIVED_ORDER
 from ordermill.sinks.order_store import OrderStore
 from ordermill.sinks.tables import BatchTable, ScreenedTable
+from ordermill.sinks.writers import current_writer
 
 DEAD_LETTER = f"{ENVELOPE}, reason string, payload binary"
 UNDATED = "undated"
 
 
+def seed_store(orders: DataFrame, store: OrderStore) -> None:
+    """Load existing orders into the store, after making sure that each has an id of its own."""
+    per_id = orders.groupBy("order_id").count()
+    if not per_id.where((F.col("count") > 1) | F.isnull("order_id")).isEmpty():
+        raise ValueError("every order of a seed needs an order_id that no other has")
+    store.seed(orders.select(*ORDER_COLUMNS))
+
+
 def store_orders(
     orders: DataFrame, store: OrderStore, rejects_path: str, batch_id: int = 0
-) -> None:
-    """Upsert typed messages into the store, and set those without an order id aside as sent."""
-    rejects = keyless_messages(orders.sparkSession, rejects_path)
+) -> tuple[int, int | None]:
+    """Upsert typed messages into the store, and set those without an order id aside as sent.
+
+    Returns the number of all messages and the newest of their times, in microseconds.
+    """
+    rejects, seen = keyless_messages(orders.sparkSession, rejects_path), Observation()
     lean = orders.withColumn("payload", F.when(~has_order_id(), F.col("payload")))
     with cached(lean):
         store.upsert(lean.where(has_order_id()), batch_id)
-        rejects.append(lean.where(~has_order_id()), batch_id)
+        rejects.append(lean.observe(seen, *message_extent()).where(~has_order_id()), batch_id)
+    return seen.get["messages"], seen.get["newest"]
 
 
 def keyless_messages(spark: SparkSession, path: str) -> BatchTable:
-    """The table of messages that couldn't be stored for lack of an order id."""
-    return BatchTable(spark, path, MESSAGE)
+    """The current writer's table of messages that couldn't be stored for lack of an order id."""
+    return BatchTable(spark, f"{path}/writer={current_writer(spark)}", MESSAGE)
 
 
 def screen_messages(messages: DataFrame, path: str, batch_id: int = 0) -> ScreenedTable:

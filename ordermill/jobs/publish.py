@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.csv_lines import check_lines, parse_lines
 from ordermill.operators.order_history import undelivered_orders
-from ordermill.operators.orders import encode_orders
+from ordermill.operators.orders import encode_orders, has_order_id
 from ordermill.plans.reuse import materialize
 from ordermill.schemas import LINE, LINE_POSITION, WIRE_FIELDS
 from ordermill.sinks.tables import BatchTable
@@ -33,15 +33,14 @@ def publish_order_files(
     rejects_path: str,
     file_format: str = "text",
     batch_id: int = 0,
-    keep_line_order: bool = True,
 ) -> PublishReport:
     """Publish each well-formed line of the order files at `path` as one message.
 
     Cells are sent as they stand, since judging them is the consumer's task. Malformed lines go to
     the table at `rejects_path` with their file name and line number.
 
-    With `keep_line_order` the lines of an order are sent in the order of file name and line number,
-    so that a correction arrives after its original. That costs the job's only shuffle.
+    One task sends all lines of an order, by file name and line number, so that a correction arrives
+    after its original. Lines without an order id are spread over all tasks.
     """
     lines = read_lines(spark, path, file_format)
     counts, is_well_formed = Observation(), F.col("is_well_formed")
@@ -52,10 +51,10 @@ def publish_order_files(
     )
     BatchTable(spark, rejects_path, LINE).append(checked.where(~is_well_formed), batch_id)
 
-    orders = parse_lines(lines, WIRE_FIELDS)
-    if keep_line_order:
-        orders = orders.orderBy("order_id", *LINE_POSITION)
-    topic.publish(encode_orders(orders))
+    sender = F.when(has_order_id(), F.hash("order_id")).otherwise(F.hash(*LINE_POSITION))
+    orders = parse_lines(lines, WIRE_FIELDS).repartition(sender)
+    in_order = orders.sortWithinPartitions(*LINE_POSITION)
+    topic.publish(encode_orders(in_order), delivery=f"order-files-{batch_id}")
 
     report = PublishReport(**counts.get)
     log.info("published %d orders and set %d lines aside", report.published, report.set_aside)

@@ -26,8 +26,26 @@ def customer_groups(customers: DataFrame) -> DataFrame:
     An order counts once per listing. Multiplying by this count gives the sums of a join to the
     raw records without ever producing its repeated rows.
     """
-    listed = numbered(customers).groupBy("customer_number", *SALES_GROUP)
-    return listed.agg(F.count("*").alias("listings"))
+    return groups_by_key(customers, "number").withColumnRenamed("customer_key", "customer_number")
+
+
+def with_customer_key(rows: DataFrame, matching: str) -> DataFrame:
+    """Add the `customer_key` on which orders meet customers; null for an id that matches nothing.
+
+    With `matching` 'number' it is the customer number. With 'text' it is the id just as it is, for
+    shops whose ids look like 'C-17'.
+    """
+    customer_id = F.col("customer_id")
+    keys = {"number": whole_number(customer_id), "text": F.nullif(customer_id, F.lit(""))}
+    if matching not in keys:
+        raise ValueError(f"customer ids can be matched by {' or '.join(keys)}, not by {matching}")
+    return with_columns_once(rows, customer_key=keys[matching])
+
+
+def groups_by_key(customers: DataFrame, matching: str) -> DataFrame:
+    """Like `customer_groups`, per `customer_key`."""
+    keyed = with_customer_key(customers, matching).where(F.isnotnull("customer_key"))
+    return keyed.groupBy("customer_key", *SALES_GROUP).agg(F.count("*").alias("listings"))
 
 
 def parse_customer_exports(lines: DataFrame) -> DataFrame:

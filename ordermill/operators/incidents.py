@@ -1,6 +1,6 @@
 """Times when the site failed or fell silent, found in its valid requests."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import MINUTE, SECOND, floor_to, micros_between, shift
@@ -35,6 +35,42 @@ def outage_periods(requests: DataFrame, bad_share: float = 0.25) -> DataFrame:
     )
 
 
+def incident_reports(requests: DataFrame, responses: DataFrame, errors: DataFrame) -> DataFrame:
+    """Each outage with the backend `responses` and the board's `errors` of the same time.
+
+    Outages are whole minutes, so both are counted per minute and need no join on a range of time.
+    """
+    periods = materialize(outage_periods(requests))
+    step = F.explode(F.sequence(F.lit(0), F.col("minute_count") - 1))
+    minutes = periods.withColumn("step", step).select(
+        "period_start", shift("period_start", F.col("step") * MINUTE).alias("minute")
+    )
+
+    def per_period(rows: DataFrame, time: str, name: str, counts: Column) -> DataFrame:
+        """All rows, those that count, the `name` with most of these, and its number of them."""
+        per_minute = rows.groupBy(floor_to(time, MINUTE).alias("minute"), name).agg(
+            F.count("*").alias("rows"), F.count_if(counts).alias("counted")
+        )
+        during = join_lookup(materialize(per_minute), minutes, "minute", [name])
+        per_name = during.groupBy("period_start", name).agg(
+            F.sum("rows").alias("rows"), F.sum("counted").alias("counted")
+        )
+        leader = F.min(F.when(F.col("counted") > 0, F.struct(-F.col("counted"), name)))[name]
+        figures = F.sum("rows"), F.sum("counted"), leader, F.max("counted")
+        return per_name.groupBy("period_start").agg(*figures)
+
+    has_failed = F.isnull("status") | ~F.col("status").between(200, 299)
+    calls = per_period(responses, "received_at", "backend", has_failed).toDF(
+        "period_start", "backend_calls", "backend_failures", "worst_backend", "worst_failures"
+    )
+    lines = per_period(errors, "logged_at", "msg", F.isnotnull("msg")).toDF(
+        "period_start", "error_lines", "named_lines", "top_error", "top_error_lines"
+    )
+    outages = periods.select("period_start", "period_end", "requests", "failures")
+    reports = outages.join(calls, "period_start", "left").join(lines, "period_start", "left")
+    return reports.drop("worst_failures", "named_lines").fillna(0)
+
+
 def silences(requests: DataFrame, longer_than: int = 5 * MINUTE) -> DataFrame:
     """The gaps between a server's requests, and how many requests the others served meanwhile."""
     bucket = floor_to("ts", longer_than).alias("bucket")

@@ -4,13 +4,18 @@ Every message counts here, also a redelivery, and it counts once for each listin
 A changelog row holds its group's whole total so far, so changelog rows are never added up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import end_of_day, utc_date
-from ordermill.operators.customers import customer_groups, numbered
+from ordermill.operators.customers import (
+    customer_groups,
+    groups_by_key,
+    numbered,
+    with_customer_key,
+)
 from ordermill.operators.orders import type_orders
 from ordermill.plans.joins import join_lookup, join_null_safe, join_stream
 from ordermill.schemas import POSITION, SALES_GROUP
@@ -28,18 +33,18 @@ def sum_over_listings(value: str) -> Column:
     return F.sum(F.col(value) * F.col("listings"))
 
 
-def orders_by_group(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def orders_by_group(orders: DataFrame, customers: DataFrame, matching: str = "number") -> DataFrame:
     """The `order_count` and summed `amount` per source and state; null if no order has a total.
 
     Orders are summed per customer first, so a house account reaches the join as a single row.
     """
     per_customer = (
-        numbered(orders)
-        .groupBy("customer_number")
+        with_customer_key(orders, matching)
+        .groupBy("customer_key")
         .agg(F.count("*").alias("orders"), F.sum("total").alias("amount"))
     )
     return (
-        per_customer.join(customer_groups(customers), "customer_number")
+        per_customer.join(groups_by_key(customers, matching), "customer_key")
         .groupBy(*SALES_GROUP)
         .agg(
             sum_over_listings("orders").alias("order_count"),
@@ -55,15 +60,37 @@ def sales_by_source_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def running_sales(
-    orders: DataFrame, customers: DataFrame, hot_customers: Sequence[int] | None = None
+    orders: DataFrame,
+    customers: DataFrame,
+    recent_messages: Callable[[], DataFrame] | None = None,
+    matching: str = "number",
 ) -> DataFrame:
     """`sales_by_source_state` for a stream, which can aggregate only once and so must join first.
 
-    Naming the `hot_customers` makes that join cheaper if the customers are too many to broadcast.
+    If the customers are too many to broadcast, the topic's `recent_messages` show which are hot.
+    One more row, where `is_tally`, counts all `messages` so far and those `unmatched` by any
+    customer, and has their `newest` time in microseconds.
     """
-    members = customer_groups(customers)
-    joined = join_stream(numbered(orders), members, "customer_number", POSITION, hot_customers)
-    return joined.groupBy(*SALES_GROUP).agg(sum_over_listings("total").alias("total_sum_amount"))
+    # A message meets every group of its customer, but is tallied with the first only.
+    place = F.row_number().over(Window.partitionBy("customer_key").orderBy(*SALES_GROUP))
+    members = groups_by_key(customers, matching).withColumn("is_further", place > 1)
+
+    def recent_orders() -> DataFrame:
+        return with_customer_key(type_orders(recent_messages()), matching)
+
+    keyed, recent = with_customer_key(orders, matching), recent_orders if recent_messages else None
+    joined = join_stream(keyed, members, "customer_key", POSITION, recent, "left")
+
+    is_unmatched = F.isnull("listings")
+    roles = F.when(is_unmatched, F.lit([True])).when(F.col("is_further"), F.lit([False]))
+    filed = joined.withColumn("is_tally", F.explode(roles.otherwise(F.lit([False, True]))))
+    group = (F.when(~F.col("is_tally"), F.col(name)).alias(name) for name in SALES_GROUP)
+    return filed.groupBy("is_tally", *group).agg(
+        sum_over_listings("total").alias("total_sum_amount"),
+        F.count("*").alias("messages"),
+        F.count_if(is_unmatched).alias("unmatched"),
+        F.max(F.unix_micros("msg_time")).alias("newest"),
+    )
 
 
 def stamp_batch(totals: DataFrame, batch_id: int, processed_at: Column | None = None) -> DataFrame:
@@ -114,12 +141,14 @@ def compact_changelog(changelog: DataFrame) -> DataFrame:
     return per_group.select(*SALES_GROUP, "newest.*", "batch_count", "retried_rows")
 
 
-def compare_with_store(changelog: DataFrame, stored: DataFrame, customers: DataFrame) -> DataFrame:
+def compare_with_store(
+    changelog: DataFrame, stored: DataFrame, customers: DataFrame, matching: str = "number"
+) -> DataFrame:
     """Each group's current total beside the count and amount of its orders in the store.
 
     The amounts differ where messages were repeated, corrected or sent without an order id.
     """
-    in_store = orders_by_group(stored, customers)
+    in_store = orders_by_group(stored, customers, matching)
     return join_null_safe(current_totals(changelog), in_store, SALES_GROUP, "left").select(
         *SALES_GROUP,
         "total_sum_amount",

@@ -1,13 +1,13 @@
 """Joins that broadcast only what has been measured and that spread hot keys otherwise."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from ordermill.plans.hot_keys import pieces_per_key, shuffle_tasks, stream_salts
+from ordermill.plans.hot_keys import pieces_per_key
 from ordermill.plans.reuse import materialize, materialize_for_joins
 
 SALT = "_salt"
@@ -44,24 +44,24 @@ def join_stream(
     lookup: DataFrame,
     key: str,
     row_id: Sequence[str],
-    hot_values: Sequence[int | str] | None = None,
+    recent: Callable[[], DataFrame] | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Like an inner `join_lookup`, with a large lookup arranged once for all batches.
+    """Like `join_lookup`, with a large lookup arranged once for all batches.
 
-    A stream can't be probed in advance. Unless its `hot_values` of the key are named, every key is
-    salted, which makes the lookup several times as large.
+    A stream can't be probed, so its hot keys are taken from the `recent` rows of its source, which
+    are read only if the lookup is large. Each is salted by its share; other keys aren't copied.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
-        return stream.join(F.broadcast(lookup), key)
-
-    if hot_values is None:
-        salts = F.lit(stream_salts(stream.sparkSession))
-    else:
-        is_hot = F.col(key).isin(*hot_values)
-        salts = F.when(is_hot, shuffle_tasks(stream.sparkSession)).otherwise(1)
-    arranged = materialize_for_joins(copy_per_salt(lookup, salts), key, SALT)
-    return deal(stream, salts, row_id).join(arranged.hint("merge"), [key, SALT]).drop(SALT)
+        return stream.join(F.broadcast(lookup), key, how)
+
+    salts = pieces_per_key(recent(), [key], row_id) if recent else None
+    keys = [key]
+    if salts is not None:
+        stream, lookup = deal(stream, salts, row_id), copy_per_salt(lookup, salts)
+        keys.append(SALT)
+    return stream.join(materialize_for_joins(lookup, *keys).hint("merge"), keys, how).drop(SALT)
 
 
 def deal(rows: DataFrame, salts: Column, row_id: Sequence[str]) -> DataFrame:

@@ -6,20 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.access_logs import valid_requests
 from ordermill.operators.orders import type_orders
-from ordermill.schemas import ARRIVAL, LINE_POSITION
 from ordermill.sources.replay import prepare_replay
 from ordermill.sources.tables import read_table, spread, table_path
 from ordermill.sources.topics import FolderTopic
 
-# The order in which the rows of a table came in, and are replayed.
-_CAPTURE_ORDER = {
-    "order_messages": ARRIVAL,
-    "link_submissions": ("received_at", "request_id"),
-    "link_votes": ("received_at", "request_id"),
-    "access_log_lines": ("line_no", "file_name"),
-    "app_log_lines": ("logged_at", *LINE_POSITION),
-}
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -78,9 +68,9 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """The named table, replayed as a stream."""
-        return prepare_replay(self.spark, self.path(name), _CAPTURE_ORDER[name]).stream(self.spark)
+        return prepare_replay(self.spark, self.path(name)).stream(self.spark)
 
     def order_topic(self) -> FolderTopic:
         """The captured order topic as a topic that can be consumed in several batches."""
-        replay = prepare_replay(self.spark, self.path("order_messages"), ARRIVAL)
+        replay = prepare_replay(self.spark, self.path("order_messages"))
         return FolderTopic(replay.folder, replay.files_per_batch)

@@ -24,9 +24,7 @@ def publish_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_folder(spark, "publish_order_files")
     topic = FolderTopic(f"{work}/topic")
     lines_path = Inputs(spark, data_dir).path("order_file_lines")
-    publish.publish_order_files(
-        spark, lines_path, topic, f"{work}/malformed_lines", "parquet", keep_line_order=False
-    )
+    publish.publish_order_files(spark, lines_path, topic, f"{work}/malformed_lines", "parquet")
     published = orders.parse_order_json(topic.read(spark))
     return published.select(*WIRE_FIELDS, F.col("payload").cast("string"))
 
@@ -106,7 +104,7 @@ def merge_orders_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     work = new_work_folder(spark, "merge_orders_into_store")
     store = ParquetOrderStore(spark, f"{work}/orders")
-    store.seed(inputs.stored_orders())
+    order_jobs.seed_store(inputs.stored_orders(), store)
     order_jobs.store_orders(inputs.orders(), store, f"{work}/keyless_messages", batch_id=0)
     return store.read_outcomes(batch_id=0).select(*ORDER_COLUMNS, "outcome")
 

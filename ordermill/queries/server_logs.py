@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.jobs import logs
 from ordermill.models.log_templates import mine_templates
-from ordermill.operators import access_logs, incidents
+from ordermill.operators import access_logs, app_logs, incidents
 from ordermill.plans.reuse import new_work_folder
 from ordermill.queries.inputs import Inputs
 
@@ -51,6 +51,13 @@ def access_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.outage_periods(Inputs(spark, data_dir).requests())
 
 
+def outage_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outage with what the backends and the board's error logs reported at the same time."""
+    inputs = Inputs(spark, data_dir)
+    errors = app_logs.error_events(inputs.lines("app_log_lines"))
+    return incidents.incident_reports(inputs.requests(), inputs.table("backend_responses"), errors)
+
+
 def access_log_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a server logged nothing for over five minutes, and what the others did."""
     return incidents.silences(Inputs(spark, data_dir).requests())
@@ -59,3 +66,9 @@ def access_log_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message templates in the board's logs, counted, with the new ones marked."""
     return mine_templates(Inputs(spark, data_dir).lines("app_log_lines"))
+
+
+def mine_release_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message templates of all board servers together, those on a newer release included."""
+    inputs = Inputs(spark, data_dir)
+    return mine_templates(inputs.lines("app_log_lines").union(inputs.lines("release_log_lines")))

@@ -1,9 +1,12 @@
 """The streaming jobs, run over replayed tables until they have caught up."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.jobs.changelog import parquet_changelog
+from ordermill.jobs.orders import seed_store, store_orders
 from ordermill.jobs.publish import publish_order_files
 from ordermill.operators import sales
 from ordermill.operators.orders import is_on_time
@@ -67,9 +70,10 @@ def stream_running_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     work, schedule = _new_run(spark, "stream_running_sales")
     totals = KeyedTable(spark, f"{work}/totals", SALES_TOTAL, SALES_GROUP)
-    orders = order_stream(inputs.stream("order_messages"))
-    running = sales.running_sales(orders, inputs.customers())
-    supervise(start("running_sales", running, totals.upsert, schedule))
+    topic = inputs.order_topic()
+    orders = order_stream(topic.stream(spark))
+    running = sales.running_sales(orders, inputs.customers(), lambda: topic.recent(spark))
+    supervise(start("running_sales", running.where("NOT is_tally"), totals.upsert, schedule))
     return totals.read()
 
 
@@ -82,14 +86,30 @@ def stream_order_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.orders()
 
 
+def stream_into_existing_store(
+    spark: SparkSession, data_dir: str, backlog_end: datetime = datetime(2025, 3, 8, tzinfo=UTC)
+) -> DataFrame:
+    """Seed a store, merge a backlog and stream the rest into it; returns orders and writers."""
+    inputs = Inputs(spark, data_dir)
+    work, schedule = _new_run(spark, "stream_into_existing_store")
+    store, rejects = ParquetOrderStore(spark, f"{work}/orders"), f"{work}/keyless_messages"
+    is_backlog = F.col("msg_time") < backlog_end
+    seed_store(inputs.stored_orders(), store)
+    store_orders(inputs.orders().where(is_backlog), store, rejects)
+    orders = order_stream(inputs.stream("order_messages").where(~is_backlog))
+    supervise(consumer.start_order_store(orders, store, rejects, schedule))
+    return store.read().select(*ORDER_COLUMNS, "written_by")
+
+
 def stream_sales_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each batch's running totals to a changelog; returns each group's newest row."""
-    inputs = Inputs(spark, data_dir)
-    work, schedule = _new_run(spark, "stream_sales_changelog")
-    changelog = parquet_changelog(spark, f"{work}/sales_changelog")
-    orders = order_stream(inputs.stream("order_messages"))
-    supervise(consumer.start_sales_changelog(orders, inputs.customers(), changelog, schedule))
-    return sales.current_totals(changelog.read())
+    return _changelog_totals(Inputs(spark, data_dir), customer_matching="number")
+
+
+def stream_text_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the changelog with customer ids matched as exact text; returns the current totals."""
+    totals = _changelog_totals(Inputs(spark, data_dir), customer_matching="text")
+    return totals.select(*SALES_GROUP, "total_sum_amount")
 
 
 def stream_order_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +210,22 @@ def stream_early_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.counts()
 
 
+def _changelog_totals(inputs: Inputs, customer_matching: str) -> DataFrame:
+    spark, topic = inputs.spark, inputs.order_topic()
+    work, schedule = _new_run(spark, "sales_changelog")
+    changelog = parquet_changelog(spark, f"{work}/sales_changelog")
+    queries = consumer.start_sales_changelog(
+        order_stream(topic.stream(spark)),
+        inputs.customers(),
+        changelog,
+        schedule,
+        lambda: topic.recent(spark),
+        customer_matching,
+    )
+    supervise(queries)
+    return sales.current_totals(changelog.read())
+
+
 def _new_run(spark: SparkSession, purpose: str) -> tuple[str, Schedule]:
     work = new_work_folder(spark, purpose)
     return work, Schedule(f"{work}/checkpoints", catch_up=True)

@@ -76,4 +76,5 @@ INPUT_TABLES = {
     "backend_responses": RESPONSE,
     "access_log_lines": LINE,
     "app_log_lines": TIMED_LINE,
+    "release_log_lines": TIMED_LINE,
 }

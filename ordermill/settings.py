@@ -15,7 +15,7 @@ from ordermill.jobs.changelog import Changelog, jdbc_changelog, parquet_changelo
 from ordermill.jobs.customers import CustomerTable
 from ordermill.schemas import LINE, SUBMISSION, TIMED_LINE, VOTE
 from ordermill.sinks.order_store import CassandraOrderStore, OrderStore, ParquetOrderStore
-from ordermill.sources.files import read_customers
+from ordermill.sources.files import read_customers, stream_text
 from ordermill.sources.folders import stream_parquet
 from ordermill.sources.topics import FolderTopic, KafkaTopic, Topic
 from ordermill.streaming.consumer import OrderConsumer
@@ -48,6 +48,10 @@ class Settings:
         """A section that may be left out."""
         return _with_environment(self.values.get(section, {}))
 
+    def required(self, section: str) -> dict[str, Any]:
+        """A section that must be there."""
+        return self._get(section)
+
     def output(self, name: str) -> str:
         """The folder of one of the tables that the jobs keep."""
         return f"{self._get('output_folder').rstrip('/')}/{name}"
@@ -61,8 +65,11 @@ class Settings:
         return self._build(f"topics.{name}", kafka=KafkaTopic, folder=FolderTopic)
 
     def feed(self, spark: SparkSession, name: str) -> DataFrame:
-        """A stream of the Parquet files that arrive in a folder."""
-        return stream_parquet(spark, schema=FEED_SCHEMAS[name], **self._get(f"feeds.{name}"))
+        """A stream of the files that arrive in a folder: Parquet, or for logs also plain text."""
+        arguments = self._get(f"feeds.{name}")
+        if arguments.pop("file_format", "parquet") == "text":
+            return stream_text(spark, **arguments).selectExpr("*", "bigint(NULL) AS line_no")
+        return stream_parquet(spark, schema=FEED_SCHEMAS[name], **arguments)
 
     def customers(self, spark: SparkSession) -> DataFrame:
         """The customer records, from files or from a refreshed customer table."""

@@ -1,10 +1,12 @@
 """Upserts on plain Parquet: batches append versions, and readers take each key's newest."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.plans.joins import fits_broadcast, join_null_safe
 from ordermill.sinks.tables import BatchTable, StreamTable
 
 # Streams and jobs number their batches from 0, so existing rows are loaded under this id.
@@ -13,6 +15,17 @@ SEED_BATCH = -1
 COMPACTION_CHECK_INTERVAL = 32
 
 
+class _Batches(NamedTuple):
+    """The newest usable snapshot, as a list of at most one, and the change batches after it."""
+
+    snapshot: list[int]
+    changes: list[int]
+
+    @property
+    def newest(self) -> int:
+        return max(self.snapshot + self.changes, default=SEED_BATCH)
+
+
 class KeyedTable:
     """A table with one row per `key`: the version that is greatest in the `newest_by` columns.
 
@@ -21,6 +34,8 @@ class KeyedTable:
     than the newest snapshot but one can be left to a retention rule.
     """
 
+    _change_log: type[BatchTable] = StreamTable
+
     def __init__(
         self,
         spark: SparkSession,
@@ -31,21 +46,27 @@ class KeyedTable:
         sort_by: Sequence[str] = (),
     ):
         versions = f"{schema}, is_deleted boolean, written_in bigint"
-        self._changes = StreamTable(spark, f"{path}/changes", versions, sort_by=sort_by)
+        self._changes = self._change_log(spark, f"{path}/changes", versions, sort_by=sort_by)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", versions, sort_by=sort_by)
         self.columns = self._changes.columns[:-2]
         self.key = key
         self.newest_by = (*newest_by, "written_in")
+        # The writer lists the folders once, and from then on keeps track of what it adds.
+        self._tracked: _Batches | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int, delete: Column | None = None) -> None:
         """Insert or replace whole rows; those for which `delete` holds remove their key instead."""
-        marks = {
-            "is_deleted": F.lit(delete).eqNullSafe(True),
-            "written_in": F.lit(batch_id).cast("bigint"),
-        }
-        self._changes.append(rows.withColumns(marks), batch_id)
-        if batch_id > 0 and batch_id % COMPACTION_CHECK_INTERVAL == 0:
-            self._compact_if_outgrown(before=batch_id)
+        earlier = self._live_batches(before=batch_id)
+        self._changes.append(_as_versions(rows, batch_id, delete), batch_id)
+        if batch_id % COMPACTION_CHECK_INTERVAL == 0 and self._has_outgrown(earlier):
+            earlier = self._write_snapshot(earlier)
+        self._tracked = _Batches(earlier.snapshot, [*earlier.changes, batch_id])
+
+    def load(self, rows: DataFrame) -> None:
+        """Start a new table from rows that are unique in their key."""
+        if not self.is_new():
+            raise ValueError("only a table without any batch can be loaded")
+        self._snapshots.append(_as_versions(rows, SEED_BATCH), SEED_BATCH)
 
     def is_new(self) -> bool:
         """Whether no batch has been written yet."""
@@ -53,7 +74,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
-        return self.resolve(self.versions(before))
+        return self._current(self._live_batches(before)).select(*self.columns)
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The stored versions, for callers that narrow them down before they `resolve` them.
@@ -61,9 +82,7 @@ class KeyedTable:
         A batch that builds on earlier ones reads the versions `before` itself, so that its retry
         sees what its first attempt saw.
         """
-        snapshot, changes = self._live_batches(before)
-        versions = self._changes.read(changes)
-        return versions.unionByName(self._snapshots.read(snapshot)) if snapshot else versions
+        return self._all_versions(self._live_batches(before))
 
     def changes(self, batch_id: int) -> DataFrame:
         """The versions that one batch wrote."""
@@ -86,33 +105,66 @@ class KeyedTable:
 
     def read_outcomes(self, batch_id: int) -> DataFrame:
         """The rows after a batch, with its `outcome` for each: inserted, updated or kept."""
-        versions = self.versions(before=batch_id).unionByName(self.changes(batch_id))
+        snapshot, changes = self._live_batches(before=batch_id)
         outcome = (
             F.when(F.min("written_in") == batch_id, "inserted")
             .when(F.max("written_in") == batch_id, "updated")
             .otherwise("kept")
         )
-        return self._newest(versions, outcome=outcome).select(*self.columns, "outcome")
+        current = self._current(_Batches(snapshot, [*changes, batch_id]), outcome=outcome)
+        return current.select(*self.columns, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
 
-    def compact(self, before: int | None = None) -> None:
-        """Write a snapshot of the table as it is, or as it was before a batch."""
-        _, changes = self._live_batches(before)
-        if changes:
-            self._snapshots.append(self._newest(self.versions(changes[-1] + 1)), changes[-1])
+    def compact(self) -> None:
+        """Write a snapshot of the table as it is."""
+        self._write_snapshot(self._live_batches(before=None))
+        self._tracked = None
 
-    def _compact_if_outgrown(self, before: int) -> None:
+    def _has_outgrown(self, batches: _Batches) -> bool:
         """Waiting until changes outweigh the snapshot keeps the cost in step with the input."""
-        snapshot, changes = self._live_batches(before)
-        if self._changes.size_in_bytes(changes) >= self._snapshots.size_in_bytes(snapshot):
-            self.compact(before)
-
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest usable snapshot, as a list of at most one, and the change batches after it."""
+        changed = self._changes.size_in_bytes(batches.changes)
+        return changed >= self._snapshots.size_in_bytes(batches.snapshot)
+
+    def _write_snapshot(self, batches: _Batches) -> _Batches:
+        if not batches.changes:
+            return batches
+        self._snapshots.append(self._current(batches), batches.newest)
+        return _Batches([batches.newest], [])
+
+    def _live_batches(self, before: int | None) -> _Batches:
+        if self._tracked and before is not None and before > self._tracked.newest:
+            return self._tracked
         snapshots, changes = (
             [each for each in table.batch_ids() if before is None or each < before]
             for table in (self._snapshots, self._changes)
         )
-        return snapshots[-1:], [each for each in changes if not snapshots or each > snapshots[-1]]
+        later = [each for each in changes if not snapshots or each > snapshots[-1]]
+        return _Batches(snapshots[-1:], later)
+
+    def _all_versions(self, batches: _Batches) -> DataFrame:
+        changes = self._changes.read(batches.changes)
+        if not batches.snapshot:
+            return changes
+        return changes.unionByName(self._snapshots.read(batches.snapshot))
+
+    def _current(self, batches: _Batches, **aggregates: Column) -> DataFrame:
+        """Each key's newest version.
+
+        While the changed keys can be broadcast, the snapshot's other rows pass without a shuffle.
+        """
+        if not batches.snapshot:
+            return self._newest(self._all_versions(batches), **aggregates)
+        snapshot = self._snapshots.read(batches.snapshot)
+        if not batches.changes:
+            return snapshot
+        changes = self._changes.read(batches.changes)
+        keys = changes.select(*self.key).distinct()
+        if not fits_broadcast(keys):
+            return self._newest(changes.unionByName(snapshot), **aggregates)
+        touched, untouched = (
+            join_null_safe(snapshot, F.broadcast(keys), self.key, how) for how in ("semi", "anti")
+        )
+        resolved = self._newest(changes.unionByName(touched), **aggregates)
+        return resolved.unionByName(untouched, allowMissingColumns=True)
 
     def _newest(self, versions: DataFrame, **aggregates: Column) -> DataFrame:
         values = [name for name in self._changes.columns if name not in self.key]
@@ -120,3 +172,9 @@ class KeyedTable:
         extra = (column.alias(name) for name, column in aggregates.items())
         merged = versions.groupBy(*self.key).agg(newest, *extra)
         return merged.select(*self.key, "newest.*", *aggregates).where(~F.col("is_deleted"))
+
+
+def _as_versions(rows: DataFrame, batch_id: int, delete: Column | None = None) -> DataFrame:
+    return rows.withColumns(
+        {"is_deleted": F.lit(delete).eqNullSafe(True), "written_in": F.lit(batch_id).cast("bigint")}
+    )

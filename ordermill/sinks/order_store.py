@@ -6,28 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.functions.times import instant
 from ordermill.schemas import ARRIVAL, ENVELOPE, ORDER_COLUMNS, RECEIVED_ORDER
-from ordermill.sinks.keyed import SEED_BATCH, KeyedTable
+from ordermill.sinks.keyed import KeyedTable
+from ordermill.sinks.tables import BatchTable
+from ordermill.sinks.writers import BATCH_WRITER, current_writer
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
 
 class ParquetOrderStore(KeyedTable):
-    """Orders in a folder. Each keeps its message's arrival, so batches may come in any order."""
+    """Orders in a folder, which seeds, merges and any number of streams may write in turn.
+
+    Each order keeps its message's arrival, so it does no harm if batches come in any order or
+    twice. The store therefore numbers its batches itself and never replaces one.
+    """
+
+    _change_log = BatchTable
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, RECEIVED_ORDER, ["order_id"], newest_by=ARRIVAL)
+        schema = f"{RECEIVED_ORDER}, written_by string"
+        super().__init__(spark, path, schema, ["order_id"], newest_by=ARRIVAL)
 
     def seed(self, orders: DataFrame) -> None:
-        """Load existing orders. They have no arrival, so any message replaces them."""
-        envelope = StructType.fromDDL(ENVELOPE)
-        no_arrival = {item.name: F.lit(None).cast(item.dataType) for item in envelope}
-        self.upsert(orders.withColumns(no_arrival), SEED_BATCH)
+        """Load existing orders, each id once. Having no arrival, they yield to any message."""
+        rows = _without_arrival(orders).withColumn("written_by", F.lit("seed"))
+        if self.is_new():
+            self.load(rows)
+        else:
+            super().upsert(rows, self._unused_batch_id())
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Add typed messages, whatever their writer's own `batch_id` is."""
+        writer = "merge" if current_writer(rows.sparkSession) == BATCH_WRITER else "stream"
+        super().upsert(rows.withColumn("written_by", F.lit(writer)), self._unused_batch_id())
 
     def orders(self) -> DataFrame:
         """The current orders."""
         return self.read().select(*ORDER_COLUMNS)
 
+    def _unused_batch_id(self) -> int:
+        if not self._tracked or self._changes.has_batch(self._tracked.newest + 1):
+            self._tracked = self._live_batches(before=None)
+        return self._tracked.newest + 1
+
 
 class CassandraOrderStore:
     """Orders in an existing Cassandra table whose primary key is `order_id`.
@@ -46,6 +68,10 @@ class CassandraOrderStore:
         self.spark = spark
         self._options = {"keyspace": keyspace, "table": table, **(options or {})}
 
+    def seed(self, orders: DataFrame) -> None:
+        """Load existing orders as if written in 1970, so that any message outranks them."""
+        self.upsert(_without_arrival(orders).withColumn("msg_time", instant(0)), batch_id=0)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Write each order's last arrival, with its message time as the write time.
 
@@ -64,3 +90,8 @@ class CassandraOrderStore:
 
 
 OrderStore = ParquetOrderStore | CassandraOrderStore
+
+
+def _without_arrival(orders: DataFrame) -> DataFrame:
+    envelope = StructType.fromDDL(ENVELOPE)
+    return orders.withColumns({item.name: F.lit(None).cast(item.dataType) for item in envelope})

@@ -11,16 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.sinks.writers import BatchOrderError, claim_folder
 from ordermill.sources import folders
 
 
-class BatchOrderError(RuntimeError):
-    """A batch was offered to a table that has already moved past it."""
-
-    def __init__(self, table: str, batch_id: int):
-        super().__init__(f"{table} is past batch {batch_id}; a new checkpoint needs a new table")
-
-
 class BatchTable:
     """An append-only table. Rows read back carry the number of their batch as `id_column`.
 
@@ -59,6 +53,10 @@ class BatchTable:
         markers = folders.matching(self.spark, f"{self.path}/{self.id_column}=*/_SUCCESS")
         return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch is complete, found out without listing the others."""
+        return folders.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
         if batch_ids is None:
@@ -78,7 +76,7 @@ class BatchTable:
 
 
 class StreamTable(BatchTable):
-    """A table whose batches come in order, so that only the newest may be written again.
+    """A table of one writer, whose batches come in order; only the newest may be written again.
 
     A stream with a new checkpoint starts at batch 0, and would otherwise replace old batches.
     """
@@ -87,7 +85,9 @@ class StreamTable(BatchTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the next batch, or replace the newest."""
-        if batch_id != self._next_batch and batch_id < max(self.batch_ids(), default=batch_id):
+        claim_folder(self.spark, self.path)
+        follows_own_batch = self._next_batch is not None and batch_id >= self._next_batch
+        if not follows_own_batch and batch_id < max(self.batch_ids(), default=batch_id):
             raise BatchOrderError(self.path, batch_id)
         super().append(rows, batch_id)
         self._next_batch = batch_id + 1

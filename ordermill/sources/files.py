@@ -6,15 +6,42 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import parse_instant
 from ordermill.plans.joins import join_lookup
 from ordermill.plans.reuse import materialize
+from ordermill.sources.folders import file_stream
 
 
 def read_lines(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
     """Lines as `file_name`, `line_no` (from 1) and `line`, from text files or from such a table."""
     if file_format == "text":
-        return _number_lines(spark, path)
+        return number_lines(_with_origin(spark.read.text(path)))
     return spark.read.format(file_format).load(path)
 
 
+def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow text files that arrive whole. Lines are `logged_at` the time when they are read.
+
+    They have a `file_name` but no number yet; give each batch to `number_lines` for that.
+    """
+    lines = _with_origin(file_stream(spark, files_per_batch).text(folder))
+    return lines.withColumn("logged_at", F.current_timestamp())
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add `line_no` to the lines of whole files, which must still be in the order of reading.
+
+    Each task numbers its own block of a file, and the earlier blocks' counts are added after.
+    """
+    block = ["file_name", "block_start"]
+    serials = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    blocks = serials.groupBy(*block).agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+    shifts = blocks.select(*block, (last_line_no - F.col("last_serial")).alias("shift"))
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    numbered = join_lookup(serials, shifts, block, ["serial"])
+    return numbered.select("file_name", line_no, *lines.drop(*block).columns)
+
+
 def read_customers(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Customers from a table or from headed CSV files, whose columns may be in any order.
 
@@ -36,23 +63,9 @@ def read_customers(spark: SparkSession, path: str, file_format: str = "parquet")
     return records.withColumns(conformed)
 
 
-def _number_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each task numbers its own block of a file, and the earlier blocks' counts are added after."""
-    block = F.concat_ws("@", "_metadata.file_path", "_metadata.file_block_start")
-    lines = materialize(
-        spark.read.text(path).select(
-            block.alias("block"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    blocks = lines.groupBy("block", "file_name", "block_start").agg(
-        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = blocks.select("block", (last_line_no - F.col("last_serial")).alias("shift"))
-    return join_lookup(lines, shifts, "block", ["serial"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
     )

@@ -1,19 +1,57 @@
 """Folders on any file system that Spark can reach."""
 
 import time
+import uuid
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
 def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder of Parquet files, oldest file first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Follow the Parquet files in a folder and below it, oldest file first."""
+    return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes the files in a folder and below it as they arrive."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def write_rows_once(rows: DataFrame, folder: str) -> None:
+    """Let the rows appear as a folder of Parquet files, unless that folder exists."""
+    _appear_once(rows.sparkSession, folder, rows.write.parquet)
+
+
+def write_text_once(spark: SparkSession, file: str, text: str) -> None:
+    """Let a small text appear as a file, unless that file exists."""
+
+    def write(location: str) -> None:
+        file_system, path = locate(spark, location)
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
+
+    _appear_once(spark, file, write)
+
+
+def read_text(spark: SparkSession, file: str) -> str | None:
+    """The content of a small text file; None if there is no such file."""
+    file_system, path = locate(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
 
 
 def create(spark: SparkSession, folder: str) -> None:
@@ -28,6 +66,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def newest(spark: SparkSession, pattern: str, count: int) -> list[str]:
+    """The `count` paths that match a glob pattern and were changed last."""
+    file_system, path = locate(spark, pattern)
+    found = sorted(file_system.globStatus(path) or (), key=lambda each: each.getModificationTime())
+    return [status.getPath().toString() for status in found[-count:]]
+
+
 def scheme(spark: SparkSession, location: str) -> str:
     """The kind of file system that a path lies on, such as 'file' or 'hdfs'."""
     file_system, _ = locate(spark, location)
@@ -52,3 +97,13 @@ def locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects; PySpark has no API of its own for them."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _appear_once(spark: SparkSession, location: str, write: Callable[[str], None]) -> None:
+    """Write under a name that readers skip, then rename, so that nobody sees a part."""
+    file_system, path = locate(spark, location)
+    if not file_system.exists(path):
+        draft = f"{location.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}"
+        write(draft)
+        if not file_system.rename(locate(spark, draft)[1], path):
+            raise OSError(f"could not rename {draft} to {location}")

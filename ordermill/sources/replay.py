@@ -1,7 +1,6 @@
 """Playing a captured table back as a stream, to backfill a streaming job or to try one out."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,8 @@ from pyspark.sql.types import StructType
 from ordermill.plans.reuse import new_work_folder
 from ordermill.sources import folders
 
+_STORED_ORDER = ("file_modification_time", "file_path", "row_index")
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -25,13 +26,11 @@ class Replay:
         return folders.stream_parquet(spark, self.folder, self.schema, self.files_per_batch)
 
 
-def prepare_replay(
-    spark: SparkSession, path: str, order: Sequence[str], batches: int = 3
-) -> Replay:
-    """Divide a Parquet table into about `batches` micro-batches.
+def prepare_replay(spark: SparkSession, path: str, batches: int = 3) -> Replay:
+    """Divide a Parquet table into about `batches` micro-batches, in the order of its capture.
 
-    A file stream can't take less than a file at a time. A table with enough files is streamed
-    where it lies. One with fewer is first copied into the shared folder as ranges of `order`.
+    That order is the stored one: older files first, and rows as they lie in their file. A file
+    stream can't take less than a file at a time, so too few files are first cut into more.
     """
     table = spark.read.parquet(path)
     files = len(table.inputFiles())
@@ -40,8 +39,10 @@ def prepare_replay(
 
     folder = new_work_folder(spark, "replay")
     files_per_batch = batch_width(table, batches)
-    # The random number lets a cut fall between the copies of a row.
-    table.repartitionByRange(batches * files_per_batch, *order, F.rand(0)).write.parquet(folder)
+    stored_order = (f"_metadata.{name}" for name in _STORED_ORDER)
+    placed = table.withColumn("_place", F.struct(*stored_order))
+    cut = placed.repartitionByRange(batches * files_per_batch, "_place")
+    cut.drop("_place").write.parquet(folder)
     written = folders.matching(spark, f"{folder}/part-*")
     folders.date_in_order(spark, written)
     return Replay(folder, table.schema, math.ceil(len(written) / batches))

@@ -3,6 +3,8 @@
 Both kinds give rows of `msg_partition`, `msg_offset`, `msg_time` and `payload`.
 """
 
+import re
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -16,6 +18,9 @@ KAFKA_FORMAT = "kafka"
 
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
+# What counts as a topic's recent messages: on Kafka by age, in a folder by files or deliveries.
+_RECENT_SECONDS = 3600
+_RECENT_ENTRIES = 64
 
 
 @dataclass(frozen=True)
@@ -31,16 +36,22 @@ class KafkaTopic:
     batch_limit: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send each row's `payload`. A retried task sends its rows again."""
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Send each row's `payload` at least once: a retried task or delivery sends it again."""
         records = messages.select(F.col("payload").cast("binary").alias("value"))
         writer = records.write.format(KAFKA_FORMAT).options(**self._connection, topic=self.name)
         writer.mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        reader = spark.read.format(KAFKA_FORMAT).options(**self._connection, subscribe=self.name)
-        return self._as_messages(reader.load())
+        return self._read(spark)
+
+    def recent(self, spark: SparkSession) -> DataFrame:
+        """The messages of the last hour, which show what a stream has to expect."""
+        since = int(time.time() - _RECENT_SECONDS) * 1000
+        return self._read(
+            spark, startingTimestamp=since, startingOffsetsByTimestampStrategy="latest"
+        )
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
@@ -49,6 +60,10 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
         return self._as_messages(reader.options(**self._connection, subscribe=self.name).load())
 
+    def _read(self, spark: SparkSession, **bounds: str | int) -> DataFrame:
+        reader = spark.read.format(KAFKA_FORMAT).options(**self._connection, subscribe=self.name)
+        return self._as_messages(reader.options(**bounds).load())
+
     @property
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -73,21 +88,35 @@ class FolderTopic:
     path: str
     batch_limit: int | None = None
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append each row's `payload`. Every task fills one partition, above all used offsets."""
-        last_offset = self.read(messages.sparkSession).agg(F.max("msg_offset")).first()[0]
-        first_offset = 0 if last_offset is None else last_offset + 1
-        messages.select(
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Add each row's `payload`, all at once, unless a `delivery` of that name is there.
+
+        Every task fills one partition. Deliveries are numbered, and each has offsets of its own
+        above those of the earlier ones.
+        """
+        published = folders.matching(messages.sparkSession, f"{self.path}/delivery=*")
+        earlier = [re.search(r"=(\d+)-([^/]*)$", folder).groups() for folder in published]
+        if any(name == delivery for _, name in earlier):
+            return
+        number = max((int(number) for number, _ in earlier), default=0) + 1
+        offset = F.monotonically_increasing_id() % _ROWS_PER_TASK + number * _ROWS_PER_TASK
+        placed = messages.select(
             F.spark_partition_id().cast("bigint").alias("msg_partition"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset).alias("msg_offset"),
+            offset.alias("msg_offset"),
             F.current_timestamp().alias("msg_time"),
             F.col("payload").cast("binary"),
-        ).write.mode("append").parquet(self.path)
+        )
+        folders.write_rows_once(placed, f"{self.path}/delivery={number}-{delivery or 'unnamed'}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
         folders.create(spark, self.path)
-        return spark.read.schema(MESSAGE).parquet(self.path)
+        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+
+    def recent(self, spark: SparkSession) -> DataFrame:
+        """The messages that came last, which show what a stream has to expect."""
+        latest = folders.newest(spark, f"{self.path}/[!._]*", _RECENT_ENTRIES)
+        return spark.read.schema(MESSAGE).parquet(*latest, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""

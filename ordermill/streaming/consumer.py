@@ -1,7 +1,8 @@
 """The order consumer: one stream of orders feeds the order store and the sales changelog."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import logging
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -9,11 +10,16 @@ from ordermill.jobs.changelog import Changelog, append_totals, parquet_changelog
 from ordermill.jobs.orders import store_orders
 from ordermill.operators.orders import type_orders
 from ordermill.operators.sales import compare_with_store, running_sales
+from ordermill.plans.reuse import cached
+from ordermill.schemas import SALES_GROUP
 from ordermill.sinks.order_store import OrderStore, ParquetOrderStore
 from ordermill.sources.topics import Topic
 from ordermill.streaming.lag import LagMonitor
+from ordermill.streaming.progress import Extent, ProgressLog
 from ordermill.streaming.runner import Queries, Schedule, start, start_together, supervise
 
+log = logging.getLogger(__name__)
+
 DECLARED_LATENESS = "1 hour"
 
 
@@ -30,9 +36,11 @@ def start_order_store(
     orders: DataFrame, store: OrderStore, rejects_path: str, schedule: Schedule
 ) -> Queries:
     """Upsert each batch of orders into the store, and set the keyless messages aside."""
+    progress = ProgressLog(orders.sparkSession, schedule, "order_store")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store_orders(batch, store, rejects_path, batch_id)
+        stored = Extent(*store_orders(batch, store, rejects_path, batch_id))
+        progress.write(batch_id, progress.before(batch_id) + stored)
 
     return start("order_store", orders, write, schedule)
 
@@ -42,14 +50,27 @@ def start_sales_changelog(
     customers: DataFrame,
     changelog: Changelog,
     schedule: Schedule,
-    hot_customers: Sequence[int] | None = None,
+    recent_messages: Callable[[], DataFrame] | None = None,
+    customer_matching: str = "number",
 ) -> Queries:
-    """Append the all-time total of every group that a batch touches to the changelog."""
-
-    def write(totals: DataFrame, batch_id: int) -> None:
-        append_totals(totals, changelog, batch_id)
+    """Append the all-time total of every group that a batch touches to the changelog.
 
-    running = running_sales(orders, customers, hot_customers)
+    Messages that match no customer are counted in the stream's progress log, and logged.
+    """
+    progress = ProgressLog(orders.sparkSession, schedule, "sales_changelog")
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            totals = rows.where("NOT is_tally").select(*SALES_GROUP, "total_sum_amount")
+            append_totals(totals, changelog, batch_id)
+            tally = rows.where("is_tally").select("messages", "newest", "unmatched").collect()
+        earlier = progress.before(batch_id)
+        consumed = Extent(*tally[0]) if tally else earlier
+        progress.write(batch_id, consumed)
+        if consumed.unmatched > earlier.unmatched:
+            log.warning("%(unmatched)d of %(messages)d messages have no customer", asdict(consumed))
+
+    running = running_sales(orders, customers, recent_messages, customer_matching)
     return start("sales_changelog", running, write, schedule)
 
 
@@ -59,6 +80,7 @@ class OrderConsumer:
 
     The store follows `schedule`. The changelog takes its batches every `sales_interval`, by
     default as fast as it can. The customers, from `read_customers`, are loaded once at the start.
+    Their ids match those of orders by 'number' or by 'text', as `customer_matching` says.
     """
 
     topic: Topic
@@ -68,7 +90,7 @@ class OrderConsumer:
     changelog: Changelog
     schedule: Schedule
     sales_interval: str = "0 seconds"
-    hot_customers: Sequence[int] | None = None
+    customer_matching: str = "number"
 
     @classmethod
     def in_folder(
@@ -86,17 +108,28 @@ class OrderConsumer:
 
     def run(self, monitor: LagMonitor | None = None) -> None:
         """Consume until stopped or caught up. If one output fails, stop both and raise."""
-        messages = self.topic.stream(self.customers.sparkSession)
-        orders = order_stream(monitor.measured(messages) if monitor else messages)
-        sales_schedule = replace(self.schedule, interval=self.sales_interval)
+        spark = self.customers.sparkSession
+        orders = order_stream(self.topic.stream(spark))
         queries = start_together(
+            lambda: monitor.start(self.schedule) if monitor else {},
             lambda: start_order_store(orders, self.store, self.rejects_path, self.schedule),
             lambda: start_sales_changelog(
-                orders, self.customers, self.changelog, sales_schedule, self.hot_customers
+                orders,
+                self.customers,
+                self.changelog,
+                replace(self.schedule, interval=self.sales_interval),
+                lambda: self.topic.recent(spark),
+                self.customer_matching,
             ),
         )
         supervise(queries, monitor.record if monitor else None)
 
     def summary(self) -> DataFrame:
         """Both outputs side by side, per source and state."""
-        return compare_with_store(self.changelog.read(), self.store.orders(), self.customers)
+        entries, stored = self.changelog.read(), self.store.orders()
+        return compare_with_store(entries, stored, self.customers, self.customer_matching)
+
+    def unmatched_messages(self) -> int:
+        """How many messages so far matched no customer, and so are in no total."""
+        progress = ProgressLog(self.customers.sparkSession, self.schedule, "sales_changelog")
+        return progress.latest().unmatched

@@ -12,19 +12,16 @@ from ordermill.plans.joins import rows_with_keys
 from ordermill.plans.reuse import materialize
 from ordermill.schemas import ARRIVAL
 from ordermill.sinks.keyed import KeyedTable
+from ordermill.streaming.runner import current_batch_id
 
 _CORRECTION = "order_id string, latest struct<customer_number: bigint, total: double>"
 
 
 def changed_orders(orders: DataFrame) -> DataFrame:
-    """A stream of the orders that got a new `latest` version, with their `original` unless new.
-
-    In a stream `current_timestamp` is the start of the batch, the same on a retry, so it tells the
-    batches apart as long as the clock doesn't run backwards.
-    """
+    """A stream of the orders that got a new `latest` version, with their `original` unless new."""
     version, batch = F.struct("customer_number", "total"), F.col("batch")
     tracked = (
-        orders.withColumn("batch", F.unix_micros(F.current_timestamp()))
+        orders.withColumn("batch", current_batch_id(orders.sparkSession))
         .groupBy("order_id")
         .agg(
             F.max(F.struct(*ARRIVAL, batch, version.alias("version"))).alias("latest"),

@@ -1,19 +1,22 @@
 """How far the consumer's outputs lag behind the topic.
 
-Each output reports what its batches read. The topic's own size comes from one more streaming
-reader that only counts, so it works for any kind of topic and never reads old messages again.
+Each output notes with every batch how much it has consumed, whether or not a monitor is running.
+The topic's own size comes from one more streaming reader that only counts, so it works for any
+kind of topic and never reads old messages again.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import SECOND
+from ordermill.operators.orders import message_extent
 from ordermill.sinks.tables import BatchTable
 from ordermill.sources.topics import Topic
+from ordermill.streaming.progress import Extent, ProgressLog
 from ordermill.streaming.runner import Queries, Schedule, start, supervise
 
 log = logging.getLogger(__name__)
@@ -24,26 +27,14 @@ LAG_RECORD = (
     "consumed_through timestamp, topic_messages bigint, topic_through timestamp, "
     "lag_messages bigint, lag_seconds double, is_behind boolean"
 )
-_METRICS = "messages_read"
-
-
-@dataclass(frozen=True)
-class Extent:
-    """A number of messages and the newest of their times, in microseconds."""
-
-    messages: int = 0
-    newest: int | None = None
-
-    def __add__(self, other: "Extent") -> "Extent":
-        times = [each for each in (self.newest, other.newest) if each is not None]
-        return Extent(self.messages + other.messages, max(times, default=None))
 
 
 class LagMonitor:
     """Writes a lag record per output and batch below `path`, and logs a warning if it is behind.
 
     An output is behind if more than `warn_messages` wait for it, or if the topic's newest message
-    is over `warn_seconds` newer than its own. Use the monitor from the consumer's first batch on.
+    is over `warn_seconds` newer than its own. Batches that no monitor saw are recorded late,
+    against the topic as it is then.
     """
 
     def __init__(
@@ -58,59 +49,44 @@ class LagMonitor:
         self.warn_seconds = warn_seconds
         self.warn_messages = warn_messages
         self._whole_topic = replace(topic, batch_limit=None)
-        self._counting = Schedule(f"{path}/checkpoints", catch_up=True)
+        self._counting = Schedule(f"{path}/checkpoints", "1 second")
+        self._counted = ProgressLog(spark, self._counting, "topic_count")
         self._tables = {name: BatchTable(spark, f"{path}/{name}", LAG_RECORD) for name in OUTPUTS}
-        self._topic = Extent()
-        self._consumed = dict.fromkeys(OUTPUTS, Extent())
-        self._last_batch = dict.fromkeys(OUTPUTS, -1)
-        for output in OUTPUTS:
-            self._resume(output)
-
-    def measured(self, messages: DataFrame) -> DataFrame:
-        """The same stream, with every batch reporting what it read."""
-        return messages.observe(_METRICS, *_extent_columns())
-
-    def record(self, queries: Queries) -> None:
-        """Record the batches that the outputs have finished since the last call."""
-        finished = [
-            (output, progress.batchId, Extent(*progress.observedMetrics[_METRICS]))
-            for output, query in queries.items()
-            for progress in query.recentProgress
-            if progress.batchId > self._last_batch[output] and _METRICS in progress.observedMetrics
-        ]
-        if finished:
-            self._count_topic()
-        for output, batch_id, batch in finished:
-            self._consumed[output] += batch
-            self._last_batch[output] = batch_id
-            self._write(output, batch_id, batch)
+        self._topic = self._counted.latest()
+        self._progress: dict[str, ProgressLog] = {}
+        self._next_batch = {
+            name: max(table.batch_ids(), default=-1) + 1 for name, table in self._tables.items()
+        }
+
+    def start(self, schedule: Schedule) -> Queries:
+        """Count the topic now, and keep counting beside a consumer that runs on this schedule."""
+        self._progress = {name: ProgressLog(self.spark, schedule, name) for name in OUTPUTS}
+        supervise(self._count_topic(catch_up=True))
+        return {} if schedule.catch_up else self._count_topic(catch_up=False)
+
+    def record(self) -> None:
+        """Record the batches that the outputs have written and that have no record yet."""
+        for output, progress in self._progress.items():
+            while consumed := progress.after(batch_id := self._next_batch[output]):
+                self._write(output, batch_id, progress.before(batch_id), consumed)
+                self._next_batch[output] += 1
 
     def records(self) -> DataFrame:
         """All lag records."""
         both = reduce(DataFrame.unionByName, (table.read() for table in self._tables.values()))
         return both.select("output", "batch_id", *both.columns[1:-1])
 
-    def _resume(self, output: str) -> None:
-        table = self._tables[output]
-        for batch_id in table.batch_ids()[-1:]:
-            consumed, topic = table.read([batch_id]).select(
-                F.struct("consumed_messages", F.unix_micros("consumed_through")),
-                F.struct("topic_messages", F.unix_micros("topic_through")),
-            ).first()
-            self._last_batch[output] = batch_id
-            self._consumed[output] = Extent(*consumed)
-            self._topic = max(self._topic, Extent(*topic), key=lambda extent: extent.messages)
-
-    def _count_topic(self) -> None:
+    def _count_topic(self, catch_up: bool) -> Queries:
         def remember(totals: DataFrame, batch_id: int) -> None:
             (only_row,) = totals.collect()
             self._topic = Extent(*only_row)
+            self._counted.write(batch_id, self._topic)
 
-        totals = self._whole_topic.stream(self.spark).agg(*_extent_columns())
-        supervise(start("topic_count", totals, remember, self._counting))
+        totals = self._whole_topic.stream(self.spark).agg(*message_extent())
+        return start("topic_count", totals, remember, replace(self._counting, catch_up=catch_up))
 
-    def _write(self, output: str, batch_id: int, batch: Extent) -> None:
-        consumed, topic = self._consumed[output], self._topic
+    def _write(self, output: str, batch_id: int, earlier: Extent, consumed: Extent) -> None:
+        topic = self._topic
         messages = max(topic.messages - consumed.messages, 0)
         is_timed = topic.newest is not None and consumed.newest is not None
         seconds = max(topic.newest - consumed.newest, 0) / SECOND if is_timed else 0.0
@@ -121,7 +97,7 @@ class LagMonitor:
             {
                 "output": F.lit(output),
                 "recorded_at": F.current_timestamp(),
-                "batch_messages": _bigint(batch.messages),
+                "batch_messages": _bigint(consumed.messages - earlier.messages),
                 "consumed_messages": _bigint(consumed.messages),
                 "consumed_through": F.timestamp_micros(_bigint(consumed.newest)),
                 "topic_messages": _bigint(topic.messages),
@@ -134,9 +110,5 @@ class LagMonitor:
         self._tables[output].append(record, batch_id)
 
 
-def _extent_columns() -> list[Column]:
-    return [F.count("*").alias("messages"), F.max(F.unix_micros("msg_time")).alias("newest")]
-
-
 def _bigint(value: int | None) -> Column:
     return F.lit(value).cast("bigint")

@@ -1,7 +1,7 @@
 """Following the logs: failure alerts from the web servers, and error counts from the board.
 
-By default late lines count in full, and the state keeps a row per window. Given a `lateness` such
-as '2 days', windows that far behind the newest line are closed and leave the state.
+By default late lines count in full, and the state keeps a row per window, on disk. Given a
+`lateness` such as '2 days', windows that far behind the newest line are closed and leave the state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.access_logs import failure_share, request_counts, valid_requests
 from ordermill.operators.app_logs import error_events
 from ordermill.sinks.keyed import KeyedTable
-from ordermill.streaming.runner import Queries, Schedule, start
+from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
 
 USUAL_FAILURE_SHARE = 0.05
 
@@ -43,7 +43,7 @@ class FailureAlerts:
             .agg(*request_counts())
             .withColumns({"window_start": F.col("window.start"), "failure_share": failure_share()})
         )
-        return start("failure_alerts", windows, self._raise_or_withdraw, schedule)
+        return start("failure_alerts", windows, self._raise_or_withdraw, schedule, LARGE_STATE)
 
     def alerts(self) -> DataFrame:
         """The alerts that stand, with all lines so far counted."""
@@ -75,7 +75,7 @@ class ErrorCounts:
             )
             .withColumn("hour_start", F.col("window.start"))
         )
-        return start("error_counts", per_server, self._table.upsert, schedule)
+        return start("error_counts", per_server, self._table.upsert, schedule, LARGE_STATE)
 
     def counts(self) -> DataFrame:
         """Per hour and message, the errors, how many servers logged them, and when."""

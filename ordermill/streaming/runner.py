@@ -3,7 +3,9 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.session import is_single_machine, session_settings
@@ -11,7 +13,7 @@ from ordermill.sources import folders
 
 Queries = dict[str, StreamingQuery]
 
-# For state with an entry per message, which must live on disk and not on the heap.
+# For state that grows with the input, which must live on disk and not on the heap.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,7 +86,7 @@ def start_together(*starters: Callable[[], Queries]) -> Queries:
     return queries
 
 
-def supervise(queries: Queries, on_poll: Callable[[Queries], None] | None = None) -> None:
+def supervise(queries: Queries, on_poll: Callable[[], None] | None = None) -> None:
     """Wait for all queries to end. The first failure stops the others and is raised.
 
     Waiting for one query after the other would hide a failure of the second. `on_poll` is called
@@ -95,12 +97,12 @@ def supervise(queries: Queries, on_poll: Callable[[Queries], None] | None = None
             _raise_failure(queries)
             running[0].awaitTermination(_POLL_SECONDS)
             if on_poll:
-                on_poll(queries)
+                on_poll()
         _raise_failure(queries)
     finally:
         stop(queries)
         if on_poll:
-            on_poll(queries)
+            on_poll()
 
 
 def stop(queries: Queries) -> None:
@@ -109,6 +111,15 @@ def stop(queries: Queries) -> None:
         query.stop()
 
 
+def current_batch_id(spark: SparkSession) -> Column:
+    """The number of the running micro-batch, for use inside a streaming query.
+
+    Spark tells it only to tasks, so each batch asks a task of a single row for it.
+    """
+    ask = F.udf(lambda: int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), "bigint")
+    return spark.range(1, numPartitions=1).select(ask()).scalar()
+
+
 def _single_machine_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Also one state partition per core instead of Spark's 200, unless a number has been set."""
     if not is_single_machine(spark) or folders.scheme(spark, checkpoint) != "file":

@@ -67,7 +67,7 @@ class EarlyVotes:
         # The time filter lets Spark skip the files of older batches.
         since, until = instant(earliest - 2 * HOUR), instant(latest + 2 * HOUR)
         is_near = F.col("received_at").between(since, until)
-        near = self._requests.versions().where(is_near)
+        near = self._requests.versions(before=batch_id + 1).where(is_near)
         logged = near.select(*self._requests.columns, _hour().alias("hour"))
         needed = join_lookup(logged, _touched_hours(arrived), ["link_id", "hour"], ["request_id"])
         posts = needed.where("is_post AND recount").distinct()

@@ -266,4 +266,5 @@ _BUILDERS = {
     "backend_responses": _backend_responses,
     "access_log_lines": _access_log_lines,
     "app_log_lines": _app_log_lines,
+    "release_log_lines": _app_log_lines,
 }

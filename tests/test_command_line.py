@@ -7,12 +7,13 @@ import pytest
 
 from ordermill import cli
 from ordermill.queries.index import all_queries
-from ordermill.schemas import SUBMISSION, TIMED_LINE, VOTE, WIRE_FIELDS
+from ordermill.schemas import MESSAGE, ORDER, SUBMISSION, TIMED_LINE, VOTE, WIRE_FIELDS
 from ordermill.settings import Settings, SettingsError
 from ordermill.sinks.jdbc import JdbcTable
 from ordermill.sources.topics import KafkaTopic
+from ordermill.streaming.logs import ErrorCounts, FailureAlerts
 from ordermill.streaming.votes import VoteTally
-from tests.builders import at, deliver
+from tests.builders import at, deliver, message_rows, order_payload
 from tests.comparison import assert_rows
 
 ROOT = Path(__file__).parents[1]
@@ -28,6 +29,9 @@ topics.replay = { kind = "folder", path = "${SHOP}/topics/replay" }
 topics.posts = { kind = "folder", path = "${SHOP}/topics/posts" }
 topics.votes = { kind = "folder", path = "${SHOP}/topics/votes" }
 feeds.votes = { folder = "${SHOP}/votes" }
+feeds.access_logs = { folder = "${SHOP}/web", file_format = "text" }
+feeds.app_logs = { folder = "${SHOP}/tables/text_logs/app_lines" }
+text_logs = { access_folder = "${SHOP}/web", app_folder = "${SHOP}/board" }
 """
 
 
@@ -76,7 +80,7 @@ def test_deliveries_of_customers_requests_and_logs(spark, run, tmp_path):
     deliver(tmp_path / "votes", [(1, at(), "5")], VOTE)
     deliver(tmp_path / "app", [("a.log", 1, "level=info", at())], TIMED_LINE)
     for command, source, output, rows in [
-        ("refresh-customers", "export.csv", "tables/customers/changes", 2),
+        ("refresh-customers", "export.csv", "tables/customers/changes", 1),
         ("post-links", "forms", "topics/posts", 1),
         ("post-votes", "votes", "topics/votes", 1),
         ("ingest-access-logs", "access.log", "tables/requests", 1),
@@ -91,6 +95,28 @@ def test_deliveries_of_customers_requests_and_logs(spark, run, tmp_path):
     assert_rows(VoteTally(spark, f"{tmp_path}/tables/vote_tally").points(), [(5, 1, at(), at())])
 
 
+def test_a_store_is_seeded_and_merged_into(spark, run, tmp_path):
+    deliver(tmp_path / "old", [(key, *[None] * 8) for key in "12"], ORDER)
+    deliver(tmp_path / "backlog", message_rows([order_payload(order_id=2)]), MESSAGE)
+    run("seed-store", tmp_path / "old")
+    run("merge-store", tmp_path / "backlog", "--batch-id", 0)
+    stored = Settings.load(f"{tmp_path}/settings.toml").store(spark).orders()
+    assert_rows(stored.select("order_id", "total"), [("1", None), ("2", 42.5)])
+
+
+def test_the_log_jobs_follow_text_files_and_their_numbered_lines(spark, run, tmp_path):
+    failure = f"{at().isoformat()} level=error method=GET url=/ status=500 duration=1ms\n"
+    for folder, text in (("web", failure * 3), ("board", "level=error msg=oops\n" * 2)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.log").write_text(text)
+    run("follow-text-logs", "--catch-up")
+    for job in ("failure_alerts", "error_counts"):
+        run("follow", job, "--catch-up")
+    assert FailureAlerts(spark, f"{tmp_path}/tables/failure_alerts").alerts().count() == 5
+    counts = ErrorCounts(spark, f"{tmp_path}/tables/error_counts").counts()
+    assert_rows(counts.select("msg", "error_count"), [("oops", 2)])
+
+
 def test_queries_are_listed_shown_and_written(spark, run, sample_dir, tmp_path):
     assert [line.split()[0] for line in run("list").splitlines()] == list(all_queries())
     assert "body_head" in run("query", "failed_responses", "--data", sample_dir)

@@ -6,6 +6,7 @@ and columns cross the boundary, not how the real servers respond.
 
 import json
 import pickle
+import time
 import uuid
 from datetime import UTC, datetime
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql.datasource import (
     DataSourceWriter,
     WriterCommitMessage,
 )
+from pyspark.sql.streaming import DataStreamReader
 
 from ordermill.operators.orders import type_orders
 from ordermill.schemas import ORDER_COLUMNS
@@ -85,6 +87,24 @@ def test_kafka_records_become_messages(spark):
     assert topic.stream(spark).dtypes == messages(spark, []).dtypes
 
 
+def test_a_kafka_stream_starts_at_the_earliest_offset(spark, monkeypatch):
+    given, set_option = {}, DataStreamReader.option
+
+    def record(reader, name, value):
+        given[name] = value
+        return set_option(reader, name, value)
+
+    monkeypatch.setattr(DataStreamReader, "option", record)
+    KafkaTopic("broker.test:9092", "orders", batch_limit=10).stream(spark)
+    assert given == {"startingOffsets": "earliest", "maxOffsetsPerTrigger": 10}
+
+
+def test_kafkas_recent_messages_are_those_of_the_last_hour(spark):
+    [(*_, options)] = rows_of(KafkaTopic("broker.test:9092", "orders").recent(spark))
+    since = int(json.loads(options.lower())["startingtimestamp"]) / 1000
+    assert time.time() - since == pytest.approx(3600, abs=120)
+
+
 def test_kafka_gets_keyless_values(spark, tmp_path):
     topic = KafkaTopic("broker.test:9092", "orders", options={"inbox": str(tmp_path)})
     topic.publish(frame(spark, [("k", "é")], "key string, payload string"))

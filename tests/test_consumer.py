@@ -1,13 +1,18 @@
 """The order consumer: its changelog batch by batch, failures, restarts and lag."""
 
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.jobs.changelog import jdbc_changelog
+from ordermill.jobs.orders import store_orders
+from ordermill.operators.orders import type_orders
 from ordermill.schemas import MESSAGE
 from ordermill.sinks.jdbc import embedded_database_url
+from ordermill.sinks.order_store import ParquetOrderStore
 from ordermill.sources.topics import FolderTopic
 from ordermill.streaming.consumer import (
     OrderConsumer,
@@ -17,7 +22,7 @@ from ordermill.streaming.consumer import (
 )
 from ordermill.streaming.lag import LagMonitor
 from ordermill.streaming.runner import Schedule, stop, supervise
-from tests.builders import customers, deliver, message_rows, order_payload
+from tests.builders import customers, deliver, message_rows, messages, order_payload
 from tests.comparison import assert_rows
 
 # Each batch's orders as (order id, customer, date, total).
@@ -103,18 +108,80 @@ def test_a_crash_stops_both_outputs_and_a_restart_doubles_nothing(
 
 def test_the_store_takes_its_first_batch_at_once_and_then_waits_a_minute(spark, consumer):
     send(consumer, [0])
+    trigger = mock.patch.object(
+        DataStreamWriter, "trigger", autospec=True, side_effect=DataStreamWriter.trigger
+    )
     schedule = Schedule(consumer.schedule.checkpoints)
     orders = order_stream(consumer.topic.stream(spark))
-    queries = start_order_store(orders, consumer.store, consumer.rejects_path, schedule)
+    with trigger as set_trigger:
+        queries = start_order_store(orders, consumer.store, consumer.rejects_path, schedule)
     try:
         while not queries["order_store"].recentProgress:
             queries["order_store"].awaitTermination(1)
     finally:
         stop(queries)
-    assert schedule.interval == "1 minute"
+    assert set_trigger.call_args.kwargs == {"processingTime": "1 minute"}
     assert consumer.store.orders().count() == 2
 
 
+def test_the_watermark_trails_the_newest_order_by_an_hour(spark, consumer):
+    send(consumer, range(2))
+    orders = order_stream(consumer.topic.stream(spark))
+    queries = start_sales_changelog(
+        orders, consumer.customers, consumer.changelog, consumer.schedule
+    )
+    supervise(queries)
+    event_time = queries["sales_changelog"].lastProgress.eventTime
+    assert event_time["watermark"] == "2025-03-04T23:00:00.000Z"
+
+
+def test_merges_and_streams_take_turns_on_one_store_without_losing_a_row(spark, consumer, tmp_path):
+    for turn, merged_id in enumerate("AB"):
+        backlog = type_orders(messages(spark, [order_payload(order_id=merged_id), b"keyless"]))
+        store = ParquetOrderStore(spark, f"{tmp_path}/orders")
+        store_orders(backlog, store, consumer.rejects_path, batch_id=turn)
+        send(consumer, [2 + turn])
+        consumer.run()
+    writers = [("A", "merge"), ("1", "stream"), ("B", "merge"), ("5", "stream")]
+    assert_rows(consumer.store.read().select("order_id", "written_by"), writers)
+    assert spark.read.parquet(consumer.rejects_path).count() == 3
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_new_checkpoint_cannot_replace_the_only_batch(spark, consumer, tmp_path, in_database):
+    if in_database:
+        table = jdbc_changelog(spark, embedded_database_url(spark), "totals")
+        consumer = replace(consumer, changelog=table)
+    send(consumer, [0])
+    consumer.run()
+    with pytest.raises(StreamingQueryException, match="belongs to stream-"):
+        replace(consumer, schedule=Schedule(f"{tmp_path}/other", catch_up=True)).run()
+    assert_rows(consumer.changelog.read().drop("processed_at"), CHANGELOG[:2])
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_customer_ids_can_match_as_exact_text(spark, consumer, caplog):
+    ids = ["C-17", 7, "c-17", " 7", 7.0, "007", "", None]
+    payloads = [order_payload(order_id=n, customer_id=key, total=2**n) for n, key in enumerate(ids)]
+    deliver(consumer.topic.path, message_rows(payloads), MESSAGE)
+    records = [("C-17", "A", None), ("C-17", None, None), ("7", "A", None), ("", "B", None)]
+    consumer = replace(consumer, customers=customers(spark, *records), customer_matching="text")
+    consumer.run()
+    assert_rows(consumer.summary(), [("A", None, 3.0, 2, 3.0), (None, None, 1.0, 1, 1.0)])
+    assert consumer.unmatched_messages() == 6
+    assert "6 of 8 messages have no customer" in caplog.text
+
+
+def test_lag_returns_to_zero_after_a_batch_that_no_monitor_saw(spark, consumer, tmp_path):
+    send(consumer, [0])
+    consumer.run()
+    send(consumer, [1])
+    monitor = LagMonitor(spark, consumer.topic, f"{tmp_path}/lag")
+    consumer.run(monitor)
+    records = monitor.records().select("batch_id", "consumed_messages", "lag_messages")
+    assert_rows(records, [(0, 2, 2), (1, 4, 0)] * 2)
+
+
 def test_lag_is_recorded_per_batch_and_output_across_a_restart(spark, consumer, tmp_path, caplog):
     for batch_numbers in (range(3), [3]):
         send(consumer, batch_numbers)
@@ -137,18 +204,19 @@ def test_lag_is_recorded_per_batch_and_output_across_a_restart(spark, consumer,
 
 
 @pytest.mark.usefixtures("large_data_plans")
-@pytest.mark.parametrize("hot_customers", [None, [], [7]])
+@pytest.mark.parametrize("recent_orders", [0, 500])
 def test_a_large_customer_table_is_not_shuffled_with_every_batch(
-    spark, consumer, capsys, hot_customers
+    spark, consumer, capsys, recent_orders
 ):
     send(consumer, [0])
+    recent = messages(spark, [order_payload(customer_id=7)] * recent_orders)
     orders = order_stream(consumer.topic.stream(spark))
     queries = start_sales_changelog(
-        orders, consumer.customers, consumer.changelog, consumer.schedule, hot_customers
+        orders, consumer.customers, consumer.changelog, consumer.schedule, lambda: recent
     )
     supervise(queries)
     queries["sales_changelog"].explain()
     plan = capsys.readouterr().out
-    assert "SortMergeJoin" in plan
+    assert "SortMergeJoin" in plan and ("_salt" in plan) == bool(recent_orders)
     assert plan.count("Exchange") == 2
     assert_rows(consumer.changelog.read().drop("processed_at"), CHANGELOG[:2])

@@ -34,8 +34,9 @@ def test_publishing_files_reports_and_keeps_the_malformed_lines(spark, tmp_path)
     (tmp_path / "a.csv").write_text("\n".join([",".join(WIRE_FIELDS), good, "", good, *malformed]))
     topic = FolderTopic(f"{tmp_path}/topic")
 
-    report = publish.publish_order_files(spark, f"{tmp_path}/a.csv", topic, f"{tmp_path}/rejects")
-    assert report == publish.PublishReport(published=2, set_aside=3)
+    for _ in range(2):
+        sent = publish.publish_order_files(spark, f"{tmp_path}/a.csv", topic, f"{tmp_path}/rejects")
+        assert sent == publish.PublishReport(published=2, set_aside=3)
     cells = ['W"1', "2025-03-01", None, None, " 2 ", "NaN", '5" nail', "1,204.50", "7"]
     sent = [list(json.loads(row[3]).items()) for row in rows_of(topic.read(spark))]
     assert sent == [list(zip(WIRE_FIELDS, cells))] * 2
@@ -82,6 +83,16 @@ def test_merging_the_same_messages_again_changes_no_order(spark, tmp_path):
     assert_rows(rejects.select("msg_offset", "payload"), enumerate(keyless, 3))
 
 
+def test_a_later_seed_adds_orders_but_outranks_no_message(spark, tmp_path):
+    store = ParquetOrderStore(spark, str(tmp_path))
+    store.upsert(type_orders(messages(spark, [order_payload(total=5)])), 0)
+    orders.seed_store(stored(spark, ("1", at(), 1.0), ("2", at(), 2.0)), store)
+    with pytest.raises(ValueError, match="order_id"):
+        orders.seed_store(stored(spark, ("3", at(), 1.0), ("3", at(), 2.0)), store)
+    found = store.read().select("order_id", "total", "written_by")
+    assert_rows(found, [("1", 5.0, "merge"), ("2", 2.0, "seed")])
+
+
 def test_usable_orders_and_dead_letters_add_up_to_the_topic(spark, tmp_path):
     table = orders.screen_messages(messages(spark, [order_payload(), b"\xff", None]), str(tmp_path))
     assert_rows(table.accepted(), [(0, 0, at(), "1", at(), "14", 2, 40.0, None, 42.5, 2.5, "7")])

@@ -58,6 +58,10 @@ def test_unusable_urls(spark):
         "http://a%20b.test",
         "http://a.test:port/x",
         "http://a.test:80a",
+        "http://a.test:x]/p",
+        "http://a.test:8]",
+        "http://a.test:8[x]",
+        "http://[::1]:x",
         "a.test/%zz",
         "a.test/%2?0",
         "a.test#100%",
@@ -80,7 +84,8 @@ def test_posting_publishes_accepted_links_once_and_keeps_rejected_ones_as_typed(
     ]
     twice = submissions(spark, forms).union(submissions(spark, forms))
     topic = FolderTopic(f"{tmp_path}/posts")
-    board.post_links(twice, topic, f"{tmp_path}/rejected")
+    for _ in range(2):
+        board.post_links(twice, topic, f"{tmp_path}/rejected")
 
     sent = [json.loads(payload) for (payload,) in rows_of(topic.read(spark).select("payload"))]
     assert sorted(sent, key=lambda post: post["Title"]) == [
@@ -100,7 +105,8 @@ def test_voting_accepts_only_a_bare_integer(spark, tmp_path):
     requests = [(number, at(), text) for number, text in enumerate([*accepted, *rejected])]
     votes = frame(spark, requests * 2, VOTE)
     topic = FolderTopic(f"{tmp_path}/votes")
-    board.post_votes(votes, topic, f"{tmp_path}/rejected")
+    for _ in range(2):
+        board.post_votes(votes, topic, f"{tmp_path}/rejected")
 
     sent = topic.read(spark).select("payload")
     assert_rows(sent, [(b'{"ID":%d}' % n,) for n in accepted.values()])
@@ -116,6 +122,7 @@ def test_which_link_lists_can_be_decoded(spark):
         b"null",
         b"[]",
         b'{"Links": []}x',
+        b'{"Links":[{"ID":1}]},null],"closed":true}',
         b'{"Links": [{"ID": 1}',
         b'{"Links": ""}',
         b'{"Links": {"ID": 1}}',

@@ -1,11 +1,18 @@
 """Parsing and ingesting log lines, and mining their templates. All lines are made up."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from ordermill.jobs import logs
 from ordermill.models.log_templates import mine_templates
 from ordermill.operators.access_logs import method_profile, valid_requests
 from ordermill.operators.app_logs import parse_events
 from ordermill.queries.server_logs import mine_log_templates
 from ordermill.schemas import TIMED_LINE
+from ordermill.session import session_settings
+from ordermill.sinks.tables import ScreenedTable
+from ordermill.streaming.runner import Schedule, supervise
+from ordermill.streaming.text_logs import TextLogs
 from tests.builders import at, frame
 from tests.comparison import assert_rows, records_of, rows_of, run_sql
 
@@ -99,6 +106,44 @@ def test_templates_merge_variants_and_keep_a_rare_new_kind_apart(spark):
     )
 
 
+def test_errors_that_only_start_alike_stay_apart_and_the_late_one_is_new(spark):
+    failures = ["opening file", "parsing list", "loading cache", "parsing body", "sending mail"]
+    lines = [f'level=error msg="error {what}" err=EOF' for what in [*failures, "closing socket"]]
+    late = frame(spark, [("b.log", 1, lines[-1], at(days=9))], TIMED_LINE)
+    templates = mine_templates(log(spark, lines[:-1]).union(late)).select("template", "is_new")
+    expected = [(f"error {what} | EOF", False) for what in failures]
+    assert_rows(templates, [*expected, ("error closing socket | EOF", True)])
+
+
+def test_text_files_are_numbered_once_across_blocks_and_a_crash(spark, tmp_path, monkeypatch):
+    files = {
+        "access/a.log": f"\ufeff{REQUEST}\r\n\r{REQUEST}\n" + "x\n" * 3000,
+        "access/b.log": "no end",
+        "app/c.log": "level=info status=503\n\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    job, schedule = TextLogs(spark, f"{tmp_path}/out"), Schedule(f"{tmp_path}/state", catch_up=True)
+
+    def follow():
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            supervise(job.start(f"{tmp_path}/access", f"{tmp_path}/app", schedule, 1))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(ScreenedTable, "append")
+        follow()
+    follow()
+
+    expected = [("a.log", 1, 200, None), ("a.log", 2, None, ""), ("a.log", 3, 200, None)]
+    expected += [("a.log", number, None, "x") for number in range(4, 3004)]
+    expected += [("b.log", 1, None, "no end"), ("c.log", 1, 503, None), ("c.log", 2, None, "")]
+    name = "substring_index(file_name, '/', -1)"
+    assert_rows(job.outcomes().selectExpr(name, "line_no", "status", "rejected_line"), expected)
+    numbered = spark.read.parquet(job.lines_folder("app")).where("logged_at IS NOT NULL")
+    assert_rows(numbered.select("line_no", "line"), [(1, "level=info status=503"), (2, "")])
+
+
 def test_a_few_templates_cover_every_sample_line(spark, sample_dir):
     templates = records_of(mine_log_templates(spark, sample_dir))
     counting = "SELECT count(*), count(DISTINCT line) FROM app_log_lines WHERE line <> ''"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions import exact
-from ordermill.plans import sequences
+from ordermill.plans import joins, sequences
 from ordermill.plans.graphs import connected_components, page_rank
 from ordermill.plans.joins import fits_broadcast, join_lookup
 from ordermill.plans.reuse import new_work_folder, shared_folder
@@ -95,12 +95,27 @@ def test_page_rank_with_a_hub_dead_ends_and_a_cycle(spark):
     assert dict(rows_of(scores)) == pytest.approx(exact_page_rank(edges), rel=1e-4)
 
 
-def test_exact_amounts_can_be_withdrawn_without_residue(spark):
-    rows = [(amount, 1) for amount in (0.1, 0.2, 1e14 + 0.3, 1e30, float("nan"), None)]
-    rows += [(1e30, -1), (0.2, -1), (1e14 + 0.3, -1)]
-    signed = exact.times(exact.from_double("amount"), F.col("sign"))
-    result = frame(spark, rows, "amount double, sign int").agg(exact.to_double(exact.total(signed)))
-    assert rows_of(result) == [(0.1,)]
+@pytest.mark.parametrize("left", [0.1, 0.0, -2e15, 1e-12, 5e-324, 1.7976931348623157e308])
+def test_exact_amounts_can_be_withdrawn_without_residue(spark, left):
+    withdrawn = [0.2, 1e14 + 0.3, 1e40, -1e308, 1e-300, 0.01, 999999.9999999999, 1e6, left]
+    rows = [(amount, sign) for sign in (1, -1) for amount in withdrawn]
+    rows += [(left, 1), (float("nan"), 1), (None, 1)]
+    banded = exact.with_units(frame(spark, rows, "amount double, sign int"), "amount")
+    per_band = banded.groupBy("band").agg(F.expr("sum(units * sign) AS units"))
+    assert rows_of(per_band.agg(F.sum(exact.to_double("units")))) == [(left,)]
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_streams_lookup_is_copied_only_for_the_keys_that_were_hot_of_late(spark, monkeypatch):
+    arranged, arrange = [], joins.materialize_for_joins
+    monkeypatch.setattr(
+        joins, "materialize_for_joins", lambda *given: arranged.append(given[0]) or arrange(*given)
+    )
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 1, id % 500) AS key")
+    joined = joins.join_stream(rows, spark.range(500).toDF("key"), "key", ["id"], lambda: rows)
+    copies = dict(rows_of(arranged[0].groupBy("key").count()))
+    assert copies.pop(1) > 16 and set(copies.values()) == {1}
+    assert joined.count() == 30_000 and largest_task_share(joined) < 0.25
 
 
 def test_work_folders_lie_in_the_sessions_shared_folder(spark):

@@ -1,16 +1,20 @@
 """Tables take a batch twice without doubling it, and never show half of one."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.jobs.changelog import append_totals, jdbc_changelog, parquet_changelog
+from ordermill.operators.orders import type_orders
 from ordermill.schemas import SALES_TOTAL
 from ordermill.sinks.jdbc import embedded_database_url
 from ordermill.sinks.keyed import COMPACTION_CHECK_INTERVAL, KeyedTable
-from ordermill.sinks.tables import BatchOrderError, BatchTable
-from tests.builders import frame
+from ordermill.sinks.order_store import ParquetOrderStore
+from ordermill.sinks.tables import BatchTable
+from ordermill.sinks.writers import BatchOrderError
+from tests.builders import frame, messages, order_payload
 from tests.comparison import assert_rows
 
 PAIR = "key string, value int"
@@ -29,7 +33,10 @@ def test_a_repeated_batch_replaces_itself_and_a_failed_one_stays_hidden(spark, t
     assert_rows(table.read(), [("a", 1, 0), ("b", 2, 1)])
 
 
-def test_a_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
+@pytest.mark.parametrize("many_changes", [False, True])
+def test_a_keyed_table_upserts_deletes_and_compacts(spark, tmp_path, request, many_changes):
+    if many_changes:
+        request.getfixturevalue("large_data_plans")
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     first = [("a", 1), ("b", 1), ("c", 1), (None, 1)]
     table.upsert(frame(spark, first, PAIR), 0)
@@ -56,6 +63,33 @@ def test_a_keyed_table_compacts_itself_only_once_its_changes_outweigh_it(spark,
     assert_rows(table.read().agg(F.count("*"), F.sum("value")), [(5001, 2)])
 
 
+def test_a_snapshot_is_read_without_shuffling_its_unchanged_rows(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    table.upsert(frame(spark, [("a", 1), ("b", 1)], PAIR), 0)
+    table.compact()
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    table.upsert(frame(spark, [("b", 2)], PAIR), 1)
+    table.read().explain()
+    last_branch_of_union = re.search(r"\n {3}\+- (.*)", capsys.readouterr().out)[1]
+    assert re.match("BroadcastHashJoin .* LeftAnti", last_branch_of_union)
+
+
+def test_only_a_writers_first_batch_lists_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermill.sinks.keyed.COMPACTION_CHECK_INTERVAL", 2)
+    table = KeyedTable(spark, f"{tmp_path}/table", PAIR, ["key"])
+    store = ParquetOrderStore(spark, f"{tmp_path}/store")
+    with monkeypatch.context() as patch:
+        for batch_id in range(4):
+            earlier = table.read(before=batch_id).count()
+            table.upsert(frame(spark, [(str(batch_id), earlier)], PAIR), batch_id)
+            store.upsert(type_orders(messages(spark, [order_payload(order_id=batch_id)])), batch_id)
+            patch.delattr(BatchTable, "batch_ids", raising=False)
+    assert_rows(table.read(), [(str(number), number) for number in range(4)])
+    assert store.orders().count() == 4
+
+
 def test_a_sql_table_completes_a_half_written_batch(spark):
     changelog = jdbc_changelog(spark, embedded_database_url(spark), "totals")
     totals = [(None, None, None), (" É ", "tx", 1.5), (" É ", "TX", 2.5), ("A", "", math.nan)]

@@ -2,6 +2,9 @@
 
 import gzip
 
+import pytest
+from pyspark.sql import functions as F
+
 from ordermill.schemas import ARRIVAL, MESSAGE
 from ordermill.session import session_settings
 from ordermill.sources.files import read_customers, read_lines
@@ -43,6 +46,18 @@ def test_a_folder_topic_gives_later_messages_new_positions(spark, tmp_path):
     assert [row[3] for row in sent] == [b"first"] * 20 + [b"second"] * 20
 
 
+def test_a_delivery_is_published_once_and_without_reading_the_topic(spark, tmp_path, monkeypatch):
+    topic, message = FolderTopic(str(tmp_path)), frame(spark, [("x",)], "payload string")
+    assert topic.recent(spark).isEmpty()
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "read")
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            topic.publish(message.repartition(2).where(F.isnull(F.raise_error("payload"))), "a-41")
+        for delivery in ("a-41", "a-41", "a-4", "a-41"):
+            topic.publish(message, delivery)
+    assert topic.read(spark).count() == topic.recent(spark).count() == 2
+
+
 def replayed_offsets(spark, replay, folder):
     batches = []
 
@@ -53,17 +68,20 @@ def replayed_offsets(spark, replay, folder):
     return batches
 
 
-def test_a_single_file_is_replayed_in_order_in_several_batches(spark, tmp_path):
-    deliver(tmp_path / "table", message_rows([b"x"] * 300)[::-1], MESSAGE)
-    replay = prepare_replay(spark, str(tmp_path / "table"), ARRIVAL)
+@pytest.mark.parametrize("files", [1, 2, 6])
+def test_a_table_is_replayed_in_stored_order_however_many_files_it_has(spark, tmp_path, files):
+    rows = message_rows([b"x"] * 300)[::-1]
+    for start in range(0, 300, 300 // files):
+        deliver(tmp_path / "table", rows[start : start + 300 // files], MESSAGE)
+    replay = prepare_replay(spark, str(tmp_path / "table"))
     batches = replayed_offsets(spark, replay, tmp_path)
     assert len(batches) == 3
-    assert sum(batches, []) == list(range(300))
+    assert sum(reversed(batches), []) == list(range(300))
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     for offset in range(6):
         deliver(tmp_path / "table", message_rows([b"x"], offset), MESSAGE)
-    replay = prepare_replay(spark, str(tmp_path / "table"), ARRIVAL)
+    replay = prepare_replay(spark, str(tmp_path / "table"))
     assert replay.folder == str(tmp_path / "table")
     assert list(map(len, replayed_offsets(spark, replay, tmp_path))) == [2, 2, 2]

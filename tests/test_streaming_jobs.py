@@ -1,6 +1,7 @@
 """Each streaming job gives the batch result, with its input shuffled and a crash on the way."""
 
 import random
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,12 +9,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.commands import STREAMING_JOBS
+from ordermill.operators.customers import with_customer_number
+from ordermill.operators.orders import type_orders
 from ordermill.queries import sql
-from ordermill.schemas import INPUT_TABLES, LINE, MESSAGE
+from ordermill.schemas import INPUT_TABLES, LINE, MESSAGE, TIMED_LINE
 from ordermill.sources.folders import stream_parquet
 from ordermill.sources.tables import read_table
+from ordermill.streaming.corrections import changed_orders
+from ordermill.streaming.held_orders import HeldOrderSales
 from ordermill.streaming.latest_sales import LatestOrderSales
-from ordermill.streaming.logs import FailureAlerts
+from ordermill.streaming.logs import ErrorCounts, FailureAlerts
 from ordermill.streaming.runner import Schedule, supervise
 from ordermill.streaming.sessions import CustomerSessions
 from tests.builders import at, customers, deliver, frame, message_rows, order_payload
@@ -39,8 +44,25 @@ RESULTS = {
 }
 
 
+@contextmanager
+def crash_after_second_batch(monkeypatch):
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def crashing(writer, write):
+        def write_and_crash(rows, batch_id):
+            write(rows, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("made-up crash")
+
+        return for_each_batch(writer, write_and_crash)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(DataStreamWriter, "foreachBatch", crashing)
+        yield
+
+
 @pytest.mark.usefixtures("large_data_plans")
-@pytest.mark.parametrize("name", STREAMING_JOBS)
+@pytest.mark.parametrize("name", RESULTS)
 def test_result_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, monkeypatch, name):
     job_class, *input_names = STREAMING_JOBS[name]
 
@@ -56,18 +78,7 @@ def test_result_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, monk
 
     inputs = list(map(open_input, input_names))
     schedule = Schedule(f"{tmp_path}/checkpoints", catch_up=True)
-    for_each_batch = DataStreamWriter.foreachBatch
-
-    def crash_after_second_batch(writer, write):
-        def write_and_crash(rows, batch_id):
-            write(rows, batch_id)
-            if batch_id == 1:
-                raise RuntimeError("made-up crash")
-
-        return for_each_batch(writer, write_and_crash)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(DataStreamWriter, "foreachBatch", crash_after_second_batch)
+    with crash_after_second_batch(monkeypatch):
         supervise(job_class(spark, f"{tmp_path}/output").start(*inputs, schedule))
     job = job_class(spark, f"{tmp_path}/output")
     supervise(job.start(*inputs, schedule))
@@ -98,6 +109,58 @@ def test_a_chain_of_corrections_leaves_only_the_last_version(spark, tmp_path, mo
     assert rows_of(job.totals()) == [("A", None, 2, 0.3)]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_an_outsized_total_is_withdrawn_without_a_trace(spark, tmp_path, files_per_batch):
+    for offset, (order_id, total) in enumerate([(2, 2e15), (1, 1e40), (1, 5)]):
+        payload = order_payload(order_id=order_id, total=total)
+        deliver(tmp_path / "topic", message_rows([payload], offset), MESSAGE)
+    job = LatestOrderSales(spark, f"{tmp_path}/sales")
+    messages = stream_parquet(spark, f"{tmp_path}/topic", MESSAGE, files_per_batch)
+    known = customers(spark, ("7", "A", None))
+    supervise(job.start(messages, known, Schedule(str(tmp_path), catch_up=True)))
+    assert rows_of(job.totals()) == [("A", None, 2, 2e15 + 5)]
+
+
+def test_corrections_use_no_clock_and_log_state_lies_on_disk(spark, tmp_path, capsys):
+    deliver(tmp_path / "topic", message_rows([order_payload()]), MESSAGE)
+    orders = with_customer_number(type_orders(stream_parquet(spark, f"{tmp_path}/topic", MESSAGE)))
+    changed_orders(orders).explain(extended=True)
+    assert "current_timestamp" not in capsys.readouterr().out
+
+    deliver(tmp_path / "lines", [("a.log", 1, "level=error", at())], TIMED_LINE)
+    lines = stream_parquet(spark, f"{tmp_path}/lines", TIMED_LINE)
+    for job in (FailureAlerts(spark, f"{tmp_path}/a"), ErrorCounts(spark, f"{tmp_path}/b")):
+        queries = job.start(lines, Schedule(str(tmp_path), catch_up=True))
+        supervise(queries)
+        (query,) = queries.values()
+        assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_held_orders_count_once_when_a_crash_meets_a_refresh(spark, tmp_path, monkeypatch):
+    # Each batch's orders as (customer, total).
+    for number, batch in enumerate([[(7, 1), (8, 2), ("guest", 4)], [(8, 8), (9, 16)], [(7, 32)]]):
+        payloads = [order_payload(customer_id=customer, total=total) for customer, total in batch]
+        deliver(tmp_path / "topic", message_rows(payloads, 10 * number), MESSAGE)
+    messages = stream_parquet(spark, f"{tmp_path}/topic", MESSAGE, files_per_batch=1)
+
+    def run(*records):
+        job = HeldOrderSales(spark, f"{tmp_path}/sales")
+        schedule = Schedule(str(tmp_path), catch_up=True)
+        supervise(job.start(messages, customers(spark, *records), schedule))
+        return job
+
+    with crash_after_second_batch(monkeypatch):
+        run(("7", "Old", None))
+    job = run(("7", "Moved", None), ("8", "New", None))
+    totals = [("Old", None, 1, 1.0, 0, 0.0), ("Moved", None, 1, 32.0, 0, 0.0)]
+    assert_rows(job.totals(), [*totals, ("New", None, 2, 10.0, 2, 10.0)])
+
+    job = run(("8", "Moved", None), ("9", "New", None))
+    assert_rows(job.totals(), [*totals, ("New", None, 3, 26.0, 3, 26.0)])
+    assert_rows(job.waiting().select("customer_id"), [("guest",)])
+
+
 def test_an_order_between_two_sessions_joins_them(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ordermill.sinks.keyed.COMPACTION_CHECK_INTERVAL", 2)
     job = CustomerSessions(spark, str(tmp_path))
