@@ -11,7 +11,6 @@ _MOST_HOT_KEYS = 1000
 _PROBED_SHARE = 0.1
 # Pieces are placed by hash, so it takes many small ones to load the tasks evenly.
 _PIECES_PER_FAIR_SHARE = 16
-_MOST_STREAM_SALTS = 16
 
 
 def pieces_per_key(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Column | None:
@@ -39,11 +38,6 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str])
     return F.when(key_hash.isin(*hot), F.try_element_at(pieces, key_hash)).otherwise(1)
 
 
-def stream_salts(spark: SparkSession) -> int:
-    """A stream's hot keys aren't known in advance, so all its keys are split this many ways."""
-    return min(shuffle_tasks(spark), _MOST_STREAM_SALTS)
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.order_history import payload_digest
 from ordermill.operators.orders import has_order_id, type_orders
-from ordermill.plans.hot_keys import stream_salts
+from ordermill.plans.hot_keys import shuffle_tasks
 from ordermill.schemas import RECEIVED_ORDER
 from ordermill.sinks.tables import StreamTable
 from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
@@ -17,9 +17,10 @@ def first_deliveries(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row per `identity`, however far apart its copies come; the state never expires.
 
     Streaming deduplication combines nothing before its shuffle, so a storm of copies would land
-    on one task. A first pass therefore thins them out in several random parts.
+    on one task. A first pass therefore thins them out on all tasks, at the price of a
+    second entry in the state for each identity.
     """
-    salted = rows.withColumn("_salt", F.floor(F.rand(0) * stream_salts(rows.sparkSession)))
+    salted = rows.withColumn("_salt", F.floor(F.rand(0) * shuffle_tasks(rows.sparkSession)))
     return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(list(identity))
 
 
