@@ -13,6 +13,7 @@ BLOCKS = HEADINGS | LISTS | frozenset(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
     figure footer form header hgroup hr legend li main nav p pre section summary table""".split()
 )
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 _SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
@@ -94,7 +95,7 @@ class _TreeBuilder(HTMLParser):
         shields = _TABLE_SCOPE if tag in _TABLE_PARTS or tag in _TABLE_SCOPE else _SCOPES
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag == tag:
-                self._end_from(depth)
+                self._end_element(depth)
                 return
             if self._open[depth].tag in shields and tag != "template":
                 return
@@ -109,6 +110,14 @@ class _TreeBuilder(HTMLParser):
         """Treat `<![` as a comment, where some versions of the parser would raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def _end_element(self, depth):
+        """A misnested formatting element ends alone, and leaves the blocks in it open."""
+        inner = (element.tag for element in self._open[depth + 1 :])
+        if self._open[depth].tag in _FORMATTING and not BLOCKS.isdisjoint(inner):
+            self._open_tags[self._open.pop(depth).tag] -= 1
+        else:
+            self._end_from(depth)
+
     def _end_outermost(self, tags, shields):
         outermost = len(self._open)
         for depth in range(len(self._open) - 1, 0, -1):

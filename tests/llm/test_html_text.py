@@ -20,6 +20,7 @@ LAYOUTS = {
     "<head><title>t</title><meta charset=x><p>no end of head": "no end of head",
     "&lt;&copy;&nbsp;&#x41;&bogus; 1 < 2": "<© A&bogus; 1 < 2",
     "<script>'</p>'</script><!-- c --><template><p>t</template><noscript>n</noscript>a": "a",
+    "<b><p>mis</b>nested</p>after": "misnested\n\nafter",
     "<![if x]>a<![bad>b": "ab",
     "<p hidden>gone<p>shown<div style='DISPLAY: none'><p>gone</div>": "shown",
     "<p style=visibility:hidden>gone <b style=visibility:visible>back</b>": "back",
