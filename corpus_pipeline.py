@@ -4,7 +4,9 @@ Each stage takes the session, what the stage before it kept and the data folder.
 return the columns that they were given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.documents import WORD, word_count
@@ -12,7 +14,9 @@ from ordermill.llm.jaccard_join import JaccardJoin
 from ordermill.llm.quality import QualityFilter
 from ordermill.llm.queries import standard_mixture, standard_packing
 from ordermill.llm.suffix_dedup import kept_text, with_repeated_spans
+from ordermill.llm.workspace import workspace
 from ordermill.plans.reuse import materialize_as_table, with_columns_once
+from ordermill.session import build_session
 from ordermill.sources.tables import table_path
 
 
@@ -66,11 +70,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table, storing each one's result in the shared folder."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with workspace(spark, "corpus_stages") as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize_as_table(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
 
 
-def _other_columns(docs: DataFrame):
+def _other_columns(docs: DataFrame) -> Column:
     """All but the text as one `row`, where no operator's columns can replace them."""
     return F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")).alias("row")
+
+
+if __name__ == "__main__":
+    main()

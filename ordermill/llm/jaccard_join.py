@@ -64,7 +64,7 @@ class JaccardJoin:
     and other columns pass through.
     """
 
-    threshold: Fraction = Fraction(3, 4)
+    threshold: float | Fraction = 0.75
     shingle_words: int = 5
     block_entries: int = 1 << 19
     id_column: str = "doc_id"
@@ -74,6 +74,11 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as it is written, so that 0.8 is reached by 4 of 5."""
+        return Fraction(self.threshold).limit_denominator()
+
     def with_groups(self, docs: DataFrame) -> DataFrame:
         """Add `n_shingles`, `n_links`, and as `component_id` the least id reachable by links."""
         groups = self._groups(docs).selectExpr(
@@ -212,7 +217,7 @@ class JaccardJoin:
 
     def _reaches(self, part, whole):
         """Whether part / whole reaches the threshold, for integer columns or arrays."""
-        return part * self.threshold.denominator >= whole * self.threshold.numerator
+        return part * self.exact_threshold.denominator >= whole * self.exact_threshold.numerator
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
@@ -227,7 +232,7 @@ class _ShingledBlock:
     """The shingle sets of a block's documents."""
 
     def __init__(self, rows: pa.Table, join: JaccardJoin):
-        self.docs, self.threshold = rows["doc"], join.threshold
+        self.docs, self.threshold = rows["doc"], join.exact_threshold
         self.sets = [shingle_hashes(text, join.shingle_words) for text in rows["text"].to_pylist()]
         self.keys = np.concatenate(self.sets)
 

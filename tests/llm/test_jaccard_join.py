@@ -1,7 +1,5 @@
 """Groups of near duplicates, against comparing the sets of all overlapping documents."""
 
-from fractions import Fraction
-
 from ordermill.llm import queries
 from ordermill.llm.jaccard_join import JaccardJoin
 from tests.comparison import assert_rows
@@ -39,8 +37,8 @@ def test_odd_texts_and_groups_that_span_many_blocks(spark, large_data_plans):
 
 def test_another_threshold_and_width(spark):
     docs = [(seed, edited(prose(seed % 5, 40), seed, seed % 16)) for seed in range(80)]
-    found = JaccardJoin(Fraction(1, 2), shingle_words=2).with_groups(frame(spark, docs, TEXTS))
-    assert_rows(found.drop("text"), linked_groups(docs, percent=50, width=2))
+    found = JaccardJoin(0.4, shingle_words=2).with_groups(frame(spark, docs, TEXTS))
+    assert_rows(found.drop("text"), linked_groups(docs, percent=40, width=2))
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
