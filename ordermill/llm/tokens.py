@@ -1,6 +1,7 @@
 """Encoding text with a vocabulary file of the `tokenizers` library, inside tasks."""
 
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -16,6 +17,9 @@ ID_BYTES = 4
 _MOST_KNOWN_WORDS = 1_000_000
 _LONGEST_KNOWN_WORD = 24
 
+_LATIN_LETTERS = [chr(code) for code in range(0x180) if chr(code).isalpha()]
+_END_MARKS = ".,;:!?"
+
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -55,11 +59,42 @@ def _load_encoder(definition: str) -> Callable[[bytes], bytes]:
 
     # A vocabulary that marks word ends and drops white space encodes each word on its own.
     if getattr(tokenizer.model, "end_of_word_suffix", None) and not encode(b" \t\n\v\f\r"):
-        known = _KnownWords(encode)
+        known = _KnownWords(_word_encoder(tokenizer, encode))
         return lambda text: b"".join(map(known.__getitem__, text.split()))
     return encode
 
 
+def _word_encoder(tokenizer: Tokenizer, encode: Callable) -> Callable[[bytes], bytes]:
+    """Like `encode` for one word, but plain words skip the costly normalising and splitting.
+
+    A word is plain if it is Latin letters and at most one end mark. The tokenizer is asked once
+    how it spells each letter inside a word, and which marks it splits off.
+    """
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return encode
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelled = {letter: "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+    spelled = {key: text for key, text in spelled.items() if pieces(f"a{key}a") == [f"a{text}a"]}
+    marks = {end: encode(end.encode()) for end in _END_MARKS if pieces(f"a{end}") == ["a", end]}
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not (spelled and marks) or any(set(token) <= {*spelled, *marks} for token in added):
+        return encode
+    split_plain = re.compile(f"([{''.join(spelled)}]+)([{''.join(marks)}]?)").fullmatch
+    spelling, tokenize = str.maketrans(spelled), tokenizer.model.tokenize
+
+    def encode_word(word: bytes) -> bytes:
+        if not (plain := split_plain(word.decode(errors="replace"))):
+            return encode(word)
+        tokens = tokenize(plain[1].translate(spelling))
+        return id_bytes(*[token.id for token in tokens]) + marks.get(plain[2], b"")
+
+    return encode_word
+
+
 class _KnownWords(dict):
     """The ids of the words met first, which include the frequent ones."""
 

@@ -18,6 +18,7 @@ from tests.comparison import assert_rows, records_of
 from tests.llm.corpus import TEXTS, frame, prose, sample_rows
 
 FRAGMENTS = [*" \n\v\xa0\x1c", "\u0301", "'s", "it", "ΟΣ", "İ", "12", "<|endoftext|>"]
+LATIN_WORDS = st.from_regex(" [A-Za-zª-ſ]{1,6}[.,!]{0,2} ", fullmatch=True)
 ODD_DOCS = [
     *((1, None), (2, ""), (None, " \n"), (3, "twice"), (3, "twice"), (4, prose(4, 20_000))),
     *((seed, prose(seed, seed % 90 + 1)) for seed in range(10, 300)),
@@ -64,7 +65,7 @@ def test_the_encoder_gives_the_ids_of_the_whole_text(spark, file_name):
     tokenizer = Tokenizer.from_file(tokenizer_path(file_name))
 
     @settings(deadline=None, max_examples=300)
-    @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join))
+    @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4) | LATIN_WORDS).map("".join))
     def compare(text):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert encode(text.encode()) == id_bytes(*ids)
