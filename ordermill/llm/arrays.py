@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -63,39 +64,44 @@ class Groups:
     @classmethod
     def of(cls, *columns: np.ndarray, seed: int = 0) -> "Groups":
         """Sort the rows by hash, then by value, then by their place."""
-        hashes = np.full(len(columns[0]), seed, np.uint64)
-        for column in columns:
-            hashes = scramble(hashes + column)
+        # Only the high bits are used, and one multiplication mixes those well enough.
+        multiplier = scramble(np.array([seed + 1], np.uint64))[0] | np.uint64(1)
+        hashes = columns[0] * multiplier
+        for column in columns[1:]:
+            hashes ^= hashes >> np.uint64(32)
+            hashes += column
+            hashes *= multiplier
 
         # A plain sort is several times faster than argsort, so places ride in the low bits.
         low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-        packed = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
-        packed.sort()
-        order, hashes = (packed & low_bits).view(np.int64), packed & ~low_bits
-
-        is_start = changes(*(column[order] for column in columns))
-        collided = hashes[is_start & ~changes(hashes)]
-        if len(collided):
-            places = np.flatnonzero(np.isin(hashes, collided))
-            rows = order[places]
-            order[places] = rows[np.lexsort([*(c[rows] for c in columns), hashes[places]])]
-            is_start = changes(*(column[order] for column in columns))
+        hashes &= ~low_bits
+        hashes |= np.arange(len(hashes), dtype=np.uint64)
+        hashes.sort()
+        order = (hashes & low_bits).view(np.int64)
+        hashes &= ~low_bits
+
+        is_start = changes(*(column.take(order) for column in columns))
+        collided = np.unique(hashes[is_start & ~changes(hashes)])
+        for start, stop in zip(*(hashes.searchsorted(collided, end) for end in ("left", "right"))):
+            rows = order[start:stop]
+            rows[:] = rows[np.lexsort([column[rows] for column in columns])]
+            is_start[start:stop] = changes(*(column[rows] for column in columns))
         starts = np.flatnonzero(is_start)
-        return cls(order, starts, hashes[starts])
+        return cls(order, starts, hashes.take(starts))
 
     @property
     def first_rows(self) -> np.ndarray:
         """The place of each group's first row."""
-        return self.order[self.starts]
+        return self.order.take(self.starts)
 
-    @property
+    @cached_property
     def sizes(self) -> np.ndarray:
         """The number of rows in each group."""
         return np.diff(self.starts, append=len(self.order))
 
     def reduce(self, function: np.ufunc, values: np.ndarray) -> np.ndarray:
         """One value per group from one value per row."""
-        return function.reduceat(values[self.order], self.starts)
+        return function.reduceat(values.take(self.order), self.starts)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """One value per row from one value per group."""

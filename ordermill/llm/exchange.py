@@ -21,8 +21,6 @@ from ordermill.llm.arrays import Groups, changes
 from ordermill.llm.tasks import apply_to_groups, in_groups
 from ordermill.plans.hot_keys import shuffle_tasks
 
-Columns = Mapping[str, np.ndarray]
-
 _TEXT_BYTES_PER_BLOCK = 4 << 20
 
 
@@ -30,10 +28,11 @@ _TEXT_BYTES_PER_BLOCK = 4 << 20
 class Exchange:
     """What blocks ask, how buckets answer, and what blocks make of the replies."""
 
-    # Reads a block's rows into the form that `ask` and `finish` work on.
+    # Reads a block's rows into the form that the other steps work on.
     load: Callable[[pa.Table], Any]
-    # Groups the block's keys and gives the columns to send, with a value per group.
-    ask: Callable[[Any], tuple[Groups, Columns]]
+    group: Callable[[Any], Groups]
+    # Gives the columns to send, with a value for each group of the block's keys.
+    ask: Callable[[Any, Groups], Mapping[str, np.ndarray]]
     question_types: Mapping[str, type]
     # Gives a reply for each question in a bucket, whose columns are passed by name.
     answer: Callable[..., np.ndarray]
@@ -46,7 +45,9 @@ class Exchange:
         """The results of all blocks, which the rows name in their `block` column."""
 
         def ask(rows):
-            groups, questions = self.ask(self.load(rows))
+            block = self.load(rows)
+            groups = self.group(block)
+            questions = self.ask(block, groups)
             bucket = ((groups.hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             starts = np.flatnonzero(changes(bucket))
             parcels = {
@@ -68,7 +69,7 @@ class Exchange:
 
         def finish(rows, parcels):
             block = self.load(rows)
-            groups, _ = self.ask(block)
+            groups = self.group(block)
             replies = _joined(parcels.sort_by("bucket")["replies"], self.reply_type)
             return pa.table(self.finish(block, groups.spread(replies)), self.result)
 
@@ -89,9 +90,11 @@ def key_counter(load: Callable, finish: Callable, result: pa.Schema) -> Exchange
     key's. A count is never too low, and every occurrence of a key gets the same one.
     """
 
-    def ask(block):
-        groups = Groups.of(block.keys)
-        return groups, {"low_half": block.keys[groups.first_rows], "times": groups.sizes}
+    def group(block):
+        return Groups.of(block.keys)
+
+    def ask(block, groups):
+        return {"low_half": block.keys[groups.first_rows], "times": groups.sizes}
 
     def answer(low_half, times):
         groups = Groups.of(low_half)
@@ -99,7 +102,7 @@ def key_counter(load: Callable, finish: Callable, result: pa.Schema) -> Exchange
         return groups.spread(np.minimum(totals, np.iinfo(np.uint32).max))
 
     question_types = {"low_half": np.uint32, "times": np.uint32}
-    return Exchange(load, ask, question_types, answer, np.uint32, finish, result)
+    return Exchange(load, group, ask, question_types, answer, np.uint32, finish, result)
 
 
 def text_block_count(docs: DataFrame, n_bytes: Column) -> int:

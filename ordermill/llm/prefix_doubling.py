@@ -12,7 +12,6 @@ sorted within hash buckets, and a group's rank is the position of its first suff
 
 import math
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import Groups, ranges, runs
+from ordermill.llm.arrays import Groups, runs
 from ordermill.llm.exchange import Exchange
 from ordermill.llm.tasks import apply_to_groups
 from ordermill.llm.workspace import Store
@@ -30,7 +29,7 @@ from ordermill.plans.sequences import Sequences, running_sum
 # Up to this many bytes fit in one integer and are their own rank.
 PACKED_BYTES = 8
 
-_POSITIONS_PER_BLOCK = 1 << 20
+_POSITIONS_PER_BLOCK = 1 << 19
 _UNIQUE = 0
 
 _RANKED_BLOCK = pa.schema(
@@ -53,7 +52,8 @@ def repeated_spans(passages: DataFrame, length: int, store: Store) -> DataFrame:
     """The `doc`, `start` and `stop` of spans whose every `length` bytes also start earlier.
 
     Passages have a `doc`, their `start` in it, their `text`, its `length`, and a `likeness` by
-    which similar ones sort together. They are ordered by `doc` and `start`. Spans can overlap.
+    which similar ones sort together. None is shorter than a span, and they are ordered by `doc` and
+    `start`. Spans can overlap.
     """
     total = passages.agg(F.sum("length")).first()[0] or 0
     buckets = max(math.ceil(total / _POSITIONS_PER_BLOCK), shuffle_tasks(passages.sparkSession))
@@ -108,9 +108,8 @@ class _Block:
         rows = rows.sort_by("position")
         texts = rows["text"].to_pylist()
         lengths = np.array([len(text) for text in texts])
-        is_long_enough = ranges(-lengths, lengths) <= -PACKED_BYTES
         number, ranks = rows["block"][0].as_py(), packed_prefixes(b"".join(texts))
-        return cls(number, rows["position"].to_numpy(), lengths, ranks, is_long_enough)
+        return cls(number, rows["position"].to_numpy(), lengths, ranks, np.ones(len(ranks), bool))
 
     @classmethod
     def of_ranks(cls, rows: pa.Table, rank_type: type) -> "_Block":
@@ -120,25 +119,23 @@ class _Block:
         first_positions, lengths = np.array(row["first_positions"]), np.array(row["lengths"])
         return cls(row["block"], first_positions, lengths, ranks, ranks != _UNIQUE)
 
-    @cached_property
-    def open_suffixes(self) -> np.ndarray:
-        return np.flatnonzero(self.is_open)
+    def positions(self, kind: type) -> np.ndarray:
+        shifts = self.first_positions - (np.cumsum(self.lengths) - self.lengths)
+        return np.repeat(shifts.astype(kind), self.lengths) + np.arange(len(self.ranks), dtype=kind)
 
-    @property
-    def positions(self) -> np.ndarray:
-        return ranges(self.first_positions, self.lengths)
-
-    def pairable(self, offset: int) -> "_Block":
-        """Leave open only the suffixes with an open one `offset` further on in their passage."""
-        has_room = ranges(-self.lengths, self.lengths) < -offset
-        return replace(self, is_open=self.is_open & has_room & np.roll(self.is_open, -offset))
+    def pairable(self, offset: int, length: int) -> "_Block":
+        """Leave open only suffixes of `length` bytes or more with an open one `offset` further."""
+        parts = np.column_stack(np.broadcast_arrays(self.lengths - length + 1, length - 1))
+        is_open = np.repeat(np.tile([True, False], len(self.lengths)), parts.ravel())
+        is_open[:-offset] &= self.is_open[:-offset] & self.is_open[offset:]
+        return replace(self, is_open=is_open)
 
     def reranked(self, open_ranks: np.ndarray) -> dict:
         """The block as a row with new ranks; no row if all its suffixes are unique."""
         if not open_ranks.any():
             return dict.fromkeys(_RANKED_BLOCK.names, [])
         ranks = np.full(len(self.ranks), _UNIQUE, open_ranks.dtype)
-        ranks[self.open_suffixes] = open_ranks
+        ranks[self.is_open] = open_ranks
         # Along a repeat the ranks rise by one, so their steps take next to no space.
         steps = np.diff(ranks, prepend=ranks.dtype.type(0))
         return {
@@ -150,7 +147,7 @@ class _Block:
 
     def repeats(self) -> dict:
         """The runs of suffixes that aren't the first of their rank, by their passage's position."""
-        starts, stops = runs(self.is_open & (self.ranks.astype(np.int64) < self.positions))
+        starts, stops = runs(self.is_open & (self.ranks < self.positions(self.ranks.dtype)))
         passage_starts = np.cumsum(self.lengths) - self.lengths
         passage = np.searchsorted(passage_starts, starts, side="right") - 1
         return {
@@ -166,24 +163,26 @@ def _doubling(known: int, wanted: int, rank_type: type) -> Exchange:
 
     def load(rows):
         block = _Block.of_passages(rows) if is_first_pass else _Block.of_ranks(rows, rank_type)
-        return block.pairable(offset)
-
-    def ask(block):
-        left, right = block.ranks[block.open_suffixes], block.ranks[block.open_suffixes + offset]
-        pairs = Groups.of(left, right)
-        first = pairs.first_rows
-        return pairs, {
-            "left": left[first],
-            "right": right[first],
-            "position": block.positions[block.open_suffixes[first]],
+        return block.pairable(offset, wanted)
+
+    def group(block):
+        is_open = block.is_open[:-offset]
+        return Groups.of(block.ranks[:-offset][is_open], block.ranks[offset:][is_open])
+
+    def ask(block, pairs):
+        first = np.flatnonzero(block.is_open).take(pairs.first_rows)
+        return {
+            "left": block.ranks.take(first),
+            "right": block.ranks[offset:].take(first),
+            "position": block.positions(rank_type).take(first),
             "is_repeated": pairs.sizes > 1,
         }
 
     def answer(left, right, position, is_repeated):
         pairs = Groups.of(left, right, seed=1)
-        is_shared = (pairs.sizes > 1) | pairs.reduce(np.logical_or, is_repeated)
+        is_shared = (pairs.sizes > 1) | is_repeated.take(pairs.first_rows)
         return pairs.spread(np.where(is_shared, pairs.reduce(np.minimum, position), _UNIQUE))
 
     half = np.uint64 if is_first_pass else rank_type
     types = {"left": half, "right": half, "position": rank_type, "is_repeated": np.bool_}
-    return Exchange(load, ask, types, answer, rank_type, _Block.reranked, _RANKED_BLOCK)
+    return Exchange(load, group, ask, types, answer, rank_type, _Block.reranked, _RANKED_BLOCK)

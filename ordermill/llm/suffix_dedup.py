@@ -1,9 +1,9 @@
 """Removing long strings that occur more than once in a corpus, except where they occur first.
 
 The repeats come from ranking suffixes by prefix doubling. Two steps spare it work whose outcome is
-certain. A later copy of a whole text is not ranked again. And a suffix is left out if its anchor,
-the stretch with the least hash among its first bytes, occurs only once in the corpus: equal
-strings have equal anchors (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+certain. A later copy of a whole text is not ranked again. And a suffix is left out if its anchor
+occurs only once in the corpus. A string's anchor is the half of it whose first bytes hash lowest,
+so equal strings have equal anchors (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import changes, hash_pairs, runs, scramble, slide
+from ordermill.llm.arrays import changes, scramble, slide
 from ordermill.llm.documents import DOCUMENT_KEY, attach, document_key, keyed_texts, utf8_bytes
 from ordermill.llm.exchange import key_counter, text_block_count, with_text_block
 from ordermill.llm.prefix_doubling import PACKED_BYTES, packed_prefixes, repeated_spans
@@ -24,6 +24,8 @@ from ordermill.plans.reuse import materialize_as_table
 
 # Texts are searched in overlapping segments, so that a long one needs no more memory than many.
 _STARTS_PER_SEGMENT = 1 << 16
+_PLACE_BITS = np.uint64((1 << 24) - 1)
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _PASSAGES = pa.schema(
     {
@@ -126,15 +128,26 @@ class _Segment:
 
     @classmethod
     def of(cls, doc: tuple, start: int, text: bytes, length: int) -> "_Segment":
-        anchor_length = length // 2
-        words = packed_prefixes(text)[: 1 - PACKED_BYTES]
-        hashes = scramble(slide(words, anchor_length, hash_pairs, PACKED_BYTES))
+        offsets = np.arange(0, length // 2, PACKED_BYTES)
+        anchor_length = PACKED_BYTES * len(offsets)
+        words = packed_prefixes(text)
         # With its place in the low bits, an anchor counts anew each time that it comes back.
-        low_bits = np.uint64((1 << 24) - 1)
-        placed = (hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64)
+        placed = words[: len(text) - anchor_length + 1] * _HASH_MULTIPLIER
+        placed &= ~_PLACE_BITS
+        placed |= np.arange(len(placed), dtype=np.uint64)
         least = slide(placed, length - anchor_length + 1, np.minimum)
         edges = np.flatnonzero(changes(least))
-        return cls(doc, start, text, hashes[least[edges] & low_bits], np.append(edges, len(least)))
+        places = (least.take(edges) & _PLACE_BITS).view(np.int64)
+        parts = scramble(words.take(offsets[:, None] + places) + offsets.view(np.uint64)[:, None])
+        return cls(doc, start, text, parts.sum(axis=0), np.append(edges, len(least)))
+
+    def shared_stretches(self, is_shared: np.ndarray, length: int) -> Iterator[tuple]:
+        """The start, stop and least anchor of each stretch that strings with a shared one cover."""
+        shared = np.flatnonzero(is_shared)
+        starts, stops = self.edges[shared], self.edges[shared + 1] + length - 1
+        opening = np.flatnonzero(np.append(True, starts[1:] >= stops[:-1]))
+        least = np.minimum.reduceat(self.anchors[shared], opening).view(np.int64)
+        return zip(starts[opening], np.maximum.reduceat(stops, opening), least)
 
 
 class _AnchoredBlock:
@@ -154,16 +167,16 @@ class _AnchoredBlock:
         self.keys = np.concatenate([np.empty(0, np.uint64), *(s.anchors for s in self.segments)])
 
     def passages(self, counts: np.ndarray) -> dict:
-        """One passage for each run of anchors that the corpus has more than once."""
+        """The passages around the anchors that the corpus has more than once."""
         rows, seen = [], 0
         for segment in self.segments:
             is_shared = counts[seen : seen + len(segment.anchors)] > 1
             seen += len(is_shared)
-            for first, last in zip(*runs(is_shared)):
-                start = segment.edges[first]
-                text = segment.text[start : segment.edges[last] + self.length - 1]
-                likeness = segment.anchors[first:last].min().view(np.int64)
-                rows.append((segment.doc, segment.start + start, text, len(text), likeness))
+            if is_shared.any():
+                rows += [
+                    (segment.doc, segment.start + a, segment.text[a:b], b - a, likeness)
+                    for a, b, likeness in segment.shared_stretches(is_shared, self.length)
+                ]
         return {name: [row[place] for row in rows] for place, name in enumerate(_PASSAGES.names)}
 
 

@@ -25,6 +25,7 @@ def test_groups_are_exact_and_ordered_alike_for_any_order_of_rows(pairs):
 
 
 def test_rows_whose_hashes_collide_stay_apart(monkeypatch):
+    # This leaves a multiplier of 1, with which small values have no high bits at all.
     monkeypatch.setattr(arrays, "scramble", np.zeros_like)
     pairs = [(1, 2), (2, 1), (1, 2), (3, 3), (2, 1)]
     groups, distinct = grouped(pairs)
