@@ -13,7 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,6 +21,10 @@ from ordermill.llm.arrays import Groups, changes
 from ordermill.llm.tasks import apply_to_groups, in_groups
 from ordermill.plans.hot_keys import shuffle_tasks
 
+# Each step of this session setting costs a task about 60 MB of Python memory.
+BLOCK_GROWTH_SETTING = "spark.ordermill.llm.blockGrowth"
+
+_BLOCKS_BEFORE_GROWTH = 1024
 _TEXT_BYTES_PER_BLOCK = 4 << 20
 
 
@@ -105,10 +109,21 @@ def key_counter(load: Callable, finish: Callable, result: pa.Schema) -> Exchange
     return Exchange(load, group, ask, question_types, answer, np.uint32, finish, result)
 
 
+def block_count(spark: SparkSession, total: int, least_size: int) -> int:
+    """How many blocks a `total` needs for each to fit a task and no task to idle.
+
+    Small blocks sort fastest, but the more there are, the fewer keys share a shuffled row. So in a
+    large corpus they grow, up to as many times `least_size` as `BLOCK_GROWTH_SETTING` says.
+    """
+    most_size = least_size * int(spark.conf.get(BLOCK_GROWTH_SETTING, "4"))
+    size = min(max(total / _BLOCKS_BEFORE_GROWTH, least_size), most_size)
+    return max(math.ceil(total / size), shuffle_tasks(spark))
+
+
 def text_block_count(docs: DataFrame, n_bytes: Column) -> int:
-    """How many blocks documents of these sizes need for each to fit a task and no task to idle."""
+    """The `block_count` for documents of these sizes."""
     total = docs.agg(F.sum(n_bytes)).first()[0] or 0
-    return max(math.ceil(total / _TEXT_BYTES_PER_BLOCK), shuffle_tasks(docs.sparkSession))
+    return block_count(docs.sparkSession, total, _TEXT_BYTES_PER_BLOCK)
 
 
 def with_text_block(docs: DataFrame, blocks: int) -> DataFrame:

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import Groups, runs
-from ordermill.llm.exchange import Exchange
+from ordermill.llm.exchange import Exchange, block_count
 from ordermill.llm.tasks import apply_to_groups
 from ordermill.llm.workspace import Store
-from ordermill.plans.hot_keys import shuffle_tasks
 from ordermill.plans.sequences import Sequences, running_sum
 
 # Up to this many bytes fit in one integer and are their own rank.
@@ -56,7 +55,7 @@ def repeated_spans(passages: DataFrame, length: int, store: Store) -> DataFrame:
     `start`. Spans can overlap.
     """
     total = passages.agg(F.sum("length")).first()[0] or 0
-    buckets = max(math.ceil(total / _POSITIONS_PER_BLOCK), shuffle_tasks(passages.sparkSession))
+    buckets = block_count(passages.sparkSession, total, _POSITIONS_PER_BLOCK)
     rank_type = np.uint32 if total < np.iinfo(np.uint32).max else np.uint64
 
     places = store(_place(passages.drop("text"), math.ceil(total / buckets) or 1, store))
