@@ -21,6 +21,11 @@ class _Batches(NamedTuple):
     snapshot: list[int]
     changes: list[int]
 
+    @classmethod
+    def of(cls, snapshots: list[int], changes: list[int]) -> "_Batches":
+        later = [each for each in changes if not snapshots or each > snapshots[-1]]
+        return cls(snapshots[-1:], later)
+
     @property
     def newest(self) -> int:
         return max(self.snapshot + self.changes, default=SEED_BATCH)
@@ -58,8 +63,8 @@ class KeyedTable:
         """Insert or replace whole rows; those for which `delete` holds remove their key instead."""
         earlier = self._live_batches(before=batch_id)
         self._changes.append(_as_versions(rows, batch_id, delete), batch_id)
-        if batch_id % COMPACTION_CHECK_INTERVAL == 0 and self._has_outgrown(earlier):
-            earlier = self._write_snapshot(earlier)
+        if batch_id % COMPACTION_CHECK_INTERVAL == 0:
+            earlier = self._compact_if_outgrown(earlier)
         self._tracked = _Batches(earlier.snapshot, [*earlier.changes, batch_id])
 
     def load(self, rows: DataFrame) -> None:
@@ -119,10 +124,16 @@ class KeyedTable:
         self._write_snapshot(self._live_batches(before=None))
         self._tracked = None
 
-    def _has_outgrown(self, batches: _Batches) -> bool:
-        """Waiting until changes outweigh the snapshot keeps the cost in step with the input."""
+    def _compact_if_outgrown(self, tracked: _Batches) -> _Batches:
+        """Waiting until changes outweigh the snapshot keeps the cost in step with the input.
+
+        The few snapshots are listed anew, because another process may have compacted the table.
+        """
+        snapshots = [each for each in self._snapshots.batch_ids() if each <= tracked.newest]
+        batches = _Batches.of(snapshots, tracked.changes)
         changed = self._changes.size_in_bytes(batches.changes)
-        return changed >= self._snapshots.size_in_bytes(batches.snapshot)
+        is_outgrown = changed >= self._snapshots.size_in_bytes(batches.snapshot)
+        return self._write_snapshot(batches) if is_outgrown else batches
 
     def _write_snapshot(self, batches: _Batches) -> _Batches:
         if not batches.changes:
@@ -137,8 +148,7 @@ class KeyedTable:
             [each for each in table.batch_ids() if before is None or each < before]
             for table in (self._snapshots, self._changes)
         )
-        later = [each for each in changes if not snapshots or each > snapshots[-1]]
-        return _Batches(snapshots[-1:], later)
+        return _Batches.of(snapshots, changes)
 
     def _all_versions(self, batches: _Batches) -> DataFrame:
         changes = self._changes.read(batches.changes)

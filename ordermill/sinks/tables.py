@@ -5,7 +5,7 @@ see only folders that Spark has marked complete. A table has one writer at a tim
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ class BatchTable:
         self.id_column = id_column
         self._read_schema = StructType.fromDDL(f"{schema}, {id_column} bigint")
         self.columns = self._read_schema.names[:-1]
+        self._sizes: dict[int, int] = {}
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, or replace the earlier attempt at it."""
@@ -47,6 +48,7 @@ class BatchTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._folder(batch_id))
+        self._sizes.pop(batch_id, None)
 
     def batch_ids(self) -> list[int]:
         """The complete batches, in rising order."""
@@ -67,9 +69,11 @@ class BatchTable:
         reader = self.spark.read.schema(self._read_schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batch_ids))
 
-    def size_in_bytes(self, batch_ids: Iterable[int]) -> int:
-        """The space that the given batches take."""
-        return sum(folders.size_in_bytes(self.spark, self._folder(each)) for each in batch_ids)
+    def size_in_bytes(self, batch_ids: Sequence[int]) -> int:
+        """The space that the given batches take; each is measured once."""
+        for each in set(batch_ids) - self._sizes.keys():
+            self._sizes[each] = folders.size_in_bytes(self.spark, self._folder(each))
+        return sum(self._sizes[each] for each in batch_ids)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{self.id_column}={batch_id}"

@@ -49,7 +49,7 @@ class LagMonitor:
         self.warn_seconds = warn_seconds
         self.warn_messages = warn_messages
         self._whole_topic = replace(topic, batch_limit=None)
-        self._counting = Schedule(f"{path}/checkpoints", "1 second")
+        self._counting = Schedule(f"{path}/checkpoints", "10 seconds")
         self._counted = ProgressLog(spark, self._counting, "topic_count")
         self._tables = {name: BatchTable(spark, f"{path}/{name}", LAG_RECORD) for name in OUTPUTS}
         self._topic = self._counted.latest()

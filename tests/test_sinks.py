@@ -14,6 +14,7 @@ from ordermill.sinks.keyed import COMPACTION_CHECK_INTERVAL, KeyedTable
 from ordermill.sinks.order_store import ParquetOrderStore
 from ordermill.sinks.tables import BatchTable
 from ordermill.sinks.writers import BatchOrderError
+from ordermill.sources import folders
 from tests.builders import frame, messages, order_payload
 from tests.comparison import assert_rows
 
@@ -76,16 +77,19 @@ def test_a_snapshot_is_read_without_shuffling_its_unchanged_rows(spark, tmp_path
     assert re.match("BroadcastHashJoin .* LeftAnti", last_branch_of_union)
 
 
-def test_only_a_writers_first_batch_lists_the_table(spark, tmp_path, monkeypatch):
+def test_only_a_writers_first_batch_lists_the_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ordermill.sinks.keyed.COMPACTION_CHECK_INTERVAL", 2)
     table = KeyedTable(spark, f"{tmp_path}/table", PAIR, ["key"])
     store = ParquetOrderStore(spark, f"{tmp_path}/store")
-    with monkeypatch.context() as patch:
-        for batch_id in range(4):
-            earlier = table.read(before=batch_id).count()
-            table.upsert(frame(spark, [(str(batch_id), earlier)], PAIR), batch_id)
-            store.upsert(type_orders(messages(spark, [order_payload(order_id=batch_id)])), batch_id)
-            patch.delattr(BatchTable, "batch_ids", raising=False)
+    listed, matching = set(), folders.matching
+    monkeypatch.setattr(
+        folders, "matching", lambda *given: listed.add((batch_id, given[1])) or matching(*given)
+    )
+    for batch_id in range(4):
+        earlier = table.read(before=batch_id).count()
+        table.upsert(frame(spark, [(str(batch_id), earlier)], PAIR), batch_id)
+        store.upsert(type_orders(messages(spark, [order_payload(order_id=batch_id)])), batch_id)
+    assert {number for number, pattern in listed if "/changes/" in pattern} == {0}
     assert_rows(table.read(), [(str(number), number) for number in range(4)])
     assert store.orders().count() == 4
 
