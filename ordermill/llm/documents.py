@@ -64,5 +64,6 @@ def attach(
         row_id = [f"row.{name}" for name in spread_by]
         joined = join_lookup(wrapped, packed, key_name, row_id, "left").select("row.*", values_name)
     else:
-        joined = rows.join(packed, key == F.col(key_name), "left").drop(key_name)
+        # With the key as a column, a text that only serves to compute it isn't shuffled.
+        joined = rows.withColumn(key_name, key).join(packed, key_name, "left").drop(key_name)
     return joined.withColumns({name: F.col(values_name)[name] for name in names}).drop(values_name)
