@@ -41,11 +41,12 @@ class QualityRule:
         return F.when(F.expr(self.poor_if), -1).when(F.expr(self.good_if), 1).otherwise(0)
 
 
+# The constant terms keep a rule from objecting to a short text for one number or one odd line.
 PROSE_RULES = (
     QualityRule("symbols", "n_symbols < 0.05 * n_words", "n_symbols > 0.2 * n_words"),
     QualityRule("letters", "n_letters > 0.9 * word_chars", "n_letters < 0.8 * word_chars - 40"),
     QualityRule("capitals", "n_capitals < 0.15 * n_letters", "n_capitals > 0.4 * n_letters"),
-    QualityRule("digits", "n_digits < 0.05 * word_chars", "n_digits > 0.25 * word_chars"),
+    QualityRule("digits", "n_digits < 0.05 * word_chars", "n_digits > 0.25 * word_chars + 30"),
     QualityRule("shouting", "n_exclamations < 0.05 * n_words", "n_exclamations > 0.3 * n_words"),
     QualityRule("real_words", "n_letter_words > 0.95 * n_words", "n_letter_words < 0.75 * n_words"),
     QualityRule("stop_words", "n_stop_words > 0.15 * n_words", "n_stop_words < 0.06 * n_words - 2"),
