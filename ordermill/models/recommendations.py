@@ -1,10 +1,10 @@
 """Products to suggest to each buyer, learned from how all buyers move between products.
 
 A product's affinity to another is its share of the buyers who ordered the two one after the
-other. A candidate scores its best affinity to anything that the customer already has, and equal
-scores go by the number of buyers. Someone who owns n products then finds their best k candidates
-among the first n + k neighbours of each. So every learned pair counts, and yet no customer is
-paired with the whole catalogue.
+other. A candidate scores its best affinity to anything that the customer already has, times how
+often they ordered that, and equal scores go by the number of buyers. Someone who owns n products
+then finds their best k candidates among the first n + k neighbours of each. So every learned pair
+counts, and yet no customer is paired with the whole catalogue.
 """
 
 from datetime import date
@@ -37,7 +37,7 @@ def recommend_products(stored: DataFrame, cutoff: date, picks: int = 5) -> DataF
 
 def recommend(bought: DataFrame, picks: int) -> DataFrame:
     """Each customer's best `picks` products among those that only others have bought."""
-    owned = materialize(bought.select(*_OWNED).distinct())
+    owned = materialize(bought.groupBy(*_OWNED).agg(F.count("*").alias("orders")))
     popularity = materialize(_popularity(owned))
     depths = owned.groupBy("customer_number").agg((F.count("*") + picks).alias("last"))
 
@@ -94,7 +94,9 @@ def _related_offers(owned: DataFrame, depths: DataFrame, neighbours: DataFrame)
     asked = join_lookup(owned, depths, "customer_number", _OWNED).withColumn("tier", tiers)
     tiered = neighbours.withColumn("tier", F.floor(F.log2("nearness")))
     related = join_lookup(asked, tiered, ["product_id", "tier"], _OWNED).where("nearness <= last")
-    return related.selectExpr("customer_number", "related_id AS product_id", "affinity")
+    return related.selectExpr(
+        "customer_number", "related_id AS product_id", "affinity * orders AS affinity"
+    )
 
 
 def _popularity(owned: DataFrame) -> DataFrame:

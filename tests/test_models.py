@@ -170,9 +170,9 @@ def test_recommendations_equal_scoring_every_product_with_every_pair(spark, samp
     expected = []
     for number, history in histories.items():
         scores = Counter()
-        for related in (movers[owned] for owned in set(history)):
-            everyone = related.total() + 10
-            scores |= Counter({product: count / everyone for product, count in related.items()})
+        for owned, orders in Counter(history).items():
+            everyone = movers[owned].total() + 10
+            scores |= Counter({new: n / everyone * orders for new, n in movers[owned].items()})
         ranked = sorted(buyers.keys() - history, key=lambda new: (-scores[new], -buyers[new], new))
         expected += [(number, *pick) for pick in enumerate(ranked[:5], 1)]
     assert_rows(predictions.recommend_products(spark, sample_dir).drop("ordered_later"), expected)
