@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.plans.hot_keys import pieces_per_key
-from ordermill.plans.joins import SALT, copy_per_salt, deal, fits_broadcast, join_lookup
+from ordermill.plans.joins import SALT, LookupJoin, copy_per_salt, deal, fits_broadcast, join_lookup
 from ordermill.plans.reuse import cached, materialize, materialize_as_table
 
 # PageRank takes this many steps between two checkpoints.
@@ -18,18 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Every node merges into the neighbour with the least hash, which shrinks the
-    graph by a constant factor per pass, however long its paths are.
+    graph by a constant factor per pass, however long its paths are. The edges of a hub and the
+    members of a large component are dealt over many tasks.
     """
     graph = materialize(_both_ways(edges))
     merges = []
     while not merges or not graph.isEmpty():
-        merges.append(materialize(_least_neighbours(graph, seed=len(merges))))
-        graph = materialize_as_table(_contract(graph, merges[-1]), "contracted_graph")
-
-    components = merges.pop()
-    for merge in reversed(merges):
+        merge = materialize(_least_neighbours(graph, seed=len(merges)))
+        lookup = LookupJoin.sized_for(merge)
+        merges.append((merge, lookup))
+        graph = materialize_as_table(_contract(graph, merge, lookup), "contracted_graph")
+
+    components, _ = merges.pop()
+    for merge, lookup in reversed(merges):
+        # A later pass has at most one row per component of this one, so it is no larger.
         later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left").select(
+        components = lookup.join(merge, later, ["component"], ["node"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
@@ -80,11 +84,11 @@ def _least_neighbours(graph: DataFrame, seed: int) -> DataFrame:
     return graph.groupBy(F.col("src").alias("node")).agg(least.alias("component"))
 
 
-def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        joined = graph.join(merge.toDF(end, "merged"), end)
-        graph = joined.drop(end).withColumnRenamed("merged", end)
-    return graph.where(F.col("src") != F.col("dst")).distinct()
+def _contract(graph: DataFrame, merge: DataFrame, lookup: LookupJoin) -> DataFrame:
+    ends = ["src", "dst"]
+    for end in ends:
+        graph = lookup.join(graph, merge.toDF(end, f"merged_{end}"), [end], ends, "inner")
+    return graph.select("merged_src", "merged_dst").toDF(*ends).where("src != dst").distinct()
 
 
 def _numbered_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:

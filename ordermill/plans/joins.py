@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,32 @@ def join_lookup(
     """
     keys = [on] if isinstance(on, str) else on
     lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+    return LookupJoin.sized_for(lookup).join(rows, lookup, keys, row_id, how)
 
-    salts = pieces_per_key(rows, keys, row_id)
-    if salts is not None:
-        rows, lookup, keys = deal(rows, salts, row_id), copy_per_salt(lookup, salts), [*keys, SALT]
-    return rows.join(lookup.hint("merge"), keys, how).drop(SALT)
+
+@dataclass(frozen=True)
+class LookupJoin:
+    """The choice that `join_lookup` makes, for any table no larger than the measured one."""
+
+    broadcasts: bool
+
+    @classmethod
+    def sized_for(cls, lookup: DataFrame) -> "LookupJoin":
+        """Measure a frozen table."""
+        return cls(fits_broadcast(lookup))
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: Sequence[str], how: str
+    ) -> DataFrame:
+        """Broadcast the lookup, or deal the rows of each hot key over several tasks."""
+        if self.broadcasts:
+            return rows.join(F.broadcast(lookup), keys, how)
+
+        salts = pieces_per_key(rows, keys, row_id)
+        if salts is not None:
+            rows, lookup = deal(rows, salts, row_id), copy_per_salt(lookup, salts)
+            keys = [*keys, SALT]
+        return rows.join(lookup.hint("merge"), keys, how).drop(SALT)
 
 
 def join_stream(

@@ -1,7 +1,7 @@
 """The skew-safe query shapes agree with brute force, and really do spread a hot key."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import pytest
@@ -86,6 +86,18 @@ def test_components_of_a_long_path_a_star_and_a_pair(spark):
     assert sorted(members.values(), key=min) == [{-50, -51}, set(range(-30, 0)), set(path)]
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_edges_of_a_hub_and_the_members_of_its_component_are_spread(spark, monkeypatch):
+    joined, join = [], joins.LookupJoin.join
+    monkeypatch.setattr(
+        joins.LookupJoin, "join", lambda *given: joined.append(join(*given)) or joined[-1]
+    )
+    edges = spark.range(1, 6000).selectExpr("id AS src", "if(id % 100 = 0, -id, 0) AS dst")
+    sizes = Counter(component for _, component in rows_of(connected_components(edges)))
+    assert Counter(sizes.values()) == {5941: 1, 2: 59}
+    assert all(largest_task_share(rows) < 0.3 for rows in (*joined[:2], joined[-1]))
+
+
 @pytest.mark.usefixtures("large_data_plans")
 def test_page_rank_with_a_hub_dead_ends_and_a_cycle(spark):
     hub = [("hub", f"leaf {number}", 0.01) for number in range(100)]
