@@ -9,11 +9,13 @@ holds the overlap of every two documents. Only the parts that can hold a link ar
    ones mostly share a block. A large home is split into several blocks.
 3. Linked sets share one of their few rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). Two
    homes are multiplied only if they do, and only if their sizes are near enough.
-4. A task multiplies a block with a bounded panel of partner blocks. It returns link counts and
+4. The shingles that most of a large home has are its *core*. Patterns that have enough of one core
+   must all link with each other. Such a *clique* is counted, and not multiplied with itself.
+5. A task multiplies a block with a bounded panel of partner blocks. It returns link counts and
    groups with a row per pattern; pairs never leave it.
 
-Copies cost linear work. A group of near copies that all differ in shared shingles costs work that
-grows with its square, which is spread evenly over tasks.
+Copies and cliques cost linear work. Near copies too far from their core to be sure of each other
+are multiplied with their whole group, and that work is spread evenly over tasks.
 """
 
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -29,7 +31,7 @@ from ordermill.llm.arrays import changes, hash_pairs, scramble, slide
 from ordermill.llm.documents import DOCUMENT_KEY, attach, document_key, keyed_texts
 from ordermill.llm.exchange import key_counter, text_block_count, with_text_block
 from ordermill.llm.sparse_product import overlap_counts
-from ordermill.llm.tasks import apply_to_groups
+from ordermill.llm.tasks import apply_to_groups, row_function
 from ordermill.llm.workspace import Store, workspace
 from ordermill.plans.graphs import connected_components
 from ordermill.plans.joins import join_lookup
@@ -48,6 +50,7 @@ _MATRIX_ROWS = pa.schema(
         "entries": pa.binary(),
     }
 )
+_CORES = pa.schema({"clique": pa.int64(), "core": pa.binary()})
 _LINKED = pa.schema({"pattern": pa.binary(), "leader": pa.binary(), "n_links": pa.int64()})
 
 
@@ -99,7 +102,7 @@ class JaccardJoin:
         with workspace(docs.sparkSession, "jaccard") as store:
             rows = store(self._matrix_rows(keyed_texts(docs, self.id_column, self.text_column)))
             patterns = store(_patterns(rows))
-            links = store(self._multiply(patterns, store))
+            links = store(self._links(patterns, store))
             linked = self._linked_patterns(patterns, links, store)
 
             members = rows.select("doc", "size", "pattern").distinct()
@@ -119,42 +122,76 @@ class JaccardJoin:
         )
         return counter.run(with_text_block(texts, blocks), blocks)
 
-    def _multiply(self, patterns: DataFrame, store: Store) -> DataFrame:
-        """Per task and linked pattern, its links there and the leader of its group there."""
+    def _links(self, patterns: DataFrame, store: Store) -> DataFrame:
+        """Per task or clique and pattern, its links there and the leader of its group there."""
+        housed = _split_homes(patterns.withColumn("clique", F.lit(None).cast("long")))
+        homes = store(self._homes(housed))
+        neighbours = _neighbours(patterns, homes)
+        if homes.where("blocks > 1").isEmpty():
+            return self._multiply(housed, homes, neighbours, store)
+
+        neighbours = store(neighbours)
+        members = store(self._clique_members(housed, homes, neighbours))
+        housed = _split_homes(patterns.join(members.drop("copies"), "pattern", "left"))
+        products = self._multiply(housed, store(self._homes(housed)), neighbours, store)
+        return products.unionByName(_clique_links(members))
+
+    def _homes(self, patterns: DataFrame) -> DataFrame:
         weight = F.sum(F.greatest("n_entries", F.lit(_LEAST_ROW_WEIGHT)))
-        homes = patterns.groupBy("home").agg(
+        return patterns.groupBy("home").agg(
             weight.alias("weight"),
             F.least(F.ceil(weight / self.block_entries), F.count("*")).alias("blocks"),
             F.count("*").alias("n_patterns"),
             F.min("size").alias("least"),
             F.max("size").alias("most"),
         )
-        homes = store(homes)
-        needs = store(self._blocks_per_task(self._home_pairs(patterns, homes)))
 
-        rows = patterns.select("pattern", "home", "size", "copies", "entries")
-        split = homes.where("blocks > 1").select("home", "blocks")
-        rows = join_lookup(rows, split, "home", ["pattern"], "left").withColumn(
-            "part", F.pmod(F.xxhash64("pattern"), F.coalesce("blocks", F.lit(1)))
-        )
+    def _clique_members(
+        self, patterns: DataFrame, homes: DataFrame, neighbours: DataFrame
+    ) -> DataFrame:
+        """The patterns that have enough of the core of their heaviest partner home.
+
+        Two sets overlap in at least what both have of a core, less the core's size. That bound is
+        linear, so if it links each of two sets with its like, it links the two. It holds for any
+        core, so one block is enough to choose it.
+        """
+        first_blocks = _with_part(patterns, homes).where("blocks > 1 AND part = 0")
+        first_blocks = first_blocks.selectExpr("home.shingle AS clique", "entries")
+        cores = apply_to_groups(first_blocks, ["clique"], _core, _CORES)
+
+        partners = self._home_pairs(neighbours, homes).where("a.blocks > 1").groupBy("b.home")
+        heaviest = partners.agg(F.max("a")["home"]["shingle"].alias("clique"))
+        near = join_lookup(patterns, heaviest, "home", ["pattern"])
+        near = join_lookup(near, cores, "clique", ["pattern"])
+
+        def is_enough(held: Column) -> Column:
+            overlap = 2 * held - F.expr("length(core) DIV 8")
+            return self._reaches(overlap, 2 * F.col("size") - overlap)
+
+        held = row_function(patterns.sparkSession, _count_common, "long")("entries", "core")
+        members = near.where(is_enough(F.col("n_entries"))).where(is_enough(held))
+        return members.select("pattern", "clique", "copies")
+
+    def _multiply(
+        self, patterns: DataFrame, homes: DataFrame, neighbours: DataFrame, store: Store
+    ) -> DataFrame:
+        needs = store(self._blocks_per_task(self._home_pairs(neighbours, homes)))
+        rows = _with_part(patterns.select("pattern", "home", "size", "copies", "entries"), homes)
         dealt = rows.join(needs, ["home", "part"]).drop("home", "part", "blocks")
         return apply_to_groups(dealt, ["task"], self._link_panel, _LINKED)
 
-    def _home_pairs(self, patterns: DataFrame, homes: DataFrame) -> DataFrame:
-        """The homes `a` and `b` whose product can hold a link, the heavier one first."""
-        marks = patterns.select(F.explode("rarest").alias("shingle"), "home").distinct()
-        pairs = marks.toDF("shingle", "one").join(marks.toDF("shingle", "other"), "shingle")
-        pairs = pairs.where("one < other").select("one", "other").distinct()
-
+    def _home_pairs(self, neighbours: DataFrame, homes: DataFrame) -> DataFrame:
+        """The homes `a` and `b` whose links only their product can tell, the heavier one first."""
         described = F.struct("weight", "home", "blocks", "least", "most")
-        for end in ("one", "other"):
-            pairs = pairs.join(homes.select("home", described).toDF(end, f"{end}_home"), end)
-        both = ("one_home", "other_home")
-        pairs = pairs.select(F.greatest(*both).alias("a"), F.least(*both).alias("b")).where(
+        pairs, both = neighbours, ("one_home", "other_home")
+        for end, name in zip(("one", "other"), both):
+            pairs = pairs.join(homes.select("home.shingle", described).toDF(end, name), end)
+        pairs = pairs.where("one_home.home <= other_home.home")
+        return pairs.select(F.greatest(*both).alias("a"), F.least(*both).alias("b")).where(
             self._reaches(F.col("a.most"), F.col("b.least"))
             & self._reaches(F.col("b.most"), F.col("a.least"))
+            & F.expr("(a.home.clique = b.home.clique) IS NOT TRUE")
         )
-        return pairs.union(homes.where("n_patterns > 1").select(described, described))
 
     def _blocks_per_task(self, home_pairs: DataFrame) -> DataFrame:
         """For each `task`, the `home` and `part` of its left block and of its panel's blocks."""
@@ -267,6 +304,47 @@ def _patterns(rows: DataFrame) -> DataFrame:
     ).withColumn("n_entries", F.expr("length(entries) DIV 8"))
 
 
+def _split_homes(patterns: DataFrame) -> DataFrame:
+    """Give the members of a clique a home apart from the other patterns with their shingle."""
+    return patterns.withColumn("home", F.expr("struct(home AS shingle, clique)")).drop("clique")
+
+
+def _with_part(patterns: DataFrame, homes: DataFrame) -> DataFrame:
+    """Add the `part` of its home that a pattern is in, and the `blocks` of a home with several."""
+    split = homes.where("blocks > 1").select("home", "blocks")
+    return join_lookup(patterns, split, "home", ["pattern"], "left").withColumn(
+        "part", F.pmod(F.xxhash64("pattern"), F.coalesce("blocks", F.lit(1)))
+    )
+
+
+def _neighbours(patterns: DataFrame, homes: DataFrame) -> DataFrame:
+    """The home shingles `one` <= `other` under which two patterns can share a rarest shingle."""
+    marks = patterns.select(F.explode("rarest").alias("shingle"), "home").distinct()
+    pairs = marks.toDF("shingle", "one").join(marks.toDF("shingle", "other"), "shingle")
+    pairs = pairs.where("one < other").select("one", "other").distinct()
+    return pairs.union(homes.where("n_patterns > 1").select("home.shingle", "home.shingle"))
+
+
+def _core(block: pa.Table) -> dict:
+    entries = np.frombuffer(b"".join(block["entries"].to_pylist()), np.int64)
+    shingles, counts = np.unique(entries, return_counts=True)
+    return {"clique": block["clique"][:1], "core": [shingles[2 * counts > len(block)].tobytes()]}
+
+
+def _count_common(entries: bytes, core: bytes) -> int:
+    sets = (np.frombuffer(packed, np.int64) for packed in (entries, core))
+    return len(np.intersect1d(*sets, assume_unique=True))
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    """Each member's links with the other patterns of its clique, whose least one leads it."""
+    cliques = members.groupBy("clique").agg(
+        F.min("pattern").alias("leader"), F.sum("copies").alias("n_documents")
+    )
+    linked = join_lookup(members, cliques, "clique", ["pattern"])
+    return linked.selectExpr("pattern", "leader", "n_documents - copies AS n_links")
+
+
 def _least_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each of `count` nodes, the least node that the edges connect it with."""
     labels = np.arange(count)

@@ -35,6 +35,30 @@ def test_odd_texts_and_groups_that_span_many_blocks(spark, large_data_plans):
     assert_rows(found.drop("text"), linked_groups(docs))
 
 
+def test_close_near_copies_are_counted_without_being_multiplied(spark, monkeypatch):
+    tasks, plan = [], JaccardJoin._blocks_per_task
+
+    def counting_plan(join, home_pairs):
+        needs = plan(join, home_pairs)
+        tasks.append(needs.select("task").distinct().count())
+        return needs
+
+    monkeypatch.setattr(JaccardJoin, "_blocks_per_task", counting_plan)
+    # Each text comes twice, so that its edits are shared and it stays a pattern of its own.
+    docs = [(doc_id, edited(prose(1, 300), doc_id // 2, 2)) for doc_id in range(400)]
+    found = JaccardJoin(block_entries=8192).with_groups(frame(spark, docs, TEXTS))
+    assert_rows(found.drop("text"), linked_groups(docs))
+    assert tasks == [0]
+
+
+def test_groups_with_close_and_distant_members_around_several_cores(spark):
+    bases = [prose(1, 200), edited(prose(1, 200), 0, 4), prose(1, 200) + " " + prose(2, 50)]
+    texts = [edited(base, seed, seed % 8) for base in bases for seed in range(1, 60)]
+    docs = list(enumerate(texts + texts[::2]))
+    found = JaccardJoin(block_entries=4096).with_groups(frame(spark, docs, TEXTS))
+    assert_rows(found.drop("text"), linked_groups(docs))
+
+
 def test_another_threshold_and_width(spark):
     docs = [(seed, edited(prose(seed % 5, 40), seed, seed % 16)) for seed in range(80)]
     found = JaccardJoin(0.4, shingle_words=2).with_groups(frame(spark, docs, TEXTS))
