@@ -11,11 +11,12 @@ holds the overlap of every two documents. Only the parts that can hold a link ar
    homes are multiplied only if they do, and only if their sizes are near enough.
 4. The shingles that most of a large home has are its *core*. Patterns that have enough of one core
    must all link with each other. Such a *clique* is counted, and not multiplied with itself.
+   Where only the groups matter, all that link with the home's most typical pattern pass for one.
 5. A task multiplies a block with a bounded panel of partner blocks. It returns link counts and
    groups with a row per pattern; pairs never leave it.
 
-Copies and cliques cost linear work. Near copies too far from their core to be sure of each other
-are multiplied with their whole group, and that work is spread evenly over tasks.
+Copies and cliques cost linear work. Near copies outside a clique are multiplied with their whole
+group, and that work is spread evenly over tasks.
 """
 
 from dataclasses import dataclass
@@ -50,7 +51,7 @@ _MATRIX_ROWS = pa.schema(
         "entries": pa.binary(),
     }
 )
-_CORES = pa.schema({"clique": pa.int64(), "core": pa.binary()})
+_CORES = pa.schema({"clique": pa.int64(), "core": pa.binary(), "core_size": pa.int64()})
 _LINKED = pa.schema({"pattern": pa.binary(), "leader": pa.binary(), "n_links": pa.int64()})
 
 
@@ -84,7 +85,7 @@ class JaccardJoin:
 
     def with_groups(self, docs: DataFrame) -> DataFrame:
         """Add `n_shingles`, `n_links`, and as `component_id` the least id reachable by links."""
-        groups = self._groups(docs).selectExpr(
+        groups = self._groups(docs, count_links=True).selectExpr(
             "doc", "size AS n_shingles", "first.id AS component_id", "n_links"
         )
         return attach(docs, document_key(self.id_column, self.text_column), groups)
@@ -92,17 +93,17 @@ class JaccardJoin:
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each group of linked documents: the one with the least id."""
         key = document_key(self.id_column, self.text_column)
-        firsts = self._groups(docs).where("doc = first").select("doc")
+        firsts = self._groups(docs, count_links=False).where("doc = first").select("doc")
         kept = docs.select(key.alias("doc"), F.struct("*").alias("row")).join(firsts, "doc")
         copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
         return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 
-    def _groups(self, docs: DataFrame) -> DataFrame:
-        """One row per `doc` with its `size`, its `n_links` and the `first` doc of its group."""
+    def _groups(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        """One row per `doc` with its `size`, the `first` doc of its group and perhaps `n_links`."""
         with workspace(docs.sparkSession, "jaccard") as store:
             rows = store(self._matrix_rows(keyed_texts(docs, self.id_column, self.text_column)))
             patterns = store(_patterns(rows))
-            links = store(self._links(patterns, store))
+            links = store(self._links(patterns, count_links, store))
             linked = self._linked_patterns(patterns, links, store)
 
             members = rows.select("doc", "size", "pattern").distinct()
@@ -113,6 +114,7 @@ class JaccardJoin:
             groups = groups.selectExpr(
                 "doc", "size", "coalesce(first, doc) AS first", "zeroifnull(n_links) AS n_links"
             )
+            groups = groups if count_links else groups.drop("n_links")
             return materialize_as_table(groups, "jaccard_groups")
 
     def _matrix_rows(self, texts: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ class JaccardJoin:
         )
         return counter.run(with_text_block(texts, blocks), blocks)
 
-    def _links(self, patterns: DataFrame, store: Store) -> DataFrame:
+    def _links(self, patterns: DataFrame, count_links: bool, store: Store) -> DataFrame:
         """Per task or clique and pattern, its links there and the leader of its group there."""
         housed = _split_homes(patterns.withColumn("clique", F.lit(None).cast("long")))
         homes = store(self._homes(housed))
@@ -131,7 +133,7 @@ class JaccardJoin:
             return self._multiply(housed, homes, neighbours, store)
 
         neighbours = store(neighbours)
-        members = store(self._clique_members(housed, homes, neighbours))
+        members = store(self._clique_members(housed, homes, neighbours, count_links))
         housed = _split_homes(patterns.join(members.drop("copies"), "pattern", "left"))
         products = self._multiply(housed, store(self._homes(housed)), neighbours, store)
         return products.unionByName(_clique_links(members))
@@ -147,17 +149,19 @@ class JaccardJoin:
         )
 
     def _clique_members(
-        self, patterns: DataFrame, homes: DataFrame, neighbours: DataFrame
+        self, patterns: DataFrame, homes: DataFrame, neighbours: DataFrame, count_links: bool
     ) -> DataFrame:
         """The patterns that have enough of the core of their heaviest partner home.
 
         Two sets overlap in at least what both have of a core, less the core's size. That bound is
         linear, so if it links each of two sets with its like, it links the two. It holds for any
-        core, so one block is enough to choose it.
+        core, so one block is enough to choose it. Unless links are counted, a real pattern is the
+        core, and it connects all that link with it.
         """
-        first_blocks = _with_part(patterns, homes).where("blocks > 1 AND part = 0")
-        first_blocks = first_blocks.selectExpr("home.shingle AS clique", "entries")
-        cores = apply_to_groups(first_blocks, ["clique"], _core, _CORES)
+        samples = _with_part(patterns, homes).where("blocks > 1 AND part = 0")
+        samples = samples.selectExpr("home.shingle AS clique", "pattern", "size", "entries")
+        choose_core = _common_shingles if count_links else _typical_pattern
+        cores = apply_to_groups(samples, ["clique"], choose_core, _CORES)
 
         partners = self._home_pairs(neighbours, homes).where("a.blocks > 1").groupBy("b.home")
         heaviest = partners.agg(F.max("a")["home"]["shingle"].alias("clique"))
@@ -165,7 +169,9 @@ class JaccardJoin:
         near = join_lookup(near, cores, "clique", ["pattern"])
 
         def is_enough(held: Column) -> Column:
-            overlap = 2 * held - F.expr("length(core) DIV 8")
+            if not count_links:
+                return self._reaches(held, F.col("size") + F.col("core_size") - held)
+            overlap = 2 * held - F.col("core_size")
             return self._reaches(overlap, 2 * F.col("size") - overlap)
 
         held = row_function(patterns.sparkSession, _count_common, "long")("entries", "core")
@@ -325,10 +331,21 @@ def _neighbours(patterns: DataFrame, homes: DataFrame) -> DataFrame:
     return pairs.union(homes.where("n_patterns > 1").select("home.shingle", "home.shingle"))
 
 
-def _core(block: pa.Table) -> dict:
+def _common_shingles(block: pa.Table) -> dict:
+    """As a core, the shingles that over half of a block's patterns have."""
     entries = np.frombuffer(b"".join(block["entries"].to_pylist()), np.int64)
     shingles, counts = np.unique(entries, return_counts=True)
-    return {"clique": block["clique"][:1], "core": [shingles[2 * counts > len(block)].tobytes()]}
+    common = shingles[2 * counts > len(block)]
+    return {"clique": block["clique"][:1], "core": [common.tobytes()], "core_size": [len(common)]}
+
+
+def _typical_pattern(block: pa.Table) -> dict:
+    """As a core, the pattern that is most similar to its block's common shingles."""
+    block = block.sort_by("pattern")
+    _, (common,), (n_common,) = _common_shingles(block).values()
+    held = np.array([_count_common(entries, common) for entries in block["entries"].to_pylist()])
+    best = block.slice(np.argmax(held / (block["size"].to_numpy() + n_common - held)), 1)
+    return {"clique": best["clique"], "core": best["entries"], "core_size": best["size"]}
 
 
 def _count_common(entries: bytes, core: bytes) -> int:

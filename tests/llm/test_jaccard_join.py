@@ -1,5 +1,7 @@
 """Groups of near duplicates, against comparing the sets of all overlapping documents."""
 
+import pytest
+
 from ordermill.llm import queries
 from ordermill.llm.jaccard_join import JaccardJoin
 from tests.comparison import assert_rows
@@ -10,6 +12,20 @@ def numbered(prefix, start, stop):
     return " ".join(f"{prefix}{number}" for number in range(start, stop))
 
 
+@pytest.fixture
+def product_tasks(monkeypatch):
+    """The number of block products that each join has planned."""
+    tasks, plan = [], JaccardJoin._blocks_per_task
+
+    def counting_plan(join, home_pairs):
+        needs = plan(join, home_pairs)
+        tasks.append(needs.select("task").distinct().count())
+        return needs
+
+    monkeypatch.setattr(JaccardJoin, "_blocks_per_task", counting_plan)
+    return tasks
+
+
 def test_the_sample_documents(spark, sample_dir):
     expected = linked_groups(sample_rows(sample_dir, "documents", "doc_id", "text"))
     assert_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
@@ -35,28 +51,34 @@ def test_odd_texts_and_groups_that_span_many_blocks(spark, large_data_plans):
     assert_rows(found.drop("text"), linked_groups(docs))
 
 
-def test_close_near_copies_are_counted_without_being_multiplied(spark, monkeypatch):
-    tasks, plan = [], JaccardJoin._blocks_per_task
-
-    def counting_plan(join, home_pairs):
-        needs = plan(join, home_pairs)
-        tasks.append(needs.select("task").distinct().count())
-        return needs
-
-    monkeypatch.setattr(JaccardJoin, "_blocks_per_task", counting_plan)
+def test_close_near_copies_are_counted_without_being_multiplied(spark, product_tasks):
     # Each text comes twice, so that its edits are shared and it stays a pattern of its own.
     docs = [(doc_id, edited(prose(1, 300), doc_id // 2, 2)) for doc_id in range(400)]
     found = JaccardJoin(block_entries=8192).with_groups(frame(spark, docs, TEXTS))
     assert_rows(found.drop("text"), linked_groups(docs))
-    assert tasks == [0]
+    assert product_tasks == [0]
+
+
+@pytest.mark.parametrize("outsiders", [0, 1])
+def test_dropping_multiplies_a_group_only_with_outsiders(spark, product_tasks, outsiders):
+    # Few of those with four edits link with each other, but all do with those that have one.
+    texts = [edited(prose(1, 200), seed, 4 if seed % 3 else 1) for seed in range(150)]
+    docs = list(enumerate([*texts * 2, prose(2, 200), *[edited(prose(1, 200), 1, 12)] * outsiders]))
+    firsts = {first for _, _, first, _ in linked_groups(docs)}
+    kept = JaccardJoin(block_entries=8192).drop_near_duplicates(frame(spark, docs, TEXTS))
+    assert_rows(kept, [doc for doc in docs if doc[0] in firsts])
+    # The group fills ten blocks, and an outsider meets each of them once.
+    assert len(firsts) == 2 + outsiders and product_tasks == [10 * outsiders]
 
 
 def test_groups_with_close_and_distant_members_around_several_cores(spark):
     bases = [prose(1, 200), edited(prose(1, 200), 0, 4), prose(1, 200) + " " + prose(2, 50)]
     texts = [edited(base, seed, seed % 8) for base in bases for seed in range(1, 60)]
     docs = list(enumerate(texts + texts[::2]))
-    found = JaccardJoin(block_entries=4096).with_groups(frame(spark, docs, TEXTS))
-    assert_rows(found.drop("text"), linked_groups(docs))
+    join, expected = JaccardJoin(block_entries=4096), linked_groups(docs)
+    assert_rows(join.with_groups(frame(spark, docs, TEXTS)).drop("text"), expected)
+    kept = join.drop_near_duplicates(frame(spark, docs, TEXTS))
+    assert_rows(kept, [docs[doc_id] for doc_id, _, first, _ in expected if doc_id == first])
 
 
 def test_another_threshold_and_width(spark):
