@@ -4,11 +4,13 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.html_style import BODY_LINEAGE, PageStyles
 from ordermill.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 from ordermill.llm.tasks import row_function
 
@@ -23,8 +25,10 @@ _INDENTED = frozenset(("blockquote", "dd"))
 _PREFORMATTED = frozenset(("pre", "textarea"))
 
 _EXTRA_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+
+# The values that Roman numerals are made of, largest first.
+_ROMAN_VALUES = (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1)
+_ROMAN_SIGNS = "m cm d cd c xc l xl x ix v iv i".split()
 
 _CELL_GAP = 2
 # A longer cell pushes its own row aside rather than padding every other row.
@@ -39,7 +43,7 @@ def with_visible_text(
     Blocks start on a new line, and paragraphs, headings, lists and tables stand between blank
     ones. List items get bullets or numbers, and table cells are padded to line up. Scripts,
     comments, the title and closed `details` are left out. So is what `hidden`, a `style` attribute
-    or the page's own rules for a single tag, class or id hide.
+    or the page's own rules for tags, classes and ids hide.
 
     Null gives null, and a page that shows nothing gives an empty text. Broken markup never raises
     an error, and pages are read whole. Each row is handled alone, so repeated rows stay repeated,
@@ -54,17 +58,31 @@ def visible_text(html: str | None) -> str | None:
     if html is None:
         return None
     root = parse_html(html)
-    return "\n".join(_Flow(_style_rules(root)).lines_of(root, {}))
+    return "\n".join(_Flow(PageStyles(root)).lines_of(root, {"lineage": BODY_LINEAGE}))
+
+
+@dataclass
+class _Numbering:
+    """How the items of an ordered list go on."""
+
+    number: int
+    step: int
+    kind: str | None
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self.number)
+        self.number = number + self.step
+        return f"{_numeral(number, self.kind)}. "
 
 
 class _Flow:
     """The lines of one box: the page, a list item, an indented block or a table cell."""
 
-    def __init__(self, rules: dict):
-        self._rules = rules
+    def __init__(self, styles: PageStyles):
+        self._styles = styles
         self._lines, self._line = [], []
         self._wants_blank = self._ends_in_space = False
-        self._next_number = None
+        self._numbering = None
 
     def lines_of(self, element: Element, style: dict) -> list[str]:
         self._add_children(element, style)
@@ -100,21 +118,26 @@ class _Flow:
             self._end_line()
             self._add_lines(_aligned(rows))
         elif element.tag == "li":
-            marker = "- "
-            if self._next_number is not None:
-                number = _number(element, "value", self._next_number)
-                marker, self._next_number = f"{number}. ", number + 1
+            marker = self._numbering.marker(element) if self._numbering else "- "
             self._add_lines(self._box(element, {**style, "in-item": "yes"}), marker)
         elif element.tag in _INDENTED:
             self._add_lines(self._box(element, style), "  ")
         elif element.tag in LISTS:
-            outer = self._next_number
-            self._next_number = _number(element, "start", 1) if element.tag == "ol" else None
+            outer, self._numbering = self._numbering, self._numbering_of(element, style)
             self._add_children(element, style)
-            self._next_number = outer
+            self._numbering = outer
         else:
             self._add_children(element, style)
 
+    def _numbering_of(self, element: Element, style: dict) -> _Numbering | None:
+        if element.tag != "ol":
+            return None
+        first = step = 1
+        if "reversed" in element.attributes:
+            items = (child for child in element.children if getattr(child, "tag", None) == "li")
+            first, step = sum(self._style(item, style) is not None for item in items), -1
+        return _Numbering(_number(element, "start", first), step, element.attributes.get("type"))
+
     def _table_rows(self, part: Element, inherited: dict) -> Iterator[list]:
         """The cells of each row. As in browsers, whatever else a table holds comes before it."""
         cells = []
@@ -132,35 +155,37 @@ class _Flow:
             yield cells
 
     def _box(self, element: Element, style: dict) -> list[str]:
-        return _Flow(self._rules).lines_of(element, style)
+        return _Flow(self._styles).lines_of(element, style)
 
     def _style(self, element: Element, inherited: dict) -> dict | None:
         """The properties in force for an element; None if it isn't displayed."""
         tag, attributes = element.tag, element.attributes
-        style = {**inherited, "display": None}
+        lineage = self._styles.lineage(element, inherited["lineage"])
+        style = {**inherited, "display": None, "lineage": lineage}
         if tag in _PREFORMATTED:
             style["white-space"] = "pre"
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             style["display"] = "none"
-        if self._rules:
-            classes = (f".{name}" for name in (attributes.get("class") or "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id') or ''}"):
-                style.update(self._rules.get(selector, ()))
-        if attributes.get("style"):
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+        style |= self._styles.properties(element, lineage)
         return None if tag in _NEVER_SHOWN or style["display"] == "none" else style
 
     def _add_text(self, text: str, style: dict) -> None:
+        spacing = style.get("white-space")
         if style.get("visibility") in ("hidden", "collapse"):
-            text = " "
-        elif style.get("white-space", "").startswith("pre"):
+            self._add_collapsed(" ")
+        elif spacing in ("pre", "pre-line", "pre-wrap", "break-spaces"):
             for number, line in enumerate(text.split("\n")):
                 if number:
                     self._end_line(even_if_empty=True)
-                self._line.append(line)
-            self._ends_in_space = False
-            return
+                if spacing == "pre-line":
+                    self._add_collapsed(line)
+                else:
+                    self._line.append(line)
+                    self._ends_in_space = False
+        else:
+            self._add_collapsed(text)
 
+    def _add_collapsed(self, text: str) -> None:
         text = _EXTRA_SPACE.sub(" ", text)
         if self._ends_in_space or not self._line:
             text = text.removeprefix(" ")
@@ -197,29 +222,20 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(value) if re.fullmatch(r"-?[0-9]{1,9}", value) else default
 
 
-def _style_rules(root: Element) -> dict[str, dict]:
-    """The layout properties per selector in the page's style sheets, outside of any at-rule."""
-    rules = {}
-    for sheet in _style_sheets(root):
-        depth, selectors = 0, ""
-        pieces = re.split(r"([{}])", _STYLE_COMMENT.sub("", sheet))
-        for before, brace in zip(pieces[::2], pieces[1::2]):
-            if brace == "{" and depth == 0:
-                selectors = before.rpartition(";")[2]
-            elif brace == "}" and depth == 1 and (found := _DECLARATION.findall(before.lower())):
-                for selector in selectors.split(","):
-                    rules.setdefault(selector.strip(), {}).update(found)
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
-
-
-def _style_sheets(element: Element) -> Iterator[str]:
-    for child in element.children:
-        if isinstance(child, str):
-            if element.tag == "style" and element.attributes.get("media") != "print":
-                yield child
-        elif child.tag not in ("noscript", "template"):
-            yield from _style_sheets(child)
+def _numeral(number: int, kind: str | None) -> str:
+    """A number in letters or Roman numerals, if the list asks for it and they can express it."""
+    signs = ""
+    if kind in ("a", "A") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, 26)
+            signs = chr(ord("a") + letter) + signs
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for value, sign in zip(_ROMAN_VALUES, _ROMAN_SIGNS):
+            times, number = divmod(number, value)
+            signs += sign * times
+    else:
+        return str(number)
+    return signs.upper() if kind.isupper() else signs
 
 
 def _aligned(rows: list[list]) -> list[str]:

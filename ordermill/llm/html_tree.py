@@ -43,6 +43,7 @@ class Element:
     tag: str
     attributes: dict = field(default_factory=dict)
     children: list = field(default_factory=list)
+    depth: int = 0
 
 
 def parse_html(html: str) -> Element:
@@ -74,9 +75,10 @@ class _TreeBuilder(HTMLParser):
         if tag in CELLS and self._open[-1].tag in ROW_GROUPS | {"table"}:
             self.handle_starttag("tr", [])
 
-        if len(self._open) > _MOST_DEPTH:
-            self._end_from(_MOST_DEPTH)
-        element = Element(tag, dict(reversed(attrs)))
+        # Misnested elements end before their children, so the tree can be deeper than the stack.
+        while self._open[-1].depth >= _MOST_DEPTH:
+            self._end_from(len(self._open) - 1)
+        element = Element(tag, dict(reversed(attrs)), depth=self._open[-1].depth + 1)
         self._open[-1].children.append(element)
         if tag not in _VOID:
             self._open.append(element)

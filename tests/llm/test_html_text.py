@@ -43,6 +43,24 @@ LAYOUTS = {
         "stray\n漢字  a\n      b\nx     1  2"
     ),
     "<div><table><td>a</div><td>b</table>c<td>d": "a  b\n\nc d",
+    "<p style=white-space:pre-line>a   b \n  c": "a b\nc",
+    "<ol reversed><li>a<li hidden>h<li>b<li>c</ol>": "3. a\n2. b\n1. c",
+    "<ol type=A start=26><li>a<li>b<li value=0>c</ol>": "Z. a\nAA. b\n0. c",
+    "<ol type=i start=1994><li>a<li value=4000>b</ol>": "mcmxciv. a\n4000. b",
+}
+STYLED_PAGE = "<div id=top><p class='b a'>1 <i>2</i></p></div><p class=a style=display:block>3<p>4"
+SHOWN_UNDER = {
+    ".a {display:none}": "3 4",
+    ".a {display:none} .b {display:block}": "1 2 3 4",
+    "p.b {display:none} .b {display:block}": "3 4",
+    "div.b {display:none}": "1 2 3 4",
+    ".a {display:none !important} #top .a {display:block}": "4",
+    ".a {display:none!important; display:block}": "4",
+    "body #top I {display:none}": "1 3 4",
+    "#top > i {display:none}": "1 2 3 4",
+    "div>*>i {display:none}": "1 3 4",
+    "p:hover, p + p, :is(.x, :not(.y), p, .z) b, i {display:none}": "1 3 4",
+    "> i, p >, p > > i, {display:none}": "1 2 3 4",
 }
 TAGS = "p div b ul ol li table tbody tr td caption dl dd pre h1 h2 br form blockquote".split()
 MARKUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<td rowspan=2 colspan=3>"]
@@ -53,13 +71,22 @@ def test_layout(page):
     assert visible_text(page) == LAYOUTS[page]
 
 
+@pytest.mark.parametrize("sheet", SHOWN_UNDER)
+def test_the_cascade_decides_what_is_shown(sheet):
+    shown = visible_text(f"<style>{sheet}</style>{STYLED_PAGE}")
+    assert shown.split() == SHOWN_UNDER[sheet].split()
+
+
 @given(st.lists(st.sampled_from(MARKUP), max_size=60))
 def test_no_tag_soup_loses_or_doubles_a_word(tags):
     page = "".join(f"{tag} w{place} " for place, tag in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+)", visible_text(page)))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<blockquote>", "<ul><li>", "<table><td>"])
+@pytest.mark.parametrize(
+    "opening",
+    ["<div>", "<blockquote>", "<ul><li>", "<table><td>", "<font><b><i><div></i></b></font>"],
+)
 def test_very_deep_nesting(opening):
     assert visible_text(f"{opening}word " * 3000).count("word") == 3000
 
