@@ -10,18 +10,25 @@ from ordermill.operators.orders import has_order_id, type_orders
 from ordermill.plans.hot_keys import shuffle_tasks
 from ordermill.schemas import RECEIVED_ORDER
 from ordermill.sinks.tables import StreamTable
-from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, start
+from ordermill.streaming.runner import LARGE_STATE, Queries, Schedule, current_batch_id, start
 
 
 def first_deliveries(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """One row per `identity`, however far apart its copies come; the state never expires.
+    """One row per `identity`, however far apart its copies come; no identity is ever forgotten.
 
     Streaming deduplication combines nothing before its shuffle, so a storm of copies would land
-    on one task. A first pass therefore thins them out on all tasks, at the price of a
-    second entry in the state for each identity.
+    on one task. A first pass therefore thins out each batch on all tasks. Its clock is the batch's
+    number, so it drops no row for being late and forgets a batch with the next one. The rows must
+    have no watermark of their own.
     """
-    salted = rows.withColumn("_salt", F.floor(F.rand(0) * shuffle_tasks(rows.sparkSession)))
-    return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(list(identity))
+    spark = rows.sparkSession
+    helpers = {
+        "_salt": F.floor(F.rand(0) * shuffle_tasks(spark)),
+        "_batch": F.timestamp_seconds(current_batch_id(spark) + 1),
+    }
+    salted = rows.withColumns(helpers).withWatermark("_batch", "0 seconds")
+    thinned = salted.dropDuplicates([*identity, *helpers]).drop(*helpers)
+    return thinned.dropDuplicates(list(identity))
 
 
 class DistinctOrders:

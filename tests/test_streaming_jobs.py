@@ -19,6 +19,7 @@ from ordermill.streaming.corrections import changed_orders
 from ordermill.streaming.held_orders import HeldOrderSales
 from ordermill.streaming.latest_sales import LatestOrderSales
 from ordermill.streaming.logs import ErrorCounts, FailureAlerts
+from ordermill.streaming.redeliveries import DistinctOrders
 from ordermill.streaming.runner import Schedule, supervise
 from ordermill.streaming.sessions import CustomerSessions
 from tests.builders import at, customers, deliver, frame, message_rows, order_payload
@@ -90,6 +91,20 @@ def test_result_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, monk
         assert job.late_messages().count() == on_time[False]
 
 
+def test_the_state_keeps_the_messages_of_earlier_batches_once(spark, tmp_path):
+    job = DistinctOrders(spark, f"{tmp_path}/orders")
+    for number, order_ids in enumerate([[*range(50)] * 4, [*range(25, 75)] * 4, [0]]):
+        payloads = [order_payload(order_id=order_id) for order_id in order_ids]
+        deliver(tmp_path / "topic", message_rows(payloads, 1000 * number), MESSAGE)
+        messages = stream_parquet(spark, f"{tmp_path}/topic", MESSAGE, files_per_batch=1)
+        queries = job.start(messages, Schedule(str(tmp_path), catch_up=True))
+        supervise(queries)
+
+    state = queries["distinct_orders"].lastProgress.stateOperators
+    assert sorted(operator.numRowsTotal for operator in state) == [1, 75]
+    assert_rows(job.orders().select("order_id"), [(str(number),) for number in range(75)])
+
+
 def test_a_chain_of_corrections_leaves_only_the_last_version(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ordermill.sinks.keyed.COMPACTION_CHECK_INTERVAL", 2)
     # One message per batch, as (offset, order id, customer, total). The last is stale.
