@@ -4,10 +4,11 @@ Notices are compared with licence templates by the cosine of sparse TF-IDF vecto
 word pairs. A file without a notice inherits from the licence file of its nearest directory.
 """
 
+import json
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,13 +22,15 @@ from ordermill.plans.reuse import materialize_as_table
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(\A|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
-# Every template has one of these, so a text without any needn't be compared.
-_CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain")
 _TOKEN = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
 # A line of nothing but comment marks ends a paragraph as a blank one does.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
 # Terms that no template has weigh as much as those that all have.
 _LEAST_IDF = 1.0
+# More than a similarity can gain by being rounded.
+_ROUNDING = 1e-8
+
+_TextTest = Callable[[Column], Column]
 
 
 def scan_licenses(
@@ -49,15 +52,16 @@ def scan_licenses(
     A null text is empty. A file with a null path is judged by its text alone. Rows with equal path
     and text get equal results, no rows give no rows, and other columns pass through.
     """
-    if not all(any(cue in t.text.lower() for cue in _CUES) for t in templates) or not templates:
-        raise ValueError(f"give templates that each contain one of {_CUES}")
+    if not templates or not all(re.search(_TOKEN, t.text.lower()) for t in templates):
+        raise ValueError("give templates that each contain a word")
+    may_match = _match_bound(templates, min_similarity)
     key = F.struct(F.col(path_column).alias("path"), F.xxhash64(text_column).alias("text_hash"))
 
     with workspace(files.sparkSession, "licenses") as store:
         texts = files.select(key.alias("file"), F.lower(text_column).alias("text"))
-        noticed = store(texts.select("file", _notices(F.col("text")).alias("notices")))
-        matches = _best_matches(noticed, templates, min_similarity)
-        own = noticed.select("file").distinct().join(matches, "file", "left")
+        texts = store(texts.withColumn("text", F.when(may_match(F.col("text")), F.col("text"))))
+        matches = _best_matches(_notices(texts, may_match), templates, min_similarity)
+        own = texts.select("file").distinct().join(matches, "file", "left")
         unrecognised = F.when(_is_license_file(), UNRECOGNISED)
         own = store(own.withColumn("license", F.coalesce("license", unrecognised)))
         found = materialize_as_table(_with_inherited(own), "licenses")
@@ -68,18 +72,52 @@ def _is_license_file() -> Column:
     return F.col("file.path").rlike(_LICENSE_FILE)
 
 
-def _has_cue(text: Column) -> Column:
-    return F.exists(F.lit(list(_CUES)), text.contains)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without the value being computed anew at each mention."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _notices(text: Column) -> Column:
-    whole = F.array(F.when(_is_license_file(), text))
-    parts = F.concat(whole, F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
-    return F.when(_has_cue(text), F.array_distinct(F.filter(parts, _has_cue)))
+def _terms(text: Column) -> Column:
+    """The words of a text and its pairs of adjacent words."""
 
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
+        return F.concat(words, F.array_compact(pairs))
 
-def _template_vectors(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> DataFrame:
-    """Per `term` of the templates, its `idf` and its `weights` in their unit vectors."""
+    return _once(F.regexp_extract_all(text, F.lit(_TOKEN), 0), with_pairs)
+
+
+def _match_bound(templates: Sequence[LicenseTemplate], min_similarity: float) -> _TextTest:
+    """A test that a text fails only if neither it nor a passage of it reaches `min_similarity`.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the norm of the template's unit vector
+    over the terms that both have. A passage has no term that its whole text lacks.
+    """
+    idf, vectors = _unit_vectors(templates)
+    weights = F.from_json(F.lit(json.dumps(vectors)), "array<map<string, double>>")
+    vocabulary = F.from_json(F.lit(json.dumps(list(idf))), "array<string>")
+
+    def reaches(vector: Column, shared: Column) -> Column:
+        held = F.transform(shared, lambda term: F.coalesce(vector[term], F.lit(0.0)))
+        norm = F.aggregate(held, F.lit(0.0), lambda total, weight: total + weight * weight, F.sqrt)
+        return norm >= min_similarity - _ROUNDING
+
+    def reaches_any(shared: Column) -> Column:
+        return F.exists(weights, lambda vector: reaches(vector, shared))
+
+    return lambda text: _once(F.array_intersect(_terms(text), vocabulary), reaches_any)
+
+
+def _notices(texts: DataFrame, may_match: _TextTest) -> DataFrame:
+    """The `text` of each `notice` of a `file` that can be close enough to a template."""
+    whole = F.array(F.when(_is_license_file(), F.col("text")))
+    parts = F.concat(whole, F.split("text", _PARAGRAPH_BREAK), F.split("text", "\n"))
+    notices = texts.select("file", F.posexplode(F.array_distinct(parts)).alias("notice", "text"))
+    return notices.where(may_match(F.col("text")))
+
+
+def _unit_vectors(templates: Sequence[LicenseTemplate]) -> tuple[dict, list[dict]]:
+    """The IDF of every term of the templates, and each template's weights by term."""
     counts = []
     for template in templates:
         words = re.findall(_TOKEN, template.text.lower())
@@ -87,27 +125,33 @@ def _template_vectors(spark: SparkSession, templates: Sequence[LicenseTemplate])
     spread = Counter(term for terms in counts for term in terms)
     idf = {term: _LEAST_IDF + math.log(len(templates) / times) for term, times in spread.items()}
 
-    rows = []
-    for number, terms in enumerate(counts):
+    vectors = []
+    for terms in counts:
         vector = {term: (1 + math.log(times)) * idf[term] for term, times in terms.items()}
         norm = math.hypot(*vector.values())
-        rows += [f"('{t}', {idf[t]}D, {number}, {weight / norm}D)" for t, weight in vector.items()]
+        vectors.append({term: weight / norm for term, weight in vector.items()})
+    return idf, vectors
+
+
+def _template_vectors(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> DataFrame:
+    """Per `term` of the templates, its `idf` and its `weights` in their unit vectors."""
+    idf, vectors = _unit_vectors(templates)
+    rows = []
+    for number, vector in enumerate(vectors):
+        rows += [f"('{t}', {idf[t]}D, {number}, {weight}D)" for t, weight in vector.items()]
     entries = spark.sql(f"VALUES {', '.join(rows)}").toDF("term", "idf", "template", "weight")
     weights = F.collect_list(F.struct("template", "weight"))
     return entries.groupBy("term", "idf").agg(weights.alias("weights"))
 
 
-def _similarities(noticed: DataFrame, templates: Sequence[LicenseTemplate]) -> DataFrame:
+def _similarities(notices: DataFrame, templates: Sequence[LicenseTemplate]) -> DataFrame:
     """The `product` and cosine `similarity` of each notice and template that share a term."""
-    notices = noticed.select("file", F.posexplode("notices").alias("notice", "text"))
     notices = notices.repartition("file", "notice").distinct()
-    words = notices.withColumn("words", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    pairs = F.expr("transform(words, (word, place) -> word || ' ' || get(words, place + 1))")
-    terms = words.withColumn("term", F.explode(F.concat("words", F.array_compact(pairs))))
+    terms = notices.withColumn("term", F.explode(_terms(F.col("text"))))
     counted = terms.groupBy("file", "notice", "term").count()
 
     # The vocabulary is as large as the templates, whatever the corpus.
-    vocabulary = F.broadcast(_template_vectors(noticed.sparkSession, templates))
+    vocabulary = F.broadcast(_template_vectors(notices.sparkSession, templates))
     value = (1 + F.log("count")) * F.coalesce("idf", F.lit(_LEAST_IDF))
     norm = F.sqrt(F.sum(value * value).over(Window.partitionBy("file", "notice")))
     vectors = counted.join(vocabulary, "term", "left").withColumns({"value": value, "norm": norm})
@@ -119,10 +163,10 @@ def _similarities(noticed: DataFrame, templates: Sequence[LicenseTemplate]) -> D
 
 
 def _best_matches(
-    noticed: DataFrame, templates: Sequence[LicenseTemplate], min_similarity: float
+    notices: DataFrame, templates: Sequence[LicenseTemplate], min_similarity: float
 ) -> DataFrame:
     """The `license` and `similarity` of each `file` that states a licence itself."""
-    close = _similarities(noticed, templates).where(F.col("similarity") >= min_similarity)
+    close = _similarities(notices, templates).where(F.col("similarity") >= min_similarity)
     match, listed_first = F.struct("template", "product", "similarity"), -F.col("template")
     closest = F.max_by(match, F.struct("similarity", listed_first)).alias("match")
     stated = close.groupBy("file", "notice").agg(closest).select("file", "match.*")

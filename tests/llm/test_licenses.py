@@ -4,7 +4,9 @@ import math
 import re
 from collections import Counter
 
-from ordermill.llm.license_templates import COMMON_LICENSES
+import pytest
+
+from ordermill.llm.license_templates import COMMON_LICENSES, LicenseTemplate
 from ordermill.llm.licenses import scan_licenses
 from tests.comparison import assert_rows, records_of
 from tests.llm.corpus import frame, prose
@@ -54,6 +56,47 @@ def test_similarity_is_the_cosine_to_the_nearest_template(spark):
         assert math.isclose(row["similarity"], best, abs_tol=1e-8)
 
 
+def test_a_notice_counts_without_naming_a_licence_as_such(spark):
+    cases = [
+        ("a/LICENSE", CLAUSES["MIT"], "MIT"),
+        ("a/1", "Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+        ("a/2", "Available under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("a/3", f"{prose(3, 200)}\nReleased under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ]
+    found = scan_licenses(frame(spark, [case[:2] for case in cases], FILES))
+    assert_rows(found.select("path", "license"), [(path, name) for path, _, name in cases])
+
+
+@pytest.mark.parametrize("least", [0.3, 0.7, 1.0])
+def test_every_notice_that_brute_force_finds_is_found(spark, least):
+    wordings = [template.text.split() for template in COMMON_LICENSES]
+    texts = {" ".join(w[n:]) for w in wordings for n in range(len(w))}
+    texts |= {" ".join(w[:n]) for w in wordings for n in range(1, len(w))}
+    templates = [term_counts(template.text) for template in COMMON_LICENSES]
+    vectors = [unit_vector(template.text, templates) for template in COMMON_LICENSES]
+    expected = {}
+    for text in texts:
+        own = unit_vector(text, templates)
+        best = max(sum(own[term] * vector.get(term, 0) for term in own) for vector in vectors)
+        if round(best, 9) >= least:
+            expected[text] = best
+
+    files = frame(spark, [(None, text) for text in texts], FILES)
+    stating = scan_licenses(files, min_similarity=least).where("license IS NOT NULL")
+    found = {row["text"]: row["similarity"] for row in records_of(stating)}
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected, abs=1e-8)
+
+
+def test_templates_can_have_any_wording(spark):
+    files = frame(spark, [("a", "Free for all.")], FILES)
+    found = scan_licenses(files, [LicenseTemplate("Free", "free for all")])
+    assert_rows(found.select("license"), [("Free",)])
+    for templates in ([], [LicenseTemplate("Wordless", "...")]):
+        with pytest.raises(ValueError):
+            scan_licenses(files, templates)
+
+
 def test_files_inherit_from_their_nearest_directory(spark, large_data_plans):
     mit = f"MIT License\n\nCopyright (c) 2020 A. Author\n\n{CLAUSES['MIT']}"
     cases = [
