@@ -42,17 +42,21 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `license`, its `similarity`, the `license_path` that states it, and `inherited`.
 
-    Every paragraph and every line of a text can be a notice, wherever it stands, and a licence
-    file is one as a whole too. A notice states its most similar template, if that reaches
-    `min_similarity`. A file has the licence of the notice with the most matching wording; ties go
-    to the template listed first. A licence file that states nothing known is `NOASSERTION`, and
-    hands that down. Of several licence files in a directory the most similar counts, then the
-    first by path. A file with nothing to go by has nulls.
+    Every paragraph and every line of a text can be a notice, wherever it stands. So can every run
+    of paragraphs with at most the longest template's number of words between its first and its
+    last paragraph, and a licence file is one as a whole too.
+
+    A notice states its most similar template, if that reaches `min_similarity`. A file has the
+    licence of the notice with the most matching wording; ties go to the template listed first. A
+    licence file that states nothing known is `NOASSERTION`, and hands that down. Of several licence
+    files in a directory the most similar counts, then the first by path. A file with nothing to go
+    by has nulls.
 
     A null text is empty. A file with a null path is judged by its text alone. Rows with equal path
     and text get equal results, no rows give no rows, and other columns pass through.
     """
-    if not templates or not all(re.search(_TOKEN, t.text.lower()) for t in templates):
+    lengths = [len(re.findall(_TOKEN, template.text.lower())) for template in templates]
+    if not lengths or not all(lengths):
         raise ValueError("give templates that each contain a word")
     may_match = _match_bound(templates, min_similarity)
     key = F.struct(F.col(path_column).alias("path"), F.xxhash64(text_column).alias("text_hash"))
@@ -60,7 +64,7 @@ def scan_licenses(
     with workspace(files.sparkSession, "licenses") as store:
         texts = files.select(key.alias("file"), F.lower(text_column).alias("text"))
         texts = store(texts.withColumn("text", F.when(may_match(F.col("text")), F.col("text"))))
-        matches = _best_matches(_notices(texts, may_match), templates, min_similarity)
+        matches = _best_matches(_notices(texts, max(lengths), may_match), templates, min_similarity)
         own = texts.select("file").distinct().join(matches, "file", "left")
         unrecognised = F.when(_is_license_file(), UNRECOGNISED)
         own = store(own.withColumn("license", F.coalesce("license", unrecognised)))
@@ -108,12 +112,39 @@ def _match_bound(templates: Sequence[LicenseTemplate], min_similarity: float) ->
     return lambda text: _once(F.array_intersect(_terms(text), vocabulary), reaches_any)
 
 
-def _notices(texts: DataFrame, may_match: _TextTest) -> DataFrame:
+def _notices(texts: DataFrame, reach: int, may_match: _TextTest) -> DataFrame:
     """The `text` of each `notice` of a `file` that can be close enough to a template."""
     whole = F.array(F.when(_is_license_file(), F.col("text")))
     parts = F.concat(whole, F.split("text", _PARAGRAPH_BREAK), F.split("text", "\n"))
-    notices = texts.select("file", F.posexplode(F.array_distinct(parts)).alias("notice", "text"))
-    return notices.where(may_match(F.col("text")))
+    singles = texts.select("file", F.posexplode(F.array_distinct(parts)).alias("place", "text"))
+    runs = _paragraph_runs(texts, reach, may_match)
+    notices = singles.withColumn("added", F.lit(0)).unionByName(runs)
+    notice = F.struct("place", "added").alias("notice")
+    return notices.where(may_match(F.col("text"))).select("file", notice, "text")
+
+
+def _paragraph_runs(texts: DataFrame, reach: int, may_match: _TextTest) -> DataFrame:
+    """The `text` of the paragraph at a `place` together with the `added` ones that follow it.
+
+    At most `reach` words lie between a run's first and last paragraph.
+    """
+    numbered = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("place", "text")
+    paragraphs = texts.where(F.col("text").rlike(_PARAGRAPH_BREAK)).select("file", numbered)
+    words = F.regexp_count("text", F.lit(_TOKEN))
+    paragraphs = paragraphs.where(words > 0).distinct()
+
+    in_order = Window.partitionBy("file").orderBy("place")
+    paragraphs = paragraphs.withColumns(
+        {"end": F.sum(words).over(in_order), "next": F.lead("text").over(in_order)}
+    )
+    in_reach = Window.partitionBy("file").orderBy("end").rangeBetween(0, reach)
+    starts = paragraphs.withColumn("following", F.collect_list("next").over(in_reach))
+    longest = F.concat_ws("\n", "text", "following")
+    starts = starts.where((F.size("following") > 0) & may_match(longest))
+
+    runs = starts.withColumn("added", F.explode(F.sequence(F.lit(1), F.size("following"))))
+    text = F.concat_ws("\n", "text", F.slice("following", 1, F.col("added")))
+    return runs.select("file", "place", "added", text.alias("text"))
 
 
 def _unit_vectors(templates: Sequence[LicenseTemplate]) -> tuple[dict, list[dict]]:

@@ -13,6 +13,27 @@ from tests.llm.corpus import frame, prose
 
 FILES = "path string, text string"
 CLAUSES = {template.license: template.text for template in reversed(COMMON_LICENSES)}
+BSD_3_HEADER = """Copyright (c) 2020 A. Author
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED."""
 
 
 def term_counts(text):
@@ -88,6 +109,25 @@ def test_every_notice_that_brute_force_finds_is_found(spark, least):
     assert found == pytest.approx(expected, abs=1e-8)
 
 
+def test_a_header_of_several_paragraphs_is_compared_as_a_whole(spark, large_data_plans):
+    bsd_2_header = re.sub(r"(?s)3\. Neither.*?\n\n", "", BSD_3_HEADER)
+    cases = []
+    for header, name in ((BSD_3_HEADER, "BSD-3-Clause"), (bsd_2_header, "BSD-2-Clause")):
+        for mark, line_end in (("", "\n"), (" * ", "\n"), ("# ", "\r\n"), ("// ", "\n\n\n\n")):
+            commented = line_end.join(mark + line for line in header.splitlines())
+            cases.append((f"{prose(4, 300)}\n\n{commented}\n\n{prose(5, 300)}", name))
+    rows = [(f"{n}.c", text, name) for n, (text, name) in enumerate(cases)] * 2
+    found = scan_licenses(frame(spark, [row[:2] for row in rows], FILES))
+    assert_rows(found.select("path", "license"), [(path, name) for path, _, name in rows])
+
+
+def test_a_template_is_found_whole_however_many_paragraphs_it_takes(spark):
+    texts = [f"x {template.text} x".split() for template in COMMON_LICENSES]
+    rows = [(str(n), "\n\n".join(words)) for n, words in enumerate(texts)] * 2
+    found = scan_licenses(frame(spark, rows, FILES)).select("path", "license", "similarity")
+    assert_rows(found, [(path, COMMON_LICENSES[int(path)].license, 1.0) for path, _ in rows])
+
+
 def test_templates_can_have_any_wording(spark):
     files = frame(spark, [("a", "Free for all.")], FILES)
     found = scan_licenses(files, [LicenseTemplate("Free", "free for all")])
