@@ -11,10 +11,6 @@ from typing import NamedTuple
 
 from ordermill.llm.html_tree import Element
 
-# The names that select an element and each of its ancestors, the outermost first.
-Lineage = tuple[frozenset[str], ...]
-BODY_LINEAGE: Lineage = (frozenset(("*", "html")), frozenset(("*", "body")))
-
 _DECLARATION = re.compile(
     r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)[^;!]*(!\s*important)?"
 )
@@ -25,6 +21,16 @@ _STEP = re.compile(rf"({_COMPOUND})\s*(>|\Z)?")
 _NAME = re.compile(r"\*|[.#]?[\w-]+")
 
 
+class Lineage(NamedTuple):
+    """The steps of selectors that an element fits, and those that it or an ancestor fits.
+
+    A step is given by its rule's place and its own. It fits only if the steps before it do.
+    """
+
+    own: frozenset[tuple[int, int]] = frozenset()
+    reached: frozenset[tuple[int, int]] = frozenset()
+
+
 class _Rule(NamedTuple):
     """Rules sort by their precedence. A step is adjacent if nothing may lie before the next."""
 
@@ -40,38 +46,44 @@ class _Rule(NamedTuple):
         tags = len(_NAME.findall(selector)) - ids - classes - selector.count("*")
         return cls((ids, classes, tags), place, steps, declarations)
 
-    def selects(self, lineage: Lineage) -> bool:
-        depths = [len(lineage)]
-        for names, is_adjacent in reversed(self.steps):
-            above = [depth - 1 for depth in depths if depth] if is_adjacent else range(depths[-1])
-            if not (depths := [depth for depth in above if names <= lineage[depth]]):
-                return False
-        return True
+    def fits(self, step: int, names: frozenset[str], parent: Lineage) -> bool:
+        wanted, _ = self.steps[step]
+        _, is_adjacent = self.steps[step - 1]
+        above = parent.own if is_adjacent else parent.reached
+        return wanted <= names and (step == 0 or (self.place, step - 1) in above)
 
 
 class PageStyles:
     """The rules of all of a page's `style` elements."""
 
     def __init__(self, root: Element):
-        self._by_name = defaultdict(list)
         found = (rule for sheet in _sheets(root) for rule in _rules_in(sheet))
+        self._by_name, self._by_last_step = defaultdict(list), {}
         for place, (selector, declarations) in enumerate(found):
             rule = _Rule.of(selector, place, declarations)
-            own_names, _ = rule.steps[-1]
-            self._by_name[min(own_names)].append(rule)
+            self._by_last_step[place, len(rule.steps) - 1] = rule
+            for step, (names, _) in enumerate(rule.steps):
+                self._by_name[min(names)].append((rule, step))
+
+    def body_lineage(self) -> Lineage:
+        """The lineage of `body`, which the tree leaves out."""
+        html = self.lineage(Element("html"), Lineage())
+        return self.lineage(Element("body"), html)
 
-    def lineage(self, element: Element, ancestors: Lineage) -> Lineage:
+    def lineage(self, element: Element, parent: Lineage) -> Lineage:
         """The lineage of an element, which a page without rules has no use for."""
         if not self._by_name:
-            return ancestors
+            return parent
         classes = (f".{name}" for name in (element.attributes.get("class") or "").split())
         own_id = f"#{element.attributes.get('id') or ''}"
-        return (*ancestors, frozenset(("*", element.tag, own_id, *classes)))
+        names = frozenset(("*", element.tag, own_id, *classes))
+        steps = (step for name in names for step in self._by_name.get(name, ()))
+        own = frozenset((rule.place, n) for rule, n in steps if rule.fits(n, names, parent))
+        return Lineage(own, parent.reached if own <= parent.reached else parent.reached | own)
 
     def properties(self, element: Element, lineage: Lineage) -> dict[str, str]:
         """The winning values: important ones, then inline, more specific and later ones."""
-        rules = (rule for name in lineage[-1] for rule in self._by_name.get(name, ()))
-        fitting = sorted(rule for rule in rules if rule.selects(lineage))
+        fitting = sorted(filter(None, map(self._by_last_step.get, lineage.own)))
         declared = [declaration for rule in fitting for declaration in rule.declarations]
         if inline := element.attributes.get("style"):
             declared += _DECLARATION.findall(_COMMENT.sub("", inline).lower())
@@ -83,13 +95,14 @@ def _names_in(compound: str) -> frozenset[str]:
     return frozenset(name if name[0] in ".#" else name.lower() for name in _NAME.findall(compound))
 
 
-def _sheets(element: Element) -> Iterator[str]:
-    for child in element.children:
-        if isinstance(child, str):
-            if element.tag == "style" and element.attributes.get("media") != "print":
-                yield child
-        elif child.tag not in ("noscript", "template"):
-            yield from _sheets(child)
+def _sheets(root: Element) -> Iterator[str]:
+    waiting = [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag == "style" and element.attributes.get("media") != "print":
+            yield from (child for child in element.children if isinstance(child, str))
+        elif element.tag not in ("noscript", "template"):
+            waiting += [child for child in reversed(element.children) if not isinstance(child, str)]
 
 
 def _rules_in(sheet: str) -> Iterator[tuple[str, list]]:

@@ -10,7 +10,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.html_style import BODY_LINEAGE, PageStyles
+from ordermill.llm.html_style import PageStyles
 from ordermill.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 from ordermill.llm.tasks import row_function
 
@@ -34,6 +34,9 @@ _CELL_GAP = 2
 # A longer cell pushes its own row aside rather than padding every other row.
 _WIDEST_COLUMN = 60
 
+# A piece of layout work. It yields the pieces that must be finished before it goes on.
+_Work = Iterator["_Work"]
+
 
 def with_visible_text(
     pages: DataFrame, html_column: str = "html", text_column: str = "text"
@@ -46,8 +49,8 @@ def with_visible_text(
     or the page's own rules for tags, classes and ids hide.
 
     Null gives null, and a page that shows nothing gives an empty text. Broken markup never raises
-    an error, and pages are read whole. Each row is handled alone, so repeated rows stay repeated,
-    no rows give no rows, and other columns pass through.
+    an error, and pages are read whole, at any depth of nesting. Each row is handled alone, so
+    repeated rows stay repeated, no rows give no rows, and other columns pass through.
     """
     render = row_function(pages.sparkSession, visible_text, "string")
     return pages.withColumn(text_column, render(F.make_valid_utf8(html_column)))
@@ -58,7 +61,20 @@ def visible_text(html: str | None) -> str | None:
     if html is None:
         return None
     root = parse_html(html)
-    return "\n".join(_Flow(PageStyles(root)).lines_of(root, {"lineage": BODY_LINEAGE}))
+    styles = PageStyles(root)
+    page = _Flow(styles)
+    _finish(page.fill(root, {"lineage": styles.body_lineage()}))
+    return "\n".join(page.lines)
+
+
+def _finish(work: _Work) -> None:
+    """Do nested work on a stack of its own, since pages can be deeper than Python's calls."""
+    stack = [work]
+    while stack:
+        if (inner := next(stack[-1], None)) is None:
+            stack.pop()
+        else:
+            stack.append(inner)
 
 
 @dataclass
@@ -80,24 +96,23 @@ class _Flow:
 
     def __init__(self, styles: PageStyles):
         self._styles = styles
-        self._lines, self._line = [], []
+        self.lines, self._line = [], []
         self._wants_blank = self._ends_in_space = False
         self._numbering = None
 
-    def lines_of(self, element: Element, style: dict) -> list[str]:
-        self._add_children(element, style)
+    def fill(self, element: Element, style: dict) -> _Work:
+        yield self._add_children(element, style)
         self._end_line()
-        while self._lines and not self._lines[-1]:
-            self._lines.pop()
-        return self._lines
+        while self.lines and not self.lines[-1]:
+            self.lines.pop()
 
-    def _add_children(self, element: Element, style: dict) -> None:
+    def _add_children(self, element: Element, style: dict) -> _Work:
         is_folded = element.tag == "details" and "open" not in element.attributes
         for child in element.children:
             if not is_folded or getattr(child, "tag", None) == "summary":
-                self._add(child, style)
+                yield self._add(child, style)
 
-    def _add(self, node: Element | str, inherited: dict) -> None:
+    def _add(self, node: Element | str, inherited: dict) -> _Work:
         if isinstance(node, str):
             self._add_text(node, inherited)
         elif (style := self._style(node, inherited)) is None:
@@ -105,29 +120,30 @@ class _Flow:
         elif node.tag == "br":
             self._end_line(even_if_empty=True)
         elif not _is_block(node, style):
-            self._add_children(node, style)
+            yield self._add_children(node, style)
         else:
             apart = node.tag in _SET_APART or (node.tag in LISTS and "in-item" not in style)
             self._end_block(apart)
-            self._add_block(node, style)
+            yield self._add_block(node, style)
             self._end_block(apart)
 
-    def _add_block(self, element: Element, style: dict) -> None:
+    def _add_block(self, element: Element, style: dict) -> _Work:
         if element.tag == "table":
-            rows = list(self._table_rows(element, style))
+            rows = []
+            yield self._gather_rows(element, style, rows)
             self._end_line()
             self._add_lines(_aligned(rows))
         elif element.tag == "li":
             marker = self._numbering.marker(element) if self._numbering else "- "
-            self._add_lines(self._box(element, {**style, "in-item": "yes"}), marker)
+            yield self._add_box(element, {**style, "in-item": "yes"}, marker)
         elif element.tag in _INDENTED:
-            self._add_lines(self._box(element, style), "  ")
+            yield self._add_box(element, style, "  ")
         elif element.tag in LISTS:
             outer, self._numbering = self._numbering, self._numbering_of(element, style)
-            self._add_children(element, style)
+            yield self._add_children(element, style)
             self._numbering = outer
         else:
-            self._add_children(element, style)
+            yield self._add_children(element, style)
 
     def _numbering_of(self, element: Element, style: dict) -> _Numbering | None:
         if element.tag != "ol":
@@ -138,24 +154,28 @@ class _Flow:
             first, step = sum(self._style(item, style) is not None for item in items), -1
         return _Numbering(_number(element, "start", first), step, element.attributes.get("type"))
 
-    def _table_rows(self, part: Element, inherited: dict) -> Iterator[list]:
+    def _gather_rows(self, part: Element, inherited: dict, rows: list[list]) -> _Work:
         """The cells of each row. As in browsers, whatever else a table holds comes before it."""
         cells = []
         for child in part.children:
             if isinstance(child, str) or child.tag not in CELLS | ROW_GROUPS | {"form", "tr"}:
-                self._add(child, inherited)
+                yield self._add(child, inherited)
             elif (style := self._style(child, inherited)) is None:
                 continue
             elif child.tag in CELLS:
                 spans = (max(_number(child, name, 1), 1) for name in ("colspan", "rowspan"))
-                cells.append((self._box(child, style), *spans))
+                cell = _Flow(self._styles)
+                yield cell.fill(child, style)
+                cells.append((cell.lines, *spans))
             else:
-                yield from self._table_rows(child, style)
+                yield self._gather_rows(child, style, rows)
         if cells:
-            yield cells
+            rows.append(cells)
 
-    def _box(self, element: Element, style: dict) -> list[str]:
-        return _Flow(self._styles).lines_of(element, style)
+    def _add_box(self, element: Element, style: dict, marker: str) -> _Work:
+        box = _Flow(self._styles)
+        yield box.fill(element, style)
+        self._add_lines(box.lines, marker)
 
     def _style(self, element: Element, inherited: dict) -> dict | None:
         """The properties in force for an element; None if it isn't displayed."""
@@ -194,15 +214,17 @@ class _Flow:
             self._ends_in_space = text.endswith(" ")
 
     def _add_lines(self, lines: list[str], marker: str = "") -> None:
-        if lines and self._wants_blank and self._lines and self._lines[-1]:
-            self._lines.append("")
-        for line in lines:
-            self._lines.append((marker + line).rstrip())
-            marker, self._wants_blank = " " * len(marker), False
+        if not lines:
+            return
+        if self._wants_blank and self.lines and self.lines[-1]:
+            self.lines.append("")
+        indent, self._wants_blank = " " * len(marker), False
+        self.lines.append((marker + lines[0]).rstrip())
+        self.lines += [line and indent + line for line in lines[1:]] if indent else lines[1:]
 
     def _end_line(self, even_if_empty: bool = False) -> None:
         line = "".join(self._line).replace("\xa0", " ").rstrip()
-        if line or (even_if_empty and self._lines):
+        if line or (even_if_empty and self.lines):
             self._add_lines([line])
         self._line = []
 
@@ -240,6 +262,11 @@ def _numeral(number: int, kind: str | None) -> str:
 
 def _aligned(rows: list[list]) -> list[str]:
     """The lines of a table whose cells are given as their lines, columns spanned, rows spanned."""
+    # A lone cell has nothing to line up with, so tables that only wrap others needn't be measured.
+    if len(rows) == 1 and len(rows[0]) == 1:
+        lines, _, _ = rows[0][0]
+        return lines
+
     placed, reserved = [], {}
     for row_number, cells in enumerate(rows):
         column, row = 0, []

@@ -1,8 +1,10 @@
 """Reading HTML into a tree, supplying the tags that authors may leave out."""
 
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from operator import attrgetter
 
 # Groups of elements from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -32,8 +34,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
-# As in browsers, elements beyond a certain depth become siblings.
-_MOST_DEPTH = 150
+_DEPTH = attrgetter("depth")
 
 
 @dataclass(slots=True)
@@ -60,8 +61,9 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.root = Element("html")
+        # Both are in order of depth, so that no tag needs a search through all open elements.
         self._open = [self.root]
-        self._open_tags = Counter()
+        self._open_tags = defaultdict(list)
 
     def handle_starttag(self, tag, attrs):
         is_stray = tag in _TABLE_PARTS and not self._open_tags["table"]
@@ -75,14 +77,11 @@ class _TreeBuilder(HTMLParser):
         if tag in CELLS and self._open[-1].tag in ROW_GROUPS | {"table"}:
             self.handle_starttag("tr", [])
 
-        # Misnested elements end before their children, so the tree can be deeper than the stack.
-        while self._open[-1].depth >= _MOST_DEPTH:
-            self._end_from(len(self._open) - 1)
         element = Element(tag, dict(reversed(attrs)), depth=self._open[-1].depth + 1)
         self._open[-1].children.append(element)
         if tag not in _VOID:
             self._open.append(element)
-            self._open_tags[tag] += 1
+            self._open_tags[tag].append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -95,12 +94,11 @@ class _TreeBuilder(HTMLParser):
                 self._open[-1].children.append(Element(tag))
             return
         shields = _TABLE_SCOPE if tag in _TABLE_PARTS or tag in _TABLE_SCOPE else _SCOPES
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                self._end_element(depth)
-                return
-            if self._open[depth].tag in shields and tag != "template":
-                return
+        element = self._open_tags[tag][-1]
+        if element is self._open[-1] or tag == "template":
+            self._end_from(element.depth)
+        elif self._innermost(shields) <= element.depth:
+            self._end_element(element)
 
     def handle_data(self, data):
         parent = self._open[-1]
@@ -112,23 +110,25 @@ class _TreeBuilder(HTMLParser):
         """Treat `<![` as a comment, where some versions of the parser would raise an error."""
         return self.parse_bogus_comment(i, report)
 
-    def _end_element(self, depth):
+    def _innermost(self, tags):
+        """The depth of the innermost open element with one of the tags; 0 if there is none."""
+        return max((found[-1].depth for tag in tags if (found := self._open_tags[tag])), default=0)
+
+    def _end_element(self, element):
         """A misnested formatting element ends alone, and leaves the blocks in it open."""
-        inner = (element.tag for element in self._open[depth + 1 :])
-        if self._open[depth].tag in _FORMATTING and not BLOCKS.isdisjoint(inner):
-            self._open_tags[self._open.pop(depth).tag] -= 1
+        if element.tag in _FORMATTING and self._innermost(BLOCKS) > element.depth:
+            del self._open[bisect_left(self._open, element.depth, key=_DEPTH)]
+            self._open_tags[element.tag].pop()
         else:
-            self._end_from(depth)
+            self._end_from(element.depth)
 
     def _end_outermost(self, tags, shields):
-        outermost = len(self._open)
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                outermost = depth
-            elif self._open[depth].tag in shields:
-                break
-        self._end_from(outermost)
+        for tag in tags:
+            if found := self._open_tags[tag]:
+                place = bisect_left(found, self._innermost(shields), key=_DEPTH)
+                if place < len(found):
+                    self._end_from(found[place].depth)
 
     def _end_from(self, depth):
-        while len(self._open) > depth:
-            self._open_tags[self._open.pop().tag] -= 1
+        while self._open[-1].depth >= depth:
+            self._open_tags[self._open.pop().tag].pop()

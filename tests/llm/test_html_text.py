@@ -91,6 +91,24 @@ def test_very_deep_nesting(opening):
     assert visible_text(f"{opening}word " * 3000).count("word") == 3000
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>"])
+@pytest.mark.parametrize("page", LAYOUTS)
+def test_layout_is_the_same_at_any_depth(page, opening):
+    assert visible_text(opening * 2000 + page) == LAYOUTS[page]
+
+
+@pytest.mark.parametrize("sheet", SHOWN_UNDER)
+def test_the_cascade_is_the_same_at_any_depth(sheet):
+    shown = visible_text(f"{'<font>' * 2000}<style>{sheet}</style>{STYLED_PAGE}")
+    assert shown.split() == SHOWN_UNDER[sheet].split()
+
+
+def test_an_ancestor_hides_its_descendants_at_any_depth():
+    deep = "<span>" * 20_000
+    page = f"<div hidden>{deep}gone</div><div id=top>{deep}a <i>gone</i></div><i>b</i>"
+    assert visible_text(f"<style>#top i {{display:none}}</style>{page}") == "a\nb"
+
+
 def test_the_sample_pages_keep_every_visible_word(spark, sample_dir):
     texts = dict(rows_of(queries.page_texts(spark, sample_dir).select("page_id", "text")))
     for page_id, page in sample_rows(sample_dir, "pages", "page_id", "html"):
