@@ -5,8 +5,12 @@ other. A candidate scores its best affinity to anything that the customer alread
 often they ordered that, and equal scores go by the number of buyers. Someone who owns n products
 then finds their best k candidates among the first n + k neighbours of each. So every learned pair
 counts, and yet no customer is paired with the whole catalogue.
+
+These offers still outnumber the orders many times over. They are counted before they are made, and
+that count decides how many tasks make and rank them.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -14,14 +18,18 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import utc_date
 from ordermill.operators.product_flows import PAIR, product_steps, purchases
-from ordermill.plans.joins import join_lookup
+from ordermill.plans.joins import LookupJoin, join_lookup
 from ordermill.plans.reuse import materialize
 from ordermill.plans.sequences import Sequences, row_number
 
 _OWNED = ["customer_number", "product_id"]
+_OFFERED = ["customer_number", "place"]
 # Shares are taken of this many more buyers than were seen, so that one of one isn't certainty.
 _UNSEEN_MOVERS = 10
 _BLOCK = 1000
+_ROWS_PER_TASK = 500_000
+# A customer's offers number about the square of their `last` at most. Beyond this they are spread.
+_DEEPEST_IN_ONE_TASK = 200
 
 
 def recommend_products(stored: DataFrame, cutoff: date, picks: int = 5) -> DataFrame:
@@ -40,24 +48,19 @@ def recommend(bought: DataFrame, picks: int) -> DataFrame:
     owned = materialize(bought.groupBy(*_OWNED).agg(F.count("*").alias("orders")))
     popularity = materialize(_popularity(owned))
     depths = owned.groupBy("customer_number").agg((F.count("*") + picks).alias("last"))
+    neighbours = materialize(_neighbours(fit_affinities(bought), popularity))
 
-    offers = (
-        _related_offers(owned, depths, _neighbours(fit_affinities(bought), popularity))
-        .unionByName(_popular_offers(depths, popularity).withColumn("affinity", F.lit(0.0)))
-        .unionByName(owned, allowMissingColumns=True)
-    )
     # An owned product is the only kind of offer without an affinity, and rules itself out.
     candidates = (
-        offers.groupBy(*_OWNED)
+        _offers(owned, depths, neighbours, popularity)
+        .groupBy(*_OFFERED, "piece")
         .agg(F.max("affinity").alias("score"), F.every(F.isnotnull("affinity")).alias("is_new"))
         .where("is_new")
     )
     best_first = Window.partitionBy("customer_number").orderBy(F.desc("score"), "place")
-    return (
-        join_lookup(candidates, popularity, "product_id", _OWNED)
-        .select(*_OWNED, F.row_number().over(best_first).alias("pick_no"))
-        .where(F.col("pick_no") <= picks)
-    )
+    ranked = candidates.select(*_OFFERED, F.row_number().over(best_first).alias("pick_no"))
+    best = materialize(ranked.where(F.col("pick_no") <= picks))
+    return join_lookup(best, popularity, "place", _OFFERED).select(*_OWNED, "pick_no")
 
 
 def fit_affinities(bought: DataFrame) -> DataFrame:
@@ -77,25 +80,61 @@ def fit_affinities(bought: DataFrame) -> DataFrame:
 
 
 def _neighbours(affinities: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The affinities with each related product's `nearness` to the product, from 1."""
+    """The affinities with each related product's `place` and its `nearness`, from 1."""
     places = popularity.withColumnRenamed("product_id", "related_id")
     placed = join_lookup(affinities, places, "related_id", ["product_id", "related_id"])
     placed = materialize(placed.withColumn("distance", -F.col("affinity")))
     in_order = Sequences.of(placed, ["product_id"], ["distance", "place"])
-    return in_order.with_columns(nearness=row_number()).rows.drop("distance", "place")
+    return in_order.with_columns(nearness=row_number()).rows.drop("distance", "related_id")
 
 
-def _related_offers(owned: DataFrame, depths: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The neighbours of each owned product, down to its customer's `last`.
+def _offers(
+    owned: DataFrame, depths: DataFrame, neighbours: DataFrame, popularity: DataFrame
+) -> DataFrame:
+    """Each customer's related, popular and own products by `place`, partitioned for ranking.
+
+    Most customers have one `piece`, so that only their picks leave the task. A house account has
+    one for each product.
+    """
+    degrees = neighbours.groupBy("product_id").agg(F.count("*").alias("degree"))
+    products = popularity.join(degrees.hint("merge"), "product_id", "left")
+    with_depths = join_lookup(owned, depths, "customer_number", _OWNED)
+    reach = F.least("last", F.zeroifnull("degree")).alias("reach")
+    holdings = join_lookup(with_depths, products, "product_id", _OWNED)
+    holdings = materialize(holdings.select(*_OWNED, "place", "orders", "last", reach))
+
+    related_tasks, popular_tasks = _tasks_for(holdings, "reach"), _tasks_for(depths, "last")
+    offers = (
+        _related_offers(holdings, neighbours, related_tasks)
+        .unionByName(_popular_offers(depths, popularity, popular_tasks))
+        .unionByName(holdings.select(*_OFFERED, "last"), allowMissingColumns=True)
+    )
+    piece = F.when(F.col("last") > _DEEPEST_IN_ONE_TASK, F.col("place")).otherwise(0)
+    pieces = offers.select(*_OFFERED, "affinity", piece.alias("piece"))
+    # The own products are no more than the popular ones.
+    return pieces.repartition(related_tasks + 2 * popular_tasks, "customer_number", "piece")
+
+
+def _tasks_for(rows: DataFrame, copies: str) -> int:
+    """The tasks that it takes to turn each row into `copies` rows; at least one for each core."""
+    needed = math.ceil((rows.agg(F.sum(copies)).first()[0] or 0) / _ROWS_PER_TASK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _related_offers(holdings: DataFrame, neighbours: DataFrame, tasks: int) -> DataFrame:
+    """The neighbours of each owned product, down to its `reach`.
 
     Joining by tiers that double in size makes fewer than twice the rows that are needed.
     """
-    tiers = F.explode(F.sequence(F.lit(0), F.floor(F.log2("last"))))
-    asked = join_lookup(owned, depths, "customer_number", _OWNED).withColumn("tier", tiers)
+    asking = holdings.where("reach > 0").withColumn("tiers", F.floor(F.log2("reach")) + 1)
+    asked = asking.repartition(_tasks_for(asking, "tiers"), *_OWNED).selectExpr(
+        *_OWNED, "orders", "last", "explode(sequence(0, tiers - 1)) AS tier"
+    )
     tiered = neighbours.withColumn("tier", F.floor(F.log2("nearness")))
-    related = join_lookup(asked, tiered, ["product_id", "tier"], _OWNED).where("nearness <= last")
-    return related.selectExpr(
-        "customer_number", "related_id AS product_id", "affinity * orders AS affinity"
+    lookup = LookupJoin.sized_for(tiered)
+    related = lookup.join(asked, tiered, ["product_id", "tier"], _OWNED, "inner", tasks)
+    return related.where("nearness <= last").selectExpr(
+        *_OFFERED, "last", "affinity * orders AS affinity"
     )
 
 
@@ -106,14 +145,15 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return placed.rows.drop("behind")
 
 
-def _popular_offers(depths: DataFrame, popularity: DataFrame) -> DataFrame:
+def _popular_offers(depths: DataFrame, popularity: DataFrame, tasks: int) -> DataFrame:
     """The most popular products, down to each customer's `last`.
 
     The places are listed in blocks, so that those of a house account are spread over tasks.
     """
-    places = (
+    return (
         depths.selectExpr("*", f"explode(sequence(1L, last, {_BLOCK})) AS first")
-        .repartition("customer_number", "first")
+        .repartition(tasks, "customer_number", "first")
         .selectExpr("*", f"explode(sequence(first, least(first + {_BLOCK} - 1, last))) AS place")
+        .where(F.col("place") <= popularity.count())
+        .select(*_OFFERED, "last", F.lit(0.0).alias("affinity"))
     )
-    return join_lookup(places, popularity, "place", ["customer_number", "place"]).select(*_OWNED)

@@ -13,11 +13,14 @@ _PROBED_SHARE = 0.1
 _PIECES_PER_FAIR_SHARE = 16
 
 
-def pieces_per_key(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Column | None:
+def pieces_per_key(
+    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], tasks: int | None = None
+) -> Column | None:
     """An expression for the number of pieces to split a row's key into; None if no key is hot.
 
     A key is hot if it has over half a task's fair share of the rows. The counts are estimates. They
-    only steer how work is divided, and no result depends on them.
+    only steer how work is divided, and no result depends on them. Without `tasks`, the rows are
+    shared by the session's number of shuffle tasks.
     """
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     # Unlike `sample`, a filter on the row's id is applied before the row is parsed.
@@ -26,7 +29,7 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str])
     counted = probed.rollup("key_hash").count().orderBy(F.desc("count"))
     counts = dict(counted.take(_MOST_HOT_KEYS + 1))
 
-    fair_share = max(counts.pop(None, 0) / shuffle_tasks(rows.sparkSession), 2)
+    fair_share = max(counts.pop(None, 0) / (tasks or shuffle_tasks(rows.sparkSession)), 2)
     hot = {
         key: math.ceil(count / fair_share * _PIECES_PER_FAIR_SHARE)
         for key, count in counts.items()

@@ -46,16 +46,29 @@ class LookupJoin:
         return cls(fits_broadcast(lookup))
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, keys: list[str], row_id: Sequence[str], how: str
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        keys: list[str],
+        row_id: Sequence[str],
+        how: str,
+        tasks: int | None = None,
     ) -> DataFrame:
-        """Broadcast the lookup, or deal the rows of each hot key over several tasks."""
+        """Broadcast the lookup, or deal the rows of each hot key over several tasks.
+
+        Spark sizes tasks by what they read, so a join that multiplies its rows should give `tasks`.
+        """
         if self.broadcasts:
+            if tasks:
+                rows = rows.repartition(tasks, *row_id)
             return rows.join(F.broadcast(lookup), keys, how)
 
-        salts = pieces_per_key(rows, keys, row_id)
+        salts = pieces_per_key(rows, keys, row_id, tasks)
         if salts is not None:
             rows, lookup = deal(rows, salts, row_id), copy_per_salt(lookup, salts)
             keys = [*keys, SALT]
+        if tasks:
+            rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
         return rows.join(lookup.hint("merge"), keys, how).drop(SALT)
 
 
