@@ -18,6 +18,8 @@ from ordermill.llm.tokens import ID_BYTES, id_bytes, text_encoder
 
 # What a document takes in a task's memory besides its text, in terms of text bytes.
 _BYTES_PER_ROW = 100
+# Rows become Python objects this many at a time, so that a group's text isn't held twice.
+_ROWS_AT_ONCE = 64
 
 _PIECES = pa.schema(
     {
@@ -112,13 +114,15 @@ def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[tuple[in
 
 
 def _pack_group(rows: pa.Table, encode: Callable, capacity: int, groups: int) -> dict:
-    pieces = []
-    for row in rows.sort_by("lot").to_pylist():
+    pieces, lots = [], []
+    for row in (row for batch in rows.to_batches(_ROWS_AT_ONCE) for row in batch.to_pylist()):
         ids = encode(row["text"])
         tokens = len(ids) // ID_BYTES
         for start in range(0, tokens, capacity):
             piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
             pieces.append((row["id"], row["copy"], start, len(piece) // ID_BYTES, tokens, piece))
+            lots.append(row["lot"])
+    pieces = [pieces[place] for place in sorted(range(len(lots)), key=lots.__getitem__)]
 
     columns = dict(zip(_PIECES.names, map(list, zip(*pieces))))
     places, group = first_fit_decreasing(columns["length"], capacity), rows["group"][0].as_py()

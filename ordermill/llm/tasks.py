@@ -1,6 +1,8 @@
 """Running this package's Python functions inside Spark tasks, on Arrow batches."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,6 +14,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.plans.hot_keys import shuffle_tasks
 
+_C_LIBRARY = ctypes.CDLL(None) if sys.platform == "linux" else None
+# A smaller group leaves too little behind to be worth asking the allocators for it.
+_LARGE_GROUP_BYTES = 1 << 16
+
 
 def share_package(spark: SparkSession) -> None:
     """Let Python workers look for this package where the session's own process found it."""
@@ -38,5 +44,19 @@ def apply_to_groups(
 ) -> DataFrame:
     """Turn each group, which must be of bounded size, into the columns that `function` returns."""
     return in_groups(rows, *keys).applyInArrow(
-        lambda group: pa.table(function(group), schema), from_arrow_schema(schema)
+        lambda group: group_result(function, schema, group), from_arrow_schema(schema)
     )
+
+
+def group_result(function: Callable[..., dict], schema: pa.Schema, *groups: pa.Table) -> pa.Table:
+    """The columns of `function(*groups)` as a table; the memory that it worked in is given back.
+
+    Spark reuses its Python workers, and Arrow and the C library each keep what was freed. Left
+    alone, they would carry the sum of their peaks through all later jobs of the executor.
+    """
+    result = pa.table(function(*groups), schema)
+    if sum(group.get_total_buffer_size() for group in groups) >= _LARGE_GROUP_BYTES:
+        pa.default_memory_pool().release_unused()
+        if hasattr(_C_LIBRARY, "malloc_trim"):
+            _C_LIBRARY.malloc_trim(ctypes.c_size_t(0))
+    return result

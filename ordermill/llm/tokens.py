@@ -2,6 +2,7 @@
 
 import os
 import re
+from binascii import a2b_base64, b2a_base64
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -13,9 +14,11 @@ from tokenizers import Tokenizer
 # Ids are kept as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
-# A worker remembers the ids of at most this many words, in about 130 MB.
+# A worker remembers the ids of at most this many words, in about 60 MB.
 _MOST_KNOWN_WORDS = 1_000_000
 _LONGEST_KNOWN_WORD = 24
+_MOST_UNPACKED_WORDS = 170_000
+_WORD_LISTS = 1 << 18
 
 _LATIN_LETTERS = [chr(code) for code in range(0x180) if chr(code).isalpha()]
 _END_MARKS = ".,;:!?"
@@ -96,14 +99,31 @@ def _word_encoder(tokenizer: Tokenizer, encode: Callable) -> Callable[[bytes], b
 
 
 class _KnownWords(dict):
-    """The ids of the words met first, which include the frequent ones."""
+    """The ids of the words met first, which include the frequent ones.
+
+    A worker holds them through all its later jobs, and a dictionary entry takes about 150 bytes.
+    So each word, having no white space, is packed with its ids as a line of the list that its hash
+    picks. Only the first words that come a second time get an entry too, which is faster to find.
+    """
+
+    __slots__ = ("_encode", "_lists", "_room")
 
     def __init__(self, encode: Callable[[bytes], bytes]):
         super().__init__()
         self._encode = encode
+        self._lists = [b"\n"] * _WORD_LISTS
+        self._room = _MOST_KNOWN_WORDS
 
     def __missing__(self, word: bytes) -> bytes:
+        number = hash(word) % _WORD_LISTS
+        if following := self._lists[number].partition(b"\n" + word + b" ")[2]:
+            ids = a2b_base64(following.partition(b"\n")[0])
+            if len(self) < _MOST_UNPACKED_WORDS:
+                self[word] = ids
+            return ids
+
         ids = self._encode(word)
-        if len(self) < _MOST_KNOWN_WORDS and len(word) <= _LONGEST_KNOWN_WORD:
-            self[word] = ids
+        if self._room and len(word) <= _LONGEST_KNOWN_WORD:
+            self._room -= 1
+            self._lists[number] += word + b" " + b2a_base64(ids, newline=True)
         return ids
